@@ -1,0 +1,270 @@
+"""Second-order gradient boosting for log loss, fitting many models in shared passes over the rows.
+
+MLlib's booster has no L2 penalty, child weight limit or handling of missing values, and it needs a
+Spark job per level of each tree of each fold and setting. Here a pass is one aggregation for all
+of them: tasks sum gradients by model, node and feature bin; Spark shuffles the sums by model; and
+the reducers choose the splits (Chen and Guestrin, KDD 2016).
+
+By default trees also overlap: a new one starts in every pass while the earlier ones grow a level,
+so a model takes ``n_estimators + max_depth - 1`` passes. Upper splits then see gradients that are a
+few trees old. Leaf values always see the current ones.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+
+from retrolens.models.trees import Node, TreeEnsemble, sigmoid
+from retrolens.operators.blocks import numpy_blocks, partitions_for
+from retrolens.operators.ordering import running_totals, value_bounds
+from retrolens.workspace import shared_folder
+
+MAX_DEPTH = 12
+
+_PASSES_PER_CHECKPOINT = 8
+_ROWS_WORTH_A_TASK = 25_000
+_ROW_LEVELS_WORTH_A_TASK = 100_000
+_BYTES_WORTH_A_SHUFFLE = 8 << 20
+# Gradients are rounded to multiples of 1 / this, so that their sums do not depend on the order of rows.
+_GRADIENT_STEPS = 2.0**20
+
+# Per node: rows whose bin in ``slot`` exceeds ``bin`` go right; ``values`` and ``covers`` are the children's.
+_SPLIT_TYPE = [
+    ("slot", "i4"), ("bin", "i4"), ("missing_right", "?"), ("gain", "f4"), ("values", "f4", 2), ("covers", "f4", 2),
+]
+_NO_SPLIT = np.iinfo("i4").max
+
+
+@dataclass(frozen=True)
+class Booster:
+    """One model to fit: its settings, the weights of labels 0 and 1, and a fold that it must not see."""
+
+    n_estimators: int = 100
+    max_depth: int = 6
+    learning_rate: float = 0.3
+    subsample: float = 1.0
+    colsample_bytree: float = 1.0
+    min_child_weight: float = 1.0
+    reg_lambda: float = 1.0
+    overlap_trees: bool = True
+    seed: int = 0
+    class_weights: tuple[float, float] = (1.0, 1.0)
+    base_margin: float = 0.0
+    held_out_fold: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.n_estimators < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"Boosting needs at least one tree and a depth from 1 to {MAX_DEPTH}.")
+
+    def first_pass(self, tree: int) -> int:
+        return tree if self.overlap_trees else tree * self.max_depth
+
+    def passes(self) -> int:
+        return self.first_pass(self.n_estimators - 1) + self.max_depth
+
+    def growing(self, step: int) -> dict[int, int]:
+        """Level to the tree that grows that level in pass ``step``."""
+        starts = {level: divmod(step - level, self.first_pass(1)) for level in range(self.max_depth)}
+        return {level: tree for level, (tree, late) in starts.items() if not late and 0 <= tree < self.n_estimators}
+
+
+def fit_boosters(rows: DataFrame, row_count: int, boosters: Sequence[Booster], max_bin: int = 256) -> list[TreeEnsemble]:
+    """Fit all ``boosters`` on rows of ``values`` (NaN for missing), ``label``, ``fold`` and a 64-bit ``row_hash``.
+
+    A block is ``(rows, progress)``. For each of its models, ``progress`` holds every row's margin and
+    its node on every level. The growing trees are on different levels, so one heap numbers all nodes.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    edges = _bin_edges(rows, max_bin)
+    # Cell 0 sums all rows. Each slot then has a cell for missing values and one per bin.
+    starts = np.cumsum([1, *(len(cuts) + 2 for cuts in edges)])
+
+    partitions = partitions_for(rows, row_count, _ROWS_WORTH_A_TASK)
+    spread = rows.select("values", "label", "fold", "row_hash").repartition(partitions, "row_hash")
+    binned = numpy_blocks(spread, partial(_binned, edges)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Cores that the rows leave idle each take a share of the models.
+    work = row_count / partitions * sum(booster.max_depth for booster in boosters) / _ROW_LEVELS_WORTH_A_TASK
+    shares = max(1, min(len(boosters), spark.sparkContext.defaultParallelism // partitions, math.ceil(work)))
+    by_depth = sorted(enumerate(boosters), key=lambda entry: entry[1].max_depth)
+    blocks = spark.sparkContext.union([binned.map(partial(_begin, by_depth[share::shares])) for share in range(shares)])
+    sum_bytes = partitions * sum(16 * starts[-1] << booster.max_depth for booster in boosters)
+    reducers = min(len(boosters), partitions * shares) if sum_bytes > _BYTES_WORTH_A_SHUFFLE else 0
+
+    history: list[dict[int, np.ndarray]] = []
+    cached = [binned]
+    try:
+        for step in range(max(booster.passes() for booster in boosters)):
+            if step % _PASSES_PER_CHECKPOINT == 0:
+                cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+                blocks.checkpoint()
+            tasks = {model: (vars(each), each.growing(step)) for model, each in enumerate(boosters) if each.growing(step)}
+            history.append(_one_pass(blocks, tasks, starts, reducers))
+            finished = {model for model, (setting, growing) in tasks.items() if setting["max_depth"] - 1 in growing}
+            blocks = blocks.map(partial(_descend, history[-1], finished))
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+    finally:
+        for stored in cached:
+            stored.unpersist()
+    return [
+        _assemble(booster, [splits[model] for splits in history[: booster.passes()]], edges)
+        for model, booster in enumerate(boosters)
+    ]
+
+
+def _bin_edges(rows: DataFrame, max_bin: int) -> list[np.ndarray]:
+    """Per slot, the values that end each of up to ``max_bin`` equally full bins."""
+    values = rows.selectExpr("posexplode(values) AS (slot, value)").selectExpr("slot", "nanvl(value, NULL) AS value")
+    counts = values.groupBy("slot", "value").agg({"value": "count"}).toDF("slot", "value", "n")
+    ends = running_totals(counts, ["slot"], "value", value_bounds(values, "value"), ["n"]).where(
+        f"n_before = 0 OR (n_before + n) * {max_bin} DIV n_total > n_before * {max_bin} DIV n_total"
+    )
+    edges: dict[int, list[float]] = {}
+    for slot, value, splits_rows in ends.selectExpr("slot", "value", "n > 0 AND n_before + n < n_total").collect():
+        edges.setdefault(slot, []).extend([value] if splits_rows else [])
+    return [np.sort(edges[slot]) for slot in sorted(edges)]
+
+
+def _one_pass(blocks: RDD, tasks: Mapping[int, tuple], starts: np.ndarray, reducers: int) -> dict[int, np.ndarray]:
+    """Each model's next splits. Without ``reducers``, the sums are few enough to be added up directly."""
+    sums = blocks.mapPartitions(partial(_partition_sums, tasks, starts))
+
+    def choose(entry: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
+        return entry[0], _best_splits(*tasks[entry[0]], starts, entry[1])
+
+    if reducers:
+        return sums.reduceByKey(np.add, reducers).map(choose).collectAsMap()
+    return dict(map(choose, _add_by_model(sums.collect())))
+
+
+def _add_by_model(sums: Iterable[tuple[int, np.ndarray]]) -> Iterable[tuple[int, np.ndarray]]:
+    totals: dict[int, np.ndarray] = {}
+    for model, part in sums:
+        totals[model] = totals[model] + part if model in totals else part
+    return totals.items()
+
+
+def _partition_sums(tasks: Mapping[int, tuple], starts: np.ndarray, blocks: Iterable[tuple]) -> Iterable[tuple]:
+    return _add_by_model(entry for block in blocks for entry in _gradient_sums(tasks, starts, block))
+
+
+def _binned(edges: Sequence[np.ndarray], values: np.ndarray, label: np.ndarray, fold: np.ndarray, row_hash: np.ndarray):
+    """Values as bin numbers from 1, with 0 for a missing value."""
+    bins = np.column_stack([np.searchsorted(cuts, values[:, slot]) + 1 for slot, cuts in enumerate(edges)])
+    bins[np.isnan(values)] = 0
+    return bins.astype(np.min_scalar_type(bins.max())), label.astype(np.int8), fold, row_hash.view(np.uint64)
+
+
+def _begin(boosters: Sequence[tuple[int, Booster]], rows: tuple) -> tuple:
+    size = len(rows[0])
+    progress = {}
+    for model, booster in boosters:
+        leftmost = (1 << np.arange(booster.max_depth, dtype=np.int16)) - 1
+        progress[model] = np.full(size, booster.base_margin, np.float32), np.repeat(leftmost[:, None], size, axis=1)
+    return rows, progress
+
+
+def _gradient_sums(tasks: Mapping[int, tuple], starts: np.ndarray, block: tuple) -> Iterator[tuple[int, np.ndarray]]:
+    """Per model, ``[gradient or hessian, node, cell]``. No split needs the lowest bin, so it is skipped."""
+    (bins, label, fold, row_hash), progress = block
+    row, slot = np.nonzero(bins != 1)
+    cell = np.concatenate([starts[slot] + bins[row, slot], np.zeros(len(bins), int)])
+    row, cells = np.concatenate([row, np.arange(len(bins))]), starts[-1]
+    for model in progress.keys() & tasks.keys():
+        (setting, growing), (margin, nodes) = tasks[model], progress[model]
+        weight = np.take(setting["class_weights"], label) * (fold != setting["held_out_fold"])
+        probability = sigmoid(margin.astype(float))
+        amounts = np.rint(np.stack([probability - label, probability * (1 - probability)]) * weight * _GRADIENT_STEPS)
+        amounts = amounts.take(row, axis=1)
+        sums = np.zeros((2, (1 << len(nodes)) - 1, cells))
+        for level, tree in growing.items():
+            width = 1 << level
+            place = nodes[level].astype(int) - (width - 1)
+            if setting["subsample"] < 1:
+                multiplier = np.random.default_rng([setting["seed"], tree]).integers(2**64, dtype=np.uint64) | np.uint64(1)
+                place[row_hash * multiplier >= setting["subsample"] * 2.0**64] = width
+            key = (place * cells).take(row) + cell
+            for total, amount in zip(sums, amounts):
+                total[width - 1 : 2 * width - 1] = np.bincount(key, amount, (width + 1) * cells).reshape(-1, cells)[:-1]
+        yield model, sums
+
+
+def _best_splits(setting: Mapping, growing: Mapping[int, int], starts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """For every node, the split that lowers the penalised loss most. Without one, all rows go left."""
+    widths = np.diff(starts)
+    slot = np.repeat(np.arange(len(widths)), widths)
+    cut = np.arange(1, starts[-1]) - starts[slot]
+    has_missing = sums[1][:, starts[:-1]].any(axis=0)
+    missing_right, cell = np.nonzero([(cut > 0) & (cut < widths[slot] - 1), (cut > 0) & has_missing[slot]])
+    slot, cut = slot[cell], cut[cell]
+
+    running = sums.cumsum(axis=2)
+    right = running[..., starts[slot + 1] - 1] - running[..., cell + 1] + missing_right * sums[..., starts[slot]]
+    # The first candidate is to leave the node unsplit.
+    right = np.pad(right, ((0, 0), (0, 0), (1, 0))) / _GRADIENT_STEPS
+    left = sums[..., :1] / _GRADIENT_STEPS - right
+    penalty = max(setting["reg_lambda"], 1 / _GRADIENT_STEPS)
+    score = left[0] ** 2 / (left[1] + penalty) + right[0] ** 2 / (right[1] + penalty)
+    gain = (score - score[:, :1]) * (np.minimum(left[1], right[1]) >= setting["min_child_weight"])
+    if setting["colsample_bytree"] < 1:
+        for level, tree in growing.items():
+            draw = np.random.default_rng([setting["seed"], tree]).permutation(len(widths))
+            gain[(1 << level) - 1 : (2 << level) - 1, 1:] *= draw[slot] < max(1, setting["colsample_bytree"] * len(widths))
+
+    node, best = np.arange(len(gain)), gain.argmax(axis=1)
+    gradients, hessians = np.stack([left[:, node, best], right[:, node, best]], axis=2)
+    splits = np.zeros(len(gain), _SPLIT_TYPE)
+    splits["slot"], splits["bin"] = np.append(0, slot)[best], np.append(_NO_SPLIT, cut)[best]
+    splits["missing_right"], splits["gain"] = np.append(0, missing_right)[best], gain[node, best]
+    splits["values"], splits["covers"] = -setting["learning_rate"] * gradients / (hessians + penalty), hessians
+    return splits
+
+
+def _descend(splits: Mapping[int, np.ndarray], finished: set[int], block: tuple) -> tuple:
+    """Move every row down one level in each growing tree, and add a finished tree's leaves to the margins."""
+    rows, progress = block
+    bins, moved = rows[0], {}
+    row_start = np.arange(len(bins)) * bins.shape[1]
+    for model in progress.keys() & splits.keys():
+        (margin, nodes), split = progress[model], splits[model]
+        at = nodes.astype(int)
+        seen = bins.take(split["slot"].take(at) + row_start)
+        children = 2 * nodes + 1 + ((seen > split["bin"].take(at)) | ((seen == 0) & split["missing_right"].take(at)))
+        if model in finished:
+            margin = margin + split["values"].take(children[-1] - 1)
+        moved[model] = margin, np.vstack([nodes[:1], children[:-1]])
+    return rows, moved
+
+
+def _assemble(booster: Booster, history: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> TreeEnsemble:
+    """Put each tree together from the passes in which its levels grew."""
+    nodes: list[Node | None] = []
+
+    def child(step: int, level: int, place: int, side: int) -> int:
+        if level + 1 < booster.max_depth:
+            return subtree(step + 1, level + 1, 2 * place + 1 + side)
+        split = history[step][place]
+        nodes.append(Node(len(nodes), len(nodes), float(split["covers"][side]), split["values"][side]))
+        return len(nodes) - 1
+
+    def subtree(step: int, level: int, place: int) -> int:
+        slot, cut, missing_right, gain, *_ = history[step][place].item()
+        if cut == _NO_SPLIT:
+            return child(step, level, place, 0)
+        index = len(nodes)
+        nodes.append(None)
+        left, right = child(step, level, place, 0), child(step, level, place, 1)
+        threshold = edges[slot][cut - 1] if cut <= len(edges[slot]) else np.finfo(float).max
+        nodes[index] = Node(left, right, nodes[left].cover + nodes[right].cover, 0.0, slot, threshold, missing_right, gain)
+        return index
+
+    roots = [subtree(booster.first_pass(tree), 0, 0) for tree in range(booster.n_estimators)]
+    return TreeEnsemble.of(booster.base_margin, roots, nodes)

@@ -1,0 +1,318 @@
+"""The model families. Each can fit one setting, and cross-validate many on shared folds.
+
+Parameters have the names that are customary for these models. ``class_weight`` is ``"balanced"``
+(both labels weigh the same in total), ``"ratio"`` (positives weigh negatives / positives) or None.
+"""
+
+from __future__ import annotations
+
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from retrolens.functions.columns import column, double_literal, numeric_columns, quoted
+from retrolens.models.boosting import Booster, fit_boosters
+from retrolens.models.encoding import FEATURE_VECTOR, FeatureEncoder
+from retrolens.models.scoring import predict
+from retrolens.models.trees import BoostedTreesModel, TreeEnsemble, sigmoid
+from retrolens.operators.blocks import as_numpy, partitions_for
+from retrolens.operators.preprocessing import checked_scaler, learn_categories, summarise_columns
+from retrolens.operators.sampling import DEFAULT_SEED
+from retrolens.workspace import checkpoint, in_parallel
+
+Setting = Mapping[str, Any]
+
+CLASS_WEIGHTS = (None, "balanced", "ratio")
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Stored training rows, their roles, and how many there are of each fold and label."""
+
+    rows: DataFrame
+    features: Sequence[str]
+    key: str
+    label: str
+    seed: int
+    sizes: Mapping[tuple[int, int], int]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, features: Sequence[str], key: str = "row_id", label: str = "label", seed: int = DEFAULT_SEED
+    ) -> TrainingSet:
+        """Count the rows. Cross-validation needs them to have a ``fold`` column."""
+        if "fold" not in rows.columns:
+            rows = rows.withColumn("fold", F.lit(0))
+        counts = rows.groupBy("fold", column(label).cast("int")).count().collect()
+        if not counts or not features:
+            raise ValueError("Training needs at least one row and one feature.")
+        if any(value not in (0, 1) for _, value, _ in counts):
+            raise ValueError(f"The label column {label!r} may only hold 0 and 1.")
+        return cls(rows, list(features), key, label, seed, {(fold, value): size for fold, value, size in counts})
+
+    def folds(self) -> list[int]:
+        return sorted({fold for fold, _ in self.sizes})
+
+    def without(self, fold: int) -> TrainingSet:
+        """The rows that train the model which is tested on ``fold``."""
+        sizes = {cell: size for cell, size in self.sizes.items() if cell[0] != fold}
+        return replace(self, rows=self.rows.where(f"fold != {fold}"), sizes=sizes)
+
+    def size(self, label: int | None = None) -> int:
+        return sum(size for (_, value), size in self.sizes.items() if label in (None, value))
+
+    def class_weights(self, rule: str | None) -> tuple[float, float]:
+        """The weights of a row with label 0 and with label 1."""
+        negatives, positives = self.size(0), self.size(1)
+        if rule is None or not (negatives and positives):
+            return 1.0, 1.0
+        if rule == "ratio":
+            return 1.0, negatives / positives
+        return self.size() / (2 * negatives), self.size() / (2 * positives)
+
+
+class Trials(NamedTuple):
+    """Held-out ``scores`` as ``setting, fold, y_true, y_prob``, and a way to get a setting's model of all rows."""
+
+    scores: DataFrame
+    refit: Callable[[int], PipelineModel]
+
+
+class Family(ABC):
+    """A kind of classifier with its parameters' ``defaults``."""
+
+    defaults: Setting
+
+    def complete(self, setting: Setting) -> Setting:
+        """``setting`` with defaults filled in. A mistake in it is reported before any work is done."""
+        unknown = sorted(set(setting) - set(self.defaults))
+        if unknown:
+            raise ValueError(f"Unknown parameters {unknown}; choose from {', '.join(self.defaults)}.")
+        if setting.get("class_weight") not in CLASS_WEIGHTS:
+            raise ValueError(f"Unknown class_weight {setting['class_weight']!r}; choose from {CLASS_WEIGHTS}.")
+        checked_scaler(setting.get("scaler", "none"))
+        return {**self.defaults, **setting}
+
+    @abstractmethod
+    def fit(self, training: TrainingSet, setting: Setting) -> PipelineModel:
+        """An encoder and a classifier, both learned from ``training`` alone."""
+
+    @abstractmethod
+    def cross_validate(self, training: TrainingSet, settings: Sequence[Setting]) -> Trials:
+        """Score every row, under each setting, with a model that was fitted without the row's fold."""
+
+
+class BoostedTrees(Family):
+    """Gradient-boosted trees. They route missing values themselves and need no scaling.
+
+    All folds, all settings and their refits are fitted together, on bins learned from all of
+    ``training``. Settings that differ only in ``n_estimators`` share one fit.
+    """
+
+    defaults = {
+        "n_estimators": 100,
+        "max_depth": 6,
+        "learning_rate": 0.3,
+        "subsample": 1.0,
+        "colsample_bytree": 1.0,
+        "min_child_weight": 1.0,
+        "reg_lambda": 1.0,
+        "overlap_trees": True,
+        "max_bin": 256,
+        "class_weight": None,
+    }
+
+    def fit(self, training: TrainingSet, setting: Setting) -> PipelineModel:
+        return self._trials(training, [setting], []).refit(0)
+
+    def cross_validate(self, training: TrainingSet, settings: Sequence[Setting]) -> Trials:
+        return self._trials(training, settings, training.folds())
+
+    def _trials(self, training: TrainingSet, settings: Sequence[Setting], folds: Sequence[int]) -> Trials:
+        settings = [self.complete(setting) for setting in settings]
+        categories = learn_categories(training.rows, training.features)
+        encoder = FeatureEncoder.plain(numeric_columns(training.rows, training.features), categories)
+        rows = training.rows.select(
+            encoder.values().alias("values"),
+            column(training.label).cast("int").alias("label"),
+            "fold",
+            F.xxhash64(column(training.key)).alias("row_hash"),
+        )
+        wanted = {
+            (index, fold): (setting["max_bin"], self._booster(training, setting, fold))
+            for index, setting in enumerate(settings)
+            for fold in [None, *folds]
+        }
+        ensembles = self._fit_all(rows, training.size(), wanted)
+
+        def refit(index: int) -> PipelineModel:
+            return PipelineModel([encoder, BoostedTreesModel.of(ensembles[index, None])])
+
+        tested = {trial: ensemble for trial, ensemble in ensembles.items() if trial[1] is not None}
+        return Trials(_score_folds(rows, training.size(), tested), refit)
+
+    @staticmethod
+    def _booster(training: TrainingSet, setting: Setting, fold: int | None) -> Booster:
+        seen = training if fold is None else training.without(fold)
+        weights = seen.class_weights(setting["class_weight"])
+        prior = math.log((weights[1] * seen.size(1) + 0.5) / (weights[0] * seen.size(0) + 0.5))
+        shape = {name: value for name, value in setting.items() if name not in ("max_bin", "class_weight")}
+        return Booster(**shape, seed=training.seed, class_weights=weights, base_margin=prior, held_out_fold=fold)
+
+    @staticmethod
+    def _fit_all(rows: DataFrame, row_count: int, wanted: Mapping[tuple, tuple[int, Booster]]) -> dict[tuple, TreeEnsemble]:
+        longest: dict[int, dict[Booster, Booster]] = {}
+        for max_bin, booster in sorted(wanted.values(), key=lambda entry: entry[1].n_estimators):
+            longest.setdefault(max_bin, {})[replace(booster, n_estimators=1)] = booster
+        fitted = {
+            max_bin: dict(zip(boosters, fit_boosters(rows, row_count, list(boosters.values()), max_bin)))
+            for max_bin, boosters in longest.items()
+        }
+        return {
+            trial: fitted[max_bin][replace(booster, n_estimators=1)].first(booster.n_estimators)
+            for trial, (max_bin, booster) in wanted.items()
+        }
+
+
+def _score_folds(rows: DataFrame, row_count: int, ensembles: Mapping[tuple[int, int], TreeEnsemble]) -> DataFrame:
+    """Apply each ``(setting, fold)`` ensemble to the rows of its fold, in one pass."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            values, labels, folds = (as_numpy(batch[name]) for name in ("values", "label", "fold"))
+            for (setting, fold), ensemble in ensembles.items():
+                tested = folds == fold
+                scores = sigmoid(ensemble.output(values[tested]))
+                columns = [np.full(len(scores), setting, np.int32), folds[tested], labels[tested], scores]
+                yield pa.record_batch(columns, ["setting", "fold", "y_true", "y_prob"])
+
+    spread = rows.repartition(partitions_for(rows, row_count, 50_000 // (len(ensembles) + 1) + 1), "row_hash")
+    return spread.mapInArrow(score, "setting int, fold int, y_true int, y_prob double")
+
+
+class MllibFamily(Family):
+    """A family fitted by MLlib. Filling, scaling and categories are learned anew without each fold."""
+
+    rows_worth_a_task: int
+
+    @abstractmethod
+    def estimator(self, training: TrainingSet, setting: Setting) -> Estimator:
+        """The unfitted classifier for a complete setting."""
+
+    def fit(self, training: TrainingSet, setting: Setting) -> PipelineModel:
+        setting = self.complete(setting)
+        (encoder,) = self._encoders(training, [setting]).values()
+        return PipelineModel([encoder, self._classifier(training, self._encoded(training, encoder), setting)])
+
+    def cross_validate(self, training: TrainingSet, settings: Sequence[Setting]) -> Trials:
+        settings, folds = [self.complete(setting) for setting in settings], training.folds()
+        encoders = in_parallel(lambda fold: self._encoders(training.without(fold), settings), folds)
+
+        def test(fold: int, scaler: str, encoder: FeatureEncoder) -> DataFrame:
+            encoded = self._encoded(training, encoder).persist()
+            try:
+                seen, tested = encoded.where(f"fold != {fold}"), encoded.where(f"fold = {fold}")
+                scores = [
+                    predict(self._classifier(training.without(fold), seen, setting), tested).selectExpr(
+                        f"{index} AS setting", "fold", "int(label) AS y_true", "y_prob"
+                    )
+                    for index, setting in enumerate(settings)
+                    if setting.get("scaler", "none") == scaler
+                ]
+                return checkpoint(reduce(DataFrame.union, scores))
+            finally:
+                encoded.unpersist()
+
+        jobs = [(fold, *entry) for fold, by_scaler in zip(folds, encoders) for entry in by_scaler.items()]
+        scores = reduce(DataFrame.union, in_parallel(lambda job: test(*job), jobs))
+        return Trials(scores, lambda index: self.fit(training, settings[index]))
+
+    @staticmethod
+    def _encoders(training: TrainingSet, settings: Sequence[Setting]) -> dict[str, FeatureEncoder]:
+        scalers = dict.fromkeys(setting.get("scaler", "none") for setting in settings)
+        numeric = numeric_columns(training.rows, training.features)
+        summaries = summarise_columns(training.rows, numeric, quartiles="robust" in scalers)
+        categories = learn_categories(training.rows, training.features)
+        return {scaler: FeatureEncoder.scaled(summaries, categories, scaler) for scaler in scalers}
+
+    def _encoded(self, training: TrainingSet, encoder: FeatureEncoder) -> DataFrame:
+        # MLlib samples by position in a partition, so a fixed layout makes its fits repeatable.
+        key = quoted(training.key)
+        partitions = partitions_for(training.rows, training.size(), self.rows_worth_a_task)
+        arranged = training.rows.repartition(partitions, key).sortWithinPartitions(key)
+        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        label = column(training.label).cast("double").alias("label", metadata=two_classes)
+        return encoder.transform(arranged).select(FEATURE_VECTOR, label, "fold")
+
+    def _classifier(self, training: TrainingSet, encoded: DataFrame, setting: Setting) -> Transformer:
+        negative, positive = map(double_literal, training.class_weights(setting["class_weight"]))
+        weighted = encoded.selectExpr("*", f"IF(label = 1, {positive}, {negative}) AS weight")
+        return self.estimator(training, setting).setFeaturesCol(FEATURE_VECTOR).setWeightCol("weight").fit(weighted)
+
+
+class Logistic(MllibFamily):
+    """Logistic regression minimising half the squared coefficients plus ``C`` times the summed log loss."""
+
+    defaults = {"C": 1.0, "max_iter": 1000, "tol": 1e-6, "scaler": "standard", "class_weight": None}
+    rows_worth_a_task = 100_000
+
+    def estimator(self, training: TrainingSet, setting: Setting) -> Estimator:
+        negative, positive = training.class_weights(setting["class_weight"])
+        total_weight = negative * training.size(0) + positive * training.size(1)
+        return penalised_logistic(setting["C"], total_weight, setting["max_iter"], setting["tol"])
+
+
+def penalised_logistic(c: float, total_weight: float, max_iter: int, tol: float) -> LogisticRegression:
+    """MLlib averages the loss, so its penalty is ``1 / c`` divided by the rows' total weight."""
+    return LogisticRegression(
+        family="binomial", regParam=1 / (c * total_weight), standardization=False, maxIter=max_iter, tol=tol
+    )
+
+
+class RandomForest(MllibFamily):
+    """A random forest. MLlib limits leaves and not splits, so ``min_samples_split`` means leaves of half that."""
+
+    defaults = {
+        "n_estimators": 100,
+        "max_depth": 10,
+        "min_samples_split": 2,
+        "min_samples_leaf": 1,
+        "max_features": "sqrt",
+        "max_bin": 32,
+        "class_weight": None,
+    }
+    rows_worth_a_task = 5_000
+
+    def estimator(self, training: TrainingSet, setting: Setting) -> Estimator:
+        return RandomForestClassifier(
+            numTrees=setting["n_estimators"],
+            maxDepth=setting["max_depth"],
+            minInstancesPerNode=max(setting["min_samples_leaf"], setting["min_samples_split"] // 2),
+            featureSubsetStrategy=str(setting["max_features"]),
+            maxBins=setting["max_bin"],
+            seed=training.seed,
+        )
+
+
+FAMILIES: Mapping[str, Family] = {
+    "boosted_trees": BoostedTrees(),
+    "random_forest": RandomForest(),
+    "logistic": Logistic(),
+}
+
+
+def family_named(name: str) -> Family:
+    """The family of that name, or an error that lists the choices."""
+    if name not in FAMILIES:
+        raise ValueError(f"Unknown model family {name!r}; choose from {', '.join(FAMILIES)}.")
+    return FAMILIES[name]
