@@ -1,0 +1,67 @@
+"""Backfills of the streaming jobs: the stored history is replayed in batches and the final state returned."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from retrolens.operators.cohorts import outcome_cohort
+from retrolens.queries.study import DIAGNOSIS, DRUG, RAISED_LAB_VALUE, RUN
+from retrolens.sources.keyed_table import KeyedTable
+from retrolens.sources.tables import ParquetTables
+from retrolens.streaming import jobs
+from retrolens.streaming.feeds import replay
+from retrolens.workspace import checkpoint, new_folder, together
+
+_LAB_FEED = ["measurement_id", "person_id", "measurement_concept_id", "measurement_date", "value_as_number"]
+_DRUG_FEED = ["drug_exposure_id", "person_id", "drug_concept_id", "drug_exposure_start_date"]
+_DIAGNOSIS_FEED = ["condition_occurrence_id", "person_id", "condition_concept_id", "condition_start_date"]
+
+
+def stream_threshold_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """The threshold cohort, kept current from a stream of lab results."""
+    history, work = ParquetTables(spark, folder)["measurement"].select(*_LAB_FEED), new_folder(spark, "stream")
+    cohort = KeyedTable(spark, f"{work}/cohort", ["person_id"])
+    feed = replay(history, f"{work}/feed")
+    jobs.maintain_threshold_cohort(feed, RAISED_LAB_VALUE, cohort, _run(work, history)).awaitTermination()
+    return cohort.read()
+
+
+def stream_latest_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each case's latest lab values before the diagnosis, kept current from a stream of lab results."""
+    tables, work = ParquetTables(spark, folder), new_folder(spark, "stream")
+    history = tables["measurement"].select(*_LAB_FEED)
+    feed, cohort = together(
+        lambda: replay(history, f"{work}/feed"),
+        lambda: checkpoint(outcome_cohort(tables["condition_occurrence"], DIAGNOSIS)),
+    )
+    latest = KeyedTable(spark, f"{work}/latest", ["person_id", "index_date", "measurement_concept_id"])
+    jobs.maintain_latest_measurements(feed, cohort, latest, _run(work, history)).awaitTermination()
+    return latest.read().drop("index_date")
+
+
+def stream_exposure_outcome_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of the studied drug and diagnosis, emitted as either stream completes them."""
+    tables, work = ParquetTables(spark, folder), new_folder(spark, "stream")
+    prescriptions, diagnoses = together(
+        lambda: replay(tables["drug_exposure"].select(*_DRUG_FEED), f"{work}/prescriptions"),
+        lambda: replay(tables["condition_occurrence"].select(*_DIAGNOSIS_FEED), f"{work}/diagnoses"),
+    )
+    output, run = f"{work}/pairs", _run(work, tables["drug_exposure"])
+    query = jobs.emit_exposure_outcome_pairs(prescriptions, diagnoses, [DRUG], [DIAGNOSIS.concept_id], output, run)
+    query.awaitTermination()
+    return spark.read.schema(jobs.PAIRS_SCHEMA).parquet(output)
+
+
+def stream_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's confusion counts and error rates, kept current from a stream of predictions."""
+    history = ParquetTables(spark, folder)["scored_set"].select(*RUN, "y_true", "y_pred")
+    work = new_folder(spark, "stream")
+    counts = KeyedTable(spark, f"{work}/counts", RUN)
+    feed = replay(history, f"{work}/feed")
+    jobs.maintain_confusion_counts(feed, RUN, counts, _run(work, history)).awaitTermination()
+    return counts.read()
+
+
+def _run(work: str, history: DataFrame) -> jobs.StreamRun:
+    """A run with one state partition per input split, so that the state grows with the history."""
+    return jobs.StreamRun(f"{work}/progress", state_partitions=history.rdd.getNumPartitions())
