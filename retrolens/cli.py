@@ -1,0 +1,335 @@
+"""The command line: one command per whole job."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from pathlib import PurePosixPath
+
+from pyspark.sql import DataFrame, SparkSession
+
+from retrolens.causal.lingam import Bootstrap, fit_graphs
+from retrolens.causal.priors import Prior
+from retrolens.causal.stability import IntervalRule, PruningRule, StabilityRule
+from retrolens.models.config import TrainingConfig, TrainingOptions
+from retrolens.models.scoring import load_model, predict
+from retrolens.models.tuning import SCORINGS
+from retrolens.operators.cohorts import DEFAULT_WINDOW_DAYS, KnownOutcome, ThresholdOutcome
+from retrolens.operators.discovery import Discovery
+from retrolens.operators.features import ConceptLists
+from retrolens.operators.pairs import BLOCKS, DEFAULT_BLOCKS, exposure_outcome_pairs, with_pair_features
+from retrolens.operators.sampling import DEFAULT_SEED
+from retrolens.plans.causal import bootstrap_effects, causal_variables, report_on_drug
+from retrolens.plans.dataset import (
+    DATASET_SOURCES,
+    DEFAULT_DISCOVERY,
+    FILL_RULES,
+    DatasetSpec,
+    RowSelection,
+    build_dataset,
+)
+from retrolens.plans.loading import load_report, load_tables
+from retrolens.plans.nested import nested_cross_validate
+from retrolens.plans.study import Study, run_study
+from retrolens.plans.training import compare_models, grow_feature_sets, held_out_metrics, train_model
+from retrolens.session import build_session
+from retrolens.sources.database import Database, DatabaseStore, DatabaseTables
+from retrolens.sources.files import read_dataset, read_ranking, write_dataset, write_report
+from retrolens.sources.stores import CatalogStore, SessionStore, TableStore
+from retrolens.sources.tables import CatalogTables, ParquetTables, Tables
+
+Arguments = argparse.Namespace
+Parser = argparse.ArgumentParser
+Job = Callable[[SparkSession, Arguments], DataFrame | None]
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and show the head of its result. A mistake in the input ends with a one-line message."""
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("retrolens").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(f"retrolens {arguments.command}")
+    try:
+        result = arguments.job(spark, arguments)
+    except (ValueError, FileNotFoundError) as error:
+        raise SystemExit(f"error: {error}") from error
+    if result is not None:
+        result.show(truncate=40)
+
+
+def load(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Load exported clinical tables into a catalog schema."""
+    store = CatalogStore(spark, arguments.into, arguments.location)
+    return load_report(load_tables(_tables(spark, arguments), store))
+
+
+def build(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Build and export a labelled dataset, for a lab threshold or for a known diagnosis."""
+    tables = _tables(spark, arguments)
+    tables.check(DATASET_SOURCES)
+    selection = RowSelection(arguments.majority_only, arguments.deduplicate, arguments.max_per_class, arguments.seed)
+    file_name, store = f"{arguments.name}.{arguments.format}", _store(spark, arguments)
+    return build_dataset(tables, _dataset_spec(arguments), arguments.output, store, file_name, selection).export.rows
+
+
+def pairs(spark: SparkSession, arguments: Arguments) -> None:
+    """Pair prescriptions with diagnoses, with names and timing features."""
+    tables = _tables(spark, arguments)
+    paired = exposure_outcome_pairs(tables, arguments.drugs, arguments.outcomes, arguments.blocks, with_names=True)
+    write_dataset(with_pair_features(paired), f"{arguments.output}/pairs.parquet")
+
+
+def train(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Tune boosted trees and save the model, metrics, importances, predictions and attributions."""
+    options = TrainingOptions(
+        label=arguments.label,
+        drop_prefixes=arguments.drop_prefixes,
+        test_size=arguments.test_size,
+        seed=arguments.seed,
+        scoring=arguments.scoring,
+        folds=arguments.folds,
+    )
+    dataset = read_dataset(spark, arguments.data, label=options.label)
+    return held_out_metrics([train_model(dataset, arguments.output, options)])
+
+
+def compare(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Tune the configured models on one split and compare them."""
+    config = TrainingConfig.load(arguments.config)
+    dataset = read_dataset(spark, arguments.data, label=config.options.label)
+    return compare_models(dataset, config, arguments.output, arguments.dependence_feature)
+
+
+def nested_cv(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Estimate the configured models' performance by nested cross-validation."""
+    config = TrainingConfig.load(arguments.config)
+    dataset = read_dataset(spark, arguments.data, label=config.options.label)
+    return nested_cross_validate(dataset, config, arguments.output, arguments.majority_filter).summary
+
+
+def top_k(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Retrain on the first k features of a ranking, for growing k."""
+    config = TrainingConfig.load(arguments.config)
+    paths = {PurePosixPath(path).stem: path for path in arguments.data}
+    if len(paths) < len(arguments.data):
+        raise ValueError("Datasets are named after their files, so the file names must differ.")
+    datasets = {name: read_dataset(spark, path, label=config.options.label) for name, path in paths.items()}
+    ranking = read_ranking(spark, arguments.ranking)
+    return grow_feature_sets(datasets, ranking, config, arguments.output, arguments.min_k, arguments.max_k)
+
+
+def score(spark: SparkSession, arguments: Arguments) -> None:
+    """Apply a saved model to a dataset, which needs no label."""
+    scored = predict(load_model(arguments.model), read_dataset(spark, arguments.data, label=None))
+    write_dataset(scored, f"{arguments.output}/predictions.parquet")
+
+
+def graph(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Fit one linear causal graph."""
+    dataset = read_dataset(spark, arguments.data, label=arguments.label)
+    variables = causal_variables(dataset, drop_prefixes=arguments.drop_prefixes)
+    weights = fit_graphs(dataset, variables, _prior(arguments), standardise=not arguments.original_units)
+    write_report(weights, f"{arguments.output}/graph.csv", ["target_position", "source_position"])
+    return weights
+
+
+def effects(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Fit causal graphs on bootstrap resamples and rank the stable effects."""
+    dataset = read_dataset(spark, arguments.data, label=arguments.label)
+    variables = causal_variables(dataset, drop_prefixes=arguments.drop_prefixes)
+    bootstrap, rule = _bootstrap(arguments)
+    found = bootstrap_effects(dataset, arguments.output, arguments.label, bootstrap, rule, _prior(arguments), variables)
+    return found.drop("weights").orderBy("rank")
+
+
+def drug_report(spark: SparkSession, arguments: Arguments) -> None:
+    """Report on one drug from a stored effect table."""
+    report = report_on_drug(spark, arguments.effects, arguments.drug, arguments.outcome)
+    write_dataset(report, f"{arguments.output}/drug_report.csv")
+
+
+def study(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Build a dataset, compare models and rank effects, skipping the stages that are done."""
+    tables, training = _tables(spark, arguments), TrainingConfig.load(arguments.config)
+    tables.check(DATASET_SOURCES)
+    whole = Study(_dataset_spec(arguments), training, *_bootstrap(arguments), arguments.dependence_feature)
+    return run_study(tables, whole, arguments.output, _store(spark, arguments))
+
+
+def build_parser() -> Parser:
+    """The parser of all commands. Parsed arguments carry their command's function as ``job``."""
+    parser = Parser(prog="retrolens", description="Retrospective drug-safety studies on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(job: Job, *option_groups: Callable[[Parser], None]) -> Callable[..., argparse.Action]:
+        options = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        options.set_defaults(job=job)
+        for add_group in option_groups:
+            add_group(options)
+        return options.add_argument
+
+    option = command(load, _source_options)
+    option("--into", required=True, help="catalog schema to load the tables into")
+    option("--location", help="folder of that schema, if it has to be created")
+
+    option = command(build, _source_options, _dataset_options, _output_option)
+    option("--name", default="dataset", help="file name of the export")
+    option("--format", choices=["csv", "parquet"], default="csv")
+    option("--majority-only", action="store_true", help="drop rows whose label is outvoted by equal rows")
+    option("--deduplicate", action="store_true", help="drop repeated rows")
+    option("--max-per-class", type=int, help="sample at most this many rows per label")
+    option("--seed", type=int, default=DEFAULT_SEED, help="seed of that sample")
+
+    option = command(pairs, _source_options, _output_option)
+    option("--drugs", type=int, nargs="+", required=True, help="drug concept ids")
+    option("--outcomes", type=int, nargs="+", required=True, help="condition concept ids")
+    option("--blocks", nargs="*", choices=list(BLOCKS), default=DEFAULT_BLOCKS, help="column groups to include")
+
+    option = command(train, _data_option, _output_option)
+    option("--label", default="label", help="label column")
+    option("--drop-prefixes", nargs="*", default=[], help="leave out the columns that start like this")
+    option("--test-size", type=float, default=TrainingOptions.test_size)
+    option("--seed", type=int, default=DEFAULT_SEED)
+    option("--scoring", choices=list(SCORINGS), default="accuracy")
+    option("--folds", type=int, default=TrainingOptions.folds)
+
+    command(compare, _data_option, _config_option, _dependence_option, _output_option)
+
+    option = command(nested_cv, _data_option, _config_option, _output_option)
+    option("--majority-filter", action="store_true", help="drop outvoted labels from the training folds")
+
+    option = command(top_k, _config_option, _output_option)
+    option("--data", nargs="+", required=True, help="labelled datasets, CSV or Parquet")
+    option("--ranking", required=True, help="CSV file of feature names, best first")
+    option("--min-k", type=int, default=15)
+    option("--max-k", type=int)
+
+    option = command(score, _data_option, _output_option)
+    option("--model", required=True, help="folder of a saved model")
+
+    option = command(graph, _data_option, _prior_options, _output_option)
+    option("--original-units", action="store_true", help="report weights in the variables' own units")
+
+    command(effects, _data_option, _prior_options, _bootstrap_options, _output_option)
+
+    option = command(drug_report, _output_option)
+    option("--effects", required=True, help="all_effects.csv, as the effects command writes it")
+    option("--drug", required=True, help="the drug's variable")
+    option("--outcome", default="label", help="the outcome's variable")
+
+    study_options = (_source_options, _dataset_options, _config_option, _dependence_option, _bootstrap_options)
+    command(study, *study_options, _output_option)
+    return parser
+
+
+def _output_option(parser: Parser) -> None:
+    parser.add_argument("--output", required=True, help="folder in which the results are written")
+
+
+def _data_option(parser: Parser) -> None:
+    parser.add_argument("--data", required=True, help="dataset, CSV or Parquet")
+
+
+def _config_option(parser: Parser) -> None:
+    parser.add_argument("--config", required=True, help="JSON or YAML file of models and global options")
+
+
+def _dependence_option(parser: Parser) -> None:
+    parser.add_argument("--dependence-feature", help="feature for which dependence curves are written")
+
+
+def _source_options(parser: Parser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of <table>.parquet exports")
+    source.add_argument("--schema", help="schema of the clinical tables, in the catalog or at --jdbc-url")
+    parser.add_argument("--jdbc-url", help="address of the database that holds --schema and --result-schema")
+    parser.add_argument("--jdbc-connections", type=int, default=Database.connections, help="connections per table")
+
+
+def _tables(spark: SparkSession, arguments: Arguments) -> Tables:
+    if arguments.tables:
+        return ParquetTables(spark, arguments.tables)
+    if arguments.jdbc_url is not None:
+        return DatabaseTables(_database(spark, arguments), arguments.schema)
+    return CatalogTables(spark, arguments.schema)
+
+
+def _store(spark: SparkSession, arguments: Arguments) -> TableStore:
+    if not arguments.result_schema:
+        return SessionStore(spark)
+    if arguments.jdbc_url is not None:
+        return DatabaseStore(_database(spark, arguments), arguments.result_schema)
+    return CatalogStore(spark, arguments.result_schema)
+
+
+def _database(spark: SparkSession, arguments: Arguments) -> Database:
+    return Database(spark, arguments.jdbc_url, connections=arguments.jdbc_connections)
+
+
+def _dataset_options(parser: Parser) -> None:
+    option = parser.add_argument_group("dataset").add_argument
+    option("--outcome-id", type=int, help="concept id of a known diagnosis; without it the lab threshold applies")
+    option("--lab-id", type=int, default=ThresholdOutcome.concept_id, help="concept id of the lab test")
+    option("--threshold", type=float, default=ThresholdOutcome.threshold)
+    option("--result-schema", help="schema for the threshold cohorts; without it they last for the session")
+    option("--window-days", type=int, default=DEFAULT_WINDOW_DAYS, help="length of the lookback")
+    for domain in ("exposures", "measurements", "procedures", "conditions"):
+        option(f"--{domain}", type=int, nargs="*", default=[], help=f"concept ids of {domain} to use as features")
+    option("--discover", action="store_true", help="use the concepts seen most often before the outcome")
+    option("--discover-window-days", type=int, default=DEFAULT_DISCOVERY.window_days)
+    for domain in ("exposures", "measurements", "procedures"):
+        option(f"--discover-{domain}", type=int, default=getattr(DEFAULT_DISCOVERY, domain), metavar="N")
+    option("--keep-listed", action="store_true", help="add discovered concepts to all listed ones")
+    option("--fill-missing", choices=list(FILL_RULES), default=DatasetSpec.fill_missing, help="who gets 0 for null")
+    option("--no-burden", action="store_true", help="leave out the burden counts")
+    option("--every-occurrence", action="store_true", help="one row per day of the diagnosis, not only the first")
+    option("--anchor-at-first-reading", action="store_true", help="index negatives at their first low value")
+    option("--observed-window", action="store_true", help="keep a negative's lookback inside its observed period")
+
+
+def _dataset_spec(arguments: Arguments) -> DatasetSpec:
+    known = arguments.outcome_id is not None
+    listed = (arguments.exposures, arguments.measurements, arguments.procedures)
+    sizes = (arguments.discover_exposures, arguments.discover_measurements, arguments.discover_procedures)
+    discovers = arguments.discover or (known and not any(listed))
+    return DatasetSpec(
+        KnownOutcome(arguments.outcome_id) if known else ThresholdOutcome(arguments.lab_id, arguments.threshold),
+        ConceptLists(*listed, arguments.conditions),
+        window_days=arguments.window_days,
+        discovery=Discovery(*sizes, arguments.discover_window_days) if discovers else None,
+        keep_listed=arguments.keep_listed,
+        burden=not arguments.no_burden,
+        first_occurrence_only=not arguments.every_occurrence,
+        anchor_at_first_reading=arguments.anchor_at_first_reading,
+        observed_window=arguments.observed_window,
+        fill_missing=arguments.fill_missing,
+    )
+
+
+def _prior_options(parser: Parser) -> None:
+    option = parser.add_argument_group("graph").add_argument
+    option("--label", default="label", help="the outcome's column")
+    option("--prior", choices=["tiered", "minimal"], default="tiered", help="what is assumed about the order")
+    option("--drop-prefixes", nargs="*", default=["measurement_"], help="columns that are no variables")
+
+
+def _prior(arguments: Arguments) -> Prior:
+    return Prior.tiered(arguments.label) if arguments.prior == "tiered" else Prior.minimal(arguments.label)
+
+
+def _bootstrap_options(parser: Parser) -> None:
+    option = parser.add_argument_group("bootstrap").add_argument
+    option("--replicates", type=int, default=Bootstrap.replicates)
+    option("--bootstrap-seed", type=int, default=Bootstrap.seed)
+    option("--min-weight", type=float, default=StabilityRule.min_weight, help="least magnitude of a selected weight")
+    option("--min-frequency", type=float, default=StabilityRule.min_frequency, help="least selected share")
+    option("--min-sign-share", type=float, default=StabilityRule.min_sign_share, help="least share of one sign")
+    option("--confidence", type=float, help="keep the edges whose interval of this level excludes 0 instead")
+
+
+def _bootstrap(arguments: Arguments) -> tuple[Bootstrap, PruningRule]:
+    bootstrap = Bootstrap(arguments.replicates, arguments.bootstrap_seed)
+    if arguments.confidence is not None:
+        return bootstrap, IntervalRule(arguments.confidence)
+    return bootstrap, StabilityRule(arguments.min_weight, arguments.min_frequency, arguments.min_sign_share)

@@ -204,6 +204,7 @@ class MllibFamily(Family):
     """A family fitted by MLlib. Filling, scaling and categories are learned anew without each fold."""
 
     rows_worth_a_task: int
+    label_metadata: dict | None = None
 
     @abstractmethod
     def estimator(self, training: TrainingSet, setting: Setting) -> Estimator:
@@ -250,8 +251,7 @@ class MllibFamily(Family):
         key = quoted(training.key)
         partitions = partitions_for(training.rows, training.size(), self.rows_worth_a_task)
         arranged = training.rows.repartition(partitions, key).sortWithinPartitions(key)
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        label = column(training.label).cast("double").alias("label", metadata=two_classes)
+        label = column(training.label).cast("double").alias("label", metadata=self.label_metadata)
         return encoder.transform(arranged).select(FEATURE_VECTOR, label, "fold")
 
     def _classifier(self, training: TrainingSet, encoded: DataFrame, setting: Setting) -> Transformer:
@@ -292,6 +292,8 @@ class RandomForest(MllibFamily):
         "class_weight": None,
     }
     rows_worth_a_task = 5_000
+    # Without this, a forest that has seen no positives gives no probability for them.
+    label_metadata = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
     def estimator(self, training: TrainingSet, setting: Setting) -> Estimator:
         return RandomForestClassifier(

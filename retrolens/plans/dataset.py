@@ -30,7 +30,7 @@ from retrolens.operators.features import (
 from retrolens.operators.naming import readable_columns
 from retrolens.operators.sampling import DEFAULT_SEED, sample_per_class
 from retrolens.plans.cohorts import store_threshold_cohorts, stored_threshold_cohort
-from retrolens.sources.files import write_csv
+from retrolens.sources.files import write_dataset
 from retrolens.sources.schemas import CLINICAL_TABLES
 from retrolens.sources.stores import SessionStore, TableStore
 from retrolens.sources.tables import Tables
@@ -200,10 +200,7 @@ def export_dataset(
         public = checkpoint(_select_rows(public, selection))
     counts = count_columns(public)
     export = Export(path, drop_all_zero(public, counts=counts), counts)
-    if path.endswith(".parquet"):
-        export.rows.write.parquet(path, mode="overwrite")
-    else:
-        write_csv(export.rows, path)
+    write_dataset(export.rows, path)
     log.info("Exported %d positive and %d negative rows to %s", export.positives, export.negatives, path)
     return export
 

@@ -42,22 +42,35 @@ def write_report(report: DataFrame, path: str, order_by: Sequence[str] = ()) ->
         write_csv(single, path)
 
 
+def write_dataset(rows: DataFrame, path: str) -> None:
+    """Write Parquet if ``path`` ends in ``.parquet`` and CSV otherwise, replacing an earlier dataset."""
+    if _is_parquet(path):
+        rows.write.parquet(path, mode="overwrite")
+    else:
+        write_csv(rows, path)
+
+
 def read_dataset(
     spark: SparkSession,
     path: str,
     schema: str | StructType | None = None,
-    label: str = "label",
+    label: str | None = "label",
     drop_prefixes: Sequence[str] = (),
 ) -> DataFrame:
     """Read a labelled dataset from Parquet or CSV. A CSV without ``schema`` costs a pass to infer one."""
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_parquet(path):
         dataset = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     elif schema:
         dataset = read_csv(spark, path, schema)
     else:
         dataset = spark.read.csv(path, inferSchema=True, multiLine=True, **_CSV_DIALECT)
-    require_columns(dataset.columns, [label], f"The dataset at {path}")
-    return drop_by_prefix(dataset, drop_prefixes, keep=[label])
+    required = [label] if label else []
+    require_columns(dataset.columns, required, f"The dataset at {path}")
+    return drop_by_prefix(dataset, drop_prefixes, keep=required)
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
 
 def read_ranking(spark: SparkSession, path: str) -> list[str]:
