@@ -7,17 +7,17 @@ variable. All bootstrap replicates share those passes as weights on the same row
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from retrolens.causal.priors import Prior
 from retrolens.functions.columns import as_double, local_table, quoted
-from retrolens.operators.blocks import numpy_blocks, partitions_for
+from retrolens.operators.blocks import cached_blocks, partitions_for, sum_over
 from retrolens.operators.preprocessing import summarise_columns
 from retrolens.operators.sampling import with_bootstrap_draws
 from retrolens.workspace import together
@@ -29,6 +29,9 @@ _LOG_COSH_WEIGHT, _ODD_WEIGHT, _GAUSSIAN_LOG_COSH = 79.047, 7.4129, 0.37457
 _NO_VARIANCE = 1e-12
 _ROW_REPLICATES_WORTH_A_TASK = 5_000
 
+# Standardised ``[row, variable]`` values, and how often each row is drawn as ``[replicate, row]``.
+_Block = tuple[np.ndarray, np.ndarray]
+
 WEIGHTS_SCHEMA = (
     "replicate int, source_feature string, target_feature string, "
     "source_position int, target_position int, weight double"
@@ -113,13 +116,11 @@ def fit_graphs(
     means, deviations = np.array([(summaries[name].mean, summaries[name].deviation) for name in names]).T
     forbidden = np.array([[source != target and prior.forbids(source, target) for target in names] for source in names])
 
-    weighted = _weighted_rows(complete, names, row_count, bootstrap)
-    blocks = numpy_blocks(weighted, lambda values, draws: ((values - means) / deviations, draws.T.astype(np.int16)))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    def standardised(values: np.ndarray, draws: np.ndarray) -> list[_Block]:
+        return [((values - means) / deviations, draws.T.astype(np.int16))]
+
+    with cached_blocks(_weighted_rows(complete, names, row_count, bootstrap), standardised) as blocks:
         orderings = _order_variables(blocks, forbidden)
-    finally:
-        blocks.unpersist()
 
     units = 1.0 if standardise else np.outer(1 / deviations, deviations)
     edges = []
@@ -144,33 +145,29 @@ def _weighted_rows(complete: DataFrame, names: Sequence[str], row_count: int, bo
 
 
 def _order_variables(blocks: RDD, forbidden: np.ndarray) -> list[_Ordering]:
-    orderings = [_Ordering(moments, forbidden) for moments in _sum_over(blocks, _moments)]
+    orderings = [_Ordering(moments, forbidden) for moments in sum_over(blocks, _moments)]
     while orderings[0].remaining:
         if all(ordering.eligible().sum() == 1 for ordering in orderings):
             choices = [int(ordering.eligible().argmax()) for ordering in orderings]
         else:
             views = [(each.mean, each.loadings, each.correlation, each.eligible()) for each in orderings]
-            sums = _sum_over(blocks, partial(_entropy_sums, views))
+            sums = sum_over(blocks, partial(_entropy_sums, views))
             choices = [ordering.most_exogenous(own) for ordering, own in zip(orderings, sums)]
         for ordering, choice in zip(orderings, choices):
             ordering.place(choice)
     return orderings
 
 
-def _sum_over(blocks: RDD, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    depth = 1 + blocks.getNumPartitions().bit_length() // 6
-    return blocks.map(lambda block: statistic(*block)).treeReduce(np.add, depth)
-
-
-def _moments(values: np.ndarray, draws: np.ndarray) -> np.ndarray:
+def _moments(block: _Block) -> np.ndarray:
     """Per replicate, the weighted products of the constant 1 and all variables."""
+    values, draws = block
     extended = np.column_stack([np.ones(len(values)), values])
     return np.stack([(extended.T * weights) @ extended for weights in draws])
 
 
-def _entropy_sums(views: Sequence[tuple], values: np.ndarray, draws: np.ndarray) -> np.ndarray:
+def _entropy_sums(views: Sequence[tuple], block: _Block) -> np.ndarray:
     """Per replicate, both entropy statistics of the residual of i on j at ``[i, j]``, and of i itself at ``[i, i]``."""
-    count = len(views[0][1])
+    (values, draws), count = block, len(views[0][1])
     sums = np.zeros((len(views), 2, count, count))
     for replicate, (mean, loadings, correlation, eligible) in enumerate(views):
         drawn = draws[replicate] > 0

@@ -1,8 +1,8 @@
-"""The first stage of every model: feature columns to one vector, by rules learned from training rows."""
+"""The first stage of every model: feature columns to one row of numbers, by rules learned from training rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
@@ -11,36 +11,50 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retrolens.functions.columns import as_double, number_array
-from retrolens.operators.preprocessing import ColumnSummary, one_hot
+from retrolens.functions.columns import as_double, double_literal
+from retrolens.operators.preprocessing import Categories, ColumnSummary, one_hot
 
-FEATURE_VECTOR = "_features"
+ENCODED = "_features"
 
 
 class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Fills and scales numeric columns, and one-hot encodes the others. Unseen categories become zeros."""
+    """Fills and scales numeric columns, and one-hot encodes the others. Unseen categories become zeros.
 
-    numeric = Param(Params._dummy(), "numeric", "names of the numeric columns")
-    scaling = Param(Params._dummy(), "scaling", "fill value, centre and spread of each numeric column, if any")
+    Each number of the encoded row is called a slot.
+    """
+
+    numeric = Param(Params._dummy(), "numeric", "name, fill value, centre and spread of each numeric column")
     categories = Param(Params._dummy(), "categories", "pairs of a categorical column and its categories")
+    as_vector = Param(Params._dummy(), "as_vector", "whether the output is an MLlib vector and not an array")
 
     @classmethod
-    def plain(cls, numeric: Sequence[str], categories: Mapping[str, Sequence[str | None]]) -> FeatureEncoder:
-        """Leave numbers as they are, with NaN for a missing one."""
-        return cls()._set(numeric=list(numeric), scaling=[], categories=list(categories.items()))
+    def plain(cls, numeric: Sequence[str], categories: Categories) -> FeatureEncoder:
+        """An array of the numbers as they are, with NaN for a missing one."""
+        unchanged = [(name, None, 0.0, 1.0) for name in numeric]
+        return cls()._set(numeric=unchanged, categories=list(categories.items()), as_vector=False)
 
     @classmethod
-    def scaled(
-        cls, summaries: Mapping[str, ColumnSummary], categories: Mapping[str, Sequence[str | None]], scaler: str
-    ) -> FeatureEncoder:
-        """Fill a missing number with its column's mean, then apply ``scaler``."""
-        scaling = [(summary.mean, *summary.centre_and_spread(scaler)) for summary in summaries.values()]
-        return cls.plain(list(summaries), categories)._set(scaling=scaling)
+    def scaled(cls, summaries: Mapping[str, ColumnSummary], categories: Categories, scaler: str) -> FeatureEncoder:
+        """A vector for MLlib: a missing number is filled with its column's mean, and then ``scaler`` applies."""
+        scaling = [(name, summary.mean, *summary.centre_and_spread(scaler)) for name, summary in summaries.items()]
+        return cls()._set(numeric=scaling, categories=list(categories.items()), as_vector=True)
+
+    def narrowed(self, features: Collection[str]) -> FeatureEncoder:
+        """The encoder of only the slots that come from ``features``, in their present order."""
+        kept = {
+            param.name: [entry for entry in self.getOrDefault(param) if entry[0] in features]
+            for param in (self.numeric, self.categories)
+        }
+        return FeatureEncoder()._set(as_vector=self.getOrDefault(self.as_vector), **kept)
 
     def slots(self) -> list[str]:
-        """For each element of the vector, the column that it comes from."""
-        encoded = [name for name, values in self.getOrDefault(self.categories) for _ in values]
-        return [*self.getOrDefault(self.numeric), *encoded]
+        """For each slot, the column that it comes from."""
+        flags = [name for name, values in self.getOrDefault(self.categories) for _ in values]
+        return [*(name for name, *_ in self.getOrDefault(self.numeric)), *flags]
+
+    def slots_of(self, features: Collection[str]) -> tuple[int, ...]:
+        """The numbers of the slots that come from ``features``."""
+        return tuple(slot for slot, name in enumerate(self.slots()) if name in features)
 
     def features(self) -> list[str]:
         """The columns that the model reads."""
@@ -48,17 +62,19 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def values(self) -> Column:
         """The encoded row as an array of doubles."""
-        numeric, scaling = self.getOrDefault(self.numeric), self.getOrDefault(self.scaling)
-        if scaling:
-            fills, centres, spreads = map(number_array, zip(*scaling))
-            numbers = F.zip_with(F.expr(f"array({', '.join(map(as_double, numeric))})"), fills, F.nvl)
-            numbers = F.zip_with(F.zip_with(numbers, centres, lambda x, centre: x - centre), spreads, F.try_divide)
-        else:
-            or_nan = ", ".join(f"coalesce({as_double(name)}, double('NaN'))" for name in numeric)
-            numbers = F.expr(f"array({or_nan})")
+        numbers = ", ".join(_filled_and_scaled(*entry) for entry in self.getOrDefault(self.numeric))
         flags = [one_hot(name, values) for name, values in self.getOrDefault(self.categories)]
-        return F.concat(numbers.cast("array<double>"), *flags)
+        return F.concat(F.expr(f"CAST(array({numbers}) AS array<double>)"), *flags)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if not self.getOrDefault(self.as_vector):
+            return dataset.withColumn(ENCODED, self.values())
         size = {"ml_attr": {"num_attrs": len(self.slots())}}
-        return dataset.select("*", array_to_vector(self.values()).alias(FEATURE_VECTOR, metadata=size))
+        return dataset.select("*", array_to_vector(self.values()).alias(ENCODED, metadata=size))
+
+
+def _filled_and_scaled(name: str, fill: float | None, centre: float, spread: float) -> str:
+    filled = f"coalesce({as_double(name)}, {double_literal(float('nan') if fill is None else fill)})"
+    if (centre, spread) == (0, 1):
+        return filled
+    return f"({filled} - {double_literal(centre)}) / {double_literal(spread)}"

@@ -1,7 +1,6 @@
-"""The model families. Each can fit one setting, and cross-validate many on shared folds.
+"""The model families. Each can fit one setting, and cross-validate many trials on shared folds.
 
-Parameters have the names that are customary for these models. ``class_weight`` is ``"balanced"``
-(both labels weigh the same in total), ``"ratio"`` (positives weigh negatives / positives) or None.
+Parameters have the names that are customary for these models.
 """
 
 from __future__ import annotations
@@ -15,74 +14,44 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retrolens.functions.columns import column, double_literal, numeric_columns, quoted
-from retrolens.models.boosting import Booster, fit_boosters
-from retrolens.models.encoding import FEATURE_VECTOR, FeatureEncoder
+from retrolens.functions.columns import column, number_array, numeric_columns, quoted
+from retrolens.models import newton
+from retrolens.models.boosting.booster import Booster
+from retrolens.models.boosting.fitting import fit_boosters
+from retrolens.models.encoding import ENCODED, FeatureEncoder
 from retrolens.models.scoring import predict
+from retrolens.models.training_set import CLASS_WEIGHTS, TrainingSet
 from retrolens.models.trees import BoostedTreesModel, TreeEnsemble, sigmoid
 from retrolens.operators.blocks import as_numpy, partitions_for
-from retrolens.operators.preprocessing import checked_scaler, learn_categories, summarise_columns
-from retrolens.operators.sampling import DEFAULT_SEED
-from retrolens.workspace import checkpoint, in_parallel
+from retrolens.operators.preprocessing import (
+    Categories,
+    ColumnSummary,
+    categories_of_subsets,
+    checked_scaler,
+    learn_categories,
+    summarise_subsets,
+)
+from retrolens.workspace import checkpoint, in_parallel, together
 
 Setting = Mapping[str, Any]
 
-CLASS_WEIGHTS = (None, "balanced", "ratio")
+_SCORES_WORTH_A_TASK = 50_000
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Stored training rows, their roles, and how many there are of each fold and label."""
+class Trial(NamedTuple):
+    """A setting to try, and the features that its model sees."""
 
-    rows: DataFrame
+    setting: Setting
     features: Sequence[str]
-    key: str
-    label: str
-    seed: int
-    sizes: Mapping[tuple[int, int], int]
 
-    @classmethod
-    def of(
-        cls, rows: DataFrame, features: Sequence[str], key: str = "row_id", label: str = "label", seed: int = DEFAULT_SEED
-    ) -> TrainingSet:
-        """Count the rows. Cross-validation needs them to have a ``fold`` column."""
-        if "fold" not in rows.columns:
-            rows = rows.withColumn("fold", F.lit(0))
-        counts = rows.groupBy("fold", column(label).cast("int")).count().collect()
-        if not counts or not features:
-            raise ValueError("Training needs at least one row and one feature.")
-        if any(value not in (0, 1) for _, value, _ in counts):
-            raise ValueError(f"The label column {label!r} may only hold 0 and 1.")
-        return cls(rows, list(features), key, label, seed, {(fold, value): size for fold, value, size in counts})
-
-    def folds(self) -> list[int]:
-        return sorted({fold for fold, _ in self.sizes})
-
-    def without(self, fold: int) -> TrainingSet:
-        """The rows that train the model which is tested on ``fold``."""
-        sizes = {cell: size for cell, size in self.sizes.items() if cell[0] != fold}
-        return replace(self, rows=self.rows.where(f"fold != {fold}"), sizes=sizes)
-
-    def size(self, label: int | None = None) -> int:
-        return sum(size for (_, value), size in self.sizes.items() if label in (None, value))
-
-    def class_weights(self, rule: str | None) -> tuple[float, float]:
-        """The weights of a row with label 0 and with label 1."""
-        negatives, positives = self.size(0), self.size(1)
-        if rule is None or not (negatives and positives):
-            return 1.0, 1.0
-        if rule == "ratio":
-            return 1.0, negatives / positives
-        return self.size() / (2 * negatives), self.size() / (2 * positives)
-
-
-class Trials(NamedTuple):
-    """Held-out ``scores`` as ``setting, fold, y_true, y_prob``, and a way to get a setting's model of all rows."""
+
+class Validation(NamedTuple):
+    """Held-out ``scores`` as ``trial, fold, y_true, y_prob``, and a way to get a trial's model of all rows."""
 
     scores: DataFrame
     refit: Callable[[int], PipelineModel]
@@ -105,18 +74,18 @@ class Family(ABC):
 
     @abstractmethod
     def fit(self, training: TrainingSet, setting: Setting) -> PipelineModel:
-        """An encoder and a classifier, both learned from ``training`` alone."""
+        """An encoder and a classifier for a complete setting, both learned from ``training`` alone."""
 
     @abstractmethod
-    def cross_validate(self, training: TrainingSet, settings: Sequence[Setting]) -> Trials:
-        """Score every row, under each setting, with a model that was fitted without the row's fold."""
+    def cross_validate(self, training: TrainingSet, trials: Sequence[Trial]) -> Validation:
+        """Score every row, in each trial, with a model that was fitted without the row's fold."""
 
 
 class BoostedTrees(Family):
     """Gradient-boosted trees. They route missing values themselves and need no scaling.
 
-    All folds, all settings and their refits are fitted together, on bins learned from all of
-    ``training``. Settings that differ only in ``n_estimators`` share one fit.
+    All folds, all trials and their refits are fitted together, on bins learned from all of
+    ``training``. Trials that differ only in ``n_estimators`` share one fit.
     """
 
     defaults = {
@@ -133,71 +102,77 @@ class BoostedTrees(Family):
     }
 
     def fit(self, training: TrainingSet, setting: Setting) -> PipelineModel:
-        return self._trials(training, [setting], []).refit(0)
-
-    def cross_validate(self, training: TrainingSet, settings: Sequence[Setting]) -> Trials:
-        return self._trials(training, settings, training.folds())
-
-    def _trials(self, training: TrainingSet, settings: Sequence[Setting], folds: Sequence[int]) -> Trials:
-        settings = [self.complete(setting) for setting in settings]
-        categories = learn_categories(training.rows, training.features)
-        encoder = FeatureEncoder.plain(numeric_columns(training.rows, training.features), categories)
-        rows = training.rows.select(
-            encoder.values().alias("values"),
-            column(training.label).cast("int").alias("label"),
-            "fold",
-            F.xxhash64(column(training.key)).alias("row_hash"),
-        )
-        wanted = {
-            (index, fold): (setting["max_bin"], self._booster(training, setting, fold))
-            for index, setting in enumerate(settings)
-            for fold in [None, *folds]
-        }
-        ensembles = self._fit_all(rows, training.size(), wanted)
+        encoder = self._encoder(training)
+        (ensemble,) = self._ensembles(training, encoder, [Trial(setting, training.features)], [None]).values()
+        return PipelineModel([encoder, BoostedTreesModel.of(ensemble)])
+
+    def cross_validate(self, training: TrainingSet, trials: Sequence[Trial]) -> Validation:
+        encoder = self._encoder(training)
+        ensembles = self._ensembles(training, encoder, trials, [None, *training.folds()])
 
         def refit(index: int) -> PipelineModel:
-            return PipelineModel([encoder, BoostedTreesModel.of(ensembles[index, None])])
+            features = trials[index].features
+            trees = BoostedTreesModel.of(ensembles[index, None].narrowed(encoder.slots_of(features)))
+            return PipelineModel([encoder.narrowed(features), trees])
 
-        tested = {trial: ensemble for trial, ensemble in ensembles.items() if trial[1] is not None}
-        return Trials(_score_folds(rows, training.size(), tested), refit)
+        tested = {(index, fold): ensemble for (index, fold), ensemble in ensembles.items() if fold is not None}
+        return Validation(_score_folds(training, encoder, tested), refit)
 
     @staticmethod
-    def _booster(training: TrainingSet, setting: Setting, fold: int | None) -> Booster:
-        seen = training if fold is None else training.without(fold)
-        weights = seen.class_weights(setting["class_weight"])
-        prior = math.log((weights[1] * seen.size(1) + 0.5) / (weights[0] * seen.size(0) + 0.5))
-        shape = {name: value for name, value in setting.items() if name not in ("max_bin", "class_weight")}
-        return Booster(**shape, seed=training.seed, class_weights=weights, base_margin=prior, held_out_fold=fold)
+    def _encoder(training: TrainingSet) -> FeatureEncoder:
+        rows, features = training.rows, training.features
+        return FeatureEncoder.plain(numeric_columns(rows, features), learn_categories(rows, features))
 
     @staticmethod
-    def _fit_all(rows: DataFrame, row_count: int, wanted: Mapping[tuple, tuple[int, Booster]]) -> dict[tuple, TreeEnsemble]:
-        longest: dict[int, dict[Booster, Booster]] = {}
-        for max_bin, booster in sorted(wanted.values(), key=lambda entry: entry[1].n_estimators):
-            longest.setdefault(max_bin, {})[replace(booster, n_estimators=1)] = booster
-        fitted = {
-            max_bin: dict(zip(boosters, fit_boosters(rows, row_count, list(boosters.values()), max_bin)))
-            for max_bin, boosters in longest.items()
-        }
-        return {
-            trial: fitted[max_bin][replace(booster, n_estimators=1)].first(booster.n_estimators)
-            for trial, (max_bin, booster) in wanted.items()
-        }
+    def _ensembles(
+        training: TrainingSet, encoder: FeatureEncoder, trials: Sequence[Trial], folds: Sequence[int | None]
+    ) -> dict[tuple[int, int | None], TreeEnsemble]:
+        """The ensemble of each trial without each fold."""
+        rows, seen, ensembles = _number_rows(training, encoder), {fold: training.without(fold) for fold in folds}, {}
+        for max_bin in {trial.setting["max_bin"] for trial in trials}:
+            boosters = {
+                (index, fold): _booster(seen[fold], setting, fold, encoder.slots_of(features))
+                for index, (setting, features) in enumerate(trials)
+                for fold in folds
+                if setting["max_bin"] == max_bin
+            }
+            ensembles.update(zip(boosters, fit_boosters(rows, training.size(), list(boosters.values()), max_bin)))
+        return ensembles
+
+
+def _booster(seen: TrainingSet, setting: Setting, held_out_fold: int | None, slots: tuple[int, ...]) -> Booster:
+    negative, positive = seen.class_weights(setting["class_weight"])
+    return Booster(
+        **{name: value for name, value in setting.items() if name not in ("max_bin", "class_weight")},
+        seed=seen.seed,
+        class_weights=(negative, positive),
+        base_margin=math.log((positive * seen.size(1) + 0.5) / (negative * seen.size(0) + 0.5)),
+        held_out_fold=held_out_fold,
+        slots=slots,
+    )
 
 
-def _score_folds(rows: DataFrame, row_count: int, ensembles: Mapping[tuple[int, int], TreeEnsemble]) -> DataFrame:
-    """Apply each ``(setting, fold)`` ensemble to the rows of its fold, in one pass."""
+@dataclass(frozen=True)
+class _Learned:
+    """Some training rows, with what encoders need to know about them."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            values, labels, folds = (as_numpy(batch[name]) for name in ("values", "label", "fold"))
-            for (setting, fold), ensemble in ensembles.items():
-                tested = folds == fold
-                scores = sigmoid(ensemble.output(values[tested]))
-                columns = [np.full(len(scores), setting, np.int32), folds[tested], labels[tested], scores]
-                yield pa.record_batch(columns, ["setting", "fold", "y_true", "y_prob"])
+    training: TrainingSet
+    summaries: Mapping[str, ColumnSummary]
+    categories: Categories
 
-    spread = rows.repartition(partitions_for(rows, row_count, 50_000 // (len(ensembles) + 1) + 1), "row_hash")
-    return spread.mapInArrow(score, "setting int, fold int, y_true int, y_prob double")
+    @classmethod
+    def without_each(
+        cls, training: TrainingSet, folds: Sequence[int | None], trials: Sequence[Trial]
+    ) -> dict[int | None, _Learned]:
+        """What is learned without each of ``folds``, in passes that they share."""
+        rows, features = training.rows, training.features
+        subsets = ["true" if fold is None else f"fold != {fold}" for fold in folds]
+        quartiles = any(trial.setting.get("scaler") == "robust" for trial in trials)
+        summaries, categories = together(
+            lambda: summarise_subsets(rows, numeric_columns(rows, features), subsets, quartiles),
+            lambda: categories_of_subsets(rows, features, subsets),
+        )
+        return {fold: cls(training.without(fold), *known) for fold, *known in zip(folds, summaries, categories)}
 
 
 class MllibFamily(Family):
@@ -211,66 +186,85 @@ class MllibFamily(Family):
         """The unfitted classifier for a complete setting."""
 
     def fit(self, training: TrainingSet, setting: Setting) -> PipelineModel:
-        setting = self.complete(setting)
-        (encoder,) = self._encoders(training, [setting]).values()
-        return PipelineModel([encoder, self._classifier(training, self._encoded(training, encoder), setting)])
-
-    def cross_validate(self, training: TrainingSet, settings: Sequence[Setting]) -> Trials:
-        settings, folds = [self.complete(setting) for setting in settings], training.folds()
-        encoders = in_parallel(lambda fold: self._encoders(training.without(fold), settings), folds)
-
-        def test(fold: int, scaler: str, encoder: FeatureEncoder) -> DataFrame:
-            encoded = self._encoded(training, encoder).persist()
-            try:
-                seen, tested = encoded.where(f"fold != {fold}"), encoded.where(f"fold = {fold}")
-                scores = [
-                    predict(self._classifier(training.without(fold), seen, setting), tested).selectExpr(
-                        f"{index} AS setting", "fold", "int(label) AS y_true", "y_prob"
-                    )
-                    for index, setting in enumerate(settings)
-                    if setting.get("scaler", "none") == scaler
-                ]
-                return checkpoint(reduce(DataFrame.union, scores))
-            finally:
-                encoded.unpersist()
-
-        jobs = [(fold, *entry) for fold, by_scaler in zip(folds, encoders) for entry in by_scaler.items()]
-        scores = reduce(DataFrame.union, in_parallel(lambda job: test(*job), jobs))
-        return Trials(scores, lambda index: self.fit(training, settings[index]))
-
-    @staticmethod
-    def _encoders(training: TrainingSet, settings: Sequence[Setting]) -> dict[str, FeatureEncoder]:
-        scalers = dict.fromkeys(setting.get("scaler", "none") for setting in settings)
-        numeric = numeric_columns(training.rows, training.features)
-        summaries = summarise_columns(training.rows, numeric, quartiles="robust" in scalers)
-        categories = learn_categories(training.rows, training.features)
-        return {scaler: FeatureEncoder.scaled(summaries, categories, scaler) for scaler in scalers}
-
-    def _encoded(self, training: TrainingSet, encoder: FeatureEncoder) -> DataFrame:
+        trial = Trial(setting, training.features)
+        return self._pipeline(_Learned.without_each(training, [None], [trial])[None], trial)
+
+    def cross_validate(self, training: TrainingSet, trials: Sequence[Trial]) -> Validation:
+        learned = _Learned.without_each(training, [None, *training.folds()], trials)
+        whole = learned.pop(None)
+        return Validation(self._scores(whole, learned, trials), lambda index: self._pipeline(whole, trials[index]))
+
+    def _scores(self, whole: _Learned, by_fold: Mapping[int, _Learned], trials: Sequence[Trial]) -> DataFrame:
+        def test(index: int, fold: int) -> DataFrame:
+            model = self._pipeline(by_fold[fold], trials[index], len(by_fold) * len(trials))
+            scored = predict(model, whole.training.rows.where(f"fold = {fold}"))
+            label = f"int({quoted(whole.training.label)}) AS y_true"
+            return checkpoint(scored.selectExpr(f"{index} AS trial", "fold", label, "y_prob"))
+
+        tests = [(index, fold) for index in range(len(trials)) for fold in by_fold]
+        return reduce(DataFrame.union, in_parallel(lambda arguments: test(*arguments), tests))
+
+    def _pipeline(self, learned: _Learned, trial: Trial, fits_at_once: int = 1) -> PipelineModel:
+        training, setting = learned.training, trial.setting
+        encoder = FeatureEncoder.scaled(learned.summaries, learned.categories, setting.get("scaler", "none"))
+        encoder = encoder.narrowed(trial.features)
         # MLlib samples by position in a partition, so a fixed layout makes its fits repeatable.
-        key = quoted(training.key)
-        partitions = partitions_for(training.rows, training.size(), self.rows_worth_a_task)
-        arranged = training.rows.repartition(partitions, key).sortWithinPartitions(key)
-        label = column(training.label).cast("double").alias("label", metadata=self.label_metadata)
-        return encoder.transform(arranged).select(FEATURE_VECTOR, label, "fold")
-
-    def _classifier(self, training: TrainingSet, encoded: DataFrame, setting: Setting) -> Transformer:
-        negative, positive = map(double_literal, training.class_weights(setting["class_weight"]))
-        weighted = encoded.selectExpr("*", f"IF(label = 1, {positive}, {negative}) AS weight")
-        return self.estimator(training, setting).setFeaturesCol(FEATURE_VECTOR).setWeightCol("weight").fit(weighted)
+        key, label = quoted(training.key), column(training.label)
+        partitions = partitions_for(training.rows, training.size(), self.rows_worth_a_task * fits_at_once)
+        encoded = encoder.transform(training.rows.repartition(partitions, key).sortWithinPartitions(key)).select(
+            ENCODED,
+            label.cast("double").alias("label", metadata=self.label_metadata),
+            F.get(number_array(training.class_weights(setting["class_weight"])), label.cast("int")).alias("weight"),
+        )
+        estimator = self.estimator(training, setting).setFeaturesCol(ENCODED).setWeightCol("weight")
+        return PipelineModel([encoder, estimator.fit(checkpoint(encoded))])
 
 
 class Logistic(MllibFamily):
     """Logistic regression minimising half the squared coefficients plus ``C`` times the summed log loss."""
 
     defaults = {"C": 1.0, "max_iter": 1000, "tol": 1e-6, "scaler": "standard", "class_weight": None}
-    rows_worth_a_task = 100_000
+    rows_worth_a_task = 50_000
 
     def estimator(self, training: TrainingSet, setting: Setting) -> Estimator:
         negative, positive = training.class_weights(setting["class_weight"])
         total_weight = negative * training.size(0) + positive * training.size(1)
         return penalised_logistic(setting["C"], total_weight, setting["max_iter"], setting["tol"])
 
+    def _scores(self, whole: _Learned, by_fold: Mapping[int, _Learned], trials: Sequence[Trial]) -> DataFrame:
+        training, encoder = whole.training, FeatureEncoder.plain(list(whole.summaries), whole.categories)
+        if len(encoder.slots()) > newton.MAX_SLOTS:
+            return super()._scores(whole, by_fold, trials)
+        regressions = {
+            (index, fold): _regression(learned, trial, fold, encoder)
+            for index, trial in enumerate(trials)
+            for fold, learned in by_fold.items()
+        }
+        fitted = newton.fit_regressions(_number_rows(training, encoder), training.size(), list(regressions.values()))
+        return _score_folds(training, encoder, dict(zip(regressions, fitted)))
+
+
+def _regression(learned: _Learned, trial: Trial, held_out_fold: int, encoder: FeatureEncoder) -> newton.Regression:
+    """The trial on standardised values, where its scaler only decides how much each slot is penalised.
+
+    A category that occurs only in the held-out fold is 0 in all training rows and gets no weight.
+    """
+    setting, flags = trial.setting, [(0.0, 1.0)] * (len(encoder.slots()) - len(learned.summaries))
+
+    def centres_and_spreads(scaler: str) -> np.ndarray:
+        return np.transpose([*(summary.centre_and_spread(scaler) for summary in learned.summaries.values()), *flags])
+
+    (means, deviations), (_, spreads) = centres_and_spreads("standard"), centres_and_spreads(setting["scaler"])
+    return newton.Regression(
+        held_out_fold,
+        newton.Standardiser(means, deviations),
+        class_weights=learned.training.class_weights(setting["class_weight"]),
+        slots=encoder.slots_of(trial.features),
+        penalties=(spreads / deviations) ** 2 / setting["C"],
+        max_iterations=setting["max_iter"],
+        tolerance=setting["tol"],
+    )
+
 
 def penalised_logistic(c: float, total_weight: float, max_iter: int, tol: float) -> LogisticRegression:
     """MLlib averages the loss, so its penalty is ``1 / c`` divided by the rows' total weight."""
@@ -318,3 +312,32 @@ def family_named(name: str) -> Family:
     if name not in FAMILIES:
         raise ValueError(f"Unknown model family {name!r}; choose from {', '.join(FAMILIES)}.")
     return FAMILIES[name]
+
+
+def _number_rows(training: TrainingSet, encoder: FeatureEncoder) -> DataFrame:
+    """``values, label, fold, row_hash``: the input of the fits that share their passes."""
+    return training.rows.select(
+        encoder.values().alias("values"),
+        column(training.label).cast("int").alias("label"),
+        F.col("fold").cast("int"),
+        F.xxhash64(column(training.key)).alias("row_hash"),
+    )
+
+
+def _score_folds(
+    training: TrainingSet, encoder: FeatureEncoder, models: Mapping[tuple[int, int], TreeEnsemble | newton.LinearScore]
+) -> DataFrame:
+    """Apply the model of each trial and fold to the rows of that fold, all in one pass."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            values, labels, folds = (as_numpy(batch[name]) for name in ("values", "label", "fold"))
+            for (trial, fold), model in models.items():
+                tested = folds == fold
+                scores = sigmoid(model.output(values[tested]))
+                columns = [np.full(len(scores), trial, np.int32), folds[tested], labels[tested], scores]
+                yield pa.record_batch(columns, ["trial", "fold", "y_true", "y_prob"])
+
+    rows, trials = _number_rows(training, encoder), len(models) // len(training.folds())
+    spread = rows.repartition(partitions_for(rows, training.size(), _SCORES_WORTH_A_TASK // trials + 1), "row_hash")
+    return checkpoint(spread.mapInArrow(score, "trial int, fold int, y_true int, y_prob double"))

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import local_table
-from retrolens.models.families import Logistic, TrainingSet, penalised_logistic
+from retrolens.models.families import penalised_logistic
+from retrolens.models.training_set import TrainingSet
+from retrolens.models.tuning import ModelSpec
 from retrolens.operators.cohorts import DEFAULT_WINDOW_DAYS
 from retrolens.operators.dataset import class_counts
 from retrolens.operators.features import exposure_recency
@@ -28,7 +30,7 @@ def feature_odds_ratios(training: TrainingSet, c: float = 1.0) -> DataFrame:
     """``feature, odds_ratio`` per standard deviation, and the intercept's. Null if only one label occurs."""
     setting = {"C": c, "class_weight": "balanced", "tol": _TOLERANCE, "max_iter": _MAX_ITERATIONS}
     if training.size(0) and training.size(1):
-        encoder, classifier = Logistic().fit(training, setting).stages
+        encoder, classifier = ModelSpec("odds", "logistic", setting).fit(training).stages
         ratios = zip([*encoder.slots(), "intercept"], map(math.exp, [*classifier.coefficients, classifier.intercept]))
     else:
         ratios = ((name, None) for name in [*training.features, "intercept"])

@@ -10,16 +10,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retrolens.models.encoding import FEATURE_VECTOR
-from retrolens.operators.blocks import as_numpy
+from retrolens.models.encoding import ENCODED
+from retrolens.operators.blocks import as_numpy, lookup
 from retrolens.workspace import new_folder
 
+_TREES_AT_ONCE = 8
+
 
 class Node(NamedTuple):
     """A row goes right if its value in ``slot`` exceeds ``threshold``. A leaf is its own child.
@@ -37,12 +38,15 @@ class Node(NamedTuple):
     gain: float = 0.0
 
 
-_NODE_TYPE = list(zip(Node._fields, ("i8", "i8", "f8", "f8", "i8", "f8", "?", "f8")))
+NODE_TYPE = list(zip(Node._fields, ("i8", "i8", "f8", "f8", "i8", "f8", "?", "f8")))
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """The output is ``base`` plus the value of the leaf that a row reaches from each of the ``roots``."""
+    """The output is ``base`` plus the value of the leaf that a row reaches from each of the ``roots``.
+
+    A tree's nodes follow its root.
+    """
 
     base: float
     roots: np.ndarray
@@ -50,28 +54,49 @@ class TreeEnsemble:
 
     @classmethod
     def of(cls, base: float, roots: Sequence[int], nodes: Iterable[Sequence]) -> TreeEnsemble:
-        return cls(base, np.array(roots), np.array([tuple(node) for node in nodes], dtype=_NODE_TYPE))
+        """The ensemble of ``nodes`` that each list the fields of a ``Node``."""
+        return cls(base, np.array(roots), np.array([tuple(node) for node in nodes], dtype=NODE_TYPE))
 
     def first(self, trees: int) -> TreeEnsemble:
         """The ensemble as it was after ``trees`` trees."""
         end = self.roots[trees] if trees < len(self.roots) else None
         return replace(self, roots=self.roots[:trees], nodes=self.nodes[:end])
 
+    def narrowed(self, slots: Sequence[int]) -> TreeEnsemble:
+        """The same ensemble for rows that hold only the ascending ``slots``, among which are all that it tests."""
+        nodes = self.nodes.copy()
+        nodes["slot"] = np.searchsorted(slots, nodes["slot"])
+        return replace(self, nodes=nodes)
+
     def output(self, values: np.ndarray) -> np.ndarray:
-        """The summed output for a matrix of encoded rows, moving down all trees together."""
-        nodes, rows = self.nodes, np.arange(len(values))[:, None]
-        at = np.tile(self.roots, (len(values), 1))
-        while ((left := nodes["left"][at]) != at).any():
-            seen = values[rows, nodes["slot"][at]]
-            goes_right = (seen > nodes["threshold"][at]) | (np.isnan(seen) & nodes["missing_right"][at])
-            at = np.where(goes_right, nodes["right"][at], left)
-        return self.base + nodes["value"][at].sum(axis=1)
+        """The summed output for a ``[row, slot]`` matrix of encoded rows."""
+        # Each slot is there twice, with missing values below and above every threshold.
+        filled = np.hstack([np.where(np.isnan(values), side, values) for side in (-np.inf, np.inf)]).ravel()
+        row_starts = np.arange(0, filled.size, 2 * values.shape[1])
+        columns = self.nodes["slot"] + self.nodes["missing_right"] * values.shape[1]
+        children = np.column_stack([self.nodes["left"], self.nodes["right"]])
+        thresholds, leaf_values = self.nodes["threshold"].copy(), self.nodes["value"].copy()
+        total, depth = np.full(len(values), self.base), self._depth()
+        for first in range(0, len(self.roots), _TREES_AT_ONCE):
+            at = self.roots[first : first + _TREES_AT_ONCE, None]
+            for _ in range(depth):
+                goes_right = lookup(filled, lookup(columns, at) + row_starts) > lookup(thresholds, at)
+                at = lookup(children, 2 * at + goes_right)
+            for leaves in lookup(leaf_values, at):
+                total += leaves
+        return total
 
     def gain_shares(self, slots: int) -> np.ndarray:
         """Each slot's share of the loss reduction of all splits."""
         gains = np.bincount(self.nodes["slot"], self.nodes["gain"], slots)
         return gains / (gains.sum() or 1.0)
 
+    def _depth(self) -> int:
+        depth, level = 0, self.roots
+        while len(inner := level[self.nodes["left"][level] != level]):
+            depth, level = depth + 1, np.concatenate([self.nodes["left"][inner], self.nodes["right"][inner]])
+        return depth
+
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """Log-odds to probability, without overflow."""
@@ -85,9 +110,11 @@ class BoostedTreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     @classmethod
     def of(cls, ensemble: TreeEnsemble) -> BoostedTreesModel:
+        """The stage that scores with ``ensemble``."""
         return cls()._set(trees=[ensemble.base, ensemble.roots.tolist(), ensemble.nodes.tolist()])
 
     def ensemble(self) -> TreeEnsemble:
+        """The trees of this stage."""
         return TreeEnsemble.of(*self.getOrDefault(self.trees))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -97,7 +124,7 @@ class BoostedTreesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         def probability(encoded: pa.Array) -> pa.Array:
             return pa.array(sigmoid(ensemble.output(as_numpy(encoded))))
 
-        return dataset.withColumn("y_prob", probability(vector_to_array(F.col(FEATURE_VECTOR))))
+        return dataset.withColumn("y_prob", probability(ENCODED))
 
 
 def forest_ensemble(forest: RandomForestClassificationModel) -> TreeEnsemble:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import product
@@ -10,10 +11,12 @@ from statistics import fmean
 from typing import Any, NamedTuple
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, Row
 
-from retrolens.models.families import Setting, TrainingSet, family_named
+from retrolens.models.families import Setting, Trial, family_named
+from retrolens.models.training_set import TrainingSet
 from retrolens.operators.metrics import RATES, confusion_counts, evaluate, with_rates
-from retrolens.workspace import checkpoint
+from retrolens.workspace import in_parallel
 
 # Name of a selection score to its metric column.
 SCORINGS = {"roc_auc": "auc", "average_precision": "pr_auc"} | {name: name for name in RATES if "error" not in name}
@@ -34,7 +37,8 @@ class ModelSpec:
 
     def fit(self, training: TrainingSet) -> PipelineModel:
         """Fit the fixed parameters without tuning."""
-        return family_named(self.family).fit(training, self.fixed)
+        family = family_named(self.family)
+        return family.fit(training, family.complete(self.fixed))
 
 
 class Candidate(NamedTuple):
@@ -46,6 +50,7 @@ class Candidate(NamedTuple):
 
     @property
     def mean_score(self) -> float | None:
+        """The mean of the defined scores."""
         defined = [score for score in self.fold_scores if score is not None]
         return fmean(defined) if defined else None
 
@@ -60,19 +65,46 @@ class Tuned(NamedTuple):
 
 def tune(training: TrainingSet, spec: ModelSpec, scoring: str = "roc_auc") -> Tuned:
     """Pick the setting with the highest mean score over the folds; a tie goes to the earlier one."""
+    return tune_feature_sets(training, spec, [training.features], scoring)[0]
+
+
+def tune_feature_sets(
+    training: TrainingSet, spec: ModelSpec, feature_sets: Sequence[Sequence[str]], scoring: str = "roc_auc"
+) -> list[Tuned]:
+    """Tune the model once for each set of features, with all sets sharing their passes over the rows."""
     if scoring not in SCORINGS:
         raise ValueError(f"Unknown scoring {scoring!r}; choose from {', '.join(SCORINGS)}.")
     if len(training.folds()) < 2:
         raise ValueError("Tuning needs training rows in at least two folds.")
-    choices, metric, groups = spec.choices(), SCORINGS[scoring], ["setting", "fold"]
-    trials = family_named(spec.family).cross_validate(training, [{**spec.fixed, **choice} for choice in choices])
-    scores = trials.scores.selectExpr("*", "int(y_prob > 0.5) AS y_pred")
-    metrics = with_rates(confusion_counts(scores, groups)) if metric in RATES else evaluate(checkpoint(scores), groups)
-    results = sorted(metrics.selectExpr(*groups, f"{metric} AS score", "tn + fp + fn + tp AS tested").collect())
-    candidates = []
-    for index, choice in enumerate(choices):
-        folds = [row for row in results if row.setting == index]
-        candidates.append(Candidate(choice, [row.score for row in folds], sum(row.tested for row in folds)))
-    means = [-math.inf if each.mean_score is None else each.mean_score for each in candidates]
-    winner = means.index(max(means))
-    return Tuned(trials.refit(winner), candidates[winner], candidates)
+    family, choices = family_named(spec.family), spec.choices()
+    if not choices:
+        raise ValueError(f"The grid of model {spec.name!r} has a parameter without values.")
+    settings = [family.complete({**spec.fixed, **choice}) for choice in choices]
+    trials = [Trial(setting, features) for features in feature_sets for setting in settings]
+    used = dict.fromkeys(name for features in feature_sets for name in features)
+    validation = family.cross_validate(training.using(used), trials)
+    results = _fold_results(validation.scores, SCORINGS[scoring])
+
+    def pick(first_trial: int) -> Tuned:
+        candidates = [
+            Candidate(choice, [row.score for row in results[trial]], sum(row.tested for row in results[trial]))
+            for trial, choice in enumerate(choices, first_trial)
+        ]
+        means = [-math.inf if each.mean_score is None else each.mean_score for each in candidates]
+        winner = means.index(max(means))
+        return Tuned(validation.refit(first_trial + winner), candidates[winner], candidates)
+
+    return in_parallel(pick, range(0, len(trials), len(choices)))
+
+
+def _fold_results(scores: DataFrame, metric: str) -> dict[int, list[Row]]:
+    """Per trial, the ``score`` and the ``tested`` rows of each fold, in fold order."""
+    decided, groups = scores.selectExpr("*", "int(y_prob > 0.5) AS y_pred"), ["trial", "fold"]
+    if metric in RATES:
+        metrics = with_rates(confusion_counts(decided, groups))
+    else:
+        metrics = evaluate(decided, groups, average_precision=metric == "pr_auc")
+    results = defaultdict(list)
+    for row in sorted(metrics.selectExpr(*groups, f"{metric} AS score", "tn + fp + fn + tp AS tested").collect()):
+        results[row.trial].append(row)
+    return results

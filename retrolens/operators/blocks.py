@@ -1,21 +1,30 @@
 """Partitions as numpy blocks, for fits that make many passes over the same rows.
 
 Such a fit converts its rows once and caches the blocks. Each pass then sums a statistic per
-partition, without planning a new query or decoding the rows again.
+partition. The blocks are an RDD, as they are inside MLlib, because a pass over a DataFrame would
+plan a new query and decode every row again.
 """
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
-_MOST_ROWS_PER_PARTITION = 1_000_000
+Block = TypeVar("Block")
+Result = TypeVar("Result")
+
+_MOST_ROWS_PER_PARTITION = 250_000
+_OBJECTS_WORTH_FREEZING = 10_000
 
 
 def as_numpy(values: pa.Array) -> np.ndarray:
@@ -31,17 +40,54 @@ def as_list_column(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def lookup(table: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """The elements of the flattened ``table`` at valid ``indexes``. Unchecked, which halves the time."""
+    return table.take(indexes, mode="wrap")
+
+
 def partitions_for(rows: DataFrame, row_count: int, rows_worth_a_task: int) -> int:
     """Enough partitions to use every core and to fit in memory, but none too small to be worth a task."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(row_count / rows_worth_a_task)), row_count // _MOST_ROWS_PER_PARTITION)
+    busy = min(cores, math.ceil(row_count / rows_worth_a_task))
+    return max(1, busy, math.ceil(row_count / _MOST_ROWS_PER_PARTITION))
 
 
-def numpy_blocks(rows: DataFrame, pack: Callable[..., object]) -> RDD:
-    """One element per Arrow batch: the result of ``pack``, which gets each column as a numpy array."""
+@contextmanager
+def cached_blocks(rows: DataFrame, pack: Callable[..., Iterable[Block]] | None = None) -> Iterator[RDD[Block]]:
+    """Each Arrow batch as a tuple of its columns in numpy form, or as the blocks that ``pack`` makes of those."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield pa.record_batch([[pickle.dumps(pack(*map(as_numpy, batch.columns)))]], ["block"])
+            columns = tuple(map(as_numpy, batch.columns))
+            blocks = pack(*columns) if pack else [columns]
+            yield pa.record_batch([[cloudpickle.dumps(block) for block in blocks]], ["block"])
+        _freeze_imports()
+
+    blocks = rows.mapInArrow(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    try:
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        blocks.unpersist()
+
+
+def sum_over(blocks: RDD[Block], statistic: Callable[[Block], np.ndarray]) -> np.ndarray:
+    """The sum of ``statistic`` over all blocks, added up in a tree when there are many partitions."""
+    depth = 1 + blocks.getNumPartitions().bit_length() // 6
+    return blocks.mapPartitions(short_task(partial(map, statistic))).treeReduce(np.add, depth)
+
+
+def short_task(function: Callable[..., Result]) -> Callable[..., Result]:
+    """``function`` for use in many brief jobs. It is serialised once, now, and not anew for each job."""
+    return partial(_run_pickled, cloudpickle.dumps(function))
+
+
+def _run_pickled(pickled: bytes, *arguments: object) -> object:
+    function = pickle.loads(pickled)
+    _freeze_imports()
+    return function(*arguments)
+
 
-    return rows.mapInArrow(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+def _freeze_imports() -> None:
+    """Spare a reused Python worker from searching its imported modules for garbage after every task."""
+    if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
+        gc.freeze()

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import number_array
-from retrolens.operators.ordering import running_totals, value_bounds
+from retrolens.operators.ordering import running_totals, value_bounds, with_bucket
 from retrolens.operators.skew import broadcast_if_small
 from retrolens.workspace import checkpoint
 
@@ -62,30 +62,50 @@ def with_rates(counts: DataFrame, names: Sequence[str] = tuple(RATES)) -> DataFr
     return counts.selectExpr("*", *(f"coalesce({RATES[name]}, 0D) AS {name}" for name in names))
 
 
-def evaluate(scored: DataFrame, groups: Sequence[str], bounds: Sequence[float] | None = None) -> DataFrame:
+def evaluate(
+    scored: DataFrame, groups: Sequence[str], bounds: Sequence[float] | None = None, average_precision: bool = True
+) -> DataFrame:
     """Per group: ``scored_rows``, confusion counts, exact ROC AUC, average precision and all rates.
 
     ``auc`` counts ties as half and is null without both classes. ``pr_auc`` is the step sum, not
-    interpolated. Both use only rows with a ``y_prob``. ``bounds``, if known, saves a pass over ``scored``.
+    interpolated; leaving it out saves a join. Both use only rows with a ``y_prob``. ``bounds``, if
+    known from ``value_bounds``, saves a pass over ``scored``.
     """
     if bounds is None:
         bounds = value_bounds(scored, "y_prob")
     per_score = confusion_counts(scored, [*groups, "y_prob"]).selectExpr(
         "*", "IF(y_prob IS NULL, 0, tp + fn) AS pos", "IF(y_prob IS NULL, 0, tn + fp) AS neg"
     )
-    precision = "try_divide(pos_total - pos_before, pos_total - pos_before + neg_total - neg_before)"
-    average_precision = f"coalesce(try_divide(sum(pos * {precision}), sum(pos)), 0D)"
-    totals = (
-        running_totals(per_score, groups, "y_prob", bounds, ["pos", "neg"])
-        .groupBy(*groups)
-        .agg(
-            F.expr("sum(pos + neg) AS scored_rows"),
-            *(F.expr(f"sum({cell}) AS {cell}") for cell in CONFUSION_CELLS),
-            F.expr("try_divide(sum(pos * (neg_before + neg / 2)), double(sum(pos)) * sum(neg)) AS auc"),
-            F.expr(f"IF(sum(pos + neg) > 0, {average_precision}, NULL) AS pr_auc"),
-        )
+    measures = [
+        "sum(pos + neg) AS scored_rows",
+        *(f"sum({cell}) AS {cell}" for cell in CONFUSION_CELLS),
+        "try_divide(sum(wins), double(sum(pos)) * sum(neg)) AS auc",
+    ]
+    if average_precision:
+        ranked = running_totals(per_score, groups, "y_prob", bounds, ["pos", "neg"])
+        ranked = ranked.selectExpr("*", "pos * (neg_before + neg / 2) AS wins")
+        precision = "try_divide(pos_total - pos_before, pos_total - pos_before + neg_total - neg_before)"
+        mean_precision = f"coalesce(try_divide(sum(pos * {precision}), sum(pos)), 0D)"
+        measures.append(f"IF(sum(pos + neg) > 0, {mean_precision}, NULL) AS pr_auc")
+    else:
+        ranked = _wins_per_bucket(per_score, groups, bounds)
+    return with_rates(ranked.groupBy(*groups).agg(*map(F.expr, measures)))
+
+
+def _wins_per_bucket(per_score: DataFrame, groups: Sequence[str], bounds: Sequence[float]) -> DataFrame:
+    """The counts of each bucket of scores, with its positives' ``wins`` over negatives in it and below it."""
+
+    def negatives_so_far(within: Sequence[str], order: str) -> Column:
+        return F.sum("neg").over(Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+
+    buckets, pos, neg = [*groups, "_bucket"], F.col("pos"), F.col("neg")
+    return (
+        with_bucket(per_score, "y_prob", bounds)
+        .withColumn("wins", pos * (negatives_so_far(buckets, "y_prob") - neg / 2))
+        .groupBy(*buckets)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in [*CONFUSION_CELLS, "pos", "neg", "wins"]))
+        .withColumn("wins", F.col("wins") + pos.cast("double") * (negatives_so_far(groups, "_bucket") - neg))
     )
-    return with_rates(totals)
 
 
 def with_class_totals(fold_metrics: DataFrame, runs: Sequence[str]) -> DataFrame:

@@ -46,6 +46,12 @@ def value_bounds(rows: DataFrame, value: str) -> list[float]:
     return sorted(set(bounds or []))
 
 
+def with_bucket(rows: DataFrame, value: str, bounds: Sequence[float]) -> DataFrame:
+    """Add ``_bucket``, the number of ``bounds`` that are at most ``value``."""
+    bounded = rows.withColumn("_bounds", number_array(bounds))
+    return with_count_at_most(bounded, "_bucket", "_bounds", value, len(bounds)).drop("_bounds")
+
+
 def running_totals(
     counts: DataFrame, groups: Sequence[str], value: str, bounds: Sequence[float], amounts: Sequence[str]
 ) -> DataFrame:
@@ -54,12 +60,7 @@ def running_totals(
     ``counts`` has one row per group and distinct ``value``, so ties cannot overfill a bucket. Any
     ``bounds`` give the same result; those from ``value_bounds`` balance the work.
     """
-    bounded = counts.withColumn("_bounds", number_array(bounds))
-    cells = (
-        with_count_at_most(bounded, "_bucket", "_bounds", value, len(bounds))
-        .withColumn("_cell", F.struct(*groups, "_bucket"))
-        .drop("_bounds", "_bucket")
-    )
+    cells = with_bucket(counts, value, bounds).withColumn("_cell", F.struct(*groups, "_bucket")).drop("_bucket")
     group = Window.partitionBy(*(f"_cell.{name}" for name in groups)).orderBy("_cell._bucket")
     earlier_buckets = group.rowsBetween(Window.unboundedPreceding, -1)
     all_buckets = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -86,16 +87,21 @@ def quantile_position(share: float | Fraction, count: str) -> tuple[str, str]:
     return f"({scaled} DIV {exact.denominator})", f"({scaled} % {exact.denominator} / {exact.denominator}D)"
 
 
-def column_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The non-null values of numeric columns in long form: ``slot`` (the place in ``names``), ``value``."""
+def column_values(rows: DataFrame, names: Sequence[str], beside: Sequence[str] = ()) -> DataFrame:
+    """The non-null values of numeric columns in long form: ``slot`` (the place in ``names``) and ``value``.
+
+    ``beside`` lists SQL expressions of the row that go with each of its values.
+    """
     values = ", ".join(map(as_double, names))
-    return rows.selectExpr(f"posexplode(array({values})) AS (slot, value)").where("value IS NOT NULL")
+    return rows.selectExpr(*beside, f"posexplode(array({values})) AS (slot, value)").where("value IS NOT NULL")
+
 
+def exact_quantiles(counts: DataFrame, groups: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Per group, ``distinct_values`` and linearly interpolated quantiles.
 
-def exact_quantiles(values: DataFrame, groups: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Per group, ``distinct_values`` and the linearly interpolated quantiles of non-null ``value``s."""
-    counts = values.groupBy(*groups, "value").agg(F.count("*").alias("n"))
-    ordered = running_totals(counts, groups, "value", value_bounds(values, "value"), ["n"])
+    The stored ``counts`` have one row per group and distinct ``value``, with how often it occurs in ``n``.
+    """
+    ordered = running_totals(counts, groups, "value", value_bounds(counts, "value"), ["n"])
     quantiles = []
     for name, share in shares.items():
         whole, fraction = quantile_position(share, "n_total")

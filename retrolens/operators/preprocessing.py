@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import as_double, categorical_columns, column, number_array, quoted
 from retrolens.operators.ordering import column_values, exact_quantiles
-from retrolens.workspace import in_parallel
+from retrolens.workspace import checkpoint, together
 
 SCALERS = ("none", "standard", "minmax", "robust")
 
@@ -19,6 +20,8 @@ MAX_CATEGORIES = 100_000
 
 _QUARTILES = {"lower_quartile": 0.25, "median": 0.5, "upper_quartile": 0.75}
 
+Categories = Mapping[str, Sequence[str | None]]
+
 
 @dataclass(frozen=True)
 class ColumnSummary:
@@ -52,19 +55,59 @@ def checked_scaler(scaler: str) -> str:
 
 def summarise_columns(rows: DataFrame, names: Sequence[str], quartiles: bool = False) -> dict[str, ColumnSummary]:
     """Mean, population deviation and range of each column, and on request its exact quartiles."""
-    if not names:
-        return {}
-    values = column_values(rows, names)
+    return summarise_subsets(rows, names, ["true"], quartiles)[0]
+
+
+def summarise_subsets(
+    rows: DataFrame, names: Sequence[str], subsets: Sequence[str], quartiles: bool = False
+) -> list[dict[str, ColumnSummary]]:
+    """``summarise_columns`` for the rows that meet each SQL condition in ``subsets``, from one pass."""
+    found: dict[tuple[int, int], ColumnSummary] = {}
+    if names:
+        flags = [f"_in_{subset}" for subset in range(len(subsets))]
+        values = column_values(rows, names, [f"{condition} AS {flag}" for condition, flag in zip(subsets, flags)])
+        found = _summaries_with_quartiles(values, flags) if quartiles else _summaries(values, flags)
+    return [
+        {name: found.get((subset, slot), ColumnSummary()) for slot, name in enumerate(names)}
+        for subset in range(len(subsets))
+    ]
+
+
+def _summaries(values: DataFrame, flags: Sequence[str]) -> dict[tuple[int, int], ColumnSummary]:
+    members = (f"IF({flag}, value, NULL)" for flag in flags)
+    statistics = ", ".join(f"array(avg({x}), stddev_pop({x}), min({x}), max({x}))" for x in members)
+    return {
+        (subset, slot): _summary(*moments)
+        for slot, per_subset in values.groupBy("slot").agg(F.expr(f"array({statistics})")).collect()
+        for subset, moments in enumerate(per_subset)
+        if None not in moments
+    }
+
+
+def _summaries_with_quartiles(values: DataFrame, flags: Sequence[str]) -> dict[tuple[int, int], ColumnSummary]:
+    """All statistics from the counts of the distinct values, which the quartiles need anyway."""
+    groups = ["subset", "slot"]
+    counts = checkpoint(
+        values.groupBy("slot", "value")
+        .agg(F.array(*map(F.count_if, flags)).alias("counts"))
+        .selectExpr("slot", "value", "posexplode(counts) AS (subset, n)")
+        .where("n > 0")
+    )
+    mean = F.expr("sum(n * value) / sum(n)").alias("mean")
+    deviation = F.expr("sqrt(sum(n * (value - mean) * (value - mean)) / sum(n))")
+    centred = counts.join(F.broadcast(counts.groupBy(*groups).agg(mean)), groups)
+    moments, ordered = together(
+        centred.groupBy(*groups, "mean").agg(deviation, F.min("value"), F.max("value")).collect,
+        lambda: exact_quantiles(counts, groups, _QUARTILES).select(*groups, *_QUARTILES).collect(),
+    )
+    return {(row[0], row[1]): _summary(*row[2:], *cuts[2:]) for row, cuts in zip(sorted(moments), sorted(ordered))}
+
+
+def _summary(mean: float, deviation: float, minimum: float, maximum: float, *quartiles: float) -> ColumnSummary:
     # Summing a constant can miss it by a rounding error, which scaling would blow up.
-    mean = F.expr("IF(min(value) = max(value), min(value), avg(value))")
-    jobs = [values.groupBy("slot").agg(mean, F.stddev_pop("value"), F.min("value"), F.max("value"))]
-    if quartiles:
-        jobs.append(exact_quantiles(values, ["slot"], _QUARTILES))
-    moments, *ordered = in_parallel(DataFrame.collect, jobs)
-    found = {slot: ColumnSummary(*statistics) for slot, *statistics in moments}
-    for row in ordered[0] if ordered else []:
-        found[row.slot] = replace(found[row.slot], **{name: row[name] for name in _QUARTILES})
-    return {name: found.get(slot, ColumnSummary()) for slot, name in enumerate(names)}
+    if minimum == maximum:
+        mean, deviation = minimum, 0.0
+    return ColumnSummary(mean, deviation, minimum, maximum, *quartiles)
 
 
 def scaled_values(
@@ -95,17 +138,32 @@ def _per_slot(constants: Sequence[float]) -> Column:
     return F.get(number_array(constants), "slot")
 
 
-def learn_categories(rows: DataFrame, features: Sequence[str]) -> dict[str, list[str | None]]:
+def learn_categories(rows: DataFrame, features: Sequence[str]) -> Categories:
     """The distinct values of each text or boolean feature, in code-point order with null last."""
+    return categories_of_subsets(rows, features, ["true"])[0]
+
+
+def categories_of_subsets(rows: DataFrame, features: Sequence[str], subsets: Sequence[str]) -> list[Categories]:
+    """``learn_categories`` for the rows that meet each SQL condition in ``subsets``, from one pass."""
     names = categorical_columns(rows, features)
+    learned = [{name: [] for name in names} for _ in subsets]
     if not names:
-        return {}
+        return learned
     values = ", ".join(f"CAST({quoted(name)} AS string)" for name in names)
-    distinct = rows.selectExpr(f"posexplode(array({values})) AS (slot, category)").distinct()
-    found = distinct.orderBy("slot", F.asc_nulls_last("category")).take(MAX_CATEGORIES + 1)
+    found = (
+        rows.selectExpr("*", f"posexplode(array({values})) AS (_slot, _category)")
+        .groupBy("_slot", "_category")
+        .agg(F.expr(f"array({', '.join(f'any({condition})' for condition in subsets)}) AS _seen"))
+        .where("array_max(_seen)")
+        .orderBy("_slot", F.asc_nulls_last("_category"))
+        .take(MAX_CATEGORIES + 1)
+    )
     if len(found) > MAX_CATEGORIES:
         raise ValueError(f"The columns {names} have over {MAX_CATEGORIES} categories; drop identifiers first.")
-    return {name: [row.category for row in found if row.slot == slot] for slot, name in enumerate(names)}
+    for slot, category, seen in found:
+        for categories in compress(learned, seen):
+            categories[names[slot]].append(category)
+    return learned
 
 
 def one_hot(name: str, categories: Sequence[str | None]) -> Column:

@@ -34,12 +34,14 @@ def scores_to_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def fold_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and spread of each run's metrics across its folds."""
-    return metrics.summarise_folds(metrics.evaluate(_predictions(spark, folder), RUN_FOLD), RUN).drop("tested_rows")
+    folds = metrics.evaluate(_predictions(spark, folder), RUN_FOLD, average_precision=False)
+    return metrics.summarise_folds(folds, RUN).drop("tested_rows")
 
 
 def auc_by_feature_count(spark: SparkSession, folder: str) -> DataFrame:
     """Mean AUC by number of features, and the number at which it peaks."""
-    return metrics.metric_by_feature_count(metrics.evaluate(_predictions(spark, folder), RUN_FOLD))
+    folds = metrics.evaluate(_predictions(spark, folder), RUN_FOLD, average_precision=False)
+    return metrics.metric_by_feature_count(folds)
 
 
 def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,9 +13,9 @@ from retrolens.causal.lingam import Bootstrap
 from retrolens.explain.importance import native_importance, rank_importance
 from retrolens.functions.columns import local_table
 from retrolens.models.config import TrainingConfig
-from retrolens.models.families import TrainingSet
 from retrolens.models.odds import drug_odds_ratios, feature_odds_ratios
 from retrolens.models.scoring import load_model, predict, save_model
+from retrolens.models.training_set import TrainingSet
 from retrolens.models.tuning import ModelSpec, tune
 from retrolens.operators.cohorts import threshold_cohort
 from retrolens.operators.features import ConceptLists
@@ -36,7 +36,7 @@ from retrolens.queries.study import (
     new_schema,
 )
 from retrolens.sources.tables import ParquetTables
-from retrolens.workspace import checkpoint, in_parallel, new_folder
+from retrolens.workspace import checkpoint, fan_out, in_parallel, new_folder
 
 MODELS_FILE = Path(__file__).with_name("models.json")
 
@@ -69,7 +69,8 @@ def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fit_at_training_site(rows: DataFrame, spec: ModelSpec) -> DataFrame:
     model = spec.fit(TrainingSet.of(rows.where(AT_TRAINING_SITE), ALL_FEATURES))
-    return predict(model, rows).selectExpr("row_id", "label", f"{AT_TRAINING_SITE} AS in_train", "y_prob", "y_pred")
+    scored = predict(model, fan_out(rows))
+    return scored.selectExpr("row_id", "label", f"{AT_TRAINING_SITE} AS in_train", "y_prob", "y_pred")
 
 
 def fit_logistic(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from retrolens.functions.columns import local_table
-from retrolens.models import boosting
-from retrolens.models.boosting import Booster, fit_boosters
+from retrolens.models.boosting import fitting
+from retrolens.models.boosting.booster import Booster
+from retrolens.models.boosting.fitting import fit_boosters
 from tests.support import pairwise_auc
 
 SIZE = 600
@@ -86,9 +87,9 @@ def test_overlapping_trees_predict_as_well_and_take_newton_steps(spark, sample):
 def test_the_fit_is_the_same_on_many_partitions_with_shuffled_sums(spark, sample, monkeypatch):
     long = Booster(n_estimators=9, max_depth=3, subsample=0.8, colsample_bytree=0.6)
     (alone,) = fit(spark, sample, replace(long, n_estimators=5))
-    monkeypatch.setattr(boosting, "_ROWS_WORTH_A_TASK", 200)
-    monkeypatch.setattr(boosting, "_ROW_LEVELS_WORTH_A_TASK", 1)
-    monkeypatch.setattr(boosting, "_BYTES_WORTH_A_SHUFFLE", 0)
+    monkeypatch.setattr(fitting, "_ROWS_WORTH_A_TASK", 200)
+    monkeypatch.setattr(fitting, "_ROW_LEVELS_WORTH_A_TASK", 1)
+    monkeypatch.setattr(fitting, "_BYTES_WORTH_A_SHUFFLE", 0)
     _, together = fit(spark, sample, Booster(n_estimators=2, max_depth=1), long)
     assert together.first(5).nodes.tolist() == alone.nodes.tolist()
     assert together.nodes["cover"][0] == pytest.approx(0.8 * SIZE / 4, rel=0.1)

@@ -14,8 +14,8 @@ from pyspark.ml.feature import VectorAssembler
 from retrolens.explain import attributions, dependence, importance
 from retrolens.explain.tree_shapley import leaf_tests, shapley_values
 from retrolens.functions.columns import local_table
-from retrolens.models.families import TrainingSet
 from retrolens.models.scoring import LogisticFormula, predict
+from retrolens.models.training_set import TrainingSet
 from retrolens.models.trees import Node, TreeEnsemble
 from retrolens.models.tuning import ModelSpec
 from retrolens.queries import explanation

@@ -7,9 +7,9 @@ import pytest
 from retrolens.functions.columns import local_table
 from retrolens.models.config import TrainingConfig
 from retrolens.models.encoding import FeatureEncoder
-from retrolens.models.families import TrainingSet
 from retrolens.models.odds import feature_odds_ratios
 from retrolens.models.scoring import load_model, predict, save_model
+from retrolens.models.training_set import TrainingSet
 from retrolens.models.tuning import ModelSpec, tune
 from retrolens.operators.preprocessing import learn_categories, summarise_columns
 from retrolens.queries import training

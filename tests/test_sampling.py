@@ -95,6 +95,7 @@ def test_quantiles_match_numpy_with_ties_and_tiny_groups(spark):
     groups = {"wide": random.lognormal(size=500), "tied": random.integers(-1, 2, 301), "one": [4.0], None: [1.0, 2.0]}
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     shares = {"least": 0.0, "low": 0.05, "third": 0.333, "most": 1.0}
-    quantiles = ordering.exact_quantiles(local_table(spark, rows, "name string, value double"), ["name"], shares)
+    counts = local_table(spark, rows, "name string, value double").groupBy("name", "value").count()
+    quantiles = ordering.exact_quantiles(counts.withColumnRenamed("count", "n"), ["name"], shares)
     expected = [(name, len(set(values)), *np.quantile(values, [*shares.values()])) for name, values in groups.items()]
     assert_rows(quantiles, expected)
