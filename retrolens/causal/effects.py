@@ -142,3 +142,11 @@ def drug_report(effects: DataFrame, drug: str, outcome: str) -> DataFrame:
     lines = per_feature.selectExpr(*_VARIABLE, f"inline(array({entries}))").where("listed")
     ranked = with_rank(lines, ["graph_id", "section"], F.desc("score"), "feature")
     return ranked.select("graph_id", "section", "feature", "effect", "drug_effect", "rank")
+
+
+def as_dot(edges: DataFrame, weight: str = "pruned_effect") -> DataFrame:
+    """The non-zero edges of a single graph as one row of text in the DOT language, which Graphviz draws."""
+    ends = (F.regexp_replace(name, r'["\\]', r"\\$0") for name in ("source_feature", "target_feature"))
+    arrow = F.format_string('  "%s" -> "%s" [label="%.2f"];\n', *ends, weight)
+    arrows = F.array_join(F.sort_array(F.collect_list(arrow)), "")
+    return edges.where(F.col(weight) != 0).agg(F.format_string("digraph {\n%s}", arrows).alias("dot"))

@@ -9,7 +9,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retrolens.functions.columns import local_table
+from retrolens.functions.columns import local_table, number_array
 from retrolens.models.families import penalised_logistic
 from retrolens.models.training_set import TrainingSet
 from retrolens.models.tuning import ModelSpec
@@ -47,7 +47,8 @@ def drug_odds_ratios(
     """
     drugs = F.collect_list(F.col("drug_concept_id").cast("string")).alias("drugs")
     exposed = exposure_recency(cohort, tables, window_days).groupBy("person_id").agg(drugs)
-    people = checkpoint(cohort.join(exposed, "person_id", "left").selectExpr("label", "coalesce(drugs, array()) AS drugs"))
+    everyone = cohort.join(exposed, "person_id", "left")
+    people = checkpoint(everyone.selectExpr("label", "coalesce(drugs, array()) AS drugs"))
     reach = people.select(F.explode("drugs").alias("drug")).groupBy("drug").count()
     classes, vocabulary = together(class_counts(people).first, lambda: sorted(reach.take(MAX_DRUGS + 1)))
     if len(vocabulary) > MAX_DRUGS:
@@ -56,7 +57,7 @@ def drug_odds_ratios(
     ratios = [None] * len(vocabulary)
     if vocabulary and classes.positives and classes.negatives:
         encoder = CountVectorizerModel.from_vocabulary([row.drug for row in vocabulary], "drugs", "features")
-        weight = F.when(F.col("label") == 1, classes.balanced_weight_positive).otherwise(classes.balanced_weight_negative)
+        weight = F.get(number_array([classes.balanced_weight_negative, classes.balanced_weight_positive]), "label")
         estimator = penalised_logistic(c, classes.positives + classes.negatives, _MAX_ITERATIONS, _TOLERANCE)
         model = estimator.setWeightCol("weight").fit(encoder.transform(people).withColumn("weight", weight))
         ratios = np.exp(model.coefficients.toArray())

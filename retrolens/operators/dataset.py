@@ -8,12 +8,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retrolens.functions.columns import column, local_table, numeric_columns, quoted
+from retrolens.functions.columns import as_double, column, local_table, numeric_columns, quoted
 from retrolens.functions.scalars import ratio
 from retrolens.operators.skew import HOT_GROUP_ROWS, with_group_totals
 from retrolens.workspace import task_count
 
 _COPIES_PER_CHUNK = 100_000
+_BALANCE_STATISTICS = {
+    "mean": "avg(_value)",
+    "variance": "var_pop(_value)",
+    "missing_share": "avg(int(_value IS NULL))",
+}
 
 
 class ColumnCounts(NamedTuple):
@@ -25,6 +30,7 @@ class ColumnCounts(NamedTuple):
 
     @property
     def all_zero(self) -> bool:
+        """Whether the column is 0 in every row."""
         return self.nulls == 0 and self.nonzero == 0
 
 
@@ -74,6 +80,37 @@ def class_counts(dataset: DataFrame, groups: Sequence[str] = (), label: str = "l
     )
 
 
+def feature_balance(
+    dataset: DataFrame, features: Sequence[str], groups: Sequence[str] = (), label: str = "label"
+) -> DataFrame:
+    """Per group and numeric feature, how positives and negatives differ in its mean and in how often it is missing.
+
+    ``standardised_difference`` is the gap between the means in pooled deviations. Unequal missing
+    shares warn that a model can read the label from which values are absent.
+    """
+    statistics = [
+        F.expr(f"{statistic} FILTER (WHERE {quoted(label)} = {value}) AS {side}_{name}")
+        for name, statistic in _BALANCE_STATISTICS.items()
+        for side, value in (("positive", 1), ("negative", 0))
+    ]
+    pooled_deviation = "sqrt((positive_variance + negative_variance) / 2)"
+    return (
+        dataset.selectExpr("*", f"posexplode(array({', '.join(map(as_double, features))})) AS (_slot, _value)")
+        .groupBy(*groups, "_slot")
+        .agg(*statistics)
+        .withColumn("feature", F.get(F.lit(list(features)), "_slot"))
+        .selectExpr(
+            *groups,
+            "feature",
+            "positive_mean",
+            "negative_mean",
+            f"try_divide(positive_mean - negative_mean, {pooled_deviation}) AS standardised_difference",
+            "positive_missing_share",
+            "negative_missing_share",
+        )
+    )
+
+
 def deduplicate(dataset: DataFrame, key: str) -> DataFrame:
     """One row per group of rows that differ only in ``key``: the smallest key, and how many ``copies``."""
     content = [quoted(name) for name in dataset.columns if name != key]

@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from retrolens.functions.columns import number_array, quoted
 from retrolens.functions.scalars import age_in_years, ratio
 from retrolens.operators.cohorts import DEFAULT_WINDOW_DAYS
-from retrolens.operators.lookback import (
-    FEATURE_DOMAINS,
-    clinical_events,
-    daily_events,
-    domain_events,
-    lookback_join,
-)
+from retrolens.operators.lookback import FEATURE_DOMAINS, clinical_events, domain_events, lookback_join
 from retrolens.sources.tables import Tables
 
 MEMBER_KEY = ["person_id", "index_date"]
@@ -30,6 +24,9 @@ BURDEN_COUNTS = {
 }
 DAYS_OBSERVED = "days_observed_before_index"
 
+# An event is joined to each of its person's nearby index dates. Beyond this many, events are merged first.
+FEW_INDEX_DATES = 16
+
 
 @dataclass(frozen=True)
 class ConceptLists:
@@ -93,13 +90,18 @@ def _event_features(
 ) -> DataFrame:
     counted = BURDEN_COUNTS if burden else {}
     events = clinical_events(tables, {**concepts.by_domain(), **dict.fromkeys(counted.values())})
-    # Visits are counted by id and everything else by concept.
-    events = events.withColumn("concept_id", F.expr("IF(domain = 'visit', event_id, concept_id)"))
-    if not burden:
-        # Only a few concepts are read, so merging their repeats is cheap.
-        events = daily_events(events)
+    # Visits are told apart by id and not by concept. A visit's value is the number of visits that it stands for.
+    visit_fields = {"concept_id": "event_id", "value": "1"}
+    events = events.withColumns(
+        {name: F.expr(f"IF(domain = 'visit', {content}, {name})") for name, content in visit_fields.items()}
+    )
+    if not members.groupBy("person_id").count().where(F.col("count") > FEW_INDEX_DATES).isEmpty():
+        events = _merge_by_day(events, with_visits=burden)
 
-    aggregates = [f"count_if(domain = '{domain}') AS {name}" for name, domain in counted.items()]
+    aggregates = [
+        f"bigint(sum(IF(domain = '{domain}', {'value' if domain == 'visit' else 1}, 0))) AS {name}"
+        for name, domain in counted.items()
+    ]
     for name, (domain, concept) in concepts.columns().items():
         matches = f"domain = '{domain}' AND concept_id = {concept}"
         latest_value, flag = f"max_by(value, IF({matches}, day, NULL))", f"max(IF({matches}, 1, 0))"
@@ -114,6 +116,20 @@ def _event_features(
     )
 
 
+def _merge_by_day(events: DataFrame, with_visits: bool) -> DataFrame:
+    """One event per person, concept and day, so that the calendar and the vocabulary bound a person's rows."""
+    same_day = ["domain", "person_id", "start_date"]
+    merged = (
+        events.where("domain != 'visit'")
+        .groupBy(*same_day, "concept_id")
+        .agg(F.max("end_date").alias("end_date"), F.max("value").alias("value"))
+    )
+    if not with_visits:
+        return merged
+    visits = events.where("domain = 'visit'").groupBy(*same_day).agg(F.count_distinct("concept_id").alias("value"))
+    return merged.unionByName(visits.selectExpr("*", "unix_date(start_date) AS concept_id", "start_date AS end_date"))
+
+
 def days_observed(members: DataFrame, periods: DataFrame) -> DataFrame:
     """Days since the earliest start among the periods that contain the index date, where there is one."""
     longest = periods.groupBy("person_id", F.col("observation_period_start_date").alias("start_date")).agg(

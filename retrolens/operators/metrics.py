@@ -44,9 +44,6 @@ RATES = {
 
 METRIC_COLUMNS = [*CONFUSION_CELLS, "auc", "pr_auc", *RATES]
 
-# The scanned decision thresholds run from 0.01 to 0.99 in 198 equal steps.
-LAST_STEP = 198
-
 # Keeps the rescaling of decision scores defined when they are all equal.
 _RANGE_GUARD = 1e-12
 
@@ -136,62 +133,11 @@ def summarise_folds(
 def metric_by_feature_count(evaluations: DataFrame, metric: str = "auc") -> DataFrame:
     """The mean of ``metric`` per feature count ``k``, beside the highest mean and the smallest k that has it."""
     mean = f"mean_{metric}"
-    curve = evaluations.groupBy("k").agg(F.count(metric).alias("evaluations"), F.avg(metric).alias(mean))
-    # The curve has one row per feature count. Rounding keeps summation order from breaking a tie.
-    best_first = Window.orderBy(F.round(mean, 12).desc_nulls_last(), "k")
-    return curve.withColumns(
-        {
-            f"max_{metric}": F.first(mean).over(best_first),
-            "best_k": F.first(F.when(F.col(mean).isNotNull(), F.col("k"))).over(best_first),
-        }
-    )
-
-
-def scan_thresholds(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group and ``step``, the result of predicting 1 from ``threshold`` up; ``is_best`` marks the winner.
-
-    Each row is counted once, at the highest step that it reaches, and the counts are summed downwards.
-    The best step has the highest balanced accuracy in exact arithmetic, ties going to the lowest.
-    """
-
-    def threshold(step: str) -> str:
-        return f"((99 + 49 * ({step})) / 9900D)"
-
-    nearest = "int(round((greatest(least(y_prob, 1), 0) * 9900 - 99) / 49))"
-    reached = f"least(nearest - int(y_prob < {threshold('nearest')}), {LAST_STEP})"
-    histogram = (
-        scored.where("y_prob IS NOT NULL")
-        .withColumn("nearest", F.expr(nearest))
-        .groupBy(*groups, F.expr(reached).alias("reached"))
-        .agg(F.expr("count_if(y_true = 1) AS pos"), F.expr("count_if(y_true = 0) AS neg"))
-    )
-    group = Window.partitionBy(*groups)
-    downwards = group.orderBy(F.desc("reached"))
-    # Each histogram row stands for the steps from its own down to the next row's. The top row also
-    # supplies the steps above it, which no score reaches.
-    spans = histogram.select(
-        *groups,
-        "reached",
-        F.sum("pos").over(downwards).alias("tp"),
-        F.sum("neg").over(downwards).alias("fp"),
-        F.sum("pos").over(group).alias("positives"),
-        F.sum("neg").over(group).alias("negatives"),
-        F.lead("reached").over(downwards).alias("next"),
-        (F.row_number().over(downwards) == 1).alias("is_top"),
-    )
-    steps = (
-        spans.withColumn("step", F.expr(f"explode(sequence(0, {LAST_STEP}))"))
-        .where("step > coalesce(next, -1) AND (step <= reached OR is_top)")
-        .withColumns({cell: F.expr(f"IF(step <= reached, {cell}, 0)") for cell in ("tp", "fp")})
-        .selectExpr("*", f"{threshold('step')} AS threshold", "positives - tp AS fn", "negatives - fp AS tn")
-    )
-    merit = F.expr(
-        "CAST(tp AS decimal(18)) * CAST(greatest(negatives, 1) AS decimal(18))"
-        " + CAST(tn AS decimal(18)) * CAST(greatest(positives, 1) AS decimal(18))"
-    )
-    is_best = (F.row_number().over(group.orderBy(merit.desc(), "step")) == 1).alias("is_best")
-    rated = with_rates(steps, ["balanced_accuracy"])
-    return rated.select(*groups, "step", "threshold", "tp", "fp", "balanced_accuracy", is_best)
+    curve = checkpoint(evaluations.groupBy("k").agg(F.count(metric).alias("evaluations"), F.avg(metric).alias(mean)))
+    # Rounding keeps summation order from breaking a tie.
+    best_k = F.min_by("k", F.when(F.col(mean).isNotNull(), F.struct(-F.round(mean, 12), "k")))
+    peak = curve.agg(F.struct(F.max(mean).alias(f"max_{metric}"), best_k.alias("best_k"))).scalar()
+    return curve.withColumn("peak", peak).select(*curve.columns, "peak.*")
 
 
 def with_probabilities(scored: DataFrame, groups: Sequence[str]) -> DataFrame:

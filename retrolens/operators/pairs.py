@@ -1,26 +1,22 @@
-"""Prescriptions paired with the same person's diagnoses: enriched rows, timing features and a screen."""
+"""Prescriptions paired with the same person's diagnoses: enriched rows and their timing features."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retrolens.functions.scalars import age_in_years, lenient_date, nan_as_null
 from retrolens.operators.naming import ConceptNames
-from retrolens.operators.ordering import with_count_at_most
 from retrolens.operators.skew import ROWS_PER_TASK, tile_busy_persons, tiled_join
 from retrolens.sources.tables import Tables
-from retrolens.workspace import checkpoint, in_parallel, task_count
+from retrolens.workspace import task_count
 
 # An era of more prescriptions than this is chronic use.
 CHRONIC_PRESCRIPTIONS = 3
 
-# The days from the year 1 to the year 9999, the most that one timeline can hold.
-_CALENDAR_DAYS = 3_652_059
-
 
 class Block(NamedTuple):
     """A group of output columns and the table that supplies them."""
@@ -30,6 +26,7 @@ class Block(NamedTuple):
     by_visit: bool = False
 
     def names(self) -> list[str]:
+        """The columns as the output calls them."""
         return [expression.split()[-1] for expression in self.columns]
 
 
@@ -167,60 +164,3 @@ def typed_end_dates(exposures: DataFrame) -> DataFrame:
     parsed = exposures.withColumn("parsed_end_date", lenient_date("verbatim_end_date"))
     duration = F.datediff("parsed_end_date", "drug_exposure_start_date").alias("exposure_duration_days")
     return parsed.select("drug_exposure_id", "parsed_end_date", duration).distinct()
-
-
-def screen_drugs(exposures: DataFrame, conditions: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """For every drug and diagnosis that share a person: how often and how soon the diagnosis follows.
-
-    Pairs of a prescription and a diagnosis are counted and never formed. Each person and drug gets a
-    timeline of running totals, one entry per day, and each day with a diagnosis looks itself up in it.
-    """
-    diagnoses, timelines = in_parallel(checkpoint, [_diagnosis_days(conditions), _drug_timelines(exposures)])
-    (tiling,) = tile_busy_persons(diagnoses, [timelines], rows_per_task)
-    if not tiling:
-        diagnoses = diagnoses.repartition(task_count(exposures.sparkSession), "person_id")
-    met = tiled_join(diagnoses, timelines, ["person_id"], tiling)
-    earlier, earlier_days = (f"coalesce(get({name}, reached - 1), 0)" for name in ("counts", "day_sums"))
-    return (
-        with_count_at_most(met, "reached", "days", "day", _CALENDAR_DAYS)
-        .groupBy("drug_concept_id", "condition_concept_id")
-        .agg(
-            F.expr("sum(n * prescriptions) AS pairs"),
-            F.expr("count_if(is_first) AS persons"),
-            F.expr(f"sum(n * {earlier}) AS pairs_after"),
-            F.expr(f"sum(n * double({earlier} * day - {earlier_days})) AS total_gap"),
-        )
-        .withColumn("mean_days_to_outcome", F.try_divide("total_gap", "pairs_after"))
-        .drop("total_gap")
-    )
-
-
-def _daily_counts(events: DataFrame, event_id: str, concept: str, date: str) -> DataFrame:
-    days = events.groupBy("person_id", concept, F.unix_date(date).alias("day"))
-    return days.agg(F.count_distinct(event_id).alias("n"))
-
-
-def _diagnosis_days(conditions: DataFrame) -> DataFrame:
-    """One row per person, diagnosis and day. The first day of each stands for the person in counts."""
-    days = _daily_counts(conditions, "condition_occurrence_id", "condition_concept_id", "condition_start_date")
-    history = Window.partitionBy("person_id", "condition_concept_id").orderBy("day")
-    return days.withColumn("is_first", F.row_number().over(history) == 1)
-
-
-def _drug_timelines(exposures: DataFrame) -> DataFrame:
-    """Per person and drug: its sorted ``days``, and up to each the prescription ``counts`` and ``day_sums``."""
-    history = Window.partitionBy("person_id", "drug_concept_id").orderBy("day")
-    entry = F.struct(
-        "day",
-        F.sum("n").over(history).alias("count"),
-        F.sum(F.col("n") * F.col("day")).over(history).alias("day_sum"),
-    )
-    return (
-        _daily_counts(exposures, "drug_exposure_id", "drug_concept_id", "drug_exposure_start_date")
-        .withColumn("entry", entry)
-        .groupBy("person_id", "drug_concept_id")
-        .agg(F.sum("n").alias("prescriptions"), F.sort_array(F.collect_list("entry")).alias("entries"))
-        .selectExpr(
-            "* EXCEPT (entries)", "entries.day AS days", "entries.count AS counts", "entries.day_sum AS day_sums"
-        )
-    )

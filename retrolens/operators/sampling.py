@@ -58,24 +58,39 @@ def stratified_split(
 
 
 def stratified_folds(
-    dataset: DataFrame, key: str, label: str = "label", folds: int = 5, seed: int = DEFAULT_SEED, name: str = "fold"
+    dataset: DataFrame, key: str, label: str = "label", folds: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add a fold number from 1. Fold sizes differ by at most one row, per label and in total."""
+    """Add a ``fold`` from 1. Fold sizes differ by at most one row, per label and in total."""
     shuffled = shuffle_by_label(dataset, key, label, seed)
-    return shuffled.withColumn(name, _dealt(F.col("position"), folds)).drop(*_POSITIONS)
+    return shuffled.withColumn("fold", _dealt(F.col("position"), folds)).drop(*_POSITIONS)
+
+
+def outer_folds(
+    dataset: DataFrame, key: str, label: str = "label", outer: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add a stratified ``outer_fold`` from 1, and the ``position`` from which ``inner_fold`` follows."""
+    shuffled = shuffle_by_label(dataset, key, label, seed).drop("stratum_position")
+    return shuffled.withColumn("outer_fold", _dealt(F.col("position"), outer))
+
+
+def inner_fold(held_out: int | str, outer: int, inner: int) -> Column:
+    """A row's stratified fold among the rows outside outer fold ``held_out``, a number or a column's name.
+
+    It is arithmetic on ``position``, so the inner folds of all outer folds come from one shuffle.
+    """
+    return _dealt(F.expr(f"position - (position + {outer} - {held_out}) DIV {outer}"), inner)
 
 
 def nested_folds(
     dataset: DataFrame, key: str, label: str = "label", outer: int = 5, inner: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """One row per input row and ``outer_fold``, with a stratified ``inner_fold`` or null where held out."""
-    held_out = _dealt(F.col("position"), outer) == F.col("outer_fold")
-    training_position = F.expr(f"position - (position + {outer} - outer_fold) DIV {outer}")
     return (
-        shuffle_by_label(dataset, key, label, seed)
+        outer_folds(dataset, key, label, outer, seed)
+        .withColumnRenamed("outer_fold", "_own_fold")
         .withColumn("outer_fold", F.expr(f"explode(sequence(1, {outer}))"))
-        .withColumn("inner_fold", F.when(~held_out, _dealt(training_position, inner)))
-        .drop(*_POSITIONS)
+        .withColumn("inner_fold", F.when(F.expr("outer_fold != _own_fold"), inner_fold("outer_fold", outer, inner)))
+        .drop("_own_fold", "position")
     )
 
 

@@ -126,6 +126,8 @@ def with_group_totals(
         .limit(MAX_HOT_KEYS)
         .selectExpr(f"struct({', '.join(map(quoted, keys))}) AS _group", "_hot")
     )
-    group = Window.partitionBy("_group", F.when(F.col("_hot").isNotNull(), F.col(quoted(row_key))))
+    # Leading with the hash lets the sort compare one number instead of all the keys.
+    scatter = F.when(F.col("_hot").isNotNull(), F.col(quoted(row_key)))
+    group = Window.partitionBy(F.xxhash64("_group", scatter), scatter, "_group")
     totals = {name: F.coalesce(F.col("_hot")[name], F.sum(amounts[name]).over(group)) for name in amounts}
     return keyed.join(F.broadcast(hot), "_group", "left").withColumns(totals).drop("_group", "_hot")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retrolens.causal.effects import RANKED_EFFECTS_SCHEMA, drug_report, rank_causes, rank_effects
+from retrolens.causal.effects import RANKED_EFFECTS_SCHEMA, as_dot, drug_report, rank_causes, rank_effects
 from retrolens.causal.lingam import Bootstrap, fit_graphs
 from retrolens.causal.priors import Prior
 from retrolens.causal.stability import EDGE, PruningRule, StabilityRule, graph_variables, judge_all_edges
@@ -24,6 +24,22 @@ def causal_variables(
     return [name for name in numeric_columns(drop_by_prefix(dataset, drop_prefixes)) if name != key]
 
 
+def single_graph(
+    dataset: DataFrame,
+    output_folder: str,
+    prior: Prior,
+    standardise: bool = True,
+    variables: Sequence[str] | None = None,
+) -> DataFrame:
+    """Fit one graph on all rows, and write its weights as a table and as a drawing."""
+    weights = fit_graphs(dataset, variables or causal_variables(dataset), prior, None, standardise).drop("replicate")
+    together(
+        lambda: write_report(weights, f"{output_folder}/graph.csv", ["target_position", "source_position"]),
+        lambda: _write_drawing(weights, "weight", output_folder),
+    )
+    return weights
+
+
 def bootstrap_effects(
     dataset: DataFrame,
     output_folder: str,
@@ -41,18 +57,25 @@ def bootstrap_effects(
     variables = variables or causal_variables(dataset, bootstrap.key)
     if bootstrap.key not in dataset.columns:
         dataset = checkpoint(with_row_ids(dataset, bootstrap.key))
-    weights = fit_graphs(dataset, variables, prior or Prior.tiered(outcome), bootstrap).selectExpr("0L AS graph_id", "*")
-    samples = weights.groupBy(*EDGE).agg(F.expr("sort_array(collect_list(struct(replicate, weight))).weight AS weights"))
+    weights = fit_graphs(dataset, variables, prior or Prior.tiered(outcome), bootstrap)
+    weights = weights.selectExpr("0L AS graph_id", "*")
+    by_resample = F.expr("sort_array(collect_list(struct(replicate, weight))).weight AS weights")
+    samples = weights.groupBy(*EDGE).agg(by_resample)
     effects = checkpoint(rank_effects(samples.join(judge_all_edges(weights, rule), EDGE)))
     causes = rank_causes(effects, graph_variables(effects), outcome)
     together(
         lambda: write_effects(effects, f"{output_folder}/all_effects.csv"),
         lambda: write_report(effects.drop("weights"), f"{output_folder}/edge_statistics.csv", ["rank"]),
         lambda: write_report(causes, f"{output_folder}/effects_on_outcome.csv", ["rank"]),
+        lambda: _write_drawing(effects, "pruned_effect", output_folder),
     )
     return effects
 
 
+def _write_drawing(edges: DataFrame, weight: str, output_folder: str) -> None:
+    as_dot(edges, weight).write.mode("overwrite").text(f"{output_folder}/graph.dot")
+
+
 def write_effects(ranked: DataFrame, path: str) -> None:
     """Write a ranked effect table in the form that ``read_effects`` expects."""
     write_csv(ranked.select(*EDGE, "pruned_effect", "rank"), path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,10 +101,12 @@ class Export:
 
     @property
     def positives(self) -> int:
+        """The number of rows with label 1."""
         return self.counts["label"].nonzero
 
     @property
     def negatives(self) -> int:
+        """The number of rows with label 0."""
         return self.counts["label"].rows - self.positives
 
 
@@ -181,7 +183,7 @@ def _choose_concepts(tables: Tables, spec: DatasetSpec, index_rows: DataFrame) -
         discovery = discovery or DEFAULT_DISCOVERY
     if discovery:
         if not spec.keep_listed:
-            concepts = replace(concepts, exposure=concepts.exposure if by_threshold else (), measurement=(), procedure=())
+            concepts = ConceptLists(exposure=concepts.exposure if by_threshold else (), condition=concepts.condition)
         concepts = concepts.merged(as_concept_lists(top_concepts(index_rows, tables, discovery, not by_threshold)))
         log.info("Concepts after discovery: %s", concepts)
     return concepts.without_measurement(spec.outcome.concept_id) if by_threshold else concepts

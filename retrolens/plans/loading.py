@@ -26,8 +26,12 @@ def load_tables(source: Tables, store: CatalogStore, names: Sequence[str] = tupl
 def load_report(tables: Tables, names: Sequence[str] = tuple(CLINICAL_TABLES)) -> DataFrame:
     """Per table: ``row_count``, ``distinct_ids`` and ``unknown_person_rows``, whose person is not listed."""
     rows = reduce(DataFrame.union, (_row_keys(tables, name) for name in names))
-    ids = rows.groupBy("table_name").agg(
-        F.count("*").alias("row_count"), F.count_distinct("row_id").alias("distinct_ids")
+    # Ids are gathered as bits, 64 to a row, so that consecutive ones hardly add to the shuffle.
+    ids = (
+        rows.groupBy("table_name", F.shiftright("row_id", 6))
+        .agg(F.count("*").alias("rows"), F.expr("bit_or(shiftleft(1L, int(row_id & 63))) AS bits"))
+        .groupBy("table_name")
+        .agg(F.sum("rows").alias("row_count"), F.sum(F.bit_count("bits")).alias("distinct_ids"))
     )
     strangers = (
         rows.where("person_id IS NOT NULL")

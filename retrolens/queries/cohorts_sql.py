@@ -72,12 +72,6 @@ THRESHOLD_POSITIVES = f"SELECT person_id, index_date FROM ({LABELLED_PERSONS}) W
 
 THRESHOLD_COHORTS = f"SELECT *, 9999999::BIGINT AS condition_concept_id FROM ({LABELLED_PERSONS})"
 
-COHORT_TABLE_ROWS = f"""
-SELECT person_id, if(label = 1, 'outcome_patients', 'negative_outcome_patients') AS cohort_table,
-       index_date AS condition_start_date, condition_concept_id
-FROM ({THRESHOLD_COHORTS})
-"""
-
 THRESHOLD_COHORTS_UPSERT = f"""
 WITH early AS (SELECT * FROM measurement WHERE loaded_at < TIMESTAMP '2020-01-01'),
      first_state AS (WITH measurement AS (SELECT * FROM early) SELECT * FROM ({LABELLED_PERSONS}))

@@ -40,6 +40,12 @@ def build_threshold_dataset_discovered(spark: SparkSession, folder: str) -> Data
     return _long(_build(spark, folder, spec))
 
 
+def build_first_reading_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The dataset for a raised lab value with both labels treated alike: indexed at a lab test, and nulls kept."""
+    spec = DatasetSpec(RAISED_LAB_VALUE, LISTED_CONCEPTS, anchor_at_first_reading=True, fill_missing="none")
+    return _wide(_build(spark, folder, spec))
+
+
 def build_outcome_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset for the diagnosis, over the listed concepts."""
     concepts = replace(LISTED_CONCEPTS, measurement=[3016723, 3100001])

@@ -24,11 +24,14 @@ def _members(positives: str, negatives: str) -> str:
     """
 
 
-def _wide_dataset(members: str, labs: list[str]) -> str:
+def _listed_features(members: str, labs: list[str]) -> str:
     drugs = ["exposure_1100001", "exposure_1100002", "exposure_1100003", "exposure_1109999"]
-    columns = [*drugs, *labs, "procedure_2100001", "condition_4100002", "condition_4100003"]
+    return member_features(members, [*drugs, *labs, "procedure_2100001", "condition_4100002", "condition_4100003"])
+
+
+def _wide_dataset(members: str, labs: list[str]) -> str:
     filled = ", ".join(f"coalesce({name}, nullif(label, 1)) AS {name}" for name in labs)
-    return f"SELECT * REPLACE ({filled}) FROM ({member_features(members, columns)})"
+    return f"SELECT * REPLACE ({filled}) FROM ({_listed_features(members, labs)})"
 
 
 def _long_dataset(members: str, concepts: str) -> str:
@@ -52,6 +55,14 @@ _OUTCOME_MEMBERS = _members(CASES, OUTCOME_FREE_ANCHORS)
 
 BUILD_THRESHOLD_DATASET = _wide_dataset(_THRESHOLD_MEMBERS, ["measurement_3100001", "measurement_3100002"])
 
+BUILD_FIRST_READING_DATASET = _listed_features(
+    f"""
+    SELECT person_id, index_date, label, (year(index_date) - year_of_birth)::INT AS age_at_outcome
+    FROM ({LABELLED_PERSONS}) JOIN person USING (person_id)
+    """,
+    ["measurement_3100001", "measurement_3100002"],
+)
+
 BUILD_OUTCOME_DATASET = _wide_dataset(_OUTCOME_MEMBERS, ["measurement_3016723", "measurement_3100001"])
 
 BUILD_THRESHOLD_DATASET_DISCOVERED = _long_dataset(

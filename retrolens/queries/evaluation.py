@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retrolens.operators import metrics
+from retrolens.operators import metrics, thresholds
 from retrolens.queries.study import RUN, RUN_FOLD
 from retrolens.sources.tables import ParquetTables
 
@@ -23,7 +23,12 @@ def pooled_ranking_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's balanced accuracy at 199 decision thresholds, with the best one marked."""
-    return metrics.scan_thresholds(_predictions(spark, folder), RUN)
+    return thresholds.scan_thresholds(_predictions(spark, folder), RUN)
+
+
+def cross_fitted_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """What tuning the decision threshold really gains: each fold judged at the best threshold of the others."""
+    return thresholds.cross_fit_thresholds(_predictions(spark, folder), RUN)
 
 
 def scores_to_probabilities(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,8 @@ def confusion(groups: str) -> str:
 
 
 CLASSIFICATION_METRICS = f"""
-SELECT model_name, k, fold, (sum(tp + fn) OVER run)::BIGINT AS n_positive, (sum(tn + fp) OVER run)::BIGINT AS n_negative,
+SELECT model_name, k, fold,
+       (sum(tp + fn) OVER run)::BIGINT AS n_positive, (sum(tn + fp) OVER run)::BIGINT AS n_negative,
        tn, fp, fn, tp, auc, pr_auc, (tn + tp) / (tn + fp + fn + tp) AS accuracy,
        list_avg([tp / nullif(tp + fn, 0), tn / nullif(tn + fp, 0)]) AS balanced_accuracy,
        tp / greatest(tp + fp, 1) AS precision, tp / greatest(tp + fn, 1) AS recall,
@@ -61,10 +62,39 @@ SELECT model_name, k, step, threshold, tp, fp,
 FROM counted
 """
 
+CROSS_FITTED_THRESHOLDS = """
+WITH counted AS (
+    SELECT model_name, k, fold, threshold,
+           count(*) FILTER (y_prob < threshold AND y_true = 0) AS tn,
+           count(*) FILTER (y_prob >= threshold AND y_true = 0) AS fp,
+           count(*) FILTER (y_prob < threshold AND y_true = 1) AS fn,
+           count(*) FILTER (y_prob >= threshold AND y_true = 1) AS tp
+    FROM scored_set, (SELECT (99 + 49 * range)::DOUBLE / 9900 AS threshold FROM range(199))
+    WHERE y_prob IS NOT NULL GROUP BY ALL
+), rated AS (
+    SELECT *, list_avg([tp / nullif(tp + fn, 0), tn / nullif(tn + fp, 0)]) AS balanced_accuracy FROM counted
+), elsewhere AS (
+    SELECT model_name, k, own.fold, threshold, sum(tp) AS hits, sum(fp) AS alarms,
+           sum(tp + fn) AS positives, sum(tn + fp) AS negatives
+    FROM (SELECT DISTINCT model_name, k, fold FROM counted) own JOIN counted USING (model_name, k)
+    WHERE counted.fold != own.fold GROUP BY ALL
+), choices AS (
+    SELECT model_name, k, fold,
+           first(threshold ORDER BY hits * negatives - alarms * positives DESC, threshold) AS chosen
+    FROM elsewhere WHERE positives > 0 AND negatives > 0 GROUP BY ALL
+), untuned AS (
+    SELECT model_name, k, fold, balanced_accuracy AS untuned_balanced_accuracy FROM rated WHERE threshold = 0.5
+)
+SELECT * EXCLUDE (chosen)
+FROM rated JOIN untuned USING (model_name, k, fold) LEFT JOIN choices USING (model_name, k, fold)
+WHERE threshold = coalesce(chosen, 0.5)
+"""
+
 SCORES_TO_PROBABILITIES = """
 SELECT case_id, model_name, k, fold,
        coalesce(y_prob, (decision_score - min(decision_score) OVER scores)
-                        / (max(decision_score) OVER scores - min(decision_score) OVER scores + 1e-12), 0) AS probability,
+                        / (max(decision_score) OVER scores - min(decision_score) OVER scores + 1e-12), 0)
+           AS probability,
        if(y_prob IS NOT NULL, 'probability', if(decision_score IS NOT NULL, 'rescaled', 'none')) AS method
 FROM scored_set WINDOW scores AS (PARTITION BY model_name, k, fold)
 """

@@ -9,7 +9,7 @@ from retrolens.explain import attributions, dependence, importance
 from retrolens.models.config import TrainingOptions
 from retrolens.models.scoring import LogisticFormula, predict
 from retrolens.models.tuning import ModelSpec
-from retrolens.plans.training import Split
+from retrolens.plans.runs import Split
 from retrolens.queries.study import DRUG_FEATURE, NUMERIC_FEATURES, labelled_dataset
 from retrolens.sources.files import write_csv
 from retrolens.workspace import checkpoint, new_folder
@@ -66,6 +66,12 @@ def tree_attributions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(explained.schema).parquet(path)
 
 
+def attribution_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit boosted trees and show which values of each feature raise or lower the held-out cases' risk."""
+    split = Split.of(labelled_dataset(spark, folder), TrainingOptions())
+    return attributions.attribution_profile(EXPLAINED_TREES.fit(split.training), split.held_out, NUMERIC_FEATURES)
+
+
 def partial_dependence(spark: SparkSession, folder: str) -> DataFrame:
     """The mean risk as each of the score's features sweeps its range."""
     rows = labelled_dataset(spark, folder).select(*RISK_SCORE.features())

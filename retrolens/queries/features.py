@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retrolens.operators import features, lookback, naming, pairs
+from retrolens.operators import features, lookback, naming, pairs, screening
 from retrolens.operators.cohorts import outcome_cohort, threshold_cohort
 from retrolens.queries.study import DIAGNOSIS, DRUG, RAISED_LAB_VALUE
 from retrolens.sources.tables import ParquetTables
@@ -71,7 +71,7 @@ def pair_features(spark: SparkSession, folder: str) -> DataFrame:
 def drug_outcome_screen(spark: SparkSession, folder: str) -> DataFrame:
     """For all drugs and diagnoses, how often and how soon the diagnosis follows a prescription."""
     tables = ParquetTables(spark, folder)
-    return pairs.screen_drugs(tables["drug_exposure"], tables["condition_occurrence"])
+    return screening.screen_drugs(tables["drug_exposure"], tables["condition_occurrence"])
 
 
 def lenient_exposure_dates(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,8 @@ def member_features(members: str, columns: list[str]) -> str:
 
 
 LOOKBACK_EVENTS = f"""
-SELECT DISTINCT domain, event_id, person_id, index_date, concept_id, (index_date - start_date)::INT AS days_before, value
+SELECT DISTINCT domain, event_id, person_id, index_date, concept_id,
+       (index_date - start_date)::INT AS days_before, value
 FROM ({looked_back(CASES)})
 """
 

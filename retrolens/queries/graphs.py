@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retrolens.causal import effects
-from retrolens.causal.lingam import Bootstrap, fit_graphs
+from retrolens.causal.lingam import Bootstrap
 from retrolens.causal.priors import DRUGS, Prior
 from retrolens.causal.stability import (
     EDGE,
@@ -16,7 +16,7 @@ from retrolens.causal.stability import (
     possible_edges,
     stable_effects,
 )
-from retrolens.plans.causal import bootstrap_effects, causal_variables, report_on_drug, write_effects
+from retrolens.plans.causal import bootstrap_effects, report_on_drug, single_graph, write_effects
 from retrolens.queries.study import labelled_dataset
 from retrolens.sources.files import write_csv
 from retrolens.sources.tables import ParquetTables
@@ -85,14 +85,13 @@ def drug_effect_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def causal_graph_minimal(spark: SparkSession, folder: str) -> DataFrame:
     """One graph in standard deviations, assuming only that age comes first and the label last."""
-    rows = labelled_dataset(spark, folder)
-    return fit_graphs(rows, causal_variables(rows), Prior.minimal("label")).drop("replicate")
+    return single_graph(labelled_dataset(spark, folder), new_folder(spark, "graph"), Prior.minimal("label"))
 
 
 def causal_graph_tiered(spark: SparkSession, folder: str) -> DataFrame:
     """One graph in original units, with diagnoses before drugs and both before the label."""
-    rows = labelled_dataset(spark, folder)
-    return fit_graphs(rows, causal_variables(rows), Prior.tiered("label"), standardise=False).drop("replicate")
+    rows, output = labelled_dataset(spark, folder), new_folder(spark, "graph")
+    return single_graph(rows, output, Prior.tiered("label"), standardise=False)
 
 
 def causal_bootstrap_effects(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,8 @@ effects AS MATERIALIZED (
 
 ALL_EFFECTS_RANKED = f"""
 SELECT graph_id, source_feature, target_feature, pruned_effect,
-       row_number() OVER (PARTITION BY graph_id ORDER BY pruned_effect DESC, source_feature, target_feature)::INT AS rank
+       row_number() OVER (PARTITION BY graph_id ORDER BY pruned_effect DESC, source_feature, target_feature)::INT
+           AS rank
 FROM ({EDGE_STABILITY})
 """
 

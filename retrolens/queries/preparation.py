@@ -24,6 +24,11 @@ def class_counts(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.class_counts(labelled_dataset(spark, folder), ["dataset_name"])
 
 
+def feature_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """How each site's positives and negatives differ in every feature, to spot confounders and leaks."""
+    return dataset.feature_balance(labelled_dataset(spark, folder), NUMERIC_FEATURES, ["dataset_name"])
+
+
 def sample_per_class(spark: SparkSession, folder: str) -> DataFrame:
     """Which cases a sample of 100, and one of 25,000, per label would keep."""
     flagged = sampling.flag_samples(labelled_dataset(spark, folder), "row_id", [100, 25_000])

@@ -28,6 +28,18 @@ SELECT dataset_name, count(*) FILTER (label = 1) AS positives, count(*) FILTER (
 FROM labelled_dataset GROUP BY dataset_name
 """
 
+FEATURE_BALANCE = f"""
+WITH sides AS (
+    SELECT dataset_name, feature, label, avg(x) AS mean, var_pop(x) AS variance, 1 - count(x) / count(*) AS missing
+    FROM ({CELLS}) JOIN (SELECT row_id, label FROM labelled_dataset) USING (row_id) GROUP BY ALL
+)
+SELECT dataset_name, feature, positive.mean AS positive_mean, negative.mean AS negative_mean,
+       (positive.mean - negative.mean) / nullif(sqrt((positive.variance + negative.variance) / 2), 0)
+           AS standardised_difference,
+       positive.missing AS positive_missing_share, negative.missing AS negative_missing_share
+FROM (FROM sides WHERE label = 1) positive FULL JOIN (FROM sides WHERE label = 0) negative USING (dataset_name, feature)
+"""
+
 SCALE_FEATURES = f"""
 WITH summaries AS (
     SELECT feature, avg(x) AS mean, stddev_pop(x) AS deviation, min(x) AS low, max(x) AS high,

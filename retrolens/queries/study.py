@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retrolens.operators.cohorts import KnownOutcome, ThresholdOutcome
-from retrolens.sources.files import read_dataset
 from retrolens.sources.stores import CatalogStore
 from retrolens.workspace import new_folder, unique_name
 
@@ -53,7 +52,7 @@ def labelled_dataset(spark: SparkSession, folder: str) -> DataFrame:
     features = {name: "double" if name in LAB_FEATURES else "int" for name in NUMERIC_FEATURES}
     columns = {**CASE_COLUMNS, **features, "label": "int"}
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
-    return read_dataset(spark, f"{folder}/labelled_dataset.parquet", schema)
+    return spark.read.schema(schema).parquet(f"{folder}/labelled_dataset.parquet")
 
 
 def new_schema(spark: SparkSession, prefix: str = "results") -> CatalogStore:

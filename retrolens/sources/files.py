@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retrolens.functions.columns import column, drop_by_prefix, require_columns
+from retrolens.workspace import path_exists
 
 # RFC 4180 quoting, with padding kept as it is.
 _CSV_DIALECT = {
@@ -18,10 +19,14 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file whose values may hold line breaks cannot be split among tasks, so files are kept short.
+_ROWS_PER_CSV_FILE = 1_000_000
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files with headers, one per task, replacing an earlier one."""
-    rows.write.csv(path, mode="overwrite", lineSep="\n", **_CSV_DIALECT)
+    """Write a folder of CSV files, each with a header, replacing an earlier one."""
+    writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_CSV_FILE)
+    writer.csv(path, mode="overwrite", lineSep="\n", **_CSV_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -58,14 +63,16 @@ def read_dataset(
     drop_prefixes: Sequence[str] = (),
 ) -> DataFrame:
     """Read a labelled dataset from Parquet or CSV. A CSV without ``schema`` costs a pass to infer one."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"There is no dataset at {path}.")
     if _is_parquet(path):
-        dataset = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    elif schema:
-        dataset = read_csv(spark, path, schema)
+        stored = spark.read.parquet(path)
+        dataset = spark.read.schema(schema).parquet(path) if schema else stored
     else:
-        dataset = spark.read.csv(path, inferSchema=True, multiLine=True, **_CSV_DIALECT)
+        stored = spark.read.csv(path, inferSchema=not schema, multiLine=True, **_CSV_DIALECT)
+        dataset = read_csv(spark, path, schema) if schema else stored
     required = [label] if label else []
-    require_columns(dataset.columns, required, f"The dataset at {path}")
+    require_columns(set(stored.columns) & set(dataset.columns), required, f"The dataset at {path}")
     return drop_by_prefix(dataset, drop_prefixes, keep=required)
 
 

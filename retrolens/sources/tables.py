@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from retrolens.functions.columns import quoted, require_columns
-from retrolens.sources.schemas import OPTIONAL_COLUMNS, columns_of, schema_of
-from retrolens.workspace import in_parallel, matching_paths
+from retrolens.sources.schemas import CLINICAL_TABLES, OPTIONAL_COLUMNS, columns_of, schema_of
+from retrolens.workspace import in_parallel, path_exists
 
 
 class Tables(ABC):
@@ -36,6 +36,11 @@ class Tables(ABC):
         """Fail before any work is done if a table or a required column is missing."""
         in_parallel(lambda table: _checked_columns(self.stored(table), table), tables)
 
+    def create_views(self, tables: Iterable[str] = tuple(CLINICAL_TABLES)) -> None:
+        """Let ``spark.sql`` find the tables by their bare names for the rest of the session."""
+        for table in tables:
+            self[table].createOrReplaceTempView(table)
+
 
 @dataclass(frozen=True)
 class ParquetTables(Tables):
@@ -45,10 +50,11 @@ class ParquetTables(Tables):
     folder: str
 
     def path(self, table: str) -> str:
+        """Where the table is stored."""
         return f"{self.folder}/{table}.parquet"
 
     def stored(self, table: str) -> DataFrame:
-        if not matching_paths(self.spark, self.folder, f"{table}.parquet"):
+        if not path_exists(self.spark, self.path(table)):
             raise FileNotFoundError(f"Table {table!r} is missing: there is no {self.path(table)}.")
         return self.spark.read.parquet(self.path(table))
 

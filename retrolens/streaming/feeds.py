@@ -1,27 +1,32 @@
-"""Streams of Parquet files, from a landing folder or by replaying a stored table."""
+"""Clinical tables and predictions as streams of the Parquet files that land in their folders."""
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-
-def landing_stream(
-    spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that land in ``folder``, read with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
-def replay(history: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Backfill a streaming job: land a stored table's rows, unchanged, in ``folder`` and stream them in batches."""
-    files = history.rdd.getNumPartitions()
-    if files < batches:
-        history, files = history.repartition(batches), batches
-    history.write.parquet(folder, mode="append")
-    return landing_stream(history.sparkSession, folder, history.schema, math.ceil(files / batches))
+
+from retrolens.sources.schemas import schema_of
+
+
+@dataclass(frozen=True)
+class LandingFolder:
+    """``landing["measurement"]`` streams ``<folder>/measurement.parquet/`` with that table's declared schema.
+
+    The layout is that of ``ParquetTables``, so a new job first works through the table's history.
+    ``files_per_batch`` keeps those first batches small.
+    """
+
+    spark: SparkSession
+    folder: str
+    files_per_batch: int | None = None
+
+    def path(self, table: str) -> str:
+        """The folder in which the table's files land."""
+        return f"{self.folder}/{table}.parquet"
+
+    def __getitem__(self, table: str) -> DataFrame:
+        reader = self.spark.readStream.schema(schema_of(table))
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.path(table))

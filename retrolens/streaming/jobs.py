@@ -8,10 +8,11 @@ progress folder, and a batch that is run twice writes the same rows to the same
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -21,44 +22,65 @@ from retrolens.operators.metrics import confusion_counts, with_rates
 from retrolens.operators.pairs import with_pair_features
 from retrolens.sources.keyed_table import KeyedTable
 
+COHORT_KEY = ("person_id",)
+LATEST_VALUE_KEY = ("person_id", "index_date", "measurement_concept_id")
 PAIRS_SCHEMA = (
     "drug_exposure_id bigint, condition_occurrence_id bigint, person_id bigint, "
     "days_to_outcome int, outcome_after_exposure boolean"
 )
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_START_LOCK = threading.Lock()
+_ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_SETTINGS_LOCK = threading.Lock()
+
+
+@contextmanager
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        usual = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in usual.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
 class StreamRun:
     """How a streaming job runs.
 
-    Without an ``interval`` such as "5 minutes" it works through what has arrived and stops.
-    ``state_partitions`` is fixed at a job's first start; by default it is the session's shuffle width.
+    Without an ``interval`` such as "5 minutes" it works through what has arrived and stops. The rest
+    is fixed at a job's first start: ``state_partitions``, by default the session's shuffle width, and
+    ``state_on_disk``, which lets the state outgrow the executors' memory.
     """
 
     progress_folder: str
     interval: str | None = None
     state_partitions: int | None = None
+    state_on_disk: bool = True
 
-    def start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
-        """Start ``writer``, a writer of the stream ``rows``."""
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start or resume the job that ``writer`` describes."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.progress_folder).trigger(**trigger)
-        settings = rows.sparkSession.conf
-        # A query copies the session's settings as it starts, so the width can be put back at once.
-        with _START_LOCK:
-            usual = settings.get(_SHUFFLE_PARTITIONS)
-            settings.set(_SHUFFLE_PARTITIONS, str(self.state_partitions or usual))
-            try:
-                return writer.start()
-            finally:
-                settings.set(_SHUFFLE_PARTITIONS, usual)
+        settings = dict(_ON_DISK_STATE) if self.state_on_disk else {}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        with _temporary_settings(spark, settings):
+            return writer.option("checkpointLocation", self.progress_folder).trigger(**trigger).start()
 
     def upsert(self, updates: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Write each batch's changed rows as the table version of the same number."""
-        return self.start(updates, updates.writeStream.outputMode("update").foreachBatch(table.upsert))
+        return self.start(updates.sparkSession, updates.writeStream.outputMode("update").foreachBatch(table.upsert))
 
 
 def maintain_threshold_cohort(
@@ -116,4 +138,4 @@ def emit_exposure_outcome_pairs(
     pairs = with_pair_features(prescriptions.join(diagnoses, ["person_id", "salt"])).select(
         "drug_exposure_id", "condition_occurrence_id", "person_id", "days_to_outcome", "outcome_after_exposure"
     )
-    return run.start(pairs, pairs.writeStream.format("parquet").option("path", output_folder))
+    return run.start(pairs.sparkSession, pairs.writeStream.format("parquet").option("path", output_folder))

@@ -50,10 +50,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path or glob pattern names anything, on any file system that Spark can read."""
+    return bool(_glob(spark, path))
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match a glob pattern, on any file system that Spark can read."""
+    """The paths below ``folder`` that match a glob pattern."""
     literal = "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
+    return _glob(spark, f"{literal}/{pattern}")
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(status.getPath().toString() for status in found or [])
 

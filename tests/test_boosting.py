@@ -7,6 +7,7 @@ import pytest
 
 from retrolens.functions.columns import local_table
 from retrolens.models.boosting import fitting
+from retrolens.models.boosting.bins import learn_bins
 from retrolens.models.boosting.booster import Booster
 from retrolens.models.boosting.fitting import fit_boosters
 from tests.support import pairwise_auc
@@ -25,11 +26,11 @@ def sample():
     return values, labels, np.arange(SIZE) % 3
 
 
-def fit(spark, sample, *boosters):
+def fit(spark, sample, *boosters, max_bin=256):
     values, labels, folds = sample
     columns = zip(values.tolist(), labels, folds, range(SIZE))
     rows = local_table(spark, columns, "values array<double>, label int, fold int, id bigint")
-    return fit_boosters(rows.selectExpr("*", "xxhash64(id) AS row_hash"), SIZE, boosters)
+    return fit_boosters(rows.selectExpr("*", "xxhash64(id) AS row_hash"), SIZE, boosters, max_bin)
 
 
 def brute_force_margins(values, labels, booster):
@@ -84,12 +85,54 @@ def test_overlapping_trees_predict_as_well_and_take_newton_steps(spark, sample):
         assert step == pytest.approx(-0.2 * (p - y).sum() / ((p * (1 - p)).sum() + 1), abs=1e-5)
 
 
-def test_the_fit_is_the_same_on_many_partitions_with_shuffled_sums(spark, sample, monkeypatch):
-    long = Booster(n_estimators=9, max_depth=3, subsample=0.8, colsample_bytree=0.6)
-    (alone,) = fit(spark, sample, replace(long, n_estimators=5))
-    monkeypatch.setattr(fitting, "_ROWS_WORTH_A_TASK", 200)
-    monkeypatch.setattr(fitting, "_ROW_LEVELS_WORTH_A_TASK", 1)
-    monkeypatch.setattr(fitting, "_BYTES_WORTH_A_SHUFFLE", 0)
-    _, together = fit(spark, sample, Booster(n_estimators=2, max_depth=1), long)
-    assert together.first(5).nodes.tolist() == alone.nodes.tolist()
+SAMPLING = Booster(n_estimators=9, max_depth=3, subsample=0.8, colsample_bytree=0.6)
+
+
+@pytest.fixture(scope="module")
+def fitted_alone(spark, sample):
+    return fit(spark, sample, replace(SAMPLING, n_estimators=5))[0]
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {},
+        {"_BYTES_WORTH_A_SHUFFLE": 0, "_ROW_LEVELS_WORTH_A_TASK": 1},
+        {"_BYTES_WORTH_A_SHUFFLE": 0, "_PARTS_PER_REDUCER": 2, "_MOST_MODELS_AT_ONCE": 1},
+    ],
+    ids=["sums added directly", "sums shuffled", "sums shuffled twice"],
+)
+def test_the_fit_is_the_same_on_many_partitions(spark, sample, fitted_alone, monkeypatch, limits):
+    for name, value in {"_ROWS_WORTH_A_TASK": 200, **limits}.items():
+        monkeypatch.setattr(fitting, name, value)
+    _, together = fit(spark, sample, Booster(n_estimators=2, max_depth=1), SAMPLING)
+    assert together.first(5).nodes.tolist() == fitted_alone.nodes.tolist()
     assert together.nodes["cover"][0] == pytest.approx(0.8 * SIZE / 4, rel=0.1)
+
+
+def test_the_fit_survives_losing_its_cached_rows_in_every_pass(spark, sample, fitted_alone, monkeypatch):
+    run_pass = fitting._Passes.run
+
+    def run_without_caches(*arguments):
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        return run_pass(*arguments)
+
+    monkeypatch.setattr(fitting._Passes, "run", run_without_caches)
+    monkeypatch.setattr(fitting, "_PASSES_PER_CHECKPOINT", 3)
+    (ensemble,) = fit(spark, sample, replace(SAMPLING, n_estimators=5))
+    assert ensemble.nodes.tolist() == fitted_alone.nodes.tolist()
+
+
+def test_deep_trees_on_more_bins_than_a_byte_holds_fit_their_rows(spark):
+    values = np.arange(SIZE, dtype=float)[:, None]
+    labels = (np.arange(SIZE) // 75 % 2).astype(int)
+    booster = Booster(n_estimators=1, max_depth=9, min_child_weight=0, reg_lambda=0)
+    (ensemble,) = fit(spark, (values, labels, labels), booster, max_bin=1024)
+    assert ((ensemble.output(values) > 0) == labels).all()
+
+
+def test_bins_are_equally_full_and_keep_a_rare_flag(spark):
+    rows = spark.range(1000).selectExpr("array(double(id), double(id = 7), 1D, double('NaN')) AS values")
+    spread, flag, constant, missing = (edges.tolist() for edges in learn_bins(rows, max_bin=6).edges)
+    assert (spread, flag, constant, missing) == ([0, 249, 499, 749], [0], [], [])

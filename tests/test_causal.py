@@ -13,6 +13,7 @@ from retrolens.operators.sampling import with_bootstrap_draws
 from retrolens.plans.causal import causal_variables
 from retrolens.queries import graphs
 from retrolens.queries.study import labelled_dataset
+from retrolens.sources.schemas import schema_of
 from tests.support import assert_rows
 
 EFFECTS_SCHEMA = "graph_id bigint, source_feature string, target_feature string, pruned_effect double"
@@ -32,9 +33,12 @@ def direct_lingam(table, prior):
     def residual(x, on):
         return standardised(x) - np.corrcoef(x, on)[0, 1] * standardised(on)
 
+    def likelihood_ratio(x, y):
+        return entropy(y) + entropy(residual(x, y)) - entropy(x) - entropy(residual(y, x))
+
     def evidence_against(name):
-        x, others = remaining[name], (y for other, y in remaining.items() if other != name)
-        return sum(min(0, entropy(y) + entropy(residual(x, y)) - entropy(x) - entropy(residual(y, x))) ** 2 for y in others)
+        others = (values for other, values in remaining.items() if other != name)
+        return sum(min(0, likelihood_ratio(remaining[name], values)) ** 2 for values in others)
 
     remaining, order = {name: table[name].to_numpy(float) for name in table}, []
     while remaining:
@@ -84,7 +88,8 @@ def test_a_planted_chain_is_recovered(spark):
 
 
 def test_collinear_and_rare_variables_give_finite_weights(spark):
-    rows = spark.range(40).selectExpr("id AS row_id", "id % 7 AS a", "2 * (id % 7) AS b", "int(id = 3) AS c", "id % 3 AS d")
+    variables = ["id % 7 AS a", "2 * (id % 7) AS b", "int(id = 3) AS c", "id % 3 AS d"]
+    rows = spark.range(40).selectExpr("id AS row_id", *variables)
     weights = fit_graphs(rows, list("abcd"), bootstrap=Bootstrap(8)).toPandas().weight
     assert len(weights) == 8 * 12 and weights.abs().max() < 10
 
@@ -128,8 +133,8 @@ def test_pruning_at_its_limits(spark, rule, kept):
         "flipping": [0.5, -0.5] * 20,
         "two_zeros": [0.5] * 39,
     }
-    rows = [(1, number, name, "y", weight) for name, weights in samples.items() for number, weight in enumerate(weights)]
-    weights = local_table(spark, rows, "graph_id bigint, replicate int, source_feature string, target_feature string, weight double")
+    rows = [(1, number, name, "y", weight) for name in samples for number, weight in enumerate(samples[name])]
+    weights = local_table(spark, rows, schema_of("edge_weights"))
     assert {row.source_feature for row in stable_effects(weights, rule).collect()} == kept
 
 
@@ -145,3 +150,9 @@ def test_zero_effects_can_be_left_out(spark):
     assert_rows(effects.rank_effects(table, drop_zeros=True).select("source_feature", "rank"), [("c", 1), ("b", 2)])
     causes = effects.rank_causes(table, graph_variables(table), "y", drop_zeros=True)
     assert_rows(causes.select("feature", "rank"), [("b", 1), ("c", 2)])
+
+
+def test_a_drawing_has_the_non_zero_edges_with_escaped_names(spark):
+    rows = [(1, 'say "b"', "y", -0.5), (1, "a\\", "y", 0.256), (1, "c", "y", 0.0)]
+    lines = effects.as_dot(local_table(spark, rows, EFFECTS_SCHEMA)).first().dot.splitlines()
+    assert lines == ["digraph {", r'  "a\\" -> "y" [label="0.26"];', r'  "say \"b\"" -> "y" [label="-0.50"];', "}"]

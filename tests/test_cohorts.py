@@ -32,14 +32,16 @@ def test_values_equal_to_the_threshold_or_missing_decide_nothing(spark):
 
 def test_counts_are_zero_and_not_missing_without_any_results(spark):
     tables = HandMadeTables(spark)
-    attrition = cohorts.threshold_attrition(tables["measurement"], tables["observation_period"], tables["person"], OUTCOME)
+    sources = (tables[name] for name in ("measurement", "observation_period", "person"))
+    attrition = cohorts.threshold_attrition(*sources, OUTCOME)
     assert [row.persons for row in attrition.collect()] == [0] * 7
     assert_rows(cohorts.threshold_sweep(tables["measurement"], 1, [1.0, 2.0]), [(1.0, 0, 0, 0), (2.0, 0, 0, 0)])
 
 
 def test_a_recurring_diagnosis_gives_its_first_or_every_day(spark):
     rows = [diagnosis(1, 7), diagnosis(1, 3), diagnosis(1, 3), diagnosis(2, 0, concept=2)]
-    conditions, outcome = HandMadeTables(spark, condition_occurrence=rows)["condition_occurrence"], cohorts.KnownOutcome(1)
+    conditions = HandMadeTables(spark, condition_occurrence=rows)["condition_occurrence"]
+    outcome = cohorts.KnownOutcome(1)
     assert_rows(cohorts.outcome_cohort(conditions, outcome), [(1, day(3))])
     assert_rows(cohorts.outcome_cohort(conditions, outcome, first_only=False), [(1, day(3)), (1, day(7))])
 

@@ -19,7 +19,7 @@ from retrolens.models.training_set import TrainingSet
 from retrolens.models.trees import Node, TreeEnsemble
 from retrolens.models.tuning import ModelSpec
 from retrolens.queries import explanation
-from retrolens.queries.study import ALL_FEATURES, labelled_dataset
+from retrolens.queries.study import ALL_FEATURES, DRUG_FEATURE, labelled_dataset
 from tests.support import assert_rows, pairwise_auc
 
 
@@ -95,6 +95,29 @@ def test_stored_tree_attributions_explain_every_held_out_case(spark, small):
     assert len(per_row) == 100 and np.allclose(1 / (1 + np.exp(-margins)), per_row.y_prob.first())
 
 
+def test_the_profile_groups_attributions_by_quarter_of_the_value(spark):
+    columns = ["nullif(id % 23, 0) AS `lab.value`", "int(id % 5 = 0) AS flag", "string(id % 3) AS ward"]
+    rows = spark.range(150).selectExpr("id AS row_id", *columns, "int(id % 23 + id % 7 > 15) AS label")
+    model = ModelSpec("linear", "logistic").fit(TrainingSet.of(rows, ["lab.value", "flag", "ward"]))
+    table = rows.toPandas().set_index("row_id")
+    explained = attributions.explain(model, rows).toPandas().pivot(index="row_id", columns="feature").attribution
+    expected = []
+    for name in ("lab.value", "flag"):
+        quarters = 1 + sum(table[name] > cut for cut in table[name].quantile([0.25, 0.5, 0.75]))
+        for quarter, values in table[name].groupby(quarters.where(table[name].notna(), 0)):
+            limits = (values.min(), values.max()) if quarter else (None, None)
+            spread = explained[name][values.index].agg(["min", "mean", "max"])
+            expected.append((name, quarter or None, len(values), *limits, *spread))
+    assert_rows(attributions.attribution_profile(model, rows, ["lab.value", "flag"]), expected)
+
+
+def test_the_profile_of_fitted_trees_shows_the_harmful_drug(spark, medium):
+    profile = explanation.attribution_profile(spark, medium).toPandas()
+    assert set(profile.groupby("feature").cases.sum()) == {1000}
+    without, exposed = profile[profile.feature == DRUG_FEATURE].sort_values("min_value").mean_attribution
+    assert without < 0 < exposed
+
+
 @pytest.mark.parametrize("max_coalitions, tolerance", [(64, 1e-12), (48, 0.03)])
 def test_sampled_values_follow_the_definition(spark, small, max_coalitions, tolerance):
     model = LogisticFormula(-4.0, explanation.RISK_COEFFICIENTS, explanation.DRUG_INTERACTION)
@@ -104,7 +127,8 @@ def test_sampled_values_follow_the_definition(spark, small, max_coalitions, tole
         return sorted(table.index, key=lambda key: hashlib.md5(f"{key}_{seed}".encode()).hexdigest())[:size]
 
     def worth(key, slots):
-        return risk(model, background.assign(**{features[slot]: table.at[key, features[slot]] for slot in slots})).mean()
+        own_values = {features[slot]: table.at[key, features[slot]] for slot in slots}
+        return risk(model, background.assign(**own_values)).mean()
 
     background, rows = table.loc[sample(100, 0), features], labelled_dataset(spark, small)
     found = attributions.sampled_attributions(model, rows, features, max_coalitions=max_coalitions).toPandas()
@@ -113,7 +137,8 @@ def test_sampled_values_follow_the_definition(spark, small, max_coalitions, tole
     assert np.allclose(per_row.attribution.sum(), per_row.prediction.first() - risk(model, background).mean())
     for key in sample(3, 1):
         wanted = shapley_by_definition(lambda slots: worth(key, slots), len(features))
-        assert per_row.get_group(key).set_index("feature").attribution[features].tolist() == pytest.approx(wanted, abs=tolerance)
+        by_feature = per_row.get_group(key).set_index("feature").attribution
+        assert by_feature[features].tolist() == pytest.approx(wanted, abs=tolerance)
 
 
 def test_permutation_importance_is_near_its_expectation(spark, medium):
@@ -132,8 +157,8 @@ def test_permutation_importance_is_near_its_expectation(spark, medium):
 
 def test_any_mllib_pipeline_can_be_explained(spark):
     rows = spark.range(120).selectExpr("id AS row_id", "id % 2 AS drug", "id % 7 AS noise", "int(id % 2) AS label")
-    model = Pipeline(stages=[VectorAssembler(inputCols=["drug", "noise"], outputCol="features"), DecisionTreeClassifier()])
-    model = model.fit(rows)
+    assembler = VectorAssembler(inputCols=["drug", "noise"], outputCol="features")
+    model = Pipeline(stages=[assembler, DecisionTreeClassifier()]).fit(rows)
     curve = dependence.partial_dependence(model, rows, dependence.feature_grids(rows, ["drug"]))
     assert_rows(curve, [("drug", 0, 0.0, 0.0), ("drug", 1, 1.0, 1.0)])
     drug, noise = importance.permutation_importance(model, rows, ["drug", "noise"], repeats=3).collect()

@@ -6,18 +6,20 @@ from hypothesis import strategies as st
 
 from retrolens.functions.columns import local_table
 from retrolens.operators import naming, skew
-from retrolens.operators.features import ConceptLists, lookback_features
+from retrolens.operators.features import FEW_INDEX_DATES, ConceptLists, lookback_features
 from retrolens.operators.lookback import domain_events, lookback_join
 from retrolens.queries import cohorts as cohort_queries
 from retrolens.queries import features as feature_queries
 from retrolens.queries.cohorts_sql import EVENTS
-from retrolens.queries.features_sql import NAMED_DEMOGRAPHICS
+from retrolens.queries.features_sql import NAMED_DEMOGRAPHICS, member_features
 from retrolens.sources.tables import ParquetTables
+from tests.awkward_tables import write_awkward_tables
 from tests.support import HandMadeTables, assert_matches_sql, assert_rows, day, diagnosis, era, lab, period, run_sql
 
 
 def cohort_of(spark, *members):
-    return local_table(spark, [(person, day(offset)) for person, offset in members], "person_id bigint, index_date date")
+    rows = [(person, day(offset)) for person, offset in members]
+    return local_table(spark, rows, "person_id bigint, index_date date")
 
 
 DAYS = st.one_of(st.integers(-400, 400), st.integers(-40_000, 40_000))
@@ -74,6 +76,17 @@ def test_burden_counts_distinct_items_and_the_longest_observation(spark):
     assert_rows(features, [(1, day(0), 2, 1, 2, 50), (2, day(0), 0, 0, 0, 0)])
 
 
+def test_a_person_with_many_index_dates_gets_the_features_of_each(spark, tmp_path):
+    write_awkward_tables(tmp_path, seed=3)
+    tables = ParquetTables(spark, str(tmp_path))
+    tables.create_views(["measurement"])
+    members = "SELECT DISTINCT person_id, measurement_date AS index_date FROM measurement"
+    assert spark.sql(members).where("person_id = 1").count() > FEW_INDEX_DATES
+    concepts = ConceptLists([1100001, 1100030], [3016723], [2100001], [4100001])
+    features = lookback_features(spark.sql(members), tables, concepts)
+    assert_matches_sql(features, tmp_path, member_features(members, list(concepts.columns())))
+
+
 def test_concept_filters_reach_the_parquet_scan(spark, small, capsys):
     domain_events(ParquetTables(spark, small), "measurement", [7, 8]).explain("formatted")
     plan = capsys.readouterr().out
@@ -104,8 +117,8 @@ def test_estimated_reach_is_close_to_the_true_count(spark, medium):
 
 
 def test_estimated_quantiles_lie_at_nearly_the_right_rank(spark, medium):
-    _, rows = run_sql(medium, f"SELECT concept_id, list_sort(list(value)) FROM ({EVENTS}) WHERE value NOTNULL GROUP BY 1")
-    values = dict(rows)
+    sorted_values = f"SELECT concept_id, list_sort(list(value)) FROM ({EVENTS}) WHERE value NOTNULL GROUP BY 1"
+    values = dict(run_sql(medium, sorted_values)[1])
     estimates = cohort_queries.approx_measurement_quantiles(spark, medium).collect()
     assert {row[0]: row.value_count for row in estimates} == {concept: len(seen) for concept, seen in values.items()}
     for row in estimates:

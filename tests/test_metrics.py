@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import local_table, number_array
-from retrolens.operators import metrics, ordering
+from retrolens.operators import metrics, ordering, thresholds
 from retrolens.queries import evaluation
 from tests.support import assert_rows, pairwise_auc
 
@@ -38,7 +38,9 @@ def test_exact_and_approximate_auc_hold_for_any_distribution(spark, shape):
     signal = random.normal(labels)
     scores = 0.5 + 1e-9 * signal if shape == "clustered" else np.clip(signal, 0, 1).round(1)
     rows, truth = scored(spark, labels, scores), pairwise_auc(labels, scores)
-    assert metrics.evaluate(rows, ["run"]).first().auc == pytest.approx(truth, abs=1e-12)
+    for average_precision in (True, False):
+        exact = metrics.evaluate(rows, ["run"], average_precision=average_precision)
+        assert exact.first().auc == pytest.approx(truth, abs=1e-12)
     assert metrics.approximate_auc(rows, ["run"]).first().auc == pytest.approx(truth, abs=0.001)
 
 
@@ -58,5 +60,14 @@ def test_clustered_scores_still_fill_buckets_evenly(spark):
 
 
 def test_the_first_of_equally_good_thresholds_wins(spark):
-    best = metrics.scan_thresholds(scored(spark, [0, 1], [0.5, 0.9]), ["run"]).where("is_best")
+    best = thresholds.scan_thresholds(scored(spark, [0, 1], [0.5, 0.9]), ["run"]).where("is_best")
     assert_rows(best.select("step", "balanced_accuracy"), [(100, 1.0)])
+
+
+def test_a_fold_is_judged_at_the_threshold_of_the_other_folds(spark):
+    low = scored(spark, [0, 1], [0.005, 0.2]).withColumn("fold", F.lit(1))
+    high = scored(spark, [0, 1], [0.499, 0.9]).withColumn("fold", F.lit(2))
+    only_fold = low.withColumn("run", F.lit("single"))
+    judged = thresholds.cross_fit_thresholds(low.union(high).union(only_fold), ["run"])
+    expected = [("run", 1, 0.5, 0.5, 0.5), ("run", 2, 0.01, 0.5, 1.0), ("single", 1, 0.5, 0.5, 0.5)]
+    assert_rows(judged.drop(*metrics.CONFUSION_CELLS), expected)

@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 
 from retrolens.functions.columns import local_table
+from retrolens.models import newton
 from retrolens.models.config import TrainingConfig
 from retrolens.models.encoding import FeatureEncoder
 from retrolens.models.odds import feature_odds_ratios
 from retrolens.models.scoring import load_model, predict, save_model
 from retrolens.models.training_set import TrainingSet
-from retrolens.models.tuning import ModelSpec, tune
+from retrolens.models.tuning import ModelSpec, tune, tune_feature_sets
 from retrolens.operators.preprocessing import learn_categories, summarise_columns
 from retrolens.queries import training
 from retrolens.queries.cohorts_sql import LABELLED_PERSONS
@@ -43,7 +44,7 @@ def newton_odds_ratios(values, labels):
     weights, penalty = len(labels) / (2 * np.bincount(labels)[labels]), np.diag([1.0] * values.shape[1] + [0.0])
     beta = np.zeros(design.shape[1])
     for _ in range(25):
-        p = 1 / (1 + np.exp(-design @ beta))
+        p = np.exp(-np.logaddexp(0, -design @ beta))
         gradient = design.T @ (weights * (p - labels)) + penalty @ beta
         beta -= np.linalg.solve((design.T * weights * p * (1 - p)) @ design + penalty, gradient)
     return np.exp(beta)
@@ -55,7 +56,8 @@ def test_the_encoder_applies_what_it_learned(spark):
     encoder = FeatureEncoder.scaled(summarise_columns(learned, ["x"]), learn_categories(learned, ["kind"]), "minmax")
     applied = local_table(spark, [(5.0, "unseen"), (None, None), (float("nan"), "")], schema)
     assert encoder.slots() == ["x", "kind", "kind", "kind"]
-    assert [row[0] for row in applied.select(encoder.values()).collect()] == [[2, 0, 0, 0], [0.5, 0, 0, 1], [0.5, 1, 0, 0]]
+    encoded = [values for (values,) in applied.select(encoder.values()).collect()]
+    assert encoded == [[2, 0, 0, 0], [0.5, 0, 0, 1], [0.5, 1, 0, 0]]
 
 
 @pytest.mark.parametrize("spec", SMALL_MODELS, ids=lambda spec: spec.name)
@@ -90,11 +92,13 @@ def test_odds_ratios_are_null_with_one_label(cases):
 
 def test_the_sparse_drug_model_equals_a_dense_one(spark, medium):
     labels = dict(run_sql(medium, f"SELECT person_id, label FROM ({LABELLED_PERSONS})")[1])
-    _, seen = run_sql(medium, f"SELECT person_id, concept_id FROM ({looked_back(LABELLED_PERSONS)}) WHERE domain = 'exposure'")
+    eras = f"SELECT person_id, concept_id FROM ({looked_back(LABELLED_PERSONS)}) WHERE domain = 'exposure'"
+    _, seen = run_sql(medium, eras)
     exposed = pd.crosstab(*map(np.array, zip(*seen))).clip(upper=1).reindex(labels, fill_value=0)
     model = training.drug_signal_model(spark, medium).toPandas().set_index("drug_concept_id").sort_index()
     assert model.exposed_persons.to_dict() == exposed.sum().to_dict()
-    assert model.odds_ratio.to_numpy() == pytest.approx(newton_odds_ratios(exposed, np.array([*labels.values()]))[:-1], rel=1e-6)
+    *expected, _ = newton_odds_ratios(exposed, np.array([*labels.values()]))
+    assert model.odds_ratio.tolist() == pytest.approx(expected, rel=1e-6)
 
 
 @pytest.mark.parametrize("query", [training.fit_boosted_trees, training.fit_random_forest])
@@ -126,14 +130,50 @@ def test_grid_search_tests_every_row_under_every_setting(spark, small):
     assert settings[settings.is_best].mean_auc.tolist() == [settings.mean_auc.max()]
 
 
-def test_a_fold_is_scored_by_a_model_fitted_without_it(cases):
-    noisy = cases.selectExpr("* EXCEPT (label)", "label ^ int(row_id % 7 = 0) AS label", "int(row_id % 2) AS fold")
-    spec = ModelSpec("logistic", "logistic", {"scaler": "robust", "C": 0.01, "class_weight": "balanced"})
-    scores = []
+def held_out_aucs(spec, rows, features):
+    """The AUC on each of two folds, of a model that is fitted on the other alone."""
     for fold in (0, 1):
-        model = spec.fit(TrainingSet.of(noisy.where(f"fold != {fold}"), FEATURES))
-        scores.append(pairwise_auc(*zip(*predict(model, noisy.where(f"fold = {fold}")).select("label", "y_prob").collect())))
-    assert tune(TrainingSet.of(noisy, FEATURES), spec).best.fold_scores == pytest.approx(scores)
+        model = spec.fit(TrainingSet.of(rows.where(f"fold != {fold}"), features))
+        scored = predict(model, rows.where(f"fold = {fold}")).select("label", "y_prob")
+        yield pairwise_auc(*zip(*scored.collect()))
+
+
+@pytest.fixture(scope="module")
+def noisy(cases):
+    return cases.selectExpr("* EXCEPT (label)", "label ^ int(row_id % 7 = 0) AS label", "int(row_id % 2) AS fold")
+
+
+@pytest.mark.parametrize("scaler, widest_shared_fit", [("robust", 512), ("none", 512), ("minmax", 0)])
+def test_a_fold_is_scored_by_a_model_fitted_without_it(noisy, monkeypatch, scaler, widest_shared_fit):
+    monkeypatch.setattr(newton, "MAX_SLOTS", widest_shared_fit)
+    spec = ModelSpec("logistic", "logistic", {"scaler": scaler, "C": 0.01, "class_weight": "balanced"})
+    expected = list(held_out_aucs(spec, noisy, FEATURES))
+    assert tune(TrainingSet.of(noisy, FEATURES), spec).best.fold_scores == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("spec", [SMALL_MODELS[0], SMALL_MODELS[2]], ids=lambda spec: spec.name)
+def test_feature_sets_that_share_passes_are_tuned_as_if_alone(noisy, spec):
+    fewer = ["ward `a`", "flag"]
+    _, shared = tune_feature_sets(TrainingSet.of(noisy, FEATURES), spec, [FEATURES, fewer])
+    alone = tune(TrainingSet.of(noisy, fewer), spec)
+    assert shared.best.fold_scores == pytest.approx(alone.best.fold_scores)
+    narrow = noisy.select("row_id", "flag", "`ward ``a```")
+    assert_rows(predict(shared.model, narrow), predict(alone.model, narrow).collect())
+
+
+def test_regressions_in_shared_passes_each_reach_their_own_minimum(spark):
+    random = np.random.default_rng(2)
+    values, folds = random.standard_cauchy((300, 3)), np.arange(300) % 3
+    labels = (values[:, 0] - values[:, 2] + random.logistic(size=300) > 1).astype(int)
+    rows = local_table(spark, zip(values.tolist(), labels, folds), "values array<double>, label int, fold int")
+    unscaled, regressions = newton.Standardiser(np.zeros(3), np.ones(3)), []
+    for fold, slots in [(0, [0, 1, 2]), (1, [0, 2])]:
+        weights = tuple(100 / np.bincount(labels[folds != fold]))
+        regressions.append(newton.Regression(fold, unscaled, weights, slots, np.ones(3), 100, 1e-12))
+    for regression, fitted in zip(regressions, newton.fit_regressions(rows, 300, regressions)):
+        seen, expected = folds != regression.held_out_fold, np.ones(4)
+        expected[[*regression.slots, -1]] = newton_odds_ratios(values[seen][:, regression.slots], labels[seen])
+        assert np.exp(fitted.coefficients) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -151,7 +191,7 @@ def test_mistakes_are_named(cases, spec, scoring, message):
 
 
 def test_a_configuration_for_single_machine_libraries_carries_over(tmp_path):
-    path = tmp_path / "models.yml"
+    path = tmp_path / "training.yaml"
     path.write_text(
         """
         globals: {label_col: outcome, cv: 3, n_jobs: 2}

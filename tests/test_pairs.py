@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from retrolens.functions.columns import local_table
 from retrolens.operators import pairs
+from retrolens.operators.screening import screen_drugs
 from retrolens.operators.skew import Tiling, tile_busy_persons, tiled_join
 from retrolens.queries.features_sql import BUILD_EXPOSURE_OUTCOME_PAIRS, DRUG_OUTCOME_SCREEN
 from retrolens.sources.tables import ParquetTables
@@ -37,7 +38,8 @@ def test_blocks_can_be_switched_on_and_off(spark):
 
 def test_features_need_their_inputs_and_survive_bad_dates(spark):
     rows = [("2020-01-01", " 2020-01-11 ", float("nan")), ("soon", "2020-01-11", 4.0)]
-    typed = local_table(spark, rows, "drug_exposure_start_date string, condition_start_date string, drug_exposure_count double")
+    schema = "drug_exposure_start_date string, condition_start_date string, drug_exposure_count double"
+    typed = local_table(spark, rows, schema)
     features = pairs.with_pair_features(typed).drop(*typed.columns)
     assert features.columns == ["days_to_outcome", "outcome_after_exposure", "chronic_use_flag"]
     assert_rows(features, [(10, True, False), (None, False, True)])
@@ -64,9 +66,10 @@ def test_a_busy_person_is_spread_over_tasks(spark, no_broadcasts):
 def test_tiling_does_not_change_the_enriched_pairs(awkward):
     drugs, outcomes = [1100001, 1100020], [4100001, 4100050]
     tiled = pairs.exposure_outcome_pairs(awkward, drugs, outcomes, with_names=True, rows_per_task=20)
-    assert_matches_sql(tiled.drop("condition_occurrence_id", "drug_era_id"), awkward.folder, BUILD_EXPOSURE_OUTCOME_PAIRS)
+    reported = tiled.drop("condition_occurrence_id", "drug_era_id")
+    assert_matches_sql(reported, awkward.folder, BUILD_EXPOSURE_OUTCOME_PAIRS)
 
 
 def test_tiling_does_not_change_the_screen(awkward):
-    screen = pairs.screen_drugs(awkward["drug_exposure"], awkward["condition_occurrence"], rows_per_task=20)
+    screen = screen_drugs(awkward["drug_exposure"], awkward["condition_occurrence"], rows_per_task=20)
     assert_matches_sql(screen, awkward.folder, DRUG_OUTCOME_SCREEN)

@@ -20,9 +20,12 @@ def spread_of(counts):
     return counts.max() - counts.min()
 
 
-@pytest.mark.parametrize("negatives, positives, share", [(7, 1, "0.2"), (11, 11, "0.2"), (0, 5, "0.2"), (63, 37, "0.07")])
+@pytest.mark.parametrize(
+    "negatives, positives, share", [(7, 1, "0.2"), (11, 11, "0.2"), (0, 5, "0.2"), (63, 37, "0.07")]
+)
 def test_a_split_has_exact_sizes(spark, negatives, positives, share):
-    split = sampling.stratified_split(cases(spark, negatives, positives), "id", test_size=float(share), folds=3).toPandas()
+    rows = cases(spark, negatives, positives)
+    split = sampling.stratified_split(rows, "id", test_size=float(share), folds=3).toPandas()
     assert split.in_test.sum() == math.ceil(len(split) * Fraction(share))
     for _, group in split.groupby("label"):
         assert abs(group.in_test.sum() - len(group) * Fraction(share)) < 1
@@ -79,7 +82,8 @@ def test_labels_must_be_binary(spark):
 
 def test_resamples_are_full_sized_uniform_and_independent(spark, medium, monkeypatch):
     monkeypatch.setattr(sampling, "_ROWS_PER_DRAW_BUCKET", 100)
-    draws = preparation.bootstrap_resample(spark, medium).toPandas().pivot(index="row_id", columns="replicate").to_numpy()
+    resampled = preparation.bootstrap_resample(spark, medium).toPandas()
+    draws = resampled.pivot(index="row_id", columns="replicate").to_numpy()
     assert draws.shape == (5000, 10) and (draws.sum(axis=0) == 5000).all()
     assert np.abs((draws == 0).mean(axis=0) - math.exp(-1)).max() < 2 / math.sqrt(5000)
     assert abs(draws.var() - 1) < 0.03

@@ -11,7 +11,7 @@ from retrolens.plans.loading import load_report, load_tables
 from retrolens.queries.cohorts_sql import THRESHOLD_COHORTS
 from retrolens.queries.study import RAISED_LAB_VALUE
 from retrolens.sources.database import Database, DatabaseStore, DatabaseTables
-from retrolens.sources.files import read_dataset, read_ranking, write_csv
+from retrolens.sources.files import read_dataset, read_ranking, write_csv, write_dataset
 from retrolens.sources.schemas import OPTIONAL_COLUMNS
 from retrolens.sources.stores import CatalogStore
 from retrolens.sources.tables import CatalogTables, ParquetTables
@@ -52,6 +52,14 @@ def test_cohorts_are_built_from_and_stored_in_a_database(spark, small):
     assert_matches_sql(stored_threshold_cohort(store).drop("cohort_table"), small, THRESHOLD_COHORTS)
 
 
+def test_rows_that_a_repeated_task_wrote_twice_are_stored_once(spark):
+    store = DatabaseStore(Database(spark, "jdbc:derby:memory:retries;create=true"), "results")
+    store.prepare()
+    members = spark.range(3).toDF("person_id")
+    store.replace("members", members.union(members))
+    assert_rows(store.read("members"), [(0,), (1,), (2,)])
+
+
 def test_a_database_needs_an_address_and_plain_names(spark):
     with pytest.raises(ValueError, match="JDBC address is required"):
         Database(spark, None)
@@ -68,6 +76,16 @@ def test_a_csv_replaces_the_earlier_one_and_needs_a_label(spark, tmp_path):
         read_dataset(spark, path, label="outcome")
 
 
+@pytest.mark.parametrize("name", ["dataset.csv", "dataset.parquet"])
+def test_a_declared_label_must_also_be_in_the_files(spark, tmp_path, name):
+    path = str(tmp_path / name)
+    with pytest.raises(FileNotFoundError, match="no dataset at"):
+        read_dataset(spark, path)
+    write_dataset(spark.range(2), path)
+    with pytest.raises(ValueError, match="no column 'label'"):
+        read_dataset(spark, path, "id bigint, label int")
+
+
 @pytest.mark.parametrize("text", ["rank,feature\n1,b\n2,\n3,nan\n4,a\n5,b\n", "name,score\r\nb,1\r\n ,2\r\na,3\r\n"])
 def test_a_ranking_is_read_in_file_order(spark, tmp_path, text):
     Path(tmp_path, "ranking.csv").write_bytes(text.encode())

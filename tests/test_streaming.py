@@ -5,9 +5,8 @@ import pytest
 from retrolens.functions.columns import local_table
 from retrolens.operators.cohorts import ThresholdOutcome
 from retrolens.sources.keyed_table import KeyedTable
-from retrolens.sources.schemas import schema_of
 from retrolens.streaming import jobs
-from retrolens.streaming.feeds import landing_stream
+from retrolens.streaming.feeds import LandingFolder
 from tests.support import HandMadeTables, assert_rows, day, diagnosis, lab, prescription
 
 
@@ -21,9 +20,9 @@ def land(spark, tmp_path):
     """Add rows to a table's landing folder and return the stream over that folder."""
 
     def add(table, *rows):
-        folder = str(tmp_path / table)
-        HandMadeTables(spark, **{table: rows})[table].write.parquet(folder, mode="append")
-        return landing_stream(spark, folder, schema_of(table))
+        landing = LandingFolder(spark, str(tmp_path))
+        HandMadeTables(spark, **{table: rows})[table].write.parquet(landing.path(table), mode="append")
+        return landing[table]
 
     return add
 

@@ -14,6 +14,7 @@ from retrolens.operators.features import ConceptLists
 from retrolens.plans import study as study_plan
 from retrolens.plans import training
 from retrolens.plans.dataset import DatasetSpec
+from retrolens.plans.growth import datasets_by, grow_feature_sets
 from retrolens.plans.nested import nested_cross_validate
 from retrolens.queries import training as queries
 from retrolens.queries.study import DRUG, DRUG_FEATURE, labelled_dataset
@@ -46,11 +47,11 @@ def test_one_model_is_written_with_its_reports(spark, cases, tmp_path):
 
 
 def test_held_out_rows_and_failed_attributions_leave_the_model_alone(cases, tmp_path, monkeypatch):
-    monkeypatch.setattr(training, "explain", fail)
+    monkeypatch.setattr("retrolens.plans.runs.explain", fail)
     first = training.train_model(cases, str(tmp_path / "first"), OPTIONS, TREES)
     altered = {"age_at_outcome": "IF(in_test, -age_at_outcome, age_at_outcome)", "race": "IF(in_test, 'new', race)"}
-    tampered = first.split.rows.withColumns({name: F.expr(sql) for name, sql in altered.items()}).drop("in_test", "fold")
-    training.train_model(tampered, str(tmp_path / "second"), OPTIONS, TREES)
+    tampered = first.split.rows.withColumns({name: F.expr(sql) for name, sql in altered.items()})
+    training.train_model(tampered.drop("in_test", "fold"), str(tmp_path / "second"), OPTIONS, TREES)
     second = load_model(str(tmp_path / "second" / "model"))
     assert second.stages[1].ensemble().nodes.tolist() == first.model.stages[1].ensemble().nodes.tolist()
 
@@ -71,15 +72,17 @@ def test_a_failing_model_is_skipped_and_the_others_are_compared(cases, tmp_path)
 
 def test_feature_sets_grow_along_the_ranking(cases, tmp_path):
     ranking = ["Visit_count", "age_at_outcome", "label", DRUG_FEATURE, "gender", "visit_count"]
-    config, sites = TrainingConfig([TREES], OPTIONS), training.datasets_by(cases, "dataset_name")
-    training.grow_feature_sets(sites, ranking, config, str(tmp_path), min_k=2, max_k=3)
+    config, sites = TrainingConfig([TREES], OPTIONS), datasets_by(cases, "dataset_name")
+    grow_feature_sets(sites, ranking, config, str(tmp_path), min_k=2, max_k=3)
     runs = read_parts(tmp_path / "metrics.csv")
-    assert runs.topk_features.tolist() == [f"age_at_outcome;{DRUG_FEATURE}", f"age_at_outcome;{DRUG_FEATURE};gender"] * 2
+    top_two = f"age_at_outcome;{DRUG_FEATURE}"
+    assert runs.topk_features.tolist() == [top_two, f"{top_two};gender"] * 2
+    assert read_parts(tmp_path / "auc_by_k.csv").mean_auc.tolist() == pytest.approx(list(runs.groupby("k").auc.mean()))
     assert (runs.eval("tn + fp + fn + tp") == -(-runs.eval("n_positive + n_negative") // 5)).all()
     saved = load_model(str(tmp_path / "dataset_site_b" / "top_2" / "model_trees" / "model"))
     assert saved.stages[0].features() == ["age_at_outcome", DRUG_FEATURE]
     with pytest.raises(ValueError, match="only 4 of the ranked features; 15 are needed"):
-        training.grow_feature_sets(sites, ranking, config, str(tmp_path))
+        grow_feature_sets(sites, ranking, config, str(tmp_path))
 
 
 def test_every_job_needs_the_label(cases, tmp_path):
@@ -87,7 +90,7 @@ def test_every_job_needs_the_label(cases, tmp_path):
     for job in (
         lambda: training.train_model(unlabelled, output),
         lambda: training.compare_models(unlabelled, config, output),
-        lambda: training.grow_feature_sets({"a": unlabelled}, [], config, output),
+        lambda: grow_feature_sets({"a": unlabelled}, [], config, output),
         lambda: nested_cross_validate(unlabelled, config, output),
     ):
         with pytest.raises(ValueError, match="no column 'label'"):
