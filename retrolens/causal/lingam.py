@@ -7,7 +7,7 @@ variable. All bootstrap replicates share those passes as weights on the same row
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 
 from retrolens.causal.priors import Prior
 from retrolens.functions.columns import as_double, local_table, quoted
-from retrolens.operators.blocks import cached_blocks, partitions_for, sum_over
+from retrolens.operators.blocks import Columns, cached_blocks, pack_blocks, partitions_for, sum_over
 from retrolens.operators.preprocessing import summarise_columns
 from retrolens.operators.sampling import with_bootstrap_draws
-from retrolens.workspace import together
+from retrolens.workspace import fan_out, together
 
 # The published constants of the maximum-entropy approximation (Hyvärinen, NIPS 1997).
 _LOG_COSH_WEIGHT, _ODD_WEIGHT, _GAUSSIAN_LOG_COSH = 79.047, 7.4129, 0.37457
@@ -116,10 +116,10 @@ def fit_graphs(
     means, deviations = np.array([(summaries[name].mean, summaries[name].deviation) for name in names]).T
     forbidden = np.array([[source != target and prior.forbids(source, target) for target in names] for source in names])
 
-    def standardised(values: np.ndarray, draws: np.ndarray) -> list[_Block]:
-        return [((values - means) / deviations, draws.T.astype(np.int16))]
+    def standardised(partition: Iterable[Columns]) -> Iterator[_Block]:
+        return (((values - means) / deviations, draws.T.astype(np.int16)) for values, draws in partition)
 
-    with cached_blocks(_weighted_rows(complete, names, row_count, bootstrap), standardised) as blocks:
+    with cached_blocks(pack_blocks(_weighted_rows(complete, names, row_count, bootstrap)), standardised) as blocks:
         orderings = _order_variables(blocks, forbidden)
 
     units = 1.0 if standardise else np.outer(1 / deviations, deviations)
@@ -136,12 +136,13 @@ def fit_graphs(
 
 def _weighted_rows(complete: DataFrame, names: Sequence[str], row_count: int, bootstrap: Bootstrap | None) -> DataFrame:
     values = f"array({', '.join(map(as_double, names))}) AS values"
+    replicates = bootstrap.replicates if bootstrap else 1
+    partitions = partitions_for(complete, row_count, max(_ROW_REPLICATES_WORTH_A_TASK // replicates, 500))
     if bootstrap is None:
-        rows, replicates = complete.selectExpr(values, "array(1) AS draws"), 1
-    else:
-        keyed, replicates = complete.selectExpr(quoted(bootstrap.key), values), bootstrap.replicates
-        rows = with_bootstrap_draws(keyed, bootstrap.key, replicates, bootstrap.seed).select("values", "draws")
-    return rows.repartition(partitions_for(rows, row_count, max(_ROW_REPLICATES_WORTH_A_TASK // replicates, 500)))
+        return fan_out(complete, partitions).selectExpr(values, "array(1) AS draws")
+    keyed = complete.selectExpr(*map(quoted, [bootstrap.key, *names]))
+    drawn = with_bootstrap_draws(keyed, bootstrap.key, replicates, bootstrap.seed)
+    return drawn.repartition(partitions, quoted(bootstrap.key)).selectExpr(values, "draws")
 
 
 def _order_variables(blocks: RDD, forbidden: np.ndarray) -> list[_Ordering]:
@@ -177,8 +178,9 @@ def _entropy_sums(views: Sequence[tuple], block: _Block) -> np.ndarray:
             is_self = np.arange(count) == index
             others = np.flatnonzero(eligible | eligible[index] | is_self)
             slope = np.where(is_self, 0.0, correlation[index])[others, None]
-            residual = (current[index] - slope * current[others]) / np.sqrt(np.maximum(1 - slope**2, _NO_VARIANCE))
+            residual = (current[index] - slope * current[others]) * np.maximum(1 - slope**2, _NO_VARIANCE) ** -0.5
             size = np.abs(residual)
-            sums[replicate, 0, index, others] = (size + np.log((1 + np.exp(-2 * size)) / 2)) @ weights
-            sums[replicate, 1, index, others] = (residual * np.exp(size * size / -2)) @ weights
+            # This form of ln cosh cannot overflow.
+            sums[replicate, 0, index, others] = (size + np.log(0.5 + 0.5 * np.exp(-2 * size))) @ weights
+            sums[replicate, 1, index, others] = (residual * np.exp(-0.5 * size * size)) @ weights
     return sums

@@ -37,6 +37,12 @@ def number_array(values: Iterable[float], element_type: str = "double") -> Colum
     return (F.split(F.lit(text), ",") if text else F.array()).cast(f"array<{element_type}>")
 
 
+def among(name: str, numbers: Iterable[int]) -> Column:
+    """Like ``isin`` for whole numbers, but sent to Spark in one piece however many they are."""
+    listed = ", ".join(f"{int(number)}L" for number in numbers)
+    return F.expr(f"{quoted(name)} IN ({listed})" if listed else "false")
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows, such as settings or coefficients, whose size the optimizer knows."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retrolens.functions.scalars import nan_as_null
+from retrolens.operators.blocks import Columns, map_blocks
 from retrolens.operators.ordering import running_totals, value_bounds
 from retrolens.workspace import checkpoint
 
@@ -41,15 +43,14 @@ class Bins:
         return bins.astype(np.min_scalar_type(max(map(len, self.edges)) + LOWEST_BIN))
 
 
-def learn_bins(rows: DataFrame, max_bin: int) -> Bins:
-    """At most ``max_bin`` bins per slot of the array column ``values``, from its exact quantiles."""
+def learn_bins(packed: DataFrame, max_bin: int) -> Bins:
+    """At most ``max_bin`` bins per slot of the blocks' first column, from the slot's exact quantiles."""
     if not 3 <= max_bin <= MAX_BINS:
         raise ValueError(f"max_bin must be from 3 to {MAX_BINS}, not {max_bin}.")
     counts = checkpoint(
-        rows.selectExpr("posexplode(values) AS (slot, value)")
-        .selectExpr("slot", "nanvl(value, NULL) AS value")
-        .groupBy("slot", "value")
-        .agg(F.count("value").alias("n"))
+        map_blocks(packed, _value_counts, "slot bigint, value double, n bigint")
+        .groupBy("slot", nan_as_null("value").alias("value"))
+        .agg(F.expr("sum(IF(isnan(value), 0, n)) AS n"))
     )
     # Two bins are set aside: one for missing values and one for the lowest, often a flag's 0.
     quantiles = max_bin - 2
@@ -63,3 +64,9 @@ def learn_bins(rows: DataFrame, max_bin: int) -> Bins:
     for slot, value, divides_rows in ends.collect():
         edges[slot] += [value] if divides_rows else []
     return Bins([np.sort(edges[slot]) for slot in sorted(edges)])
+
+
+def _value_counts(values: np.ndarray, *_: np.ndarray) -> Iterator[Columns]:
+    distinct, counts = zip(*(np.unique(column, return_counts=True) for column in values.T))
+    slots = np.repeat(np.arange(len(distinct)), list(map(len, distinct)))
+    yield slots, np.concatenate(distinct), np.concatenate(counts)

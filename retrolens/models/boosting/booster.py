@@ -27,6 +27,7 @@ class Booster:
     colsample_bytree: float = 1.0
     min_child_weight: float = 1.0
     reg_lambda: float = 1.0
+    max_bin: int = 256
     overlap_trees: bool = True
     seed: int = 0
     class_weights: tuple[float, float] = (1.0, 1.0)

@@ -16,12 +16,12 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from retrolens.models.boosting.bins import learn_bins
+from retrolens.models.boosting.bins import Bins, learn_bins
 from retrolens.models.boosting.booster import Booster
 from retrolens.models.boosting.gradients import Block, advance, begin, binned_blocks, gradient_sums
 from retrolens.models.boosting.splits import assemble, best_splits
 from retrolens.models.trees import TreeEnsemble
-from retrolens.operators.blocks import cached_blocks, partitions_for, short_task
+from retrolens.operators.blocks import cached_blocks, short_task
 from retrolens.workspace import shared_folder
 
 _MOST_MODELS_AT_ONCE = 256
@@ -30,7 +30,8 @@ _ROWS_WORTH_A_TASK = 50_000
 _ROW_LEVELS_WORTH_A_TASK = 1_000_000
 # Storing the rows' progress takes as long as moving this many rows down a level.
 _ROW_LEVELS_PER_STORE = 10_000_000
-_BYTES_WORTH_A_SHUFFLE = 16 << 20
+_BYTES_WORTH_A_SHUFFLE = 2 << 20
+_BYTES_WORTH_A_REDUCER = 8 << 20
 _PARTS_PER_REDUCER = 64
 
 Splits = dict[int, np.ndarray]
@@ -38,29 +39,36 @@ Splits = dict[int, np.ndarray]
 KeyedSums = tuple[int, tuple[np.ndarray, np.ndarray]]
 
 
-def fit_boosters(
-    rows: DataFrame, row_count: int, boosters: Sequence[Booster], max_bin: int = 256
-) -> list[TreeEnsemble]:
-    """Fit all ``boosters`` on rows of ``values`` (NaN for missing), ``label``, ``fold`` and a 64-bit ``row_hash``."""
-    shared_folder(rows.sparkSession)
-    bins = learn_bins(rows, max_bin)
-    arranged = (
-        rows.select("values", "label", "fold", "row_hash")
-        .repartition(partitions_for(rows, row_count, _ROWS_WORTH_A_TASK), "row_hash")
-        .sortWithinPartitions("fold")
-    )
-    # Of models that differ only in their number of trees, the longest is fitted and the others are cut from it.
+def fit_boosters(packed: DataFrame, row_count: int, boosters: Sequence[Booster]) -> list[TreeEnsemble]:
+    """Fit all ``boosters`` on stored blocks of values (NaN for missing), labels, folds and 64-bit row hashes.
+
+    Of models that differ only in their number of trees, the longest is fitted and the others are cut from it.
+    """
+    shared_folder(packed.sparkSession)
     by_length = sorted(boosters, key=lambda booster: booster.n_estimators)
     longest = {replace(booster, n_estimators=1): booster for booster in by_length}
+    fitted: dict[Booster, TreeEnsemble] = {}
+    for max_bin in sorted({booster.max_bin for booster in boosters}):
+        alike = [booster for booster in longest.values() if booster.max_bin == max_bin]
+        fitted |= _fit_on_bins(packed, row_count, alike, learn_bins(packed, max_bin))
+    return [fitted[longest[replace(booster, n_estimators=1)]].first(booster.n_estimators) for booster in boosters]
+
+
+def _fit_on_bins(
+    packed: DataFrame, row_count: int, boosters: Sequence[Booster], bins: Bins
+) -> dict[Booster, TreeEnsemble]:
+    partitions = packed.rdd.getNumPartitions()
+    partitions_per_task = max(1, _ROWS_WORTH_A_TASK * partitions // row_count)
+    parts = packed.coalesce(math.ceil(partitions / partitions_per_task))
     # Models are dealt to tasks in turn, so this order gives each task its share of the deep ones.
-    ordered, fitted = sorted(longest.values(), key=lambda booster: booster.max_depth), {}
-    with cached_blocks(arranged, partial(binned_blocks, bins)) as binned:
+    ordered, fitted = sorted(boosters, key=lambda booster: booster.max_depth), {}
+    with cached_blocks(parts, partial(binned_blocks, bins)) as binned:
         for first in range(0, len(ordered), _MOST_MODELS_AT_ONCE):
             batch = ordered[first : first + _MOST_MODELS_AT_ONCE]
             history = _grow(binned, row_count, batch, bins.first_cells())
             for model, booster in enumerate(batch):
                 fitted[booster] = assemble(booster, [splits[model] for splits in history[: booster.passes]], bins)
-    return [fitted[longest[replace(booster, n_estimators=1)]].first(booster.n_estimators) for booster in boosters]
+    return fitted
 
 
 def _grow(binned: RDD[Block], row_count: int, boosters: Sequence[Booster], first_cells: np.ndarray) -> list[Splits]:
@@ -70,14 +78,14 @@ def _grow(binned: RDD[Block], row_count: int, boosters: Sequence[Booster], first
     # Cores that the rows leave idle each take a share of the models.
     idle = binned.context.defaultParallelism // parts
     shares = max(1, min(len(boosters), idle, math.ceil(row_levels / _ROW_LEVELS_WORTH_A_TASK)))
-    dealt = [dict(list(enumerate(boosters))[share::shares]) for share in range(shares)]
-    blocks = binned.context.union([binned.map(partial(begin, models)) for models in dealt])
+    start = short_task(partial(_begin_share, boosters, parts, shares))
+    blocks = binned.context.union([binned] * shares).mapPartitionsWithIndex(start)
     # Between two stores, every pass repeats the moves since the first. This interval minimises both costs together.
     store_interval = math.ceil(math.sqrt(2 * _ROW_LEVELS_PER_STORE * shares / row_levels))
 
     passes, move = _Passes(boosters, first_cells, parts), short_task(advance)
     history: list[Splits] = []
-    stored, stored_step = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0
+    stored, stored_step = [], 0
     try:
         for step in range(max(booster.passes for booster in boosters)):
             is_milestone = (step + 1) % _PASSES_PER_CHECKPOINT == 0
@@ -104,7 +112,7 @@ class _Passes:
     def __init__(self, boosters: Sequence[Booster], first_cells: np.ndarray, parts: int) -> None:
         shapes = [(2**booster.max_depth - 1, first_cells[-1]) for booster in boosters]
         self._models, self._parts = len(boosters), parts
-        self._are_few = parts * sum(map(math.prod, shapes)) * np.dtype(complex).itemsize <= _BYTES_WORTH_A_SHUFFLE
+        self._bytes_per_part = sum(map(math.prod, shapes)) * np.dtype(complex).itemsize
         self._sum = short_task(partial(_partition_sums, boosters, first_cells, parts))
         self._merge = short_task(lambda entries: starmap(_non_zero, _add_up(shapes, entries)))
         self._choose_here = partial(_choose_splits, boosters, first_cells, shapes)
@@ -113,17 +121,24 @@ class _Passes:
     def run(self, step: int, blocks: RDD[Block], unapplied: Sequence[Splits]) -> Splits:
         """The splits of pass ``step``, from blocks that have yet to see the splits in ``unapplied``."""
         sums, parts = blocks.mapPartitionsWithIndex(partial(self._sum, step, unapplied)), self._parts
-        if parts > 1 and self._are_few:
+        if parts > 1 and parts * self._bytes_per_part <= _BYTES_WORTH_A_SHUFFLE:
             return dict(self._choose_here(step, _join_parts(self._models, parts, sums.collect())))
         while parts > 1:
+            reducers = min(math.ceil(parts * self._bytes_per_part / _BYTES_WORTH_A_REDUCER), sums.getNumPartitions())
             parts = math.ceil(parts / _PARTS_PER_REDUCER)
-            reducers = min(parts * self._models, blocks.getNumPartitions())
             sums = sums.mapPartitions(partial(_join_parts, self._models, _PARTS_PER_REDUCER)).partitionBy(reducers)
             if parts > 1:
                 sums = sums.mapPartitions(self._merge)
         return sums.mapPartitions(partial(self._choose, step)).collectAsMap()
 
 
+def _begin_share(
+    boosters: Sequence[Booster], parts: int, shares: int, partition: int, blocks: Iterable[Block]
+) -> Iterator[Block]:
+    dealt = dict(list(enumerate(boosters))[partition // parts :: shares])
+    return (begin(dealt, block) for block in blocks)
+
+
 def _partition_sums(
     boosters: Sequence[Booster],
     first_cells: np.ndarray,

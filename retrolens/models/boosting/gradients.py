@@ -16,10 +16,11 @@ import numpy as np
 from retrolens.models.boosting.bins import LOWEST_BIN, Bins
 from retrolens.models.boosting.booster import Booster, level_nodes
 from retrolens.models.trees import sigmoid
-from retrolens.operators.blocks import lookup
+from retrolens.operators.blocks import Columns, lookup
 
 GRADIENT_UNITS = 2.0**20
 
+_ROWS_PER_BLOCK = 10_000
 # Levels are summed together, by their combination of nodes, while the sums fit in a processor's cache.
 _MOST_JOINT_CELLS = 100_000
 
@@ -41,13 +42,16 @@ class Block(NamedTuple):
     progress: Mapping[int, Progress]
 
 
-def binned_blocks(
-    bins: Bins, values: np.ndarray, labels: np.ndarray, folds: np.ndarray, row_hashes: np.ndarray
-) -> Iterator[Block]:
-    """A batch of rows as one block per fold."""
+def binned_blocks(bins: Bins, partition: Iterable[Columns]) -> Iterator[Block]:
+    """Bin a partition's values, labels, folds and row hashes, and regroup them into blocks of one fold."""
+    batches = [(bins.assign(values), *others) for values, *others in partition]
+    if not batches:
+        return
+    binned, labels, folds, row_hashes = map(np.concatenate, zip(*batches))
     for fold in np.unique(folds).tolist():
-        rows = folds == fold
-        yield Block(fold, bins.assign(values[rows]), labels[rows] == 1, row_hashes[rows].view(np.uint64), {})
+        members = np.flatnonzero(folds == fold)
+        for rows in np.array_split(members, math.ceil(len(members) / _ROWS_PER_BLOCK)):
+            yield Block(fold, binned[rows], labels[rows] == 1, row_hashes[rows].view(np.uint64), {})
 
 
 def begin(boosters: Mapping[int, Booster], block: Block) -> Block:

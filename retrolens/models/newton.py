@@ -15,13 +15,12 @@ from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from retrolens.models.trees import sigmoid
-from retrolens.operators.blocks import cached_blocks, partitions_for, sum_over
+from retrolens.operators.blocks import Columns, cached_blocks, sum_over
 
 # A Hessian grows with the square of the slots; beyond this width, gradient methods are cheaper.
 MAX_SLOTS = 512
 
 _MOST_SUMS_AT_ONCE = 1 << 21
-_ROW_FITS_WORTH_A_TASK = 500_000
 _ROUNDING = 1e-12
 
 
@@ -66,12 +65,11 @@ class LinearScore:
         return (self.standardiser.design(values) * self.coefficients).sum(axis=1)
 
 
-def fit_regressions(rows: DataFrame, row_count: int, regressions: Sequence[Regression]) -> list[LinearScore]:
-    """Fit all ``regressions`` on rows of ``values`` (NaN for missing), ``label`` and ``fold``."""
-    partitions = partitions_for(rows, row_count, _ROW_FITS_WORTH_A_TASK // len(regressions) + 1)
+def fit_regressions(packed: DataFrame, row_count: int, regressions: Sequence[Regression]) -> list[LinearScore]:
+    """Fit all ``regressions`` on blocks that start with values (NaN for missing), labels and folds."""
     searches = [_Search(regression, row_count) for regression in regressions]
     at_once = max(1, _MOST_SUMS_AT_ONCE // len(searches[0].proposal) ** 2)
-    with cached_blocks(rows.select("values", "label", "fold").repartition(partitions)) as blocks:
+    with cached_blocks(packed) as blocks:
         while unfinished := [search for search in searches if not search.finished][:at_once]:
             _take_step(blocks, unfinished)
     return [LinearScore(search.regression.standardiser, search.proposal) for search in searches]
@@ -107,9 +105,9 @@ def _take_step(blocks: RDD, searches: Sequence[_Search]) -> None:
         search.update(sums[0, 0], sums[1], sums[2:])
 
 
-def _derivatives(points: Sequence[tuple[Regression, np.ndarray]], block: tuple[np.ndarray, ...]) -> np.ndarray:
+def _derivatives(points: Sequence[tuple[Regression, np.ndarray]], block: Columns) -> np.ndarray:
     """Per regression: a row that holds the loss, a row for the gradient, and then the Hessian."""
-    values, labels, folds = block
+    values, labels, folds, *_ = block
     sums = np.empty((len(points), values.shape[1] + 3, values.shape[1] + 1))
     designs = {}
     for own, (regression, coefficients) in zip(sums, points):

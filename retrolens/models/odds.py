@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import local_table, number_array
-from retrolens.models.families import penalised_logistic
+from retrolens.models.families.mllib import penalised_logistic
 from retrolens.models.training_set import TrainingSet
 from retrolens.models.tuning import ModelSpec
 from retrolens.operators.cohorts import DEFAULT_WINDOW_DAYS

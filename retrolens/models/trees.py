@@ -82,6 +82,7 @@ class TreeEnsemble:
             for _ in range(depth):
                 goes_right = lookup(filled, lookup(columns, at) + row_starts) > lookup(thresholds, at)
                 at = lookup(children, 2 * at + goes_right)
+            # Tree by tree, so that equal rows get equal sums in batches of any size.
             for leaves in lookup(leaf_values, at):
                 total += leaves
         return total

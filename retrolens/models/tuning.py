@@ -13,9 +13,11 @@ from typing import Any, NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 
-from retrolens.models.families import Setting, Trial, family_named
+from retrolens.models.families import family_named
+from retrolens.models.families.base import Setting, Trial
 from retrolens.models.training_set import TrainingSet
 from retrolens.operators.metrics import RATES, confusion_counts, evaluate, with_rates
+from retrolens.operators.ordering import value_bounds
 from retrolens.workspace import in_parallel
 
 # Name of a selection score to its metric column.
@@ -99,11 +101,14 @@ def tune_feature_sets(
 
 def _fold_results(scores: DataFrame, metric: str) -> dict[int, list[Row]]:
     """Per trial, the ``score`` and the ``tested`` rows of each fold, in fold order."""
-    decided, groups = scores.selectExpr("*", "int(y_prob > 0.5) AS y_pred"), ["trial", "fold"]
+    per_trial = scores.selectExpr("fold", "y_true", "posexplode(probabilities) AS (trial, y_prob)")
+    decided, groups = per_trial.selectExpr("*", "int(y_prob > 0.5) AS y_pred"), ["trial", "fold"]
     if metric in RATES:
         metrics = with_rates(confusion_counts(decided, groups))
     else:
-        metrics = evaluate(decided, groups, average_precision=metric == "pr_auc")
+        # One probability per row is enough to tell where to cut them all into buckets.
+        any_trial = scores.selectExpr("probabilities[pmod(hash(probabilities), size(probabilities))] AS y_prob")
+        metrics = evaluate(decided, groups, value_bounds(any_trial, "y_prob"), average_precision=metric == "pr_auc")
     results = defaultdict(list)
     for row in sorted(metrics.selectExpr(*groups, f"{metric} AS score", "tn + fp + fn + tp AS tested").collect()):
         results[row.trial].append(row)

@@ -1,8 +1,8 @@
-"""Partitions as numpy blocks, for fits that make many passes over the same rows.
+"""Rows as numpy blocks, for fits that make many passes over them.
 
-Such a fit converts its rows once and caches the blocks. Each pass then sums a statistic per
-partition. The blocks are an RDD, as they are inside MLlib, because a pass over a DataFrame would
-plan a new query and decode every row again.
+Such a fit converts its rows once, into a DataFrame with one packed block per Arrow batch. Each pass
+then sums a statistic over the cached blocks. The cache is an RDD, as it is inside MLlib, because a
+pass over a DataFrame would plan a new query each time.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 
 Block = TypeVar("Block")
 Result = TypeVar("Result")
+Columns = tuple[np.ndarray, ...]
 
 _MOST_ROWS_PER_PARTITION = 250_000
 _OBJECTS_WORTH_FREEZING = 10_000
@@ -52,18 +53,35 @@ def partitions_for(rows: DataFrame, row_count: int, rows_worth_a_task: int) -> i
     return max(1, busy, math.ceil(row_count / _MOST_ROWS_PER_PARTITION))
 
 
-@contextmanager
-def cached_blocks(rows: DataFrame, pack: Callable[..., Iterable[Block]] | None = None) -> Iterator[RDD[Block]]:
-    """Each Arrow batch as a tuple of its columns in numpy form, or as the blocks that ``pack`` makes of those."""
+def pack_blocks(rows: DataFrame) -> DataFrame:
+    """One row per Arrow batch of ``rows``, holding all its columns in numpy form."""
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            columns = tuple(map(as_numpy, batch.columns))
-            blocks = pack(*columns) if pack else [columns]
-            yield pa.record_batch([[cloudpickle.dumps(block) for block in blocks]], ["block"])
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _freeze_imports()
+        for batch in filter(len, batches):
+            yield pa.record_batch([[pickle.dumps(tuple(map(as_numpy, batch.columns)))]], ["block"])
+
+    return rows.mapInArrow(pack, "block binary")
+
 
-    blocks = rows.mapInArrow(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+def map_blocks(packed: DataFrame, function: Callable[..., Iterable[Columns]], schema: str) -> DataFrame:
+    """The rows that ``function`` yields, as numpy columns, when it is called with the columns of each block."""
+    names = [field.split()[0] for field in schema.split(",")]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch["block"]):
+            for columns in function(*pickle.loads(block.as_buffer())):
+                yield pa.record_batch([as_list_column(each) if each.ndim > 1 else each for each in columns], names)
+
+    return packed.mapInArrow(unpack, schema)
+
+
+@contextmanager
+def cached_blocks(
+    packed: DataFrame, prepare: Callable[[Iterable[Columns]], Iterable[Block]] = iter
+) -> Iterator[RDD[Block]]:
+    """The blocks, cached for the length of a fit. ``prepare`` may reshape those of each partition first."""
+    blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).mapPartitions(prepare)
     try:
         yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
     finally:

@@ -119,7 +119,7 @@ def deduplicate(dataset: DataFrame, key: str) -> DataFrame:
 
 
 def majority_label_rows(
-    dataset: DataFrame, features: Sequence[str], key: str, label: str = "label", hot_rows: int = HOT_GROUP_ROWS
+    dataset: DataFrame, features: Sequence[str], label: str = "label", hot_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
     """Among rows with equal ``features``, keep those with the most frequent label; a tie goes to 0.
 
@@ -128,7 +128,7 @@ def majority_label_rows(
     amounts = {"group_rows": F.lit(1), "_positives": column(label)}
     positives, size = F.col("_positives"), F.col("group_rows")
     return (
-        with_group_totals(dataset, features, amounts, key, hot_rows)
+        with_group_totals(dataset, features, amounts, hot_rows)
         .where(column(label) == _majority(2 * positives - size))
         .withColumn("kept_rows", F.greatest(positives, size - positives))
         .drop("_positives")
@@ -136,7 +136,7 @@ def majority_label_rows(
 
 
 def with_minority_folds(
-    dataset: DataFrame, features: Sequence[str], key: str, fold: str, folds: int, label: str = "label"
+    dataset: DataFrame, features: Sequence[str], fold: str, folds: int, label: str = "label"
 ) -> DataFrame:
     """Add ``removed_in``: the folds, from 1, whose training rows outvote this row's label.
 
@@ -148,7 +148,7 @@ def with_minority_folds(
         F.when((F.col(fold) != number) & (column(label) != _majority(F.col(lead))), number)
         for number, lead in enumerate(leads, 1)
     ]
-    counted = with_group_totals(dataset, features, leads, key)
+    counted = with_group_totals(dataset, features, leads)
     return counted.withColumn("removed_in", F.array_compact(F.array(*outvoted))).drop(*leads)
 
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retrolens.functions.columns import among
 from retrolens.operators.cohorts import DEFAULT_WINDOW_DAYS
 from retrolens.sources.schemas import id_column
 from retrolens.sources.tables import Tables
@@ -45,8 +46,7 @@ def domain_events(tables: Tables, name: str, concept_ids: Sequence[int] | None =
     domain = DOMAINS[name]
     rows = tables[domain.table]
     if concept_ids is not None:
-        listed = ", ".join(f"{int(concept_id)}L" for concept_id in concept_ids)
-        rows = rows.where(f"{domain.concept} IN ({listed})" if listed else "false")
+        rows = rows.where(among(domain.concept, concept_ids))
     return as_events(rows, name)
 
 

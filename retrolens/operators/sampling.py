@@ -127,7 +127,9 @@ def with_bootstrap_draws(dataset: DataFrame, key: str, replicates: int, seed: in
     rows. That is the same distribution as drawing rows directly, with one shuffle for all replicates.
     """
     bits = max(1, (dataset.count() // _ROWS_PER_DRAW_BUCKET).bit_length())
-    bucketed = dataset.withColumn("_bucket", hash_bucket(F.xxhash64(column(key)), bits))
+    # Grouped maps cannot address columns with dots in their names, so the columns travel under numbers.
+    numbered = {name: f"_{place}" for place, name in enumerate(dataset.columns)}
+    bucketed = dataset.toDF(*numbered.values()).withColumn("_bucket", hash_bucket(F.xxhash64(numbered[key]), bits))
     sizes = np.zeros(1 << bits, dtype=np.int64)
     for bucket, size in bucketed.groupBy("_bucket").count().collect():
         sizes[bucket] = size
@@ -139,10 +141,10 @@ def with_bootstrap_draws(dataset: DataFrame, key: str, replicates: int, seed: in
         quotas = _bucket_quotas(starts, bucket, replicates, seed)
         counts = [np.bincount(random.integers(len(rows), size=quota), minlength=len(rows)) for quota in quotas]
         draws = as_list_column(np.column_stack(counts).astype(np.int32))
-        return rows.sort_by(key).drop_columns("_bucket").append_column("draws", draws)
+        return rows.sort_by(numbered[key]).drop_columns("_bucket").append_column("draws", draws)
 
-    schema = StructType([*dataset.schema, StructField("draws", ArrayType(IntegerType()))])
-    return bucketed.groupBy("_bucket").applyInArrow(draw, schema)
+    schema = StructType([*bucketed.drop("_bucket").schema, StructField("draws", ArrayType(IntegerType()))])
+    return bucketed.groupBy("_bucket").applyInArrow(draw, schema).toDF(*dataset.columns, "draws")
 
 
 def _bucket_quotas(starts: np.ndarray, bucket: int, replicates: int, seed: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retrolens.functions.columns import local_table, quoted
+from retrolens.functions.columns import among, local_table, quoted
 from retrolens.workspace import task_count
 
 MAX_BROADCAST_ROWS = 200_000
@@ -22,6 +22,9 @@ MAX_HOT_KEYS = 10_000
 ROWS_PER_TASK = 1_000_000
 HOT_GROUP_ROWS = 10_000
 
+# Tiles reach their tasks by hash, which only evens out when each task gets many.
+_TILES_PER_TASK = 32
+
 
 class Tiling(NamedTuple):
     """How one person's join is cut up: each left piece meets each right piece in a task of its own."""
@@ -59,7 +62,7 @@ def tile_busy_persons(
         .orderBy(F.expr("left_rows * right_rows").desc())
         .take(MAX_HOT_KEYS)
     )
-    most_tiles = 4 * task_count(left.sparkSession)
+    most_tiles = _TILES_PER_TASK * task_count(left.sparkSession)
     tilings: list[list[Tiling]] = [[] for _ in rights]
     for person_id, left_rows, side, right_rows in busiest:
         tiles = min(math.ceil(left_rows * right_rows / rows_per_task), most_tiles)
@@ -72,32 +75,34 @@ def tile_busy_persons(
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tilings: Sequence[Tiling], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on ``keys``, which include ``person_id``, with busy persons salted."""
+    """An inner or left join on ``keys``, which include ``person_id``, with busy persons salted.
+
+    A busy person's row falls into one piece of its own side and is copied to every piece of the other.
+    """
     if not tilings:
         return left.join(right, list(keys), how)
-    spark = left.sparkSession
-    grid = F.broadcast(local_table(spark, tilings, "person_id bigint, _left int, _right int"))
+    grid = local_table(left.sparkSession, tilings, "person_id bigint, _left_pieces int, _right_pieces int")
     tile_keys = [*keys, "_left_piece", "_right_piece"]
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         content = ", ".join(map(quoted, rows.columns))
         return (
-            rows.join(grid, "person_id", "left")
+            rows.join(F.broadcast(grid), "person_id", "left")
             .selectExpr(
                 *map(quoted, rows.columns),
-                f"coalesce({other}, 1) AS {own}_copies",
-                f"pmod(hash({content}), coalesce({own}, 1)) AS {own}_piece",
-                f"explode(sequence(0, coalesce({other}, 1) - 1)) AS {other}_piece",
+                f"coalesce(_{other}_pieces, 1) AS _{own}_copies",
+                f"pmod(hash({content}), coalesce(_{own}_pieces, 1)) AS _{own}_piece",
+                f"explode(sequence(0, coalesce(_{other}_pieces, 1) - 1)) AS _{other}_piece",
             )
-            .repartition(task_count(spark), *tile_keys)
+            .repartition(task_count(rows.sparkSession), *tile_keys)
         )
 
-    joined = in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), tile_keys, how)
+    joined = in_tiles(left, "left", "right").join(in_tiles(right, "right", "left"), tile_keys, how)
     helpers = ["_left_piece", "_right_piece", "_left_copies", "_right_copies"]
     if how == "inner":
         return joined.drop(*helpers)
     # A left row that was copied to several tiles is unmatched only if none of them holds its key.
-    copied = F.broadcast(grid.where("_right > 1").select("person_id"))
+    copied = F.broadcast(grid.where("_right_pieces > 1").select("person_id"))
     present = right.join(copied, "person_id", "left_semi").select(*keys).distinct()
     unmatched = left.join(copied, "person_id", "left_semi").join(present, list(keys), "left_anti")
     settled = joined.where("_left_copies = 1 OR _right_copies IS NOT NULL").drop(*helpers)
@@ -105,29 +110,24 @@ def tiled_join(
 
 
 def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    amounts: Mapping[str, Column],
-    row_key: str,
-    hot_rows: int = HOT_GROUP_ROWS,
+    rows: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column], hot_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
-    """Give every row the sums of ``amounts`` over the rows that share its ``keys``; null equals null.
+    """Give each of the stored ``rows`` the sums of ``amounts`` over the rows that share its ``keys``.
 
-    Large groups are summed map-side and their totals broadcast, and their rows are scattered by
-    ``row_key``. Small groups are summed by a window.
+    Null equals null. A count by hash finds the large groups. Those are summed map-side and their
+    totals broadcast, so their rows are never shuffled. The small groups are summed by a window.
     """
-    keyed = rows.withColumn("_group", F.expr(f"struct({', '.join(map(quoted, keys))})"))
-    hot_totals = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    hot = (
-        keyed.groupBy(*map(quoted, keys))
-        .agg(F.count("*").alias("_rows"), F.struct(*hot_totals).alias("_hot"))
-        .where(F.col("_rows") > hot_rows)
-        .orderBy(F.desc("_rows"))
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(f"struct({', '.join(map(quoted, keys))}) AS _group", "_hot")
-    )
+    names = [quoted(name) for name in keys]
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(f'{name}, isnull({name})' for name in names)}) AS _hash")
+    large = hashed.groupBy("_hash").count().where(F.col("count") > hot_rows).orderBy(F.desc("count"))
+    hot_hashes = [group_hash for group_hash, _ in large.take(MAX_HOT_KEYS)]
+    is_hot = among("_hash", hot_hashes)
+
     # Leading with the hash lets the sort compare one number instead of all the keys.
-    scatter = F.when(F.col("_hot").isNotNull(), F.col(quoted(row_key)))
-    group = Window.partitionBy(F.xxhash64("_group", scatter), scatter, "_group")
-    totals = {name: F.coalesce(F.col("_hot")[name], F.sum(amounts[name]).over(group)) for name in amounts}
-    return keyed.join(F.broadcast(hot), "_group", "left").withColumns(totals).drop("_group", "_hot")
+    group = Window.partitionBy("_hash", *names)
+    totalled = hashed.where(~is_hot).withColumns({name: F.sum(amount).over(group) for name, amount in amounts.items()})
+    if hot_hashes:
+        hot = hashed.where(is_hot).withColumn("_group", F.struct(*names))
+        totals = hot.groupBy("_group").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        totalled = totalled.unionByName(hot.join(F.broadcast(totals), "_group").drop("_group"))
+    return totalled.drop("_hash")

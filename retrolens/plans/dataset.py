@@ -211,7 +211,7 @@ def _select_rows(dataset: DataFrame, selection: RowSelection) -> DataFrame:
     names = [quoted(name) for name in dataset.columns]
     if selection.majority_only:
         features = [name for name in dataset.columns if name != "label"]
-        dataset = majority_label_rows(with_row_ids(dataset), features, "row_id").selectExpr(*names)
+        dataset = majority_label_rows(dataset, features).selectExpr(*names)
     if selection.deduplicate:
         dataset = dataset.distinct()
     if selection.max_per_class is not None:

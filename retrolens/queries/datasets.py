@@ -13,7 +13,7 @@ from retrolens.plans.loading import load_report, load_tables
 from retrolens.queries.study import DIAGNOSIS, DRUG, RAISED_LAB_VALUE, labelled_dataset, new_schema
 from retrolens.sources.files import read_dataset, write_csv
 from retrolens.sources.tables import ParquetTables
-from retrolens.workspace import new_folder
+from retrolens.workspace import fan_out, new_folder
 
 # Lab test 3016723 defines the threshold outcome, so that dataset leaves it out although it is listed.
 LISTED_CONCEPTS = ConceptLists(
@@ -60,7 +60,7 @@ def build_outcome_dataset_discovered(spark: SparkSession, folder: str) -> DataFr
 def dataset_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Hand the labelled dataset over as CSV, and read it back typed and without its procedures."""
     dataset, path = labelled_dataset(spark, folder), f"{new_folder(spark, 'handover')}/dataset.csv"
-    write_csv(dataset, path)
+    write_csv(fan_out(dataset), path)
     return read_dataset(spark, path, dataset.schema, drop_prefixes=["procedure_"])
 
 

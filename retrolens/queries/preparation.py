@@ -15,7 +15,7 @@ def deduplicate_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def majority_label_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The cases whose label agrees with most cases of the same features."""
-    kept = dataset.majority_label_rows(labelled_dataset(spark, folder), ALL_FEATURES, "row_id")
+    kept = dataset.majority_label_rows(labelled_dataset(spark, folder), ALL_FEATURES)
     return kept.select("row_id", "label", "group_rows", "kept_rows")
 
 

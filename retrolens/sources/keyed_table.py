@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from retrolens.workspace import matching_paths
 
+# A version whose number is a multiple of this holds all rows, so a read never goes back further.
+FULL_VERSION_EVERY = 32
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key and one writer at a time.
 
-    An upsert costs as much as its changes, not as much as the table. It never touches earlier
+    An upsert usually costs as much as its changes, not as much as the table. It never touches earlier
     versions, and it stays invisible until it is complete, so a stopped job loses nothing.
     """
 
@@ -30,28 +33,36 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> int:
         """Store ``changes`` as the next version, or as ``version``: a retried batch replaces its own rows."""
+        stored = self.versions()
         if version is None:
-            version = max(self.versions(), default=-1) + 1
+            version = max(stored, default=-1) + 1
+        if stored and version < stored[-1]:
+            raise ValueError(f"{self.folder} is at version {stored[-1]}, past {version}; did another job write it?")
+        earlier = [number for number in stored if number < version]
+        if earlier and version % FULL_VERSION_EVERY == 0:
+            changes = self._newest(self._history(earlier).unionByName(changes.withColumn("version", F.lit(version))))
         changes.write.parquet(self._path(version), mode="overwrite")
         return version
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after version ``as_of``."""
-        paths = [self._path(version) for version in self.versions() if as_of is None or version <= as_of]
-        if not paths:
+        versions = [number for number in self.versions() if as_of is None or number <= as_of]
+        if not versions:
             raise FileNotFoundError(f"No complete version of a table is stored at {self.folder}.")
-        history = self.spark.read.option("basePath", self.folder).parquet(*paths)
-        names = [name for name in history.columns if name != "version"]
-        if len(paths) == 1:
-            return history.select(*names)
+        if versions[-1] % FULL_VERSION_EVERY == 0:
+            return self.spark.read.parquet(self._path(versions[-1]))
+        return self._newest(self._history(versions))
+
+    def _history(self, versions: Sequence[int]) -> DataFrame:
+        """The rows, with their ``version``, of the last full one of ``versions`` and of those after it."""
+        start = max((number for number in versions if number % FULL_VERSION_EVERY == 0), default=0)
+        paths = [self._path(number) for number in versions if number >= start]
+        return self.spark.read.option("basePath", self.folder).parquet(*paths)
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        names = history.drop("version").columns
         newest = [F.max_by(name, "version").alias(name) for name in names if name not in self.keys]
         return history.groupBy(*self.keys).agg(*newest).select(*names)
 
-    def compacted(self, folder: str) -> KeyedTable:
-        """A copy in ``folder`` that holds the current rows as one version, for faster reads."""
-        copy = KeyedTable(self.spark, folder, self.keys)
-        copy.upsert(self.read(), max(self.versions()))
-        return copy
-
     def _path(self, version: int) -> str:
         return f"{self.folder}/version={version}"

@@ -72,10 +72,10 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def fan_out(rows: DataFrame) -> DataFrame:
-    """Give every core a share of stored ``rows`` ahead of work that costs far more than reading them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+def fan_out(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread stored ``rows`` over at least ``partitions``, by default one per core, ahead of costly work on them."""
+    wanted = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= wanted else rows.repartition(wanted)
 
 
 def in_parallel(job: Callable[[Item], Result], items: Iterable[Item], workers: int = 8) -> list[Result]:

@@ -10,6 +10,8 @@ from retrolens.models.boosting import fitting
 from retrolens.models.boosting.bins import learn_bins
 from retrolens.models.boosting.booster import Booster
 from retrolens.models.boosting.fitting import fit_boosters
+from retrolens.operators.blocks import pack_blocks
+from retrolens.workspace import checkpoint
 from tests.support import pairwise_auc
 
 SIZE = 600
@@ -26,11 +28,12 @@ def sample():
     return values, labels, np.arange(SIZE) % 3
 
 
-def fit(spark, sample, *boosters, max_bin=256):
+def fit(spark, sample, *boosters):
     values, labels, folds = sample
     columns = zip(values.tolist(), labels, folds, range(SIZE))
     rows = local_table(spark, columns, "values array<double>, label int, fold int, id bigint")
-    return fit_boosters(rows.selectExpr("*", "xxhash64(id) AS row_hash"), SIZE, boosters, max_bin)
+    hashed = rows.repartition(3, "id").selectExpr("* EXCEPT (id)", "xxhash64(id) AS row_hash")
+    return fit_boosters(checkpoint(pack_blocks(hashed)), SIZE, boosters)
 
 
 def brute_force_margins(values, labels, booster):
@@ -127,12 +130,12 @@ def test_the_fit_survives_losing_its_cached_rows_in_every_pass(spark, sample, fi
 def test_deep_trees_on_more_bins_than_a_byte_holds_fit_their_rows(spark):
     values = np.arange(SIZE, dtype=float)[:, None]
     labels = (np.arange(SIZE) // 75 % 2).astype(int)
-    booster = Booster(n_estimators=1, max_depth=9, min_child_weight=0, reg_lambda=0)
-    (ensemble,) = fit(spark, (values, labels, labels), booster, max_bin=1024)
+    booster = Booster(n_estimators=1, max_depth=9, min_child_weight=0, reg_lambda=0, max_bin=1024)
+    (ensemble,) = fit(spark, (values, labels, labels), booster)
     assert ((ensemble.output(values) > 0) == labels).all()
 
 
 def test_bins_are_equally_full_and_keep_a_rare_flag(spark):
     rows = spark.range(1000).selectExpr("array(double(id), double(id = 7), 1D, double('NaN')) AS values")
-    spread, flag, constant, missing = (edges.tolist() for edges in learn_bins(rows, max_bin=6).edges)
+    spread, flag, constant, missing = (edges.tolist() for edges in learn_bins(pack_blocks(rows), max_bin=6).edges)
     assert (spread, flag, constant, missing) == ([0, 249, 499, 749], [0], [], [])

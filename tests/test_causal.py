@@ -10,7 +10,7 @@ from retrolens.causal.priors import Prior
 from retrolens.causal.stability import IntervalRule, StabilityRule, graph_variables, stable_effects
 from retrolens.functions.columns import local_table
 from retrolens.operators.sampling import with_bootstrap_draws
-from retrolens.plans.causal import causal_variables
+from retrolens.plans.causal import bootstrap_effects, causal_variables
 from retrolens.queries import graphs
 from retrolens.queries.study import labelled_dataset
 from retrolens.sources.schemas import schema_of
@@ -94,6 +94,13 @@ def test_collinear_and_rare_variables_give_finite_weights(spark):
     assert len(weights) == 8 * 12 and weights.abs().max() < 10
 
 
+def test_variables_may_have_any_name(spark, tmp_path):
+    names = ["exposure_2.5 MG", "condition_`a`, b", "label"]
+    rows = spark.range(60).selectExpr("id % 2", "id % 3", "int(id % 6 > 3)").toDF(*names)
+    ranked = bootstrap_effects(rows, str(tmp_path), bootstrap=Bootstrap(2))
+    assert {row.source_feature for row in ranked.collect()} == set(names)
+
+
 def test_the_bootstrap_finds_the_known_risk_factors(spark, medium):
     edges = graphs.causal_bootstrap_effects(spark, medium).toPandas().sort_values("rank")
     causes = edges[edges.target_feature == "label"].set_index("source_feature").pruned_effect

@@ -7,6 +7,7 @@ import pytest
 
 from retrolens.operators import cohorts
 from retrolens.plans.cohorts import merge_lab_results, store_threshold_cohorts, stored_threshold_cohort
+from retrolens.sources import keyed_table
 from retrolens.sources.keyed_table import KeyedTable
 from retrolens.sources.stores import CatalogStore, SessionStore
 from tests.support import HandMadeTables, assert_rows, day, diagnosis, lab, period
@@ -81,7 +82,17 @@ def test_merging_loads_in_any_order_and_twice_equals_one_build(spark, tmp_path):
         version = merge_lab_results(table, measurements(spark, load), OUTCOME)
     assert_rows(table.read(), MEMBERS)
     assert spark.read.parquet(f"{table.folder}/version={version}").count() == 0
-    assert_rows(table.compacted(str(tmp_path / "compact")).read(), MEMBERS)
+
+
+def test_a_full_version_makes_the_earlier_ones_unnecessary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FULL_VERSION_EVERY", 2)
+    table = KeyedTable(spark, str(tmp_path), ["person_id"])
+    for part in range(4):
+        merge_lab_results(table, measurements(spark, RESULTS[part::4]), OUTCOME)
+    assert_rows(table.read(), MEMBERS)
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=2", "version=3"}
+    with pytest.raises(ValueError, match="is at version 3"):
+        table.upsert(table.read(), version=1)
 
 
 def test_an_unfinished_merge_is_invisible_and_is_redone(spark, tmp_path):

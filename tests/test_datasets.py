@@ -75,7 +75,7 @@ def test_an_export_can_be_cleaned_and_sampled(spark, tmp_path):
 
 
 def test_large_groups_of_copies_give_the_same_majority(spark, medium):
-    kept = dataset.majority_label_rows(labelled_dataset(spark, medium), ALL_FEATURES, "row_id", hot_rows=2)
+    kept = dataset.majority_label_rows(labelled_dataset(spark, medium), ALL_FEATURES, hot_rows=2)
     assert_matches_sql(kept.select("row_id", "label", "group_rows", "kept_rows"), medium, MAJORITY_LABEL_ROWS)
 
 
@@ -89,7 +89,7 @@ def test_each_training_fold_has_its_own_majority(spark):
         return case.fold != fold and case.label != int(votes[1] > votes[0])
 
     expected = [(case.id, [fold for fold in (1, 2, 3) if outvoted(case, fold)]) for case in cases]
-    assert_rows(dataset.with_minority_folds(rows, ["x"], "id", "fold", 3).select("id", "removed_in"), expected)
+    assert_rows(dataset.with_minority_folds(rows, ["x"], "fold", 3).select("id", "removed_in"), expected)
 
 
 def test_row_ids_are_unique_and_independent_of_layout(spark, monkeypatch):

@@ -12,6 +12,7 @@ from retrolens.models.odds import feature_odds_ratios
 from retrolens.models.scoring import load_model, predict, save_model
 from retrolens.models.training_set import TrainingSet
 from retrolens.models.tuning import ModelSpec, tune, tune_feature_sets
+from retrolens.operators.blocks import pack_blocks
 from retrolens.operators.preprocessing import learn_categories, summarise_columns
 from retrolens.queries import training
 from retrolens.queries.cohorts_sql import LABELLED_PERSONS
@@ -170,7 +171,7 @@ def test_regressions_in_shared_passes_each_reach_their_own_minimum(spark):
     for fold, slots in [(0, [0, 1, 2]), (1, [0, 2])]:
         weights = tuple(100 / np.bincount(labels[folds != fold]))
         regressions.append(newton.Regression(fold, unscaled, weights, slots, np.ones(3), 100, 1e-12))
-    for regression, fitted in zip(regressions, newton.fit_regressions(rows, 300, regressions)):
+    for regression, fitted in zip(regressions, newton.fit_regressions(pack_blocks(rows), 300, regressions)):
         seen, expected = folds != regression.held_out_fold, np.ones(4)
         expected[[*regression.slots, -1]] = newton_odds_ratios(values[seen][:, regression.slots], labels[seen])
         assert np.exp(fitted.coefficients) == pytest.approx(expected)
