@@ -26,7 +26,6 @@ from retrolens.workspace import shared_folder
 
 _MOST_MODELS_AT_ONCE = 256
 _PASSES_PER_CHECKPOINT = 32
-_ROWS_WORTH_A_TASK = 50_000
 _ROW_LEVELS_WORTH_A_TASK = 1_000_000
 # Storing the rows' progress takes as long as moving this many rows down a level.
 _ROW_LEVELS_PER_STORE = 10_000_000
@@ -57,12 +56,9 @@ def fit_boosters(packed: DataFrame, row_count: int, boosters: Sequence[Booster])
 def _fit_on_bins(
     packed: DataFrame, row_count: int, boosters: Sequence[Booster], bins: Bins
 ) -> dict[Booster, TreeEnsemble]:
-    partitions = packed.rdd.getNumPartitions()
-    partitions_per_task = max(1, _ROWS_WORTH_A_TASK * partitions // row_count)
-    parts = packed.coalesce(math.ceil(partitions / partitions_per_task))
     # Models are dealt to tasks in turn, so this order gives each task its share of the deep ones.
     ordered, fitted = sorted(boosters, key=lambda booster: booster.max_depth), {}
-    with cached_blocks(parts, partial(binned_blocks, bins)) as binned:
+    with cached_blocks(packed, partial(binned_blocks, bins)) as binned:
         for first in range(0, len(ordered), _MOST_MODELS_AT_ONCE):
             batch = ordered[first : first + _MOST_MODELS_AT_ONCE]
             history = _grow(binned, row_count, batch, bins.first_cells())

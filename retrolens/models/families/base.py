@@ -15,14 +15,12 @@ from retrolens.functions.columns import column
 from retrolens.models.encoding import FeatureEncoder
 from retrolens.models.training_set import CLASS_WEIGHTS, TrainingSet
 from retrolens.models.trees import sigmoid
-from retrolens.operators.blocks import Columns, map_blocks, pack_blocks, partitions_for
+from retrolens.operators.blocks import Columns, map_blocks, pack_blocks
 from retrolens.operators.preprocessing import checked_scaler
-from retrolens.workspace import checkpoint, fan_out
+from retrolens.workspace import checkpoint
 
 Setting = Mapping[str, Any]
 
-_ROWS_WORTH_A_TASK = 5_000
-
 
 class Trial(NamedTuple):
     """A complete setting to try, and the features that its model sees."""
@@ -73,10 +71,9 @@ class LogOdds(Protocol):
         """The log-odds of label 1 for a ``[row, slot]`` matrix."""
 
 
-def store_blocks(training: TrainingSet, encoder: FeatureEncoder) -> DataFrame:
+def store_blocks(training: TrainingSet, encoder: FeatureEncoder, rows_worth_a_task: int) -> DataFrame:
     """Encode the rows once, as blocks of values, labels, folds and row hashes, for fits that share passes."""
-    spread = fan_out(training.rows, partitions_for(training.rows, training.size(), _ROWS_WORTH_A_TASK))
-    encoded = spread.select(
+    encoded = training.spread(rows_worth_a_task).select(
         encoder.values().alias("values"),
         column(training.label).cast("int").alias("label"),
         F.col("fold").cast("int"),

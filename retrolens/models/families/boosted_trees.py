@@ -17,6 +17,8 @@ from retrolens.models.training_set import TrainingSet
 from retrolens.models.trees import BoostedTreesModel
 from retrolens.operators.preprocessing import learn_categories
 
+_ROWS_WORTH_A_TASK = 25_000
+
 
 class BoostedTrees(Family):
     """Boosted trees route missing values themselves and need no scaling.
@@ -63,7 +65,7 @@ class BoostedTrees(Family):
 def _encode(training: TrainingSet) -> tuple[FeatureEncoder, DataFrame]:
     rows, features = training.rows, training.features
     encoder = FeatureEncoder.plain(numeric_columns(rows, features), learn_categories(rows, features))
-    return encoder, store_blocks(training, encoder)
+    return encoder, store_blocks(training, encoder, _ROWS_WORTH_A_TASK)
 
 
 def _booster(

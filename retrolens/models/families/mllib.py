@@ -1,4 +1,4 @@
-"""The families that MLlib fits: logistic regression and random forests."""
+"""The families that MLlib fits: random forests, naive Bayes and logistic regression."""
 
 from __future__ import annotations
 
@@ -9,17 +9,16 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retrolens.functions.columns import column, number_array, numeric_columns, quoted
+from retrolens.functions.columns import column, number_array, numeric_columns
 from retrolens.models import newton
 from retrolens.models.encoding import ENCODED, FeatureEncoder
 from retrolens.models.families.base import Family, Setting, Trial, Validation, per_fold, score_folds, store_blocks
 from retrolens.models.scoring import predict
 from retrolens.models.training_set import TrainingSet
-from retrolens.operators.blocks import partitions_for
 from retrolens.operators.preprocessing import Categories, ColumnSummary, categories_of_subsets, summarise_subsets
 from retrolens.workspace import checkpoint, in_parallel, together
 
@@ -73,9 +72,9 @@ class MllibFamily(Family):
         encoder = FeatureEncoder.scaled(learned.summaries, learned.categories, setting.get("scaler", "none"))
         encoder = encoder.narrowed(trial.features)
         # MLlib samples by position in a partition, so a fixed layout makes its fits repeatable.
-        key, label = quoted(training.key), column(training.label)
-        partitions = partitions_for(training.rows, training.size(), self.rows_worth_a_task * fits_at_once)
-        encoded = encoder.transform(training.rows.repartition(partitions, key).sortWithinPartitions(key)).select(
+        arranged = training.spread(self.rows_worth_a_task * fits_at_once).sortWithinPartitions(column(training.key))
+        label = column(training.label)
+        encoded = encoder.transform(arranged).select(
             ENCODED,
             label.cast("double").alias("label", metadata=self.label_metadata),
             F.get(number_array(training.class_weights(setting["class_weight"])), label.cast("int")).alias("weight"),
@@ -112,6 +111,18 @@ class RandomForest(MllibFamily):
         )
 
 
+class GaussianNaiveBayes(MllibFamily):
+    """Independent normal features within each label: a baseline that needs a single pass."""
+
+    defaults = {"class_weight": None}
+    rows_worth_a_task = 20_000
+
+    def estimator(self, training: TrainingSet, setting: Setting) -> Estimator:
+        if not (training.size(0) and training.size(1)):
+            raise ValueError("Naive Bayes needs training rows of both labels.")
+        return NaiveBayes(modelType="gaussian")
+
+
 class Logistic(MllibFamily):
     """Logistic regression minimising half the squared coefficients plus ``C`` times the summed log loss.
 
@@ -119,7 +130,7 @@ class Logistic(MllibFamily):
     """
 
     defaults = {"C": 1.0, "max_iter": 1000, "tol": 1e-6, "scaler": "standard", "class_weight": None}
-    rows_worth_a_task = 15_000
+    rows_worth_a_task = 20_000
 
     def estimator(self, training: TrainingSet, setting: Setting) -> Estimator:
         negative, positive = training.class_weights(setting["class_weight"])
@@ -130,7 +141,7 @@ class Logistic(MllibFamily):
         encoder = FeatureEncoder.plain(list(whole.summaries), whole.categories)
         if len(encoder.slots()) > newton.MAX_SLOTS:
             return super()._scores(whole, by_fold, trials)
-        packed = store_blocks(whole.training, encoder)
+        packed = store_blocks(whole.training, encoder, self.rows_worth_a_task)
         regressions = [_regression(by_fold[fold], trial, fold, encoder) for trial in trials for fold in by_fold]
         fitted = newton.fit_regressions(packed, whole.training.size(), regressions)
         return score_folds(packed, per_fold(fitted, list(by_fold)))

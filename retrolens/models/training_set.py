@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import column
+from retrolens.operators.blocks import partitions_for
 from retrolens.operators.sampling import DEFAULT_SEED
 
 # "balanced" gives both labels the same total weight; "ratio" weighs a positive negatives / positives.
@@ -60,6 +61,10 @@ class TrainingSet:
         """The same rows for models that see only ``features``."""
         return replace(self, features=list(features))
 
+    def spread(self, rows_worth_a_task: int) -> DataFrame:
+        """The rows in equally full partitions, which their keys decide."""
+        return self.rows.repartition(partitions_for(self.rows, self.size(), rows_worth_a_task), column(self.key))
+
     def size(self, label: int | None = None) -> int:
         """The number of rows, in all or with one label."""
         return sum(size for (_, value), size in self.sizes.items() if label in (None, value))

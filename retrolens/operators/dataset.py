@@ -163,11 +163,13 @@ def with_row_ids(dataset: DataFrame, key: str = "row_id") -> DataFrame:
     """
     names = [quoted(name) for name in dataset.columns]
     content = f"to_json(struct({', '.join(names)}))"
+    groups = dataset.groupBy(*names).agg(F.count("*").alias("_copies"))
+    chunks = groups.selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_PER_CHUNK})) AS _first")
+    # Only the further chunks of very common rows are shuffled again, so that no task writes them all out.
+    further = chunks.where("_first > 1").repartition(task_count(dataset.sparkSession), *names, "_first")
     return (
-        dataset.groupBy(*names)
-        .agg(F.count("*").alias("_copies"))
-        .selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_PER_CHUNK})) AS _first")
-        .repartition(task_count(dataset.sparkSession), *names, "_first")
+        chunks.where("_first = 1")
+        .union(further)
         .selectExpr(*names, f"explode(sequence(_first, least(_first + {_COPIES_PER_CHUNK - 1}, _copies))) AS _copy")
         .selectExpr(f"xxhash64({content}, _copy) AS {quoted(key)}", *names)
     )

@@ -12,6 +12,7 @@ from retrolens.functions.columns import number_array, quoted
 from retrolens.functions.scalars import age_in_years, ratio
 from retrolens.operators.cohorts import DEFAULT_WINDOW_DAYS
 from retrolens.operators.lookback import FEATURE_DOMAINS, clinical_events, domain_events, lookback_join
+from retrolens.operators.skew import broadcast_if_small
 from retrolens.sources.tables import Tables
 
 MEMBER_KEY = ["person_id", "index_date"]
@@ -95,7 +96,8 @@ def _event_features(
     events = events.withColumns(
         {name: F.expr(f"IF(domain = 'visit', {content}, {name})") for name, content in visit_fields.items()}
     )
-    if not members.groupBy("person_id").count().where(F.col("count") > FEW_INDEX_DATES).isEmpty():
+    size, most_dates = members.groupBy("person_id").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if most_dates > FEW_INDEX_DATES:
         events = _merge_by_day(events, with_visits=burden)
 
     aggregates = [
@@ -107,7 +109,7 @@ def _event_features(
         latest_value, flag = f"max_by(value, IF({matches}, day, NULL))", f"max(IF({matches}, 1, 0))"
         aggregates.append(f"{latest_value if domain == 'measurement' else flag} AS {quoted(name)}")
     return (
-        lookback_join(members, events, window_days)
+        lookback_join(broadcast_if_small(members, size), events, window_days)
         .withColumn("day", F.expr("IF(domain = 'measurement', start_date, NULL)"))
         .groupBy(*MEMBER_KEY, "domain", "concept_id", "day")
         .agg(F.max("value").alias("value"))

@@ -27,13 +27,11 @@ class ConceptNames:
         self._names = concept.selectExpr("concept_id AS _concept_id", "concept_name AS _concept_name")
         self._small = is_small(self._names)
 
-    def add(self, rows: DataFrame, id_columns: Sequence[str] | None = None) -> DataFrame:
-        """Add ``<column>_name`` for the given columns, by default for all that end in ``_concept_id``."""
-        if id_columns is None:
-            id_columns = [name for name in rows.columns if name.endswith("_concept_id")]
+    def add(self, rows: DataFrame, id_columns: Sequence[str], origin: DataFrame | None = None) -> DataFrame:
+        """Add ``<column>_name`` for each id column. ``origin`` is a cheaper table to find their codes in."""
         if not id_columns:
             return rows
-        names = self._names_for(rows, id_columns)
+        names = self._names_for(rows if origin is None else origin, id_columns)
         for id_column in id_columns:
             named = rows.join(names, F.col(id_column) == F.col("_concept_id"), "left")
             rows = named.withColumnRenamed("_concept_name", f"{id_column}_name").drop("_concept_id")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retrolens.functions.columns import among
 from retrolens.functions.scalars import age_in_years, lenient_date, nan_as_null
 from retrolens.operators.naming import ConceptNames
-from retrolens.operators.skew import ROWS_PER_TASK, tile_busy_persons, tiled_join
+from retrolens.operators.skew import ROWS_PER_TASK, prefilter_by, tile_busy_persons, tiled_join
 from retrolens.sources.tables import Tables
-from retrolens.workspace import task_count
+from retrolens.workspace import checkpoint, task_count, together
 
 # An era of more prescriptions than this is chronic use.
 CHRONIC_PRESCRIPTIONS = 3
@@ -65,6 +67,12 @@ BLOCKS = {
 # Many sources have no observation table, so that block must be asked for.
 DEFAULT_BLOCKS = tuple(name for name in BLOCKS if name != "observations")
 
+# Prescriptions without a visit match nothing. A salt keeps them from gathering in one task all the same.
+# The other side's salt is always 0, but as a plain constant the optimizer would drop it from the join keys.
+_VISIT_KEYS = ("person_id", "_visit", "_salt")
+_EXPOSURE_VISIT = ("visit_occurrence_id AS _visit", "IF(visit_occurrence_id IS NULL, drug_exposure_id, 0) AS _salt")
+_EVENT_VISIT = ("visit_occurrence_id AS _visit", "IF(visit_occurrence_id IS NULL, NULL, 0L) AS _salt")
+
 
 def exposure_outcome_pairs(
     tables: Tables,
@@ -77,41 +85,32 @@ def exposure_outcome_pairs(
     """Pair each prescription of the drugs with each of the person's outcome rows, whatever the dates.
 
     Every block with several matches multiplies the pair, and a block without a match gives nulls.
-    Only ``demographics`` drops pairs, those of unknown persons. Names are looked up before rows
-    multiply, and a busy person's rows are spread over tasks.
+    Only ``demographics`` drops pairs, those of unknown persons. The joins that multiply most come
+    last, and a busy person's rows are spread over tasks.
     """
     unknown = sorted(set(blocks) - set(BLOCKS))
     if unknown:
         raise ValueError(f"Unknown blocks {unknown}; choose from {', '.join(BLOCKS)}.")
-    names = ConceptNames(tables["concept"]) if with_names else None
-
-    def named(rows: DataFrame) -> DataFrame:
-        return names.add(rows) if names else rows
-
-    exposures = _block_rows(tables, "drug", "drug_exposure_id").where(F.col("drug_concept_id").isin(*drug_ids))
-    outcomes = _block_rows(tables, "condition", "condition_occurrence_id").where(
-        F.col("condition_concept_id").isin(*outcome_ids)
+    exposures = _block_rows(tables, "drug", "drug_exposure_id", *_EXPOSURE_VISIT)
+    exposures = exposures.where(among("drug_concept_id", drug_ids))
+    outcomes = _block_rows(tables, "condition", "condition_occurrence_id")
+    outcomes = outcomes.where(among("condition_concept_id", outcome_ids))
+    diagnosed = outcomes.select("person_id").distinct()
+    exposures, names = together(
+        partial(checkpoint, exposures.join(diagnosed, "person_id", "left_semi")),
+        lambda: ConceptNames(tables["concept"]) if with_names else None,
     )
-    exposures = exposures.join(outcomes.select("person_id").distinct(), "person_id", "left_semi")
-
-    visit_keys = ["person_id", "_visit"]
-    joins = [
-        (_visit_rows(tables, name), visit_keys, "left")
-        for name, block in BLOCKS.items()
-        if block.by_visit and name in blocks
-    ]
-    joins.append((outcomes, ["person_id"], "inner"))
-    if "drug_history" in blocks:
-        joins.append((_block_rows(tables, "drug_history"), ["person_id"], "left"))
-    if "demographics" in blocks:
-        joins.insert(0, (_block_rows(tables, "demographics"), ["person_id"], "inner"))
-    tilings = tile_busy_persons(exposures, [rows for rows, _, _ in joins], rows_per_task)
 
-    # Prescriptions without a visit match nothing; their own id keeps them from sharing one join key.
-    visit = _visit_key("visit_occurrence_id IS NOT NULL", "coalesce(visit_occurrence_id, drug_exposure_id)")
-    pairs = named(exposures.selectExpr("*", visit)).repartition(task_count(tables.spark), *visit_keys)
-    for (rows, keys, how), tiling in zip(joins, tilings):
-        pairs = tiled_join(pairs, named(rows), keys, tiling, how)
+    def named(rows: DataFrame, origin: DataFrame) -> DataFrame:
+        codes = [column for column in origin.columns if column.endswith("_concept_id")]
+        return names.add(rows, codes, origin) if names else rows
+
+    relevant = prefilter_by(exposures)
+    joins = [join._replace(rows=relevant(join.rows, join.keys)) for join in _joins(tables, outcomes, blocks)]
+    tilings = tile_busy_persons(exposures, [join.rows for join in joins], rows_per_task)
+    pairs = named(exposures.repartition(task_count(tables.spark), *_VISIT_KEYS), exposures)
+    for join, tiling in zip(joins, tilings):
+        pairs = named(tiled_join(pairs, join.rows, join.keys, tiling, join.how), join.rows)
 
     columns = [column for name, block in BLOCKS.items() if name in blocks for column in block.names()]
     if with_names:
@@ -119,16 +118,26 @@ def exposure_outcome_pairs(
     return pairs.select("person_id", "drug_exposure_id", "condition_occurrence_id", *columns)
 
 
-def _block_rows(tables: Tables, name: str, *keys: str) -> DataFrame:
-    return tables[BLOCKS[name].table].selectExpr("person_id", *keys, *BLOCKS[name].columns)
+class _Join(NamedTuple):
+    rows: DataFrame
+    keys: Sequence[str]
+    how: str
 
 
-def _visit_rows(tables: Tables, name: str) -> DataFrame:
-    return _block_rows(tables, name, _visit_key("true", "visit_occurrence_id")).where("_visit.id IS NOT NULL")
+def _joins(tables: Tables, outcomes: DataFrame, blocks: Collection[str]) -> Iterator[_Join]:
+    """Those by visit first and those by person after them, so that each kind shares one shuffle of the pairs."""
+    for name, block in BLOCKS.items():
+        if block.by_visit and name in blocks:
+            yield _Join(_block_rows(tables, name, *_EVENT_VISIT).where("_visit IS NOT NULL"), _VISIT_KEYS, "left")
+    if "demographics" in blocks:
+        yield _Join(_block_rows(tables, "demographics"), ["person_id"], "inner")
+    yield _Join(outcomes, ["person_id"], "inner")
+    if "drug_history" in blocks:
+        yield _Join(_block_rows(tables, "drug_history"), ["person_id"], "left")
 
 
-def _visit_key(known: str, identifier: str) -> str:
-    return f"struct({known} AS known, {identifier} AS id) AS _visit"
+def _block_rows(tables: Tables, name: str, *keys: str) -> DataFrame:
+    return tables[BLOCKS[name].table].selectExpr("person_id", *keys, *BLOCKS[name].columns)
 
 
 def with_pair_features(pairs: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from retrolens.functions.columns import column
 from retrolens.operators.blocks import as_list_column
 from retrolens.operators.ordering import hash_bucket, with_shuffled_position
 

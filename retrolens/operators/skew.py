@@ -7,7 +7,7 @@ ordinary path, so the limits here change how work is divided and never what is r
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -39,9 +39,20 @@ def is_small(rows: DataFrame) -> bool:
     return rows.count() <= MAX_BROADCAST_ROWS
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
     """Hint a broadcast of stored ``rows`` if they are few; otherwise the join shuffles as usual."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    few = is_small(rows) if row_count is None else row_count <= MAX_BROADCAST_ROWS
+    return F.broadcast(rows) if few else rows
+
+
+def prefilter_by(wanted: DataFrame) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
+    """A function of rows and key columns that drops, ahead of a shuffle, rows without a partner in ``wanted``.
+
+    It only saves work. If the stored ``wanted`` are too many to broadcast, it lets all rows pass.
+    """
+    if not is_small(wanted):
+        return lambda rows, _: rows
+    return lambda rows, keys: rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
 
 
 def tile_busy_persons(
@@ -118,7 +129,9 @@ def with_group_totals(
     totals broadcast, so their rows are never shuffled. The small groups are summed by a window.
     """
     names = [quoted(name) for name in keys]
-    hashed = rows.selectExpr("*", f"xxhash64({', '.join(f'{name}, isnull({name})' for name in names)}) AS _hash")
+    # The hash skips nulls, so it is told where they are.
+    content = ", ".join(f"{name}, isnull({name})" for name in names) or "0"
+    hashed = rows.selectExpr("*", f"xxhash64({content}) AS _hash")
     large = hashed.groupBy("_hash").count().where(F.col("count") > hot_rows).orderBy(F.desc("count"))
     hot_hashes = [group_hash for group_hash, _ in large.take(MAX_HOT_KEYS)]
     is_hot = among("_hash", hot_hashes)

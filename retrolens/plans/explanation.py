@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from retrolens.explain.attributions import attribution_profile, explain
+from retrolens.explain.attributions import attribution_profile, is_transparent
 from retrolens.explain.dependence import feature_grids, partial_dependence
 from retrolens.explain.importance import permutation_importance
 from retrolens.functions.columns import numeric_columns, require_columns
 from retrolens.models.config import TrainingOptions
-from retrolens.plans.runs import prepare
+from retrolens.plans.runs import attributions_of, prepare
 from retrolens.sources.files import write_dataset, write_report
 from retrolens.workspace import checkpoint, fan_out, together
 
@@ -37,12 +37,13 @@ def explain_model(
         write_report(curves, f"{output_folder}/partial_dependence.csv", ["feature", "grid_index"])
 
     def write_profile() -> None:
-        profile = attribution_profile(model, rows, numeric, key)
-        write_report(profile, f"{output_folder}/attribution_profile.csv", ["feature", "quarter"])
+        if is_transparent(model):
+            profile = attribution_profile(model, rows, numeric, key)
+            write_report(profile, f"{output_folder}/attribution_profile.csv", ["feature", "quarter"])
 
     importances, *_ = together(
         lambda: permutation_importance(model, rows, features, key, label, repeats, options.seed).drop("drops"),
-        lambda: write_dataset(explain(model, rows, key), f"{output_folder}/attributions.parquet"),
+        lambda: write_dataset(attributions_of(model, rows, options), f"{output_folder}/attributions.parquet"),
         write_curves,
         write_profile,
     )

@@ -17,11 +17,11 @@ from retrolens.causal.lingam import Bootstrap
 from retrolens.causal.stability import PruningRule, StabilityRule
 from retrolens.functions.columns import local_table
 from retrolens.models.config import TrainingConfig
-from retrolens.operators.dataset import class_counts
+from retrolens.operators.dataset import class_counts, with_row_ids
 from retrolens.plans.causal import bootstrap_effects, read_effects
 from retrolens.plans.dataset import DatasetSpec, build_dataset
 from retrolens.plans.training import compare_models
-from retrolens.sources.files import read_csv
+from retrolens.sources.files import read_csv, write_dataset
 from retrolens.sources.stores import TableStore
 from retrolens.sources.tables import Tables
 from retrolens.workspace import matching_paths, together, unique_name
@@ -49,12 +49,15 @@ def run_study(tables: Tables, study: Study, folder: str, store: TableStore | Non
     A stage is skipped if it finished before with the same settings and, for the later stages, on the
     same build of the dataset. Use a new folder when the clinical tables have changed.
     """
-    spark = tables.spark
-    build, schema = _stage(
-        spark, folder, "dataset", (tables, study.dataset),
-        lambda output: build_dataset(tables, study.dataset, output, store).export.rows,
-    )
-    dataset = read_csv(spark, f"{folder}/dataset/dataset.csv", schema)
+    spark, cases_path = tables.spark, f"{folder}/dataset/cases.parquet"
+
+    def build_cases(output: str) -> DataFrame:
+        cases = with_row_ids(build_dataset(tables, study.dataset, output, store).export.rows)
+        write_dataset(cases, cases_path)
+        return cases
+
+    build, schema = _stage(spark, folder, "dataset", (tables, study.dataset), build_cases)
+    dataset = spark.read.schema(schema).parquet(cases_path)
 
     def train(output: str) -> DataFrame:
         return compare_models(dataset, study.training, output, study.dependence_feature)

@@ -1,4 +1,4 @@
-"""Building small tables by hand and comparing results."""
+"""Building small tables by hand and comparing results. All people and their records are made up for the tests."""
 
 import datetime
 import math

@@ -28,11 +28,11 @@ def sample():
     return values, labels, np.arange(SIZE) % 3
 
 
-def fit(spark, sample, *boosters):
+def fit(spark, sample, *boosters, partitions=1):
     values, labels, folds = sample
     columns = zip(values.tolist(), labels, folds, range(SIZE))
     rows = local_table(spark, columns, "values array<double>, label int, fold int, id bigint")
-    hashed = rows.repartition(3, "id").selectExpr("* EXCEPT (id)", "xxhash64(id) AS row_hash")
+    hashed = rows.repartition(partitions, "id").selectExpr("* EXCEPT (id)", "xxhash64(id) AS row_hash")
     return fit_boosters(checkpoint(pack_blocks(hashed)), SIZE, boosters)
 
 
@@ -106,9 +106,9 @@ def fitted_alone(spark, sample):
     ids=["sums added directly", "sums shuffled", "sums shuffled twice"],
 )
 def test_the_fit_is_the_same_on_many_partitions(spark, sample, fitted_alone, monkeypatch, limits):
-    for name, value in {"_ROWS_WORTH_A_TASK": 200, **limits}.items():
+    for name, value in limits.items():
         monkeypatch.setattr(fitting, name, value)
-    _, together = fit(spark, sample, Booster(n_estimators=2, max_depth=1), SAMPLING)
+    _, together = fit(spark, sample, Booster(n_estimators=2, max_depth=1), SAMPLING, partitions=3)
     assert together.first(5).nodes.tolist() == fitted_alone.nodes.tolist()
     assert together.nodes["cover"][0] == pytest.approx(0.8 * SIZE / 4, rel=0.1)
 

@@ -76,7 +76,8 @@ def test_burden_counts_distinct_items_and_the_longest_observation(spark):
     assert_rows(features, [(1, day(0), 2, 1, 2, 50), (2, day(0), 0, 0, 0, 0)])
 
 
-def test_a_person_with_many_index_dates_gets_the_features_of_each(spark, tmp_path):
+def test_a_person_with_many_index_dates_gets_the_features_of_each(spark, tmp_path, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     write_awkward_tables(tmp_path, seed=3)
     tables = ParquetTables(spark, str(tmp_path))
     tables.create_views(["measurement"])
@@ -87,6 +88,19 @@ def test_a_person_with_many_index_dates_gets_the_features_of_each(spark, tmp_pat
     assert_matches_sql(features, tmp_path, member_features(members, list(concepts.columns())))
 
 
+def test_events_from_the_index_date_on_change_no_feature(spark):
+    def features(*offsets):
+        tables = HandMadeTables(
+            spark,
+            measurement=[lab(1, offset, float(offset)) for offset in offsets],
+            drug_era=[era(1, offset, offset + 30, concept) for concept, offset in enumerate(offsets)],
+            condition_occurrence=[diagnosis(1, offset, concept) for concept, offset in enumerate(offsets)],
+        )
+        return lookback_features(cohort_of(spark, (1, 0)), tables, ConceptLists(range(4), [1], [], range(4)))
+
+    assert_rows(features(-5, 0, 1, 400), features(-5).collect())
+
+
 def test_concept_filters_reach_the_parquet_scan(spark, small, capsys):
     domain_events(ParquetTables(spark, small), "measurement", [7, 8]).explain("formatted")
     plan = capsys.readouterr().out

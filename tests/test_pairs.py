@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import local_table
-from retrolens.operators import pairs
+from retrolens.operators import pairs, skew
 from retrolens.operators.screening import screen_drugs
 from retrolens.operators.skew import Tiling, tile_busy_persons, tiled_join
 from retrolens.queries.features_sql import BUILD_EXPOSURE_OUTCOME_PAIRS, DRUG_OUTCOME_SCREEN
@@ -63,7 +63,8 @@ def test_a_busy_person_is_spread_over_tasks(spark, no_broadcasts):
     assert max(row["count"] for row in shares) < 0.3 * 1000**2
 
 
-def test_tiling_does_not_change_the_enriched_pairs(awkward):
+def test_tiling_does_not_change_the_enriched_pairs(awkward, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     drugs, outcomes = [1100001, 1100020], [4100001, 4100050]
     tiled = pairs.exposure_outcome_pairs(awkward, drugs, outcomes, with_names=True, rows_per_task=20)
     reported = tiled.drop("condition_occurrence_id", "drug_era_id")

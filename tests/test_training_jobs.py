@@ -70,6 +70,18 @@ def test_a_failing_model_is_skipped_and_the_others_are_compared(cases, tmp_path)
         assert len(read_parts(folder / "dependence.csv")) == 2 * 100
 
 
+def test_a_model_without_importances_of_its_own_is_judged_by_its_predictions(spark, cases, tmp_path):
+    rows = cases.select("row_id", "age_at_outcome", DRUG_FEATURE, "label")
+    options = replace(OPTIONS, explained_rows=7, background_rows=5)
+    training.train_model(rows, str(tmp_path), options, ModelSpec("bayes", "naive_bayes"))
+    importances = read_parts(tmp_path / "importance.csv")
+    assert set(importances.method) == {"permutation"} and importances.importance.max() > 0.02
+    per_row = spark.read.parquet(str(tmp_path / "attributions.parquet")).toPandas().groupby("row_id")
+    explained = per_row.attribution.sum() + per_row.base_value.first()
+    predicted = read_parts(tmp_path / "predictions.csv").set_index("row_id").y_prob
+    assert len(explained) == 7 and explained.tolist() == pytest.approx(predicted[explained.index].tolist())
+
+
 def test_feature_sets_grow_along_the_ranking(cases, tmp_path):
     ranking = ["Visit_count", "age_at_outcome", "label", DRUG_FEATURE, "gender", "visit_count"]
     config, sites = TrainingConfig([TREES], OPTIONS), datasets_by(cases, "dataset_name")
