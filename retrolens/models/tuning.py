@@ -35,6 +35,9 @@ class ModelSpec:
 
     def choices(self) -> list[Setting]:
         """Every combination of the grid's values."""
+        for name, values in self.grid.items():
+            if not (isinstance(values, (list, tuple)) and values):
+                raise ValueError(f"The grid of model {self.name!r} must give {name} a list of values, not {values!r}.")
         return [dict(zip(self.grid, values)) for values in product(*self.grid.values())]
 
     def fit(self, training: TrainingSet) -> PipelineModel:
@@ -79,8 +82,6 @@ def tune_feature_sets(
     if len(training.folds()) < 2:
         raise ValueError("Tuning needs training rows in at least two folds.")
     family, choices = family_named(spec.family), spec.choices()
-    if not choices:
-        raise ValueError(f"The grid of model {spec.name!r} has a parameter without values.")
     settings = [family.complete({**spec.fixed, **choice}) for choice in choices]
     trials = [Trial(setting, features) for features in feature_sets for setting in settings]
     used = dict.fromkeys(name for features in feature_sets for name in features)

@@ -185,8 +185,10 @@ def _choose_concepts(tables: Tables, spec: DatasetSpec, index_rows: DataFrame) -
         if not spec.keep_listed:
             concepts = ConceptLists(exposure=concepts.exposure if by_threshold else (), condition=concepts.condition)
         concepts = concepts.merged(as_concept_lists(top_concepts(index_rows, tables, discovery, not by_threshold)))
-        log.info("Concepts after discovery: %s", concepts)
-    return concepts.without_measurement(spec.outcome.concept_id) if by_threshold else concepts
+    if by_threshold:
+        concepts = concepts.without_measurement(spec.outcome.concept_id)
+    log.info("Concept features: %s", concepts.by_domain())
+    return concepts
 
 
 def export_dataset(

@@ -56,7 +56,7 @@ def run_study(tables: Tables, study: Study, folder: str, store: TableStore | Non
         write_dataset(cases, cases_path)
         return cases
 
-    build, schema = _stage(spark, folder, "dataset", (tables, study.dataset), build_cases)
+    build, schema = _stage(spark, folder, "dataset", (tables.location(), study.dataset), build_cases)
     dataset = spark.read.schema(schema).parquet(cases_path)
 
     def train(output: str) -> DataFrame:

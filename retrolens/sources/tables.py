@@ -18,6 +18,10 @@ class Tables(ABC):
 
     spark: SparkSession
 
+    @abstractmethod
+    def location(self) -> str:
+        """Where the tables are, in words that stay the same from session to session."""
+
     @abstractmethod
     def stored(self, table: str) -> DataFrame:
         """The table with whatever columns the source gives it."""
@@ -49,6 +53,9 @@ class ParquetTables(Tables):
     spark: SparkSession
     folder: str
 
+    def location(self) -> str:
+        return self.folder
+
     def path(self, table: str) -> str:
         """Where the table is stored."""
         return f"{self.folder}/{table}.parquet"
@@ -69,6 +76,9 @@ class CatalogTables(Tables):
     spark: SparkSession
     schema: str
 
+    def location(self) -> str:
+        return f"schema {self.schema}"
+
     def stored(self, table: str) -> DataFrame:
         name = f"{quoted(self.schema)}.{quoted(table)}"
         if not self.spark.catalog.tableExists(name):

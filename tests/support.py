@@ -26,6 +26,9 @@ class HandMadeTables(Tables):
     def __init__(self, spark, **rows):
         self.spark, self.rows = spark, rows
 
+    def location(self):
+        return "made by hand"
+
     def stored(self, table):
         records = [{id_column(table): number, **row} for number, row in enumerate(self.rows.get(table, []), 1)]
         return local_table(self.spark, [list(map(row.get, columns_of(table))) for row in records], schema_of(table))

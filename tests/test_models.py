@@ -183,6 +183,7 @@ def test_regressions_in_shared_passes_each_reach_their_own_minimum(spark):
         (ModelSpec("m", "svm"), "roc_auc", "Unknown model family 'svm'"),
         (ModelSpec("m", "logistic", grid={"scaler": ["log"]}), "roc_auc", "Unknown scaler 'log'"),
         (ModelSpec("m", "boosted_trees", {"colour": 1}), "roc_auc", "Unknown parameters"),
+        (ModelSpec("m", "logistic", grid={"C": 1.0}), "roc_auc", "must give C a list"),
         (ModelSpec("m", "logistic"), "luck", "Unknown scoring 'luck'"),
     ],
 )
@@ -221,3 +222,11 @@ def test_a_configuration_needs_models_and_a_known_format():
         TrainingConfig.parse({"globals": {}})
     with pytest.raises(ValueError, match="must be a .json"):
         TrainingConfig.load("models.ini")
+
+
+@pytest.mark.parametrize("name, text", [("cut.json", '{"models": ['), ("cut.yaml", "models: [a"), ("list.json", "[1]")])
+def test_a_malformed_configuration_is_named(tmp_path, name, text):
+    # These files are broken on purpose for the test.
+    (tmp_path / name).write_text(text)
+    with pytest.raises(ValueError, match=f"The configuration .*{name}"):
+        TrainingConfig.load(tmp_path / name)

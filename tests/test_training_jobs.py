@@ -136,7 +136,7 @@ def test_a_stopped_study_resumes_where_it_stopped(spark, small, tmp_path, monkey
 
     monkeypatch.setattr(study_plan, "build_dataset", fail)
     monkeypatch.setattr(study_plan, "compare_models", fail)
-    findings = study_plan.run_study(tables, study, folder).toPandas()
+    findings = study_plan.run_study(ParquetTables(spark.newSession(), small), study, folder).toPandas()
     assert set(findings.stage) == {"dataset", "models", "causal"} and findings.value.notna().all()
     with pytest.raises(RuntimeError, match="made to fail"):
         study_plan.run_study(tables, replace(study, dataset=replace(dataset, window_days=90)), folder)
