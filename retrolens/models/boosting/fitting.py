@@ -125,7 +125,11 @@ class _Passes:
             sums = sums.mapPartitions(partial(_join_parts, self._models, _PARTS_PER_REDUCER)).partitionBy(reducers)
             if parts > 1:
                 sums = sums.mapPartitions(self._merge)
-        return sums.mapPartitions(partial(self._choose, step)).collectAsMap()
+        chosen = sums.mapPartitions(partial(self._choose, step))
+        splits = chosen.collectAsMap()
+        # Left to the garbage collector, the shuffle files of hundreds of passes could fill the executors' disks.
+        chosen.cleanShuffleDependencies()
+        return splits
 
 
 def _begin_share(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from retrolens.functions.columns import double_literal
 from retrolens.functions.scalars import MILLION, nan_as_null, seeded_millionths
+from retrolens.operators.skew import match_persons
 
 # The standard concept of serum creatinine, and the value in mg/dL above which it counts as raised.
 CREATININE = 3016723
@@ -113,8 +114,7 @@ def random_anchors(
 
 def outcome_free_periods(periods: DataFrame, conditions: DataFrame, outcome: KnownOutcome) -> DataFrame:
     """The observation periods of the people who never have the diagnosis."""
-    diagnosed = outcome_occurrences(conditions, outcome).select("person_id").distinct()
-    return periods.join(diagnosed, "person_id", "left_anti")
+    return match_persons(periods, outcome_occurrences(conditions, outcome), "observation_period_id", "left_anti")
 
 
 def threshold_attrition(

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from retrolens.functions.columns import as_double, column, number_array
 from retrolens.workspace import task_count
 
 _BUCKETS_PER_TASK = 4
+_MOST_BUCKETS = 50_000
+_VALUES_PER_BOUND = 64
 
 
 def with_rank(rows: DataFrame, groups: Sequence[str], *order: Column | str) -> DataFrame:
@@ -39,11 +42,15 @@ def with_count_at_most(rows: DataFrame, name: str, array: str, value: str, longe
 
 
 def value_bounds(rows: DataFrame, value: str) -> list[float]:
-    """Cut points that divide a numeric column into buckets of similar size, a few per task."""
-    buckets = _BUCKETS_PER_TASK * task_count(rows.sparkSession)
-    shares = number_array(step / buckets for step in range(1, buckets))
-    bounds = rows.agg(F.percentile_approx(value, shares, 10 * buckets)).first()[0]
-    return sorted(set(bounds or []))
+    """Cut points that divide a numeric column of stored ``rows`` into buckets of similar size, a few per task.
+
+    As in Spark's range partitioning they come from a sample of bounded size. They decide how work is
+    divided, never a result.
+    """
+    buckets = min(_BUCKETS_PER_TASK * task_count(rows.sparkSession), _MOST_BUCKETS)
+    share = min(1.0, _VALUES_PER_BOUND * buckets / max(rows.count(), 1))
+    seen = np.sort(rows.select(value).sample(share, seed=0).dropna().toArrow()[value].to_numpy())
+    return np.unique(seen[np.arange(1, buckets) * len(seen) // buckets]).tolist() if len(seen) else []
 
 
 def with_bucket(rows: DataFrame, value: str, bounds: Sequence[float]) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from retrolens.functions.columns import among
 from retrolens.functions.scalars import age_in_years, lenient_date, nan_as_null
 from retrolens.operators.naming import ConceptNames
-from retrolens.operators.skew import ROWS_PER_TASK, prefilter_by, tile_busy_persons, tiled_join
+from retrolens.operators.skew import ROWS_PER_TASK, match_persons, prefilter_by, tile_busy_persons, tiled_join
 from retrolens.sources.tables import Tables
 from retrolens.workspace import checkpoint, task_count, together
 
@@ -91,14 +90,12 @@ def exposure_outcome_pairs(
     unknown = sorted(set(blocks) - set(BLOCKS))
     if unknown:
         raise ValueError(f"Unknown blocks {unknown}; choose from {', '.join(BLOCKS)}.")
-    exposures = _block_rows(tables, "drug", "drug_exposure_id", *_EXPOSURE_VISIT)
-    exposures = exposures.where(among("drug_concept_id", drug_ids))
+    exposures = _block_rows(tables, "drug", "drug_exposure_id").where(among("drug_concept_id", drug_ids))
     outcomes = _block_rows(tables, "condition", "condition_occurrence_id")
     outcomes = outcomes.where(among("condition_concept_id", outcome_ids))
-    diagnosed = outcomes.select("person_id").distinct()
+    of_diagnosed = match_persons(exposures, outcomes, "drug_exposure_id").selectExpr("*", *_EXPOSURE_VISIT)
     exposures, names = together(
-        partial(checkpoint, exposures.join(diagnosed, "person_id", "left_semi")),
-        lambda: ConceptNames(tables["concept"]) if with_names else None,
+        lambda: checkpoint(of_diagnosed), lambda: ConceptNames(tables["concept"]) if with_names else None
     )
 
     def named(rows: DataFrame, origin: DataFrame) -> DataFrame:

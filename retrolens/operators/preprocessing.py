@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import compress
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,52 +65,48 @@ def summarise_subsets(
     rows: DataFrame, names: Sequence[str], subsets: Sequence[str], quartiles: bool = False
 ) -> list[dict[str, ColumnSummary]]:
     """``summarise_columns`` for the rows that meet each SQL condition in ``subsets``, from one pass."""
-    found: dict[tuple[int, int], ColumnSummary] = {}
-    if names:
-        flags = [f"_in_{subset}" for subset in range(len(subsets))]
-        values = column_values(rows, names, [f"{condition} AS {flag}" for condition, flag in zip(subsets, flags)])
-        found = _summaries_with_quartiles(values, flags) if quartiles else _summaries(values, flags)
-    return [
-        {name: found.get((subset, slot), ColumnSummary()) for slot, name in enumerate(names)}
-        for subset in range(len(subsets))
-    ]
-
-
-def _summaries(values: DataFrame, flags: Sequence[str]) -> dict[tuple[int, int], ColumnSummary]:
-    members = (f"IF({flag}, value, NULL)" for flag in flags)
-    statistics = ", ".join(f"array(avg({x}), stddev_pop({x}), min({x}), max({x}))" for x in members)
-    return {
-        (subset, slot): _summary(*moments)
-        for slot, per_subset in values.groupBy("slot").agg(F.expr(f"array({statistics})")).collect()
-        for subset, moments in enumerate(per_subset)
-        if None not in moments
-    }
-
-
-def _summaries_with_quartiles(values: DataFrame, flags: Sequence[str]) -> dict[tuple[int, int], ColumnSummary]:
-    """All statistics from the counts of the distinct values, which the quartiles need anyway."""
-    groups = ["subset", "slot"]
+    if not names:
+        return [{} for _ in subsets]
+    flags = [f"_in_{subset}" for subset in range(len(subsets))]
+    values = column_values(rows, names, [f"{condition} AS {flag}" for condition, flag in zip(subsets, flags)])
+    moments, cuts = together(lambda: _moments(values, flags), lambda: _quartiles(values, flags) if quartiles else {})
+
+    def summary(subset: int, slot: int) -> ColumnSummary:
+        return ColumnSummary(*moments.get((subset, slot), ()), *cuts.get((subset, slot), ()))
+
+    return [{name: summary(subset, slot) for slot, name in enumerate(names)} for subset in range(len(subsets))]
+
+
+def _moments(values: DataFrame, flags: Sequence[str]) -> dict[tuple[int, int], Sequence[float]]:
+    """Per subset and slot: mean, deviation, minimum and maximum, pooled from the pieces in which subsets overlap."""
+    statistics = F.expr("array(count(*), avg(value), var_pop(value), min(value), max(value))")
+    pieces = defaultdict(list)
+    for slot, *member, piece in sorted(values.groupBy("slot", *flags).agg(statistics).fillna(False).collect()):
+        for subset in compress(range(len(flags)), member):
+            pieces[subset, slot].append(piece)
+    return {place: _pooled(*np.transpose(own)) for place, own in pieces.items()}
+
+
+def _pooled(
+    sizes: np.ndarray, means: np.ndarray, variances: np.ndarray, minima: np.ndarray, maxima: np.ndarray
+) -> Sequence[float]:
+    low, high = float(minima.min()), float(maxima.max())
+    # Summing a constant can miss it by a rounding error, which scaling would blow up.
+    if low == high:
+        return low, 0.0, low, high
+    mean = float(np.average(means, weights=sizes))
+    return mean, math.sqrt(np.average(variances + (means - mean) ** 2, weights=sizes)), low, high
+
+
+def _quartiles(values: DataFrame, flags: Sequence[str]) -> dict[tuple[int, int], Sequence[float]]:
     counts = checkpoint(
         values.groupBy("slot", "value")
         .agg(F.array(*map(F.count_if, flags)).alias("counts"))
         .selectExpr("slot", "value", "posexplode(counts) AS (subset, n)")
         .where("n > 0")
     )
-    mean = F.expr("sum(n * value) / sum(n)").alias("mean")
-    deviation = F.expr("sqrt(sum(n * (value - mean) * (value - mean)) / sum(n))")
-    centred = counts.join(F.broadcast(counts.groupBy(*groups).agg(mean)), groups)
-    moments, ordered = together(
-        centred.groupBy(*groups, "mean").agg(deviation, F.min("value"), F.max("value")).collect,
-        lambda: exact_quantiles(counts, groups, _QUARTILES).select(*groups, *_QUARTILES).collect(),
-    )
-    return {(row[0], row[1]): _summary(*row[2:], *cuts[2:]) for row, cuts in zip(sorted(moments), sorted(ordered))}
-
-
-def _summary(mean: float, deviation: float, minimum: float, maximum: float, *quartiles: float) -> ColumnSummary:
-    # Summing a constant can miss it by a rounding error, which scaling would blow up.
-    if minimum == maximum:
-        mean, deviation = minimum, 0.0
-    return ColumnSummary(mean, deviation, minimum, maximum, *quartiles)
+    found = exact_quantiles(counts, ["subset", "slot"], _QUARTILES).select("subset", "slot", *_QUARTILES)
+    return {(subset, slot): cuts for subset, slot, *cuts in found.collect()}
 
 
 def scaled_values(

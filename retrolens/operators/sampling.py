@@ -6,6 +6,7 @@ partitioning, and a task that is run again makes the same choice.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -125,7 +126,9 @@ def with_bootstrap_draws(dataset: DataFrame, key: str, replicates: int, seed: in
     The n draws are first divided among hash buckets of a few thousand rows, then among each bucket's
     rows. That is the same distribution as drawing rows directly, with one shuffle for all replicates.
     """
-    bits = max(1, (dataset.count() // _ROWS_PER_DRAW_BUCKET).bit_length())
+    row_count = dataset.count()
+    # In a huge dataset, the size and the number of the buckets both grow as the square root of the rows.
+    bits = max(1, (row_count // max(_ROWS_PER_DRAW_BUCKET, math.isqrt(row_count))).bit_length())
     # Grouped maps cannot address columns with dots in their names, so the columns travel under numbers.
     numbered = {name: f"_{place}" for place, name in enumerate(dataset.columns)}
     bucketed = dataset.toDF(*numbered.values()).withColumn("_bucket", hash_bucket(F.xxhash64(numbered[key]), bits))

@@ -22,6 +22,7 @@ MAX_HOT_KEYS = 10_000
 ROWS_PER_TASK = 1_000_000
 HOT_GROUP_ROWS = 10_000
 
+_SALTS = 4
 # Tiles reach their tasks by hash, which only evens out when each task gets many.
 _TILES_PER_TASK = 32
 
@@ -55,6 +56,17 @@ def prefilter_by(wanted: DataFrame) -> Callable[[DataFrame, Sequence[str]], Data
     return lambda rows, keys: rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
 
 
+def match_persons(rows: DataFrame, others: DataFrame, row_id: str, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose person occurs in ``others``, or with ``left_anti`` does not.
+
+    Rows are salted by ``row_id``. That spreads a busy person, and it puts a shuffle of their own under
+    the distinct persons, without which adaptive execution could not split the join further.
+    """
+    salt = F.expr(f"pmod(hash({quoted(row_id)}), {_SALTS})")
+    persons = others.select("person_id").distinct().withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    return rows.withColumn("_salt", salt).join(persons, ["person_id", "_salt"], how).drop("_salt")
+
+
 def tile_busy_persons(
     left: DataFrame, rights: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TASK
 ) -> list[list[Tiling]]:

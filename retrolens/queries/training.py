@@ -102,7 +102,7 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     rows, output = labelled_dataset(spark, folder), new_folder(spark, "scoring")
     model = LOGISTIC.fit(TrainingSet.of(rows.where(AT_TRAINING_SITE), ALL_FEATURES))
     save_model(model, f"{output}/model")
-    fitted = predict(model, rows).withColumnRenamed("y_prob", "fitted_prob").drop("y_pred")
+    fitted = predict(model, fan_out(rows)).withColumnRenamed("y_prob", "fitted_prob").drop("y_pred")
     both = predict(load_model(f"{output}/model"), fitted).selectExpr(
         "row_id", "label", "fitted_prob AS y_prob", "y_prob AS reloaded_prob", "y_pred"
     )

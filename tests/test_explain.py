@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -25,10 +26,11 @@ from tests.support import assert_rows, pairwise_auc
 
 def shapley_by_definition(worth, count):
     """Each player's weighted gain over all sets of the other players."""
+    worth = cache(worth)
     return np.array(
         [
             sum(
-                (worth({*others, player}) - worth(set(others))) / (count * math.comb(count - 1, size))
+                (worth(frozenset({*others, player})) - worth(frozenset(others))) / (count * math.comb(count - 1, size))
                 for size in range(count)
                 for others in combinations(set(range(count)) - {player}, size)
             )
