@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD
@@ -46,6 +47,19 @@ class Bootstrap:
     seed: int = 0
     key: str = "row_id"
 
+    def __post_init__(self) -> None:
+        if self.replicates < 1 or self.seed < 0:
+            raise ValueError("A bootstrap needs at least one replicate and a seed that is not negative.")
+
+
+class _Residuals(NamedTuple):
+    """What tasks need of one replicate. A row's standardised residuals are ``loadings @ (row - mean)``."""
+
+    mean: np.ndarray
+    loadings: np.ndarray
+    correlation: np.ndarray
+    eligible: np.ndarray
+
 
 class _Ordering:
     """One replicate's progress: the variables placed so far, and the others as residuals on them."""
@@ -75,6 +89,7 @@ class _Ordering:
         return int(np.argmin(np.where(self.eligible(), evidence.sum(axis=1), np.inf)))
 
     def place(self, index: int) -> None:
+        """Make the remaining variable at ``index`` the next one, and regress it out of the others."""
         self.placed.append(self.remaining.pop(index))
         residuals = self.loadings - np.outer(self.correlation[:, index], self.loadings[index])
         self._standardise(np.delete(residuals, index, axis=0))
@@ -108,7 +123,7 @@ def fit_graphs(
     Rows with a null variable and variables that are constant are left out. Weights are in standard
     deviations of the whole dataset, or without ``standardise`` in the variables' own units.
     """
-    complete = dataset.where(" AND ".join(f"{as_double(name)} IS NOT NULL" for name in variables))
+    complete = dataset.where(" AND ".join(f"{as_double(name)} IS NOT NULL" for name in variables) or "true")
     summaries, row_count = together(lambda: summarise_columns(complete, variables), complete.count)
     names = [name for name in variables if summaries[name].minimum < summaries[name].maximum]
     if len(names) < 2:
@@ -148,11 +163,12 @@ def _weighted_rows(complete: DataFrame, names: Sequence[str], row_count: int, bo
 def _order_variables(blocks: RDD, forbidden: np.ndarray) -> list[_Ordering]:
     orderings = [_Ordering(moments, forbidden) for moments in sum_over(blocks, _moments)]
     while orderings[0].remaining:
+        # Where the prior leaves no choice, no pass is needed.
         if all(ordering.eligible().sum() == 1 for ordering in orderings):
             choices = [int(ordering.eligible().argmax()) for ordering in orderings]
         else:
-            views = [(each.mean, each.loadings, each.correlation, each.eligible()) for each in orderings]
-            sums = sum_over(blocks, partial(_entropy_sums, views))
+            residuals = [_Residuals(each.mean, each.loadings, each.correlation, each.eligible()) for each in orderings]
+            sums = sum_over(blocks, partial(_entropy_sums, residuals))
             choices = [ordering.most_exogenous(own) for ordering, own in zip(orderings, sums)]
         for ordering, choice in zip(orderings, choices):
             ordering.place(choice)
@@ -166,11 +182,11 @@ def _moments(block: _Block) -> np.ndarray:
     return np.stack([(extended.T * weights) @ extended for weights in draws])
 
 
-def _entropy_sums(views: Sequence[tuple], block: _Block) -> np.ndarray:
+def _entropy_sums(replicates: Sequence[_Residuals], block: _Block) -> np.ndarray:
     """Per replicate, both entropy statistics of the residual of i on j at ``[i, j]``, and of i itself at ``[i, i]``."""
-    (values, draws), count = block, len(views[0][1])
-    sums = np.zeros((len(views), 2, count, count))
-    for replicate, (mean, loadings, correlation, eligible) in enumerate(views):
+    (values, draws), count = block, len(replicates[0].loadings)
+    sums = np.zeros((len(replicates), 2, count, count))
+    for replicate, (mean, loadings, correlation, eligible) in enumerate(replicates):
         drawn = draws[replicate] > 0
         weights = draws[replicate, drawn].astype(float)
         current = loadings @ (values[drawn] - mean).T

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from retrolens.session import build_session
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,14 @@ def medium(data_folder):
     return f"{data_folder}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """Made-up tables full of nulls, ties, repeats and odd names."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder, seed=1)
+    return str(folder)
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Plan joins as on a cluster, where no table is small enough to be broadcast by itself."""
