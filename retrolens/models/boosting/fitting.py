@@ -27,6 +27,8 @@ from retrolens.workspace import shared_folder
 _MOST_MODELS_AT_ONCE = 256
 _PASSES_PER_CHECKPOINT = 32
 _ROW_LEVELS_WORTH_A_TASK = 1_000_000
+# However few the rows, a model's sums and splits take about as long as this many would.
+_ROWS_OF_FIXED_COST = 20_000
 # Storing the rows' progress takes as long as moving this many rows down a level.
 _ROW_LEVELS_PER_STORE = 10_000_000
 _BYTES_WORTH_A_SHUFFLE = 2 << 20
@@ -70,7 +72,7 @@ def _fit_on_bins(
 def _grow(binned: RDD[Block], row_count: int, boosters: Sequence[Booster], first_cells: np.ndarray) -> list[Splits]:
     """The splits that each pass chose for each model."""
     parts = binned.getNumPartitions()
-    row_levels = row_count / parts * sum(booster.max_depth for booster in boosters)
+    row_levels = max(row_count / parts, _ROWS_OF_FIXED_COST) * sum(booster.max_depth for booster in boosters)
     # Cores that the rows leave idle each take a share of the models.
     idle = binned.context.defaultParallelism // parts
     shares = max(1, min(len(boosters), idle, math.ceil(row_levels / _ROW_LEVELS_WORTH_A_TASK)))
