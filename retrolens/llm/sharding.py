@@ -24,7 +24,7 @@ from retrolens.llm.frames import boxed, even_bounds, lookup, stored, unboxed, wi
 from retrolens.operators.ordering import running_totals, with_bucket
 
 # The weight of each load in the dot product; the row count has weight 1. Where loads conflict, bytes win.
-DOCUMENT_LOADS = MappingProxyType({"size": 16.0, "n_tokens": 1.0})
+DOCUMENT_LOADS = MappingProxyType({"size": 128.0, "n_tokens": 1.0})
 GROUPS_PER_LANE_AND_SHARD = 2048
 
 # A group that fits no shard is cut into this many parts at most.
@@ -144,10 +144,14 @@ def _pack_wave(
 
 
 def pack_by_dot_product(vectors: np.ndarray, residual: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The bin of each load vector. The largest goes first, and the earlier vector or bin wins a tie."""
+    """The bin of each load vector. The earlier vector or bin wins a tie.
+
+    Large vectors go first, but sizes count only to a factor of 2. A strict order would line up vectors of one
+    direction, which leaves the dot product nothing to choose by.
+    """
     residual, weighted = residual.copy(), vectors * weights
     bins = np.empty(len(vectors), np.int64)
-    for index in np.argsort(-weighted.sum(axis=1), kind="stable").tolist():
+    for index in np.argsort(-np.frexp(vectors.max(axis=1))[1], kind="stable").tolist():
         bins[index] = best = (residual @ weighted[index]).argmax()
         residual[best] -= vectors[index]
     return bins
