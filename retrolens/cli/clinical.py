@@ -17,6 +17,7 @@ from retrolens.plans.dataset import DATASET_SOURCES, RowSelection, build_dataset
 from retrolens.plans.loading import load_report, load_tables
 from retrolens.sources.files import write_dataset
 from retrolens.sources.keyed_table import KeyedTable
+from retrolens.sources.statements import query_schema, store_query
 from retrolens.sources.stores import CatalogStore
 
 _PAIRED_TABLES = ("drug_exposure", "condition_occurrence")
@@ -33,6 +34,19 @@ def load(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return load_report(load_tables(options.source_tables(spark, arguments), store))
 
 
+@command(
+    option("--schema", required=True, help="catalog schema that bare table names refer to"),
+    option("--statement", required=True, help="text of a query in Spark SQL"),
+    option("--into", nargs=2, metavar=("SCHEMA", "TABLE"), help="table to replace by the result"),
+)
+def sql(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Run your own query over the clinical tables of a schema."""
+    if not arguments.into:
+        return query_schema(spark, arguments.schema, arguments.statement)
+    result_schema, table = arguments.into
+    return store_query(arguments.schema, arguments.statement, CatalogStore(spark, result_schema), table)
+
+
 @command(
     options.source_options,
     options.threshold_options,

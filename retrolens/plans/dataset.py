@@ -21,14 +21,17 @@ from retrolens.operators.dataset import (
 )
 from retrolens.operators.discovery import Discovery, as_concept_lists, top_concepts
 from retrolens.operators.features import (
+    BURDEN_COUNTS,
     MEMBER_KEY,
     ConceptLists,
     fill_with_zero,
     lookback_features,
     with_demographics,
 )
+from retrolens.operators.lookback import DOMAINS
 from retrolens.operators.naming import readable_columns
 from retrolens.operators.sampling import DEFAULT_SEED, sample_per_class
+from retrolens.operators.skew import match_persons
 from retrolens.plans.cohorts import store_threshold_cohorts, stored_threshold_cohort
 from retrolens.sources.files import write_dataset
 from retrolens.sources.schemas import CLINICAL_TABLES
@@ -129,8 +132,10 @@ def build_dataset(
 ) -> BuiltDataset:
     """Define both cohorts, choose the concepts, compute the features and export them under readable names.
 
-    The cohorts of a threshold outcome are kept in ``store``, by default for the session only.
+    The cohorts of a threshold outcome are kept in ``store``, by default for the session only. A missing table or
+    column is reported before anything is written.
     """
+    tables.check(_sources_of(spec))
     if isinstance(spec.outcome, ThresholdOutcome):
         store = store or SessionStore(tables.spark)
         store_threshold_cohorts(tables, spec.outcome, store)
@@ -151,10 +156,25 @@ def build_dataset(
     return BuiltDataset(features, concepts, export_dataset(readable, f"{output_folder}/{file_name}", selection))
 
 
+def _sources_of(spec: DatasetSpec) -> list[str]:
+    """The tables that the dataset is built from."""
+    domains = {*spec.concepts.by_domain(), *(BURDEN_COUNTS.values() if spec.burden else ())}
+    domains.add("measurement" if isinstance(spec.outcome, ThresholdOutcome) else "condition")
+    if _discovery_of(spec):
+        domains |= {"exposure", "measurement", "procedure"}
+    return ["person", "observation_period", "concept", *sorted(DOMAINS[domain].table for domain in domains)]
+
+
+def _discovery_of(spec: DatasetSpec) -> Discovery | None:
+    """A study of a diagnosis that lists no drugs, labs or procedures discovers them without being asked."""
+    listed = spec.concepts.exposure or spec.concepts.measurement or spec.concepts.procedure
+    return spec.discovery or (None if listed or isinstance(spec.outcome, ThresholdOutcome) else DEFAULT_DISCOVERY)
+
+
 def _threshold_members(tables: Tables, spec: DatasetSpec, stored: DataFrame) -> DataFrame:
     if spec.anchor_at_first_reading:
         return stored
-    periods = tables["observation_period"].join(stored.where("label = 0"), "person_id", "left_semi")
+    periods = match_persons(tables["observation_period"], stored.where("label = 0"), "observation_period_id")
     return stored.where("label = 1").union(_negatives(periods, spec, THRESHOLD_ANCHOR_SEED))
 
 
@@ -177,10 +197,8 @@ def _choose_concepts(tables: Tables, spec: DatasetSpec, index_rows: DataFrame) -
     Listed diagnoses always stay, and so do the listed drugs of a threshold study. Discovery replaces
     the other lists unless ``keep_listed`` is set.
     """
-    concepts, discovery = spec.concepts, spec.discovery
+    concepts, discovery = spec.concepts, _discovery_of(spec)
     by_threshold = isinstance(spec.outcome, ThresholdOutcome)
-    if not by_threshold and not (concepts.exposure or concepts.measurement or concepts.procedure):
-        discovery = discovery or DEFAULT_DISCOVERY
     if discovery:
         if not spec.keep_listed:
             concepts = ConceptLists(exposure=concepts.exposure if by_threshold else (), condition=concepts.condition)

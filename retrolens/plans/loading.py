@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retrolens.functions.columns import local_table
-from retrolens.sources.schemas import CLINICAL_TABLES, columns_of, id_column
+from retrolens.functions.columns import local_table, quoted
+from retrolens.sources.schemas import CLINICAL_TABLES, columns_of, id_column, schema_of
 from retrolens.sources.stores import CatalogStore
-from retrolens.sources.tables import CatalogTables, Tables
+from retrolens.sources.tables import CatalogTables, ParquetTables, Tables
 from retrolens.workspace import in_parallel
 
 
@@ -23,6 +23,15 @@ def load_tables(source: Tables, store: CatalogStore, names: Sequence[str] = tupl
     return CatalogTables(store.spark, store.schema)
 
 
+def link_tables(source: ParquetTables, store: CatalogStore, names: Sequence[str]) -> CatalogTables:
+    """Make exported files the tables of a schema that has none of these names yet, without copying them."""
+    source.check(names)
+    store.prepare()
+    for name in names:
+        store.spark.catalog.createTable(f"{quoted(store.schema)}.{name}", source.path(name), "parquet", schema_of(name))
+    return CatalogTables(store.spark, store.schema)
+
+
 def load_report(tables: Tables, names: Sequence[str] = tuple(CLINICAL_TABLES)) -> DataFrame:
     """Per table: ``row_count``, ``distinct_ids`` and ``unknown_person_rows``, whose person is not listed."""
     rows = reduce(DataFrame.union, (_row_keys(tables, name) for name in names))

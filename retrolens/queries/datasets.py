@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from retrolens.operators.dataset import describe_columns
 from retrolens.operators.features import MEMBER_KEY, ConceptLists, long_features
 from retrolens.plans.dataset import DEFAULT_DISCOVERY, BuiltDataset, DatasetSpec, build_dataset, export_dataset
-from retrolens.plans.loading import load_report, load_tables
+from retrolens.plans.loading import link_tables, load_report, load_tables
 from retrolens.queries.study import DIAGNOSIS, DRUG, RAISED_LAB_VALUE, labelled_dataset, new_schema
 from retrolens.sources.files import read_dataset, write_csv
+from retrolens.sources.statements import query_schema, store_query
 from retrolens.sources.tables import ParquetTables
 from retrolens.workspace import fan_out, new_folder
 
@@ -23,12 +24,42 @@ LISTED_CONCEPTS = ConceptLists(
     condition=[4100002, 4100003],
 )
 
+FIRST_RAISED_VALUES = f"""
+SELECT person_id, min(measurement_date) AS index_date
+FROM measurement
+WHERE measurement_concept_id = {RAISED_LAB_VALUE.concept_id}
+  AND value_as_number > {RAISED_LAB_VALUE.threshold} AND NOT isnan(value_as_number)
+GROUP BY person_id
+"""
+VISITS_BEFORE_INDEX = """
+WITH earlier AS (
+    SELECT DISTINCT visit_occurrence_id, person_id, visit_concept_id, year(index_date) AS index_year,
+           datediff(visit_end_date, visit_start_date) AS days
+    FROM {cohort} JOIN visit_occurrence USING (person_id)
+    WHERE datediff(index_date, visit_start_date) BETWEEN 1 AND 365
+), totals AS (
+    SELECT index_year, visit_concept_id, count(*) AS visits, count(DISTINCT person_id) AS persons,
+           avg(days) AS mean_visit_days
+    FROM earlier GROUP BY index_year, visit_concept_id
+)
+SELECT index_year, visit_concept_id, concept_name AS visit_name, visits, persons, mean_visit_days
+FROM totals LEFT JOIN concept ON concept_id = visit_concept_id
+"""
+
 
 def load_source_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Load the clinical files into a catalog schema and count what arrived."""
     return load_report(load_tables(ParquetTables(spark, folder), new_schema(spark, "source")))
 
 
+def source_schema_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """An analyst's two statements: one stores a cohort, and the other describes its visits of the year before."""
+    names, results = ["measurement", "visit_occurrence", "concept"], new_schema(spark)
+    source = link_tables(ParquetTables(spark, folder), new_schema(spark, "source"), names)
+    store_query(source.schema, FIRST_RAISED_VALUES, results, "raised_values")
+    return query_schema(spark, source.schema, VISITS_BEFORE_INDEX.format(cohort=f"{results.schema}.raised_values"))
+
+
 def build_threshold_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset for a raised lab value, over the listed concepts."""
     return _wide(_build(spark, folder, DatasetSpec(RAISED_LAB_VALUE, LISTED_CONCEPTS)))

@@ -107,3 +107,12 @@ FINALIZE_DATASET_EXPORT = f"""
 SELECT column_name, row_number() OVER (ORDER BY place)::INT AS column_position, row_count, null_count, nonzero_count
 FROM ({_COLUMN_COUNTS}) WHERE column_name = 'label' OR null_count + nonzero_count > 0
 """
+
+SOURCE_SCHEMA_SQL = f"""
+SELECT year(index_date)::INT AS index_year, visit_concept_id, concept_name AS visit_name, count(*) AS visits,
+       count(DISTINCT person_id) AS persons, avg(visit_end_date - visit_start_date) AS mean_visit_days
+FROM ({THRESHOLD_POSITIVES}) JOIN (SELECT DISTINCT * FROM visit_occurrence) USING (person_id)
+LEFT JOIN concept ON concept_id = visit_concept_id
+WHERE index_date - visit_start_date BETWEEN 1 AND 365
+GROUP BY ALL
+"""

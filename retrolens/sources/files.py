@@ -22,6 +22,8 @@ _CSV_DIALECT = {
 # A file whose values may hold line breaks cannot be split among tasks, so files are kept short.
 _ROWS_PER_CSV_FILE = 1_000_000
 
+MAX_RANKED_FEATURES = 1_000_000
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, replacing an earlier one."""
@@ -85,6 +87,8 @@ def read_ranking(spark: SparkSession, path: str) -> list[str]:
     sheet = spark.read.csv(path, multiLine=True, **_CSV_DIALECT)
     name = column("feature" if "feature" in sheet.columns else sheet.columns[0])
     # A multi-line CSV file is never split, so the ids rise from its first line to its last.
-    lines = sheet.select(F.input_file_name(), F.monotonically_increasing_id(), name).collect()
+    lines = sheet.select(F.input_file_name(), F.monotonically_increasing_id(), name).take(MAX_RANKED_FEATURES + 1)
+    if len(lines) > MAX_RANKED_FEATURES:
+        raise ValueError(f"{path} has over {MAX_RANKED_FEATURES} lines; is it a ranking of features?")
     names = (name for _, _, name in sorted(lines))
     return list(dict.fromkeys(name for name in names if name and name.strip() and name != "nan"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +52,7 @@ class ParquetTables(Tables):
 
     spark: SparkSession
     folder: str
+    _checked: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def location(self) -> str:
         return self.folder
@@ -66,8 +67,15 @@ class ParquetTables(Tables):
         return self.spark.read.parquet(self.path(table))
 
     def __getitem__(self, table: str) -> DataFrame:
+        # A declared column that the files lack would be read as null without any error.
+        self.check([table])
         return self.spark.read.schema(schema_of(table)).parquet(self.path(table))
 
+    def check(self, tables: Iterable[str]) -> None:
+        unchecked = [table for table in tables if table not in self._checked]
+        super().check(unchecked)
+        self._checked.update(unchecked)
+
 
 @dataclass(frozen=True)
 class CatalogTables(Tables):

@@ -3,16 +3,19 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from retrolens.functions.scalars import nan_as_null
 from retrolens.plans.cohorts import store_threshold_cohorts, stored_threshold_cohort
+from retrolens.plans.dataset import DatasetSpec, build_dataset
 from retrolens.plans.loading import load_report, load_tables
 from retrolens.queries.cohorts_sql import THRESHOLD_COHORTS
 from retrolens.queries.study import RAISED_LAB_VALUE
 from retrolens.sources.database import Database, DatabaseStore, DatabaseTables
 from retrolens.sources.files import read_dataset, read_ranking, write_csv, write_dataset
-from retrolens.sources.schemas import OPTIONAL_COLUMNS
+from retrolens.sources.schemas import CLINICAL_TABLES, OPTIONAL_COLUMNS
+from retrolens.sources.statements import query_schema, store_query
 from retrolens.sources.stores import CatalogStore
 from retrolens.sources.tables import CatalogTables, ParquetTables
 from retrolens.workspace import in_parallel, new_folder, shared_folder
@@ -39,6 +42,35 @@ def test_a_missing_table_or_column_is_named(spark, tmp_path):
             source.check(["drug_era"])
 
 
+@pytest.mark.parametrize("table, lacking", [("measurement", "value_as_number"), ("drug_era", "drug_era_end_date")])
+def test_a_job_names_a_missing_column_before_it_writes(spark, small, tmp_path, table, lacking):
+    for name in CLINICAL_TABLES:
+        rows = pq.read_table(f"{small}/{name}.parquet")
+        pq.write_table(rows.drop_columns([lacking] if name == table else []), tmp_path / f"{name}.parquet")
+    tables, store = ParquetTables(spark, str(tmp_path)), CatalogStore(spark, "never_made")
+    jobs = [lambda: build_dataset(tables, DatasetSpec(RAISED_LAB_VALUE), str(tmp_path / "study"), store)]
+    if table == "measurement":
+        jobs.append(lambda: store_threshold_cohorts(tables, RAISED_LAB_VALUE, store))
+    for job in jobs:
+        with pytest.raises(ValueError, match=f"'{table}' has no column '{lacking}'"):
+            job()
+    assert not spark.catalog.databaseExists("never_made") and not (tmp_path / "study").exists()
+
+
+def test_a_statement_finds_bare_names_in_its_source_schema_only(spark, tmp_path):
+    chosen, other, results = (CatalogStore(spark, name, str(tmp_path / name)) for name in ("chosen", "other", "found"))
+    for store, people in ((chosen, [1, 2]), (other, [7])):
+        load_tables(HandMadeTables(spark, person=[{"person_id": each} for each in people]), store, ["person"])
+    spark.range(9).toDF("person_id").createOrReplaceTempView("person")
+    both = "SELECT person_id FROM PERSON UNION SELECT person_id FROM other.person"
+    assert_rows(store_query("chosen", both, results, "people"), [(1,), (2,), (7,)])
+    assert_rows(store_query("chosen", "SELECT max(person_id) AS last FROM found.people", results, "people"), [(7,)])
+    assert spark.catalog.dropTempView("person") and spark.catalog.currentDatabase() == "default"
+    for statement, unknown in (("SELECT * FROM drug_era", "drug_era"), ("SELECT height FROM person", "height")):
+        with pytest.raises(ValueError, match=unknown):
+            query_schema(spark, "chosen", statement)
+
+
 def test_cohorts_are_built_from_and_stored_in_a_database(spark, small):
     # An embedded database: it lives inside this test's JVM and opens no port.
     database = Database(spark, "jdbc:derby:memory:clinic;create=true", connections=3)
@@ -60,6 +92,20 @@ def test_rows_that_a_repeated_task_wrote_twice_are_stored_once(spark):
     assert_rows(store.read("members"), [(0,), (1,), (2,)])
 
 
+def test_a_failed_swap_leaves_the_earlier_rows(spark, monkeypatch):
+    store, execute = DatabaseStore(Database(spark, "jdbc:derby:memory:swaps;create=true"), "results"), Database.execute
+    store.prepare()
+    store.replace("members", spark.range(2).toDF("person_id"))
+
+    def break_inserts(database, *statements):
+        execute(database, *(statement.replace("INSERT", "BROKEN") for statement in statements))
+
+    monkeypatch.setattr(Database, "execute", break_inserts)
+    with pytest.raises(Exception, match="BROKEN"):
+        store.replace("members", spark.range(5).toDF("person_id"))
+    assert_rows(store.read("members"), [(0,), (1,)])
+
+
 def test_a_database_needs_an_address_and_plain_names(spark):
     with pytest.raises(ValueError, match="JDBC address is required"):
         Database(spark, None)
