@@ -6,17 +6,20 @@ ordinary path, so the limits here change how work is divided and never what is r
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import among, local_table, quoted
 from retrolens.workspace import task_count
 
+log = logging.getLogger(__name__)
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_HOT_KEYS = 10_000
 ROWS_PER_TASK = 1_000_000
@@ -25,6 +28,7 @@ HOT_GROUP_ROWS = 10_000
 _SALTS = 4
 # Tiles reach their tasks by hash, which only evens out when each task gets many.
 _TILES_PER_TASK = 32
+_TILES_PER_BUDGET = 4
 
 
 class Tiling(NamedTuple):
@@ -68,39 +72,62 @@ def match_persons(rows: DataFrame, others: DataFrame, row_id: str, how: str = "l
 
 
 def tile_busy_persons(
-    left: DataFrame, rights: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TASK
+    left: DataFrame, rights: Sequence[DataFrame], rows_per_task: int = ROWS_PER_TASK, visit: str = "_visit"
 ) -> list[list[Tiling]]:
-    """For each of ``rights``, the persons whose join with ``left`` is too large for one task.
+    """For each join of a chain from ``left`` through all ``rights``, the persons with too many rows for one task.
 
-    Adaptive execution only sees the size of a join's inputs. Here the measure is their product.
+    Adaptive execution only sees the size of a join's inputs. Here the measure is a bound on its output, the
+    running product of the matches. Leading ``rights`` that have the column ``visit`` are joined on that too.
     """
-    sides = [rows.select("person_id", F.lit(side).alias("side")) for side, rows in enumerate([left, *rights])]
-    sizes = [f"double(greatest(count_if(side = {side}), 1))" for side in range(len(sides))]
-    busiest = (
+    by_visit = sum(visit in rows.columns for rows in rights)
+    sides = [
+        rows.selectExpr("person_id", f"{visit if visit in rows.columns else 'NULL'} AS visit", f"{side} AS side")
+        for side, rows in enumerate([left, *rights])
+    ]
+    counts = [f"n{side}" for side in range(len(sides))]
+    outputs = []
+    for side in range(len(sides)):
+        of_visit = " * ".join(["n0", *(f"greatest({count}, 1)" for count in counts[1 : min(side, by_visit) + 1])])
+        of_person = (f"greatest(sum({count}), 1)" for count in counts[by_visit + 1 : side + 1])
+        outputs.append(" * ".join([f"sum({of_visit})", *of_person]))
+    joins = [f"({before}, sum({count}), {after})" for before, count, after in zip(outputs, counts[1:], outputs[1:])]
+    busy = (
         reduce(DataFrame.union, sides)
+        .groupBy("person_id", "visit")
+        .agg(*(F.expr(f"double(count_if(side = {side})) AS {count}") for side, count in enumerate(counts)))
         .groupBy("person_id")
-        .agg(F.expr(sizes[0]).alias("left_rows"), F.expr(f"array({', '.join(sizes[1:])})").alias("others"))
-        .selectExpr("person_id", "left_rows", "posexplode(others) AS (side, right_rows)")
-        .where(f"left_rows * right_rows > {rows_per_task}")
-        .orderBy(F.expr("left_rows * right_rows").desc())
-        .take(MAX_HOT_KEYS)
+        .agg(F.expr(f"array({', '.join(joins)}) AS joins"))
+        .selectExpr("person_id", "posexplode(joins) AS (side, sizes)")
+        .select("person_id", "side", "sizes.*")
+        .toDF("person_id", "side", "left_rows", "right_rows", "joined_rows")
+        .where(f"joined_rows > {rows_per_task}")
     )
     most_tiles = _TILES_PER_TASK * task_count(left.sparkSession)
     tilings: list[list[Tiling]] = [[] for _ in rights]
-    for person_id, left_rows, side, right_rows in busiest:
-        tiles = min(math.ceil(left_rows * right_rows / rows_per_task), most_tiles)
+    for person_id, side, left_rows, right_rows, joined_rows in _heaviest(busy, "joined_rows"):
+        tiles = min(math.ceil(_TILES_PER_BUDGET * joined_rows / rows_per_task), most_tiles)
         # Square tiles copy the fewest rows.
-        left_pieces = min(math.ceil(math.sqrt(tiles * left_rows / right_rows)), tiles)
+        left_pieces = min(math.ceil(math.sqrt(tiles * left_rows / max(right_rows, 1))), tiles)
         tilings[side].append(Tiling(person_id, left_pieces, math.ceil(tiles / left_pieces)))
     return tilings
 
 
+def _heaviest(keys: DataFrame, weight: str) -> list[Row]:
+    """The ``MAX_HOT_KEYS`` heaviest rows, with a warning if there are more."""
+    found = keys.orderBy(F.desc(weight)).take(MAX_HOT_KEYS + 1)
+    if len(found) > MAX_HOT_KEYS:
+        log.warning("Over %d keys are hot; those with up to %d rows stay unsplit.", MAX_HOT_KEYS, found[-1][weight])
+    return found[:MAX_HOT_KEYS]
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tilings: Sequence[Tiling], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join on ``keys``, which include ``person_id``, with busy persons salted.
 
     A busy person's row falls into one piece of its own side and is copied to every piece of the other.
+    Rows are dealt by their position, which spreads identical ones too. They are sorted first, as in Spark's
+    own round-robin shuffle, so that a task that is run again deals them alike.
     """
     if not tilings:
         return left.join(right, list(keys), how)
@@ -110,11 +137,13 @@ def tiled_join(
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         content = ", ".join(map(quoted, rows.columns))
         return (
-            rows.join(F.broadcast(grid), "person_id", "left")
+            rows.sortWithinPartitions(F.expr(f"xxhash64({content})"), *map(quoted, rows.columns))
+            .withColumn("_turn", F.monotonically_increasing_id())
+            .join(F.broadcast(grid), "person_id", "left")
             .selectExpr(
                 *map(quoted, rows.columns),
                 f"coalesce(_{other}_pieces, 1) AS _{own}_copies",
-                f"pmod(hash({content}), coalesce(_{own}_pieces, 1)) AS _{own}_piece",
+                f"pmod(hash(_turn), coalesce(_{own}_pieces, 1)) AS _{own}_piece",
                 f"explode(sequence(0, coalesce(_{other}_pieces, 1) - 1)) AS _{other}_piece",
             )
             .repartition(task_count(rows.sparkSession), *tile_keys)
@@ -144,8 +173,8 @@ def with_group_totals(
     # The hash skips nulls, so it is told where they are.
     content = ", ".join(f"{name}, isnull({name})" for name in names) or "0"
     hashed = rows.selectExpr("*", f"xxhash64({content}) AS _hash")
-    large = hashed.groupBy("_hash").count().where(F.col("count") > hot_rows).orderBy(F.desc("count"))
-    hot_hashes = [group_hash for group_hash, _ in large.take(MAX_HOT_KEYS)]
+    large = hashed.groupBy("_hash").count().where(F.col("count") > hot_rows)
+    hot_hashes = [group_hash for group_hash, _ in _heaviest(large, "count")]
     is_hot = among("_hash", hot_hashes)
 
     # Leading with the hash lets the sort compare one number instead of all the keys.

@@ -10,7 +10,7 @@ from retrolens.operators.skew import Tiling, tile_busy_persons, tiled_join
 from retrolens.queries.features_sql import BUILD_EXPOSURE_OUTCOME_PAIRS, DRUG_OUTCOME_SCREEN
 from retrolens.sources.tables import ParquetTables
 from tests.awkward_tables import write_awkward_tables
-from tests.support import HandMadeTables, assert_matches_sql, assert_rows, day, diagnosis, prescription
+from tests.support import HandMadeTables, assert_matches_sql, assert_rows, day, diagnosis, era, prescription
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,32 @@ def test_a_busy_person_is_spread_over_tasks(spark, no_broadcasts):
     assert max(row["count"] for row in shares) < 0.3 * 1000**2
 
 
+def test_a_busy_person_is_spread_through_the_whole_chain(spark, no_broadcasts):
+    rows = {"drug_exposure": prescription, "condition_occurrence": diagnosis, "drug_era": lambda *at: era(*at, 400)}
+    tables = HandMadeTables(spark, **{table: [row(1, offset) for offset in range(300)] for table, row in rows.items()})
+    paired = pairs.exposure_outcome_pairs(tables, [1], [1], blocks=["drug_history"])
+    shares = [row["count"] for row in paired.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 300**3 and max(shares) < 0.3 * 300**3
+
+
+def test_joins_by_visit_are_sized_by_visit(spark):
+    rows = spark.range(200).selectExpr("id % 2 AS person_id", "IF(id % 2 = 0, id, 1) AS _visit")
+    tilings = tile_busy_persons(rows, [rows, rows.limit(4).drop("_visit")], rows_per_task=150)
+    assert [[tiling.person_id for tiling in own] for own in tilings] == [[1], [1, 0]]
+
+
+def test_identical_rows_are_spread_too(spark, no_broadcasts):
+    rows = spark.range(400).selectExpr("id DIV 400 AS person_id")
+    shares = tiled_join(rows, rows, ["person_id"], [Tiling(0, 10, 10)]).groupBy(F.spark_partition_id()).count()
+    assert shares.agg(F.sum("count") == 400**2, F.max("count") < 0.3 * 400**2).first() == (True, True)
+
+
+def test_too_many_busy_persons_are_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    rows = spark.range(30).selectExpr("id % 3 AS person_id")
+    assert len(tile_busy_persons(rows, [rows], rows_per_task=10)[0]) == 2 and "stay unsplit" in caplog.text
+
+
 def test_tiling_does_not_change_the_enriched_pairs(awkward, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     drugs, outcomes = [1100001, 1100020], [4100001, 4100050]
