@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -22,12 +23,17 @@ def _stream_options(parser: ArgumentParser) -> None:
     add("--interval", help="keep running, with a batch every '5 minutes' or so; by default stop once caught up")
     add("--files-per-batch", type=int, help="most files in one batch")
     add("--state-partitions", type=int, help="partitions of the job's state, fixed at its first start")
+    add("--retained-versions", type=int, default=64, help="how many of a table's newest versions stay readable")
 
 
 def _landing(spark: SparkSession, arguments: Namespace) -> LandingFolder:
     return LandingFolder(spark, arguments.tables, arguments.files_per_batch)
 
 
+def _table(spark: SparkSession, arguments: Namespace, name: str, keys: Sequence[str]) -> KeyedTable:
+    return KeyedTable(spark, f"{arguments.output}/{name}", keys, arguments.retained_versions)
+
+
 def _run(arguments: Namespace) -> jobs.StreamRun:
     progress_folder = f"{arguments.output}/progress/{arguments.command}"
     return jobs.StreamRun(progress_folder, arguments.interval, arguments.state_partitions)
@@ -36,7 +42,7 @@ def _run(arguments: Namespace) -> jobs.StreamRun:
 @command(_stream_options, options.threshold_options)
 def stream_cohort(spark: SparkSession, arguments: Namespace) -> None:
     """Keep the threshold cohort current as lab results land."""
-    cohort = KeyedTable(spark, f"{arguments.output}/streamed_cohort", jobs.COHORT_KEY)
+    cohort = _table(spark, arguments, "streamed_cohort", jobs.COHORT_KEY)
     results, outcome = _landing(spark, arguments)["measurement"], options.threshold_outcome(arguments)
     jobs.maintain_threshold_cohort(results, outcome, cohort, _run(arguments)).awaitTermination()
 
@@ -48,7 +54,7 @@ def stream_labs(spark: SparkSession, arguments: Namespace) -> None:
     if not cases.versions():
         conditions = ParquetTables(spark, arguments.tables)["condition_occurrence"]
         cases.upsert(outcome_cohort(conditions, KnownOutcome(arguments.outcome_id)))
-    latest = KeyedTable(spark, f"{arguments.output}/latest_measurements", jobs.LATEST_VALUE_KEY)
+    latest = _table(spark, arguments, "latest_measurements", jobs.LATEST_VALUE_KEY)
     results, run = _landing(spark, arguments)["measurement"], _run(arguments)
     jobs.maintain_latest_measurements(results, cases.read(), latest, run, arguments.window_days).awaitTermination()
 
@@ -64,6 +70,6 @@ def stream_pairs(spark: SparkSession, arguments: Namespace) -> None:
 @command(_stream_options, option("--by", nargs="+", default=["model_name", "k"], help="columns that name a model run"))
 def stream_errors(spark: SparkSession, arguments: Namespace) -> None:
     """Keep each model run's confusion counts and error rates current as predictions land."""
-    counts = KeyedTable(spark, f"{arguments.output}/confusion_counts", arguments.by)
+    counts = _table(spark, arguments, "confusion_counts", arguments.by)
     predictions = _landing(spark, arguments)["scored_set"]
     jobs.maintain_confusion_counts(predictions, arguments.by, counts, _run(arguments)).awaitTermination()

@@ -84,6 +84,7 @@ def lookback_join(
     events: DataFrame,
     window_days: int = DEFAULT_WINDOW_DAYS,
     index_day_domains: Sequence[str] = (),
+    salts: int = 1,
 ) -> DataFrame:
     """Pair cohort rows with their person's events that start before ``index_date`` and reach the window.
 
@@ -93,7 +94,15 @@ def lookback_join(
     The join key is the person and a slice of time. That spreads a busy person over many tasks, and an
     event is compared only with the index dates near it. A window lies in at most three slices. An
     era that shares several slices with a window is matched in the first of them only.
+
+    Adaptive execution splits a slice that is still too large. A stream lacks it, and instead asks for ``salts``:
+    events are dealt to that many keys by their id, and the cohort is copied to each.
     """
+    keys = ["person_id", "_slice"]
+    if salts > 1:
+        keys.append("_salt")
+        events = events.withColumn("_salt", F.pmod(F.hash("event_id"), F.lit(salts)))
+        cohort = cohort.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
     slice_days = max(window_days // 2 + 1, _SHORTEST_SLICE_DAYS)
 
     def slice_of(day: str) -> str:
@@ -113,10 +122,10 @@ def lookback_join(
         starts_in_time |= F.expr("start_date = index_date") & F.col("domain").isin(*index_day_domains)
     return (
         sliced(events, event_start, "end_date")
-        .join(sliced(cohort, window_start, "index_date"), ["person_id", "_slice"])
+        .join(sliced(cohort, window_start, "index_date"), keys)
         .where(starts_in_time & F.expr(f"end_date >= {window_start}"))
         .where(f"_slice = pmod({slice_of(f'greatest({event_start}, {window_start})')}, {_SLICE_CYCLE})")
-        .drop("_slice")
+        .drop("_slice", "_salt")
     )
 
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retrolens.workspace import matching_paths
+from retrolens.workspace import matching_paths, remove_own_folder
 
 # A version whose number is a multiple of this holds all rows, so a read never goes back further.
 FULL_VERSION_EVERY = 32
@@ -20,11 +20,20 @@ class KeyedTable:
 
     An upsert usually costs as much as its changes, not as much as the table. It never touches earlier
     versions, and it stays invisible until it is complete, so a stopped job loses nothing.
+
+    With ``retained_versions``, that many of the newest versions stay readable, and older ones are removed as
+    full versions supersede them. Only versions that this object created are removed, never an earlier run's.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
+    retained_versions: int | None = None
+    _created: list[int] = field(default_factory=list, init=False, repr=False, compare=False)
+
+    def __post_init__(self) -> None:
+        if self.retained_versions is not None and self.retained_versions < 2:
+            raise ValueError("Retain at least 2 versions: a batch that is run again needs the one before it.")
 
     def versions(self) -> list[int]:
         """The completed versions, oldest first."""
@@ -41,22 +50,34 @@ class KeyedTable:
         earlier = [number for number in stored if number < version]
         if earlier and version % FULL_VERSION_EVERY == 0:
             changes = self._newest(self._history(earlier).unionByName(changes.withColumn("version", F.lit(version))))
+        is_new = not matching_paths(self.spark, self.folder, f"version={version}")
         changes.write.parquet(self._path(version), mode="overwrite")
+        if is_new:
+            self._created.append(version)
+        if self.retained_versions:
+            self._remove_superseded([*earlier, version])
         return version
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after version ``as_of``."""
-        versions = [number for number in self.versions() if as_of is None or number <= as_of]
+        stored = self.versions()
+        versions = [number for number in stored if as_of is None or number <= as_of]
         if not versions:
             raise FileNotFoundError(f"No complete version of a table is stored at {self.folder}.")
+        if as_of is not None and versions[-1] < as_of < stored[-1]:
+            raise FileNotFoundError(f"Version {as_of} of the table at {self.folder} is not retained.")
         if versions[-1] % FULL_VERSION_EVERY == 0:
             return self.spark.read.parquet(self._path(versions[-1]))
         return self._newest(self._history(versions))
 
+    def _remove_superseded(self, versions: Sequence[int]) -> None:
+        oldest_needed = _last_full(versions[: 1 - self.retained_versions])
+        while self._created and self._created[0] < oldest_needed:
+            remove_own_folder(self.spark, self._path(self._created.pop(0)))
+
     def _history(self, versions: Sequence[int]) -> DataFrame:
         """The rows, with their ``version``, of the last full one of ``versions`` and of those after it."""
-        start = max((number for number in versions if number % FULL_VERSION_EVERY == 0), default=0)
-        paths = [self._path(number) for number in versions if number >= start]
+        paths = [self._path(number) for number in versions if number >= _last_full(versions)]
         return self.spark.read.option("basePath", self.folder).parquet(*paths)
 
     def _newest(self, history: DataFrame) -> DataFrame:
@@ -66,3 +87,7 @@ class KeyedTable:
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/version={version}"
+
+
+def _last_full(versions: Sequence[int]) -> int:
+    return max((number for number in versions if number % FULL_VERSION_EVERY == 0), default=0)

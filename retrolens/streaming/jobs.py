@@ -96,9 +96,13 @@ def maintain_latest_measurements(
     table: KeyedTable,
     run: StreamRun,
     window_days: int = DEFAULT_WINDOW_DAYS,
+    salts: int = 8,
 ) -> StreamingQuery:
-    """Keep the latest pre-index lab values of a stored cohort current; a resent result counts once."""
-    in_window = lookback_join(cohort, as_events(measurements, "measurement"), window_days)
+    """Keep the latest pre-index lab values of a stored cohort current; a resent result counts once.
+
+    A person's results of one period are dealt to ``salts`` join keys, which spreads a busy person.
+    """
+    in_window = lookback_join(cohort, as_events(measurements, "measurement"), window_days, salts=salts)
     return run.upsert(latest_values(in_window.dropDuplicates(["event_id", "index_date"])), table)
 
 

@@ -103,3 +103,15 @@ def test_an_unfinished_merge_is_invisible_and_is_redone(spark, tmp_path):
     assert_rows(table.read(), [(1, 0, day(0))])
     merge_lab_results(table, measurements(spark, RESULTS[1:]), OUTCOME)
     assert_rows(table.read(), MEMBERS)
+
+
+def test_retention_removes_only_superseded_versions_of_the_same_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FULL_VERSION_EVERY", 2)
+    KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(1).selectExpr("id", "0 AS batch"))
+    table = KeyedTable(spark, str(tmp_path), ["id"], retained_versions=2)
+    for batch in range(1, 5):
+        table.upsert(spark.range(batch, batch + 1).selectExpr("id", f"{batch} AS batch"))
+    assert table.versions() == [0, 2, 3, 4]
+    assert (table.read().count(), table.read(as_of=3).count()) == (5, 4)
+    with pytest.raises(FileNotFoundError, match="not retained"):
+        table.read(as_of=1)

@@ -34,6 +34,14 @@ def test_the_lookback_join_spreads_a_busy_person(session):
     assert busiest_share(lookback_join(cohort, events, window_days=1)) < 0.2
 
 
+def test_salts_spread_a_busy_persons_events_of_one_day_in_a_year_long_window(session):
+    days = ["DATE '2020-01-01' AS start_date", "DATE '2020-01-01' AS end_date"]
+    events = session.range(ROWS).selectExpr(f"{HOT_KEY} AS person_id", "id AS event_id", "id AS work", *days)
+    cohort = events.selectExpr("person_id", "start_date + 300 AS index_date").distinct()
+    salted = lookback_join(cohort, events, window_days=365, salts=8)
+    assert salted.count() == ROWS and busiest_share(salted) < 0.25
+
+
 def test_running_totals_spread_a_large_group(session):
     counts = session.range(ROWS).selectExpr(f"{HOT_KEY} % 7 AS run", "double(id) AS value", "1 AS n")
     totals = ordering.running_totals(counts, ["run"], "value", ordering.value_bounds(counts, "value"), ["n"])
