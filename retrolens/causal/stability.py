@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retrolens.functions.columns import double_literal
 from retrolens.operators.ordering import quantile_position
+from retrolens.workspace import checkpoint
 
 EDGE = ["graph_id", "source_feature", "target_feature"]
 
@@ -87,17 +88,27 @@ def possible_edges(weights: DataFrame) -> DataFrame:
     return sources.join(targets, "graph_id").where("source_feature != target_feature")
 
 
+def gather_edges(weights: DataFrame) -> DataFrame:
+    """A stored row per edge with the replicates it is ``seen_in`` and its sorted non-zero ``weights``.
+
+    This is the only pass over the weights. The functions below also accept its result in their place.
+    """
+    if "seen_in" in weights.columns:
+        return weights
+    non_zero = F.expr("sort_array(collect_list(nullif(weight, 0D))) AS weights")
+    return checkpoint(weights.groupBy(*EDGE).agg(F.collect_list("replicate").alias("seen_in"), non_zero))
+
+
 def edge_samples(weights: DataFrame, edges_where: Column | None = None) -> DataFrame:
     """Per edge: its sorted non-zero ``weights``, how many are ``negatives``, and the graph's ``replicates``."""
-    replicates = weights.groupBy("graph_id").agg(F.count_distinct("replicate").alias("replicates"))
-    stored = weights.where("weight != 0 AND source_feature != target_feature")
+    edges = gather_edges(weights)
+    cells = edges.selectExpr("graph_id", "explode(seen_in) AS replicate")
+    replicates = cells.groupBy("graph_id").agg(F.count_distinct("replicate").alias("replicates"))
+    stored = edges.where("size(weights) > 0 AND source_feature != target_feature")
     if edges_where is not None:
         stored = stored.where(edges_where)
-    return (
-        stored.groupBy(*EDGE)
-        .agg(F.expr("sort_array(collect_list(weight)) AS weights"), F.expr("count_if(weight < 0) AS negatives"))
-        .join(replicates, "graph_id")
-    )
+    samples = stored.selectExpr(*EDGE, "weights", "size(filter(weights, w -> w < 0)) AS negatives")
+    return samples.join(replicates, "graph_id")
 
 
 def stable_effects(
@@ -110,8 +121,9 @@ def stable_effects(
 
 def judge_all_edges(weights: DataFrame, rule: PruningRule = StabilityRule()) -> DataFrame:
     """The rule's statistics for every possible edge. An edge without a stored weight gets zeros."""
-    judged = rule.judge(edge_samples(weights))
-    return possible_edges(weights).join(judged, EDGE, "left").fillna(0.0, judged.columns[len(EDGE) :]).fillna(False)
+    edges = gather_edges(weights)
+    judged = rule.judge(edge_samples(edges))
+    return possible_edges(edges).join(judged, EDGE, "left").fillna(0.0, judged.columns[len(EDGE) :]).fillna(False)
 
 
 def _pruned(statistics: DataFrame, kept: Column) -> DataFrame:

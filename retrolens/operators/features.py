@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retrolens.functions.columns import number_array, quoted
+from retrolens.functions.columns import among, number_array, quoted
 from retrolens.functions.scalars import age_in_years, ratio
 from retrolens.operators.cohorts import DEFAULT_WINDOW_DAYS
 from retrolens.operators.lookback import FEATURE_DOMAINS, clinical_events, domain_events, lookback_join
@@ -75,15 +75,17 @@ def lookback_features(
     """
     members = cohort.select(*MEMBER_KEY)
     features = cohort
-    zero_when_unseen = [name for name, (domain, _) in concepts.columns().items() if domain != "measurement"]
     burden_columns = [*BURDEN_COUNTS, DAYS_OBSERVED] if burden else []
     if burden or concepts.columns():
         seen = _event_features(members, tables, concepts, window_days, burden)
         features = features.join(seen, MEMBER_KEY, "left")
     if burden:
         features = features.join(days_observed(members, tables["observation_period"]), MEMBER_KEY, "left")
-    ordered = features.selectExpr(*map(quoted, [*cohort.columns, *burden_columns, *concepts.columns()]))
-    return fill_with_zero(ordered, [*burden_columns, *zero_when_unseen])
+    return features.selectExpr(
+        *map(quoted, cohort.columns),
+        *(f"coalesce({name}, 0) AS {name}" for name in burden_columns),
+        *(f"{_concept_feature(*concept)} AS {quoted(name)}" for name, concept in concepts.columns().items()),
+    )
 
 
 def _event_features(
@@ -101,21 +103,32 @@ def _event_features(
         events = _merge_by_day(events, with_visits=burden)
 
     aggregates = [
-        f"bigint(sum(IF(domain = '{domain}', {'value' if domain == 'visit' else 1}, 0))) AS {name}"
+        F.expr(f"bigint(sum(IF(domain = '{domain}', {'value' if domain == 'visit' else 1}, 0))) AS {name}")
         for name, domain in counted.items()
     ]
-    for name, (domain, concept) in concepts.columns().items():
-        matches = f"domain = '{domain}' AND concept_id = {concept}"
-        latest_value, flag = f"max_by(value, IF({matches}, day, NULL))", f"max(IF({matches}, 1, 0))"
-        aggregates.append(f"{latest_value if domain == 'measurement' else flag} AS {quoted(name)}")
-    return (
+    # A member's listed events are gathered once per domain, so an event's cost does not grow with the lists.
+    for domain, listed in concepts.by_domain().items():
+        item = F.struct("day", "concept_id", "value") if domain == "measurement" else F.col("concept_id")
+        items = F.collect_list(F.when((F.col("domain") == domain) & among("concept_id", listed), item))
+        aggregates.append(F.sort_array(items, asc=False).alias(f"_{domain}"))
+    seen = (
         lookback_join(broadcast_if_small(members, size), events, window_days)
         .withColumn("day", F.expr("IF(domain = 'measurement', start_date, NULL)"))
         .groupBy(*MEMBER_KEY, "domain", "concept_id", "day")
         .agg(F.max("value").alias("value"))
         .groupBy(*MEMBER_KEY)
-        .agg(*map(F.expr, aggregates))
+        .agg(*aggregates)
     )
+    if not concepts.measurement:
+        return seen
+    return seen.withColumns({"_values": F.col("_measurement.value"), "_measurement": F.col("_measurement.concept_id")})
+
+
+def _concept_feature(domain: str, concept: int) -> str:
+    """SQL for a concept's column, from a member's lists. A lab test is listed with its latest day first."""
+    if domain == "measurement":
+        return f"get(_values, int(array_position(_measurement, {concept}L)) - 1)"
+    return f"int(array_contains(_{domain}, {concept}L) <=> true)"
 
 
 def _merge_by_day(events: DataFrame, with_visits: bool) -> DataFrame:
@@ -133,16 +146,23 @@ def _merge_by_day(events: DataFrame, with_visits: bool) -> DataFrame:
 
 
 def days_observed(members: DataFrame, periods: DataFrame) -> DataFrame:
-    """Days since the earliest start among the periods that contain the index date, where there is one."""
-    longest = periods.groupBy("person_id", F.col("observation_period_start_date").alias("start_date")).agg(
-        F.max("observation_period_end_date").alias("end_date")
+    """Days since the earliest start among the periods that contain the index date, where there is one.
+
+    Index dates are not joined to periods. Going back in time, a running minimum holds the earliest start of the
+    periods that end no earlier. A person has one row per day at most, however many periods were recorded.
+    """
+    ends = periods.selectExpr(
+        "person_id", "observation_period_end_date AS day", "observation_period_start_date AS start", "false AS indexed"
     )
-    return (
-        members.join(longest, "person_id")
-        .where("index_date BETWEEN start_date AND end_date")
-        .groupBy(*MEMBER_KEY)
-        .agg(F.max(F.datediff("index_date", "start_date")).alias(DAYS_OBSERVED))
+    days = (
+        ends.union(members.selectExpr(*MEMBER_KEY, "NULL", "true"))
+        .groupBy("person_id", "day")
+        .agg(F.min("start").alias("start"), F.max("indexed").alias("indexed"))
     )
+    later = Window.partitionBy("person_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+    observed = days.withColumn(DAYS_OBSERVED, F.datediff("day", F.min("start").over(later)))
+    indexed = observed.where(f"indexed AND {DAYS_OBSERVED} >= 0")
+    return indexed.selectExpr("person_id", "day AS index_date", DAYS_OBSERVED)
 
 
 def with_demographics(cohort: DataFrame, person: DataFrame) -> DataFrame:

@@ -65,14 +65,16 @@ def evaluate(
     """Per group: ``scored_rows``, confusion counts, exact ROC AUC, average precision and all rates.
 
     ``auc`` counts ties as half and is null without both classes. ``pr_auc`` is the step sum, not
-    interpolated; leaving it out saves a join. Both use only rows with a ``y_prob``. ``bounds``, if
-    known from ``value_bounds``, saves a pass over ``scored``.
+    interpolated; leaving it out saves a join. Both use only rows with a ``y_prob``. ``scored`` is read
+    once. ``bounds``, if known from ``value_bounds``, saves a pass over the counts per score.
     """
-    if bounds is None:
-        bounds = value_bounds(scored, "y_prob")
     per_score = confusion_counts(scored, [*groups, "y_prob"]).selectExpr(
         "*", "IF(y_prob IS NULL, 0, tp + fn) AS pos", "IF(y_prob IS NULL, 0, tn + fp) AS neg"
     )
+    if bounds is None or average_precision:
+        per_score = checkpoint(per_score)
+    if bounds is None:
+        bounds = value_bounds(per_score, "y_prob")
     measures = [
         "sum(pos + neg) AS scored_rows",
         *(f"sum({cell}) AS {cell}" for cell in CONFUSION_CELLS),
@@ -140,6 +142,11 @@ def metric_by_feature_count(evaluations: DataFrame, metric: str = "auc") -> Data
     return curve.withColumn("peak", peak).select(*curve.columns, "peak.*")
 
 
+def rescaled(score: str, low: str, high: str) -> str:
+    """SQL that moves a decision score from the range between ``low`` and ``high`` to that from 0 to 1."""
+    return f"({score} - {low}) / ({high} - {low} + {_RANGE_GUARD}D)"
+
+
 def with_probabilities(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add a ``probability`` from 0 to 1 to every row, and the ``method`` that gave it.
 
@@ -150,7 +157,7 @@ def with_probabilities(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     ranges = broadcast_if_small(checkpoint(ranges.select(F.struct(*groups).alias("_group"), "_low", "_high")))
     return keyed.join(ranges, "_group").selectExpr(
         *scored.columns,
-        f"coalesce(y_prob, (decision_score - _low) / (_high - _low + {_RANGE_GUARD}D), 0D) AS probability",
+        f"coalesce(y_prob, {rescaled('decision_score', '_low', '_high')}, 0D) AS probability",
         """CASE WHEN y_prob IS NOT NULL THEN 'probability'
                 WHEN decision_score IS NOT NULL THEN 'rescaled'
                 ELSE 'none' END AS method""",

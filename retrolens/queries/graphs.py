@@ -11,6 +11,7 @@ from retrolens.causal.priors import DRUGS, Prior
 from retrolens.causal.stability import (
     EDGE,
     IntervalRule,
+    gather_edges,
     graph_variables,
     judge_all_edges,
     possible_edges,
@@ -51,7 +52,7 @@ def all_effects_ranked(spark: SparkSession, folder: str) -> DataFrame:
 
 def effects_to_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """Each graph's variables ranked by the size of their direct effect on the outcome, also written as CSV."""
-    weights = _weights(spark, folder)
+    weights = gather_edges(_weights(spark, folder))
     stable = stable_effects(weights, edges_where=F.col("target_feature") == OUTCOME)
     causes = checkpoint(effects.rank_causes(stable, graph_variables(weights), OUTCOME))
     write_csv(causes, f"{new_folder(spark, 'effects')}/effects_on_outcome.csv")
@@ -60,7 +61,7 @@ def effects_to_outcome(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_parents(spark: SparkSession, folder: str) -> DataFrame:
     """For every drug, the outcome's direct causes beside their effect on that drug."""
-    weights = _weights(spark, folder)
+    weights = gather_edges(_weights(spark, folder))
     stable = stable_effects(weights, edges_where=_into_drug_or_outcome())
     return effects.shared_parents(stable, graph_variables(weights), OUTCOME)
 
