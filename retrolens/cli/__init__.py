@@ -13,6 +13,7 @@ from retrolens.session import build_session
 
 COMMANDS = (
     clinical.load,
+    clinical.sql,
     clinical.cohorts,
     clinical.update_cohort,
     clinical.build,
@@ -28,6 +29,7 @@ COMMANDS = (
     causal.graph,
     causal.effects,
     causal.drug_report,
+    causal.risks,
     causal.study,
     streams.stream_cohort,
     streams.stream_labs,

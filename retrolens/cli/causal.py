@@ -14,6 +14,7 @@ from retrolens.cli.options import DATA, LABEL, OUTPUT, command, option
 from retrolens.models.config import TrainingConfig
 from retrolens.plans.causal import bootstrap_effects, causal_variables, report_on_drug, single_graph
 from retrolens.plans.dataset import DATASET_SOURCES
+from retrolens.plans.risks import report_adjusted_risks
 from retrolens.plans.study import Study, run_study
 from retrolens.sources.files import read_dataset, write_csv
 
@@ -94,3 +95,16 @@ def study(spark: SparkSession, arguments: Namespace) -> DataFrame:
     tables, training = options.source_tables(spark, arguments, DATASET_SOURCES), TrainingConfig.load(arguments.config)
     whole = Study(options.dataset_spec(arguments), training, *_bootstrap(arguments), arguments.dependence_feature)
     return run_study(tables, whole, arguments.output, options.result_store(spark, arguments))
+
+
+@command(
+    DATA,
+    LABEL,
+    OUTPUT,
+    option("--drugs", nargs="+", required=True, help="columns that are 1 for the exposed"),
+    option("--confounders", nargs="+", required=True, help="numeric columns to balance"),
+)
+def risks(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Estimate each drug's risk ratio with the confounders balanced by weighting."""
+    dataset = read_dataset(spark, arguments.data, label=arguments.label)
+    return report_adjusted_risks(dataset, arguments.drugs, arguments.confounders, arguments.output, arguments.label)

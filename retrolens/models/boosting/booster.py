@@ -1,8 +1,9 @@
-"""The settings of one boosted model, and which of its trees grow in which pass over the rows."""
+"""The settings of one boosted model, and which rows and slots each of its trees sees."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,13 +13,7 @@ MAX_DEPTH = 12
 
 @dataclass(frozen=True)
 class Booster:
-    """One model to fit. It sees no row of ``held_out_fold``, and only ``slots`` if they are given.
-
-    A pass grows a tree by one level. With ``overlap_trees``, a new tree starts in every pass while
-    the earlier ones are still growing, so a fit takes ``n_estimators + max_depth - 1`` passes instead
-    of their product. Upper splits then see gradients that are a few trees old; leaf values always
-    see the current ones.
-    """
+    """One model to fit. It sees no row of ``held_out_fold``, and only ``slots`` if they are given."""
 
     n_estimators: int = 100
     max_depth: int = 6
@@ -28,7 +23,6 @@ class Booster:
     min_child_weight: float = 1.0
     reg_lambda: float = 1.0
     max_bin: int = 256
-    overlap_trees: bool = True
     seed: int = 0
     class_weights: tuple[float, float] = (1.0, 1.0)
     base_margin: float = 0.0
@@ -41,29 +35,10 @@ class Booster:
         if not (0 < self.subsample <= 1 and 0 < self.colsample_bytree <= 1):
             raise ValueError("subsample and colsample_bytree must be above 0 and at most 1.")
 
-    @property
-    def passes_between_trees(self) -> int:
-        """How many passes after a tree's start the next one starts."""
-        return 1 if self.overlap_trees else self.max_depth
-
-    @property
-    def passes(self) -> int:
-        """How many passes the whole fit takes."""
-        return (self.n_estimators - 1) * self.passes_between_trees + self.max_depth
-
-    def growing(self, step: int) -> dict[int, int]:
-        """Level to the tree that grows that level in pass ``step``. No two trees are on one level."""
-        trees = {}
-        for level in range(self.max_depth):
-            tree, remainder = divmod(step - level, self.passes_between_trees)
-            if remainder == 0 and 0 <= tree < self.n_estimators:
-                trees[level] = tree
-        return trees
-
-    def skipped_rows(self, tree: int, row_hashes: np.ndarray) -> np.ndarray:
-        """Which rows lie outside a tree's ``subsample``. Any task gives the same answer for a row."""
+    def row_sample(self, tree: int) -> Callable[[np.ndarray], np.ndarray]:
+        """A test of row hashes for a tree's ``subsample``. Any task gives the same answer for a row."""
         multiplier = np.random.SeedSequence([self.seed, tree]).generate_state(1, np.uint64) | 1
-        return row_hashes * multiplier > int(self.subsample * 2**64) - 1
+        return lambda row_hashes: row_hashes * multiplier <= int(self.subsample * 2**64) - 1
 
     def usable_slots(self, tree: int, slot_count: int) -> np.ndarray:
         """For each slot, whether a tree may split on it."""

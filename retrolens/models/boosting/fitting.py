@@ -1,16 +1,17 @@
-"""The Spark job that fits boosted models: one aggregation over the cached rows per pass.
+"""The Spark job that fits boosted models: one aggregation over the cached rows per level of each tree.
 
-Each row's progress is cached with it and checkpointed to the shared folder at intervals, so a lost
-executor costs only the passes since the last checkpoint.
+Trees grow one after another, and all models grow theirs in the same passes. As in MLlib, the rows' log-odds
+are cached after each tree and checkpointed at intervals, so a lost executor costs only the last few trees.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import starmap
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -18,26 +19,21 @@ from pyspark.sql import DataFrame
 
 from retrolens.models.boosting.bins import Bins, learn_bins
 from retrolens.models.boosting.booster import Booster
-from retrolens.models.boosting.gradients import Block, advance, begin, binned_blocks, gradient_sums
+from retrolens.models.boosting.gradients import Block, Levels, add_trees, begin, binned_blocks, gradient_sums
 from retrolens.models.boosting.splits import assemble, best_splits
 from retrolens.models.trees import TreeEnsemble
-from retrolens.operators.blocks import cached_blocks, short_task
+from retrolens.operators.blocks import cached_blocks
 from retrolens.workspace import shared_folder
 
 _MOST_MODELS_AT_ONCE = 256
-_PASSES_PER_CHECKPOINT = 32
-_ROW_LEVELS_WORTH_A_TASK = 1_000_000
+_TREES_PER_CHECKPOINT = 20
+_ROW_MODELS_WORTH_A_TASK = 75_000
 # However few the rows, a model's sums and splits take about as long as this many would.
-_ROWS_OF_FIXED_COST = 20_000
-# Storing the rows' progress takes as long as moving this many rows down a level.
-_ROW_LEVELS_PER_STORE = 10_000_000
-_BYTES_WORTH_A_SHUFFLE = 2 << 20
-_BYTES_WORTH_A_REDUCER = 8 << 20
-_PARTS_PER_REDUCER = 64
+_ROWS_OF_FIXED_COST = 10_000
+_BYTES_WORTH_A_SHUFFLE = 4 << 20
 
-Splits = dict[int, np.ndarray]
-# A key that encodes a part of the rows and a model, with the places and values of its non-zero sums.
-KeyedSums = tuple[int, tuple[np.ndarray, np.ndarray]]
+# A model's number with its sums or its splits.
+OfModel = tuple[int, np.ndarray]
 
 
 def fit_boosters(packed: DataFrame, row_count: int, boosters: Sequence[Booster]) -> list[TreeEnsemble]:
@@ -63,123 +59,98 @@ def _fit_on_bins(
     with cached_blocks(packed, partial(binned_blocks, bins)) as binned:
         for first in range(0, len(ordered), _MOST_MODELS_AT_ONCE):
             batch = ordered[first : first + _MOST_MODELS_AT_ONCE]
-            history = _grow(binned, row_count, batch, bins.first_cells())
-            for model, booster in enumerate(batch):
-                fitted[booster] = assemble(booster, [splits[model] for splits in history[: booster.passes]], bins)
+            blocks, trees = _with_models(binned, row_count, batch), defaultdict(list)
+            for model, splits in _boost(blocks, binned.getNumPartitions(), batch, bins.first_cells()):
+                trees[model].append(splits)
+            fitted |= {booster: assemble(booster, np.stack(trees[model]), bins) for model, booster in enumerate(batch)}
     return fitted
 
 
-def _grow(binned: RDD[Block], row_count: int, boosters: Sequence[Booster], first_cells: np.ndarray) -> list[Splits]:
-    """The splits that each pass chose for each model."""
+def _with_models(binned: RDD[Block], row_count: int, boosters: Sequence[Booster]) -> RDD[Block]:
+    """The blocks with their first log-odds. Cores that the rows leave idle each take a share of the models."""
     parts = binned.getNumPartitions()
-    row_levels = max(row_count / parts, _ROWS_OF_FIXED_COST) * sum(booster.max_depth for booster in boosters)
-    # Cores that the rows leave idle each take a share of the models.
+    row_models = (row_count / parts + _ROWS_OF_FIXED_COST) * len(boosters)
     idle = binned.context.defaultParallelism // parts
-    shares = max(1, min(len(boosters), idle, math.ceil(row_levels / _ROW_LEVELS_WORTH_A_TASK)))
-    start = short_task(partial(_begin_share, boosters, parts, shares))
-    blocks = binned.context.union([binned] * shares).mapPartitionsWithIndex(start)
-    # Between two stores, every pass repeats the moves since the first. This interval minimises both costs together.
-    store_interval = math.ceil(math.sqrt(2 * _ROW_LEVELS_PER_STORE * shares / row_levels))
-
-    passes, move = _Passes(boosters, first_cells, parts), short_task(advance)
-    history: list[Splits] = []
-    stored, stored_step = [], 0
-    try:
-        for step in range(max(booster.passes for booster in boosters)):
-            is_milestone = (step + 1) % _PASSES_PER_CHECKPOINT == 0
-            if is_milestone or step - stored_step >= store_interval:
-                blocks, stored_step = blocks.mapPartitions(partial(move, history[stored_step:])), step
-                stored.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-                if is_milestone:
-                    blocks.checkpoint()
-            history.append(passes.run(step, blocks, history[stored_step:]))
-            if len(stored) > 1:
-                stored.pop(0).unpersist()
-    finally:
-        for cached in stored:
-            cached.unpersist()
-    return history
-
-
-class _Passes:
-    """Runs passes for some models over rows in some number of ``parts``.
-
-    Sums are keyed by ``part * models + model``, so that hash partitioning deals the models in turn.
-    """
-
-    def __init__(self, boosters: Sequence[Booster], first_cells: np.ndarray, parts: int) -> None:
-        shapes = [(2**booster.max_depth - 1, first_cells[-1]) for booster in boosters]
-        self._models, self._parts = len(boosters), parts
-        self._bytes_per_part = sum(map(math.prod, shapes)) * np.dtype(complex).itemsize
-        self._sum = short_task(partial(_partition_sums, boosters, first_cells, parts))
-        self._merge = short_task(lambda entries: starmap(_non_zero, _add_up(shapes, entries)))
-        self._choose_here = partial(_choose_splits, boosters, first_cells, shapes)
-        self._choose = short_task(self._choose_here)
-
-    def run(self, step: int, blocks: RDD[Block], unapplied: Sequence[Splits]) -> Splits:
-        """The splits of pass ``step``, from blocks that have yet to see the splits in ``unapplied``."""
-        sums, parts = blocks.mapPartitionsWithIndex(partial(self._sum, step, unapplied)), self._parts
-        if parts > 1 and parts * self._bytes_per_part <= _BYTES_WORTH_A_SHUFFLE:
-            return dict(self._choose_here(step, _join_parts(self._models, parts, sums.collect())))
-        while parts > 1:
-            reducers = min(math.ceil(parts * self._bytes_per_part / _BYTES_WORTH_A_REDUCER), sums.getNumPartitions())
-            parts = math.ceil(parts / _PARTS_PER_REDUCER)
-            sums = sums.mapPartitions(partial(_join_parts, self._models, _PARTS_PER_REDUCER)).partitionBy(reducers)
-            if parts > 1:
-                sums = sums.mapPartitions(self._merge)
-        chosen = sums.mapPartitions(partial(self._choose, step))
-        splits = chosen.collectAsMap()
-        # Left to the garbage collector, the shuffle files of hundreds of passes could fill the executors' disks.
-        chosen.cleanShuffleDependencies()
-        return splits
-
-
-def _begin_share(
-    boosters: Sequence[Booster], parts: int, shares: int, partition: int, blocks: Iterable[Block]
-) -> Iterator[Block]:
-    dealt = dict(list(enumerate(boosters))[partition // parts :: shares])
-    return (begin(dealt, block) for block in blocks)
-
-
-def _partition_sums(
-    boosters: Sequence[Booster],
-    first_cells: np.ndarray,
-    parts: int,
-    step: int,
-    unapplied: Sequence[Splits],
-    partition: int,
-    blocks: Iterable[Block],
-) -> Iterator[KeyedSums]:
-    for model, sums in gradient_sums(boosters, step, first_cells, list(advance(unapplied, blocks))):
-        yield _non_zero(partition % parts * len(boosters) + model, sums)
+    shares = max(1, min(len(boosters), idle, math.ceil(row_models / _ROW_MODELS_WORTH_A_TASK)))
+    dealt = [dict(list(enumerate(boosters))[share::shares]) for share in range(shares)]
+    return binned.context.union([binned.map(partial(begin, models)) for models in dealt])
 
 
-def _non_zero(key: int, sums: np.ndarray) -> KeyedSums:
-    places = np.flatnonzero((sums.real != 0) | (sums.imag != 0))
-    return key, (places.astype(np.uint32), sums.take(places))
+class _Pass(NamedTuple):
+    """The pass that adds a level to the ``growing`` trees, which are those of number ``tree``."""
 
+    boosters: Sequence[Booster]
+    first_cells: np.ndarray
+    tree: int
+    growing: Mapping[int, Levels]
 
-def _join_parts(models: int, parts_per_key: int, entries: Iterable[KeyedSums]) -> Iterator[KeyedSums]:
-    for key, sums in entries:
-        part, model = divmod(key, models)
-        yield part // parts_per_key * models + model, sums
+    def sums(self, partition: Iterable[Block]) -> Iterator[OfModel]:
+        blocks, cells = list(partition), self.first_cells[-1]
+        for model in self.growing.keys() & _models_of(blocks):
+            yield model, gradient_sums(model, self.boosters[model], self.tree, self.growing[model], cells, blocks)
 
+    def choose(self, totals: OfModel) -> OfModel:
+        model, sums = totals
+        return model, best_splits(self.boosters[model], self.tree, self.first_cells, sums)
 
-def _add_up(shapes: Sequence[tuple[int, int]], entries: Iterable[KeyedSums]) -> Iterable[tuple[int, np.ndarray]]:
-    totals: dict[int, np.ndarray] = {}
-    for key, (places, amounts) in entries:
-        if key not in totals:
-            totals[key] = np.zeros(shapes[key % len(shapes)], complex)
-        totals[key].reshape(-1)[places.astype(int)] += amounts
-    return totals.items()
 
-
-def _choose_splits(
+def _boost(blocks: RDD[Block], parts: int, boosters: Sequence[Booster], first_cells: np.ndarray) -> list[OfModel]:
+    """The splits of each tree of each model, earlier trees first. The rows lie in so many ``parts``."""
+    if parts == 1:
+        return blocks.mapPartitions(partial(_boost_one_part, boosters, first_cells)).collect()
+    cached, found = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], []
+    try:
+        for tree in range(max(booster.n_estimators for booster in boosters)):
+            run = partial(_aggregate, cached[-1], parts)
+            trees = _grow_trees(boosters, range(len(boosters)), first_cells, tree, run)
+            found += [(model, np.concatenate(levels)) for model, levels in trees.items()]
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+            cached.append(cached[-1].map(partial(add_trees, trees)).persist(StorageLevel.MEMORY_AND_DISK))
+            if (tree + 1) % _TREES_PER_CHECKPOINT == 0:
+                cached[-1].checkpoint()
+    finally:
+        for rows in cached:
+            rows.unpersist()
+    return found
+
+
+def _aggregate(blocks: RDD[Block], parts: int, step: _Pass) -> list[OfModel]:
+    """Run a pass as a Spark job. Sums too small to be worth a shuffle are added up without one."""
+    sums, nodes = blocks.mapPartitions(step.sums), sum(1 << len(levels) for levels in step.growing.values())
+    if parts * nodes * step.first_cells[-1] * np.dtype(complex).itemsize <= _BYTES_WORTH_A_SHUFFLE:
+        return list(map(step.choose, sums.reduceByKeyLocally(np.add).items()))
+    chosen = sums.reduceByKey(np.add, min(len(step.boosters), blocks.getNumPartitions())).map(step.choose)
+    splits = chosen.collect()
+    # Left to the garbage collector, the shuffle files of hundreds of passes could fill the executors' disks.
+    chosen.cleanShuffleDependencies()
+    return splits
+
+
+def _boost_one_part(boosters: Sequence[Booster], first_cells: np.ndarray, part: Iterable[Block]) -> Iterator[OfModel]:
+    """Rows too few for a second partition have no sums to exchange, so their passes need no job each."""
+    blocks = list(part)
+    for tree in range(max(booster.n_estimators for booster in boosters)):
+        models = _models_of(blocks)
+        trees = _grow_trees(boosters, models, first_cells, tree, lambda step: map(step.choose, step.sums(blocks)))
+        blocks[:] = map(partial(add_trees, trees), blocks)
+        yield from ((model, np.concatenate(levels)) for model, levels in trees.items())
+
+
+def _grow_trees(
     boosters: Sequence[Booster],
+    models: Iterable[int],
     first_cells: np.ndarray,
-    shapes: Sequence[tuple[int, int]],
-    step: int,
-    entries: Iterable[KeyedSums],
-) -> Iterator[tuple[int, np.ndarray]]:
-    for model, sums in _add_up(shapes, entries):
-        yield model, best_splits(boosters[model], step, first_cells, sums)
+    tree: int,
+    run: Callable[[_Pass], Iterable[OfModel]],
+) -> dict[int, Levels]:
+    """Tree number ``tree`` of each of the ``models`` that has one, level by level."""
+    trees = {model: [] for model in models if tree < boosters[model].n_estimators}
+    while growing := {model: levels for model, levels in trees.items() if len(levels) < boosters[model].max_depth}:
+        for model, splits in run(_Pass(boosters, first_cells, tree, growing)):
+            trees[model].append(splits)
+    return trees
+
+
+def _models_of(blocks: Sequence[Block]) -> set[int]:
+    return {model for block in blocks for model in block.margins}

@@ -1,4 +1,4 @@
-"""The map side of a boosting pass: move a partition's rows down their trees and sum their gradients.
+"""The map side of a boosting pass: find each row's node in the growing tree and sum the gradients.
 
 A gradient and its hessian travel as the real and imaginary part of one complex number, so that one
 addition serves both. They are rounded to whole ``GRADIENT_UNITS``, which makes their sums exact and
@@ -14,32 +14,30 @@ from typing import NamedTuple
 import numpy as np
 
 from retrolens.models.boosting.bins import LOWEST_BIN, Bins
-from retrolens.models.boosting.booster import Booster, level_nodes
+from retrolens.models.boosting.booster import Booster
 from retrolens.models.trees import sigmoid
 from retrolens.operators.blocks import Columns, lookup
 
 GRADIENT_UNITS = 2.0**20
 
-_ROWS_PER_BLOCK = 10_000
-# Levels are summed together, by their combination of nodes, while the sums fit in a processor's cache.
-_MOST_JOINT_CELLS = 100_000
-
-
-class Progress(NamedTuple):
-    """One model's log-odds for each row, and per level the row's node in it, counted from the left."""
+# The splits of a tree, or of its upper part: an array per level.
+Levels = Sequence[np.ndarray]
 
-    margins: np.ndarray
-    places: np.ndarray
+_ROWS_PER_BLOCK = 10_000
 
 
 class Block(NamedTuple):
-    """Some thousand binned rows of one fold, with the ``progress`` of the models that learn from them."""
+    """Some thousand binned rows of one fold, with their log-odds under each model that learns from them.
+
+    ``entries`` has the rows, and under them the cells, of the values that have to be summed.
+    """
 
     fold: int
     bins: np.ndarray
+    entries: np.ndarray
     labels: np.ndarray
     row_hashes: np.ndarray
-    progress: Mapping[int, Progress]
+    margins: Mapping[int, np.ndarray]
 
 
 def binned_blocks(bins: Bins, partition: Iterable[Columns]) -> Iterator[Block]:
@@ -51,58 +49,11 @@ def binned_blocks(bins: Bins, partition: Iterable[Columns]) -> Iterator[Block]:
     for fold in np.unique(folds).tolist():
         members = np.flatnonzero(folds == fold)
         for rows in np.array_split(members, math.ceil(len(members) / _ROWS_PER_BLOCK)):
-            yield Block(fold, binned[rows], labels[rows] == 1, row_hashes[rows].view(np.uint64), {})
-
-
-def begin(boosters: Mapping[int, Booster], block: Block) -> Block:
-    """Place the block's rows at the root of each model that may see them."""
-    size, progress = len(block.bins), {}
-    for model, booster in boosters.items():
-        if booster.held_out_fold != block.fold:
-            places = np.zeros((booster.max_depth, size), np.min_scalar_type(2**booster.max_depth - 1))
-            progress[model] = Progress(np.full(size, booster.base_margin, np.float32), places)
-    return block._replace(progress=progress)
-
-
-def advance(passes: Sequence[Mapping[int, np.ndarray]], blocks: Iterable[Block]) -> Iterator[Block]:
-    """Apply the splits that some passes chose for each model. A model without any is done and is dropped."""
-    for block in blocks:
-        progress, row_starts = block.progress, np.arange(0, block.bins.size, block.bins.shape[1])
-        for splits in passes:
-            models = progress.keys() & splits.keys()
-            progress = {model: _descend(block.bins, row_starts, progress[model], splits[model]) for model in models}
-        yield block._replace(progress=progress)
-
-
-def _descend(bins: np.ndarray, row_starts: np.ndarray, progress: Progress, splits: np.ndarray) -> Progress:
-    """Move the rows one level down in every growing tree; the deepest tree adds its leaves to the margins."""
-    margins, places = progress
-    nodes = places + (2 ** np.arange(len(places))[:, None] - 1)
-    seen = lookup(bins, lookup(splits["slot"].astype(int), nodes) + row_starts)
-    # Bins are unsigned, so taking 1 from the missing bin makes it the highest.
-    shift = splits["missing_right"]
-    children = 2 * places + (seen - lookup(shift, nodes) > lookup(splits["bin"] - shift, nodes))
-    leaves = lookup(splits["values"][level_nodes(len(places) - 1)], children[-1])
-    return Progress(margins + leaves, np.concatenate([places[:1], children[:-1]]))
+            entries = _counted_entries(binned[rows], bins.first_cells())
+            yield Block(fold, binned[rows], entries, labels[rows] == 1, row_hashes[rows].view(np.uint64), {})
 
 
-def gradient_sums(
-    boosters: Sequence[Booster], step: int, first_cells: np.ndarray, blocks: Sequence[Block]
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each growing model's sums over ``blocks``, as a ``[node, cell]`` matrix."""
-    cells = first_cells[-1]
-    entries = [_counted_entries(block.bins, first_cells) for block in blocks]
-    for model in sorted({model for block in blocks for model in block.progress}):
-        booster = boosters[model]
-        if step < booster.passes:
-            tally = _Tally(booster, step, cells)
-            for block, (rows, row_cells) in zip(blocks, entries):
-                if model in block.progress:
-                    tally.add(block, block.progress[model], rows, row_cells)
-            yield model, tally.by_node()
-
-
-def _counted_entries(bins: np.ndarray, first_cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _counted_entries(bins: np.ndarray, first_cells: np.ndarray) -> np.ndarray:
     """The row and the cell of the values that have to be summed.
 
     The first slot gives each node's total. The lowest bin of the others follows from that total and
@@ -110,58 +61,51 @@ def _counted_entries(bins: np.ndarray, first_cells: np.ndarray) -> tuple[np.ndar
     """
     counted = bins != LOWEST_BIN
     counted[:, 0] = True
-    entries = np.flatnonzero(counted)
-    rows = entries // bins.shape[1]
-    return rows, lookup(first_cells, entries - rows * bins.shape[1]) + lookup(bins, entries)
+    rows, slots = np.nonzero(counted)
+    smallest_type = np.min_scalar_type(max(len(bins), first_cells[-1]))
+    return np.stack([rows, first_cells[slots] + bins[rows, slots]]).astype(smallest_type)
+
 
+def begin(boosters: Mapping[int, Booster], block: Block) -> Block:
+    """Give the block's rows the first log-odds of each model that may see them."""
+    seeing = {model: booster for model, booster in boosters.items() if booster.held_out_fold != block.fold}
+    size = len(block.bins)
+    return block._replace(margins={model: np.full(size, seeing[model].base_margin, np.float32) for model in seeing})
 
-class _Tally:
-    """One model's sums in one pass.
 
-    The growing trees share their gradients. Summing once by the combination of nodes on several
-    levels, and then adding up over the other levels, therefore gives each level's own sums.
-    """
+def add_trees(trees: Mapping[int, Levels], block: Block) -> Block:
+    """Add each model's finished tree to its log-odds. A model without one is done and is dropped."""
+    margins = {
+        model: block.margins[model] + lookup(trees[model][-1]["values"], _places(block.bins, trees[model]))
+        for model in block.margins.keys() & trees.keys()
+    }
+    return block._replace(margins=margins)
 
-    def __init__(self, booster: Booster, step: int, cells: int) -> None:
-        self._booster, self._trees, self._cells = booster, booster.growing(step), cells
-        # Under subsampling, a level has one more place, for the rows that its tree skips.
-        widths = {level: 2**level + (booster.subsample < 1) for level in self._trees}
-        groups: list[list[int]] = []
-        for level in sorted(widths, reverse=True):
-            room = _MOST_JOINT_CELLS / (widths[level] * cells)
-            fitting = [levels for levels in groups if math.prod(map(widths.get, levels)) <= room]
-            if fitting:
-                fitting[-1].append(level)
-            else:
-                groups.append([level])
-        self._joints = [(levels, np.zeros((*map(widths.get, levels), cells), complex)) for levels in groups]
-
-    def add(self, block: Block, progress: Progress, rows: np.ndarray, row_cells: np.ndarray) -> None:
-        amounts = lookup(self._gradients(block.labels, progress.margins), rows)
-        for levels, joint in self._joints:
-            combination = np.intp(0)
-            for level, width in zip(levels, joint.shape):
-                places = progress.places[level]
-                if self._booster.subsample < 1:
-                    skipped = self._booster.skipped_rows(self._trees[level], block.row_hashes)
-                    places = np.maximum(places, skipped * (width - 1))
-                combination = combination * width + places
-            keys = lookup(combination * self._cells, rows)
-            keys += row_cells
-            np.add.at(joint.reshape(-1), keys, amounts)
-
-    def by_node(self) -> np.ndarray:
-        sums = np.zeros((2**self._booster.max_depth - 1, self._cells), complex)
-        for levels, joint in self._joints:
-            for level in levels:
-                sums[level_nodes(level)] = joint.reshape(len(joint), -1, self._cells)[: 2**level].sum(axis=1)
-                joint = joint.sum(axis=0)
-        return sums
-
-    def _gradients(self, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
-        weights = lookup(np.float32(self._booster.class_weights) * GRADIENT_UNITS, labels)
-        probabilities = sigmoid(margins)
-        amounts = np.empty(len(labels), complex)
-        amounts.real = np.rint(weights * (probabilities - labels))
+
+def _places(bins: np.ndarray, levels: Levels) -> np.ndarray:
+    """Each row's node on the level below ``levels``, counted from the left."""
+    places, row_starts = np.zeros(len(bins), np.intp), np.arange(0, bins.size, bins.shape[1])
+    for splits in levels:
+        seen = lookup(bins, lookup(splits["slot"], places) + row_starts)
+        # Bins are unsigned, so taking 1 from the missing bin makes it the highest.
+        shift = splits["missing_right"]
+        places = 2 * places + (seen - lookup(shift, places) > lookup(splits["bin"] - shift, places))
+    return places
+
+
+def gradient_sums(
+    model: int, booster: Booster, tree: int, levels: Levels, cells: int, blocks: Sequence[Block]
+) -> np.ndarray:
+    """One model's sums over ``blocks`` for the level below ``levels``, as a ``[node, cell]`` matrix."""
+    sums = np.zeros(cells << len(levels), complex)
+    class_weights = np.float32(booster.class_weights) * GRADIENT_UNITS
+    is_drawn = booster.row_sample(tree)
+    for block in (block for block in blocks if model in block.margins):
+        weights = lookup(class_weights, block.labels) * is_drawn(block.row_hashes)
+        probabilities = sigmoid(block.margins[model])
+        amounts = np.empty(len(weights), complex)
+        amounts.real = np.rint(weights * (probabilities - block.labels))
         amounts.imag = np.rint(weights * probabilities * (1 - probabilities))
-        return amounts
+        rows, row_cells = block.entries.astype(np.intp)
+        np.add.at(sums, lookup(_places(block.bins, levels) * cells, rows) + row_cells, lookup(amounts, rows))
+    return sums.reshape(-1, cells)

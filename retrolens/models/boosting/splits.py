@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 
 from retrolens.models.boosting.bins import MAX_BINS, MISSING_BIN, Bins
@@ -25,7 +23,7 @@ SPLIT_TYPE = [
 _LEAST_GAIN = 1e-6
 
 
-def best_splits(booster: Booster, step: int, first_cells: np.ndarray, sums: np.ndarray) -> np.ndarray:
+def best_splits(booster: Booster, tree: int, first_cells: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """For every node of ``[node, cell]`` sums, the split that lowers the penalised loss most."""
     penalty = max(booster.reg_lambda * GRADIENT_UNITS, 1.0)
     least_cover = booster.min_child_weight * GRADIENT_UNITS
@@ -39,7 +37,7 @@ def best_splits(booster: Booster, step: int, first_cells: np.ndarray, sums: np.n
     left = totals[nodes, None] - right
     allowed = np.minimum(left.imag, right.imag) >= least_cover
     if booster.slots is not None or booster.colsample_bytree < 1:
-        allowed &= _usable_slots(booster, step, len(first_cells) - 1)[nodes].take(candidates["slot"], axis=1)
+        allowed &= booster.usable_slots(tree, len(first_cells) - 1)[candidates["slot"]]
     worths = (worth(left) + worth(right)) * allowed
     gains = (worths.max(axis=1) - worth(totals[nodes])) / GRADIENT_UNITS
     improved = gains > _LEAST_GAIN
@@ -70,20 +68,9 @@ def _candidates(first_cells: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray,
     return candidates, ends - running.take(cells, axis=1)
 
 
-def _usable_slots(booster: Booster, step: int, slot_count: int) -> np.ndarray:
-    usable = np.zeros((2**booster.max_depth - 1, slot_count), bool)
-    for level, tree in booster.growing(step).items():
-        usable[level_nodes(level)] = booster.usable_slots(tree, slot_count)
-    return usable
-
-
-def assemble(booster: Booster, passes: Sequence[np.ndarray], bins: Bins) -> TreeEnsemble:
-    """Put each tree together from the ``passes`` in which its levels were split."""
+def assemble(booster: Booster, splits: np.ndarray, bins: Bins) -> TreeEnsemble:
+    """The ensemble with these ``[tree, node]`` splits."""
     inner = 2**booster.max_depth - 1
-    levels = np.repeat(np.arange(booster.max_depth), 2 ** np.arange(booster.max_depth))
-    first_passes = np.arange(booster.n_estimators)[:, None] * booster.passes_between_trees
-    splits = np.stack(passes)[first_passes + levels, np.arange(inner)]
-
     heaps = np.zeros((booster.n_estimators, 2 * inner + 1), NODE_TYPE)
     for name in ("slot", "missing_right", "gain"):
         heaps[name][:, :inner] = splits[name]

@@ -5,17 +5,21 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.ml import Transformer
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retrolens.functions.columns import as_double, double_literal
+from retrolens.functions.columns import as_double, double_literal, quoted
 from retrolens.operators.preprocessing import Categories, ColumnSummary, one_hot
 
 ENCODED = "_features"
 
+# With more categories than this, the vectors for MLlib are sparse.
+MOST_DENSE_CATEGORIES = 64
+
 
 class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Fills and scales numeric columns, and one-hot encodes the others. Unseen categories become zeros.
@@ -34,10 +38,12 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return cls()._set(numeric=unchanged, categories=list(categories.items()), as_vector=False)
 
     @classmethod
-    def scaled(cls, summaries: Mapping[str, ColumnSummary], categories: Categories, scaler: str) -> FeatureEncoder:
-        """A vector for MLlib: a missing number is filled with its column's mean, and then ``scaler`` applies."""
+    def scaled(
+        cls, summaries: Mapping[str, ColumnSummary], categories: Categories, scaler: str, as_vector: bool = True
+    ) -> FeatureEncoder:
+        """A missing number is filled with its column's mean, and then ``scaler`` applies. MLlib needs a vector."""
         scaling = [(name, summary.mean, *summary.centre_and_spread(scaler)) for name, summary in summaries.items()]
-        return cls()._set(numeric=scaling, categories=list(categories.items()), as_vector=True)
+        return cls()._set(numeric=scaling, categories=list(categories.items()), as_vector=as_vector)
 
     def narrowed(self, features: Collection[str]) -> FeatureEncoder:
         """The encoder of only the slots that come from ``features``, in their present order."""
@@ -52,6 +58,15 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         flags = [name for name, values in self.getOrDefault(self.categories) for _ in values]
         return [*(name for name, *_ in self.getOrDefault(self.numeric)), *flags]
 
+    def slot_names(self) -> list[str]:
+        """A name for each slot: a numeric column's own, ``<column>=<category>``, or ``<column> missing``."""
+        flags = [
+            f"{name} missing" if value is None else f"{name}={value}"
+            for name, values in self.getOrDefault(self.categories)
+            for value in values
+        ]
+        return [*(name for name, *_ in self.getOrDefault(self.numeric)), *flags]
+
     def slots_of(self, features: Collection[str]) -> tuple[int, ...]:
         """The numbers of the slots that come from ``features``."""
         return tuple(slot for slot, name in enumerate(self.slots()) if name in features)
@@ -62,15 +77,34 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def values(self) -> Column:
         """The encoded row as an array of doubles."""
-        numbers = ", ".join(_filled_and_scaled(*entry) for entry in self.getOrDefault(self.numeric))
         flags = [one_hot(name, values) for name, values in self.getOrDefault(self.categories)]
-        return F.concat(F.expr(f"CAST(array({numbers}) AS array<double>)"), *flags)
+        return F.concat(self._numbers(), *flags)
+
+    def _numbers(self) -> Column:
+        numbers = ", ".join(_filled_and_scaled(*entry) for entry in self.getOrDefault(self.numeric))
+        return F.expr(f"CAST(array({numbers}) AS array<double>)")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         if not self.getOrDefault(self.as_vector):
             return dataset.withColumn(ENCODED, self.values())
-        size = {"ml_attr": {"num_attrs": len(self.slots())}}
-        return dataset.select("*", array_to_vector(self.values()).alias(ENCODED, metadata=size))
+        numbers = len(self.getOrDefault(self.numeric))
+        if len(self.slots()) - numbers <= MOST_DENSE_CATEGORIES:
+            return dataset.select("*", _sized_vector(self.values(), len(self.slots()), ENCODED))
+        # A row sets one slot per categorical column, so counting its categories as words gives a sparse vector.
+        columns = self.getOrDefault(self.categories)
+        words = [f"concat_ws('=', '{at}', CAST({quoted(name)} AS string))" for at, (name, _) in enumerate(columns)]
+        vocabulary = [
+            f"{at}" if value is None else f"{at}={value}" for at, (_, values) in enumerate(columns) for value in values
+        ]
+        parts = dataset.select("*", _sized_vector(self._numbers(), numbers, "_numbers"))
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, "_words", "_flags")
+        counted = counter.transform(parts.withColumn("_words", F.array(*map(F.expr, words))))
+        assembler = VectorAssembler(inputCols=["_numbers", "_flags"] if numbers else ["_flags"], outputCol=ENCODED)
+        return assembler.transform(counted).drop("_numbers", "_words", "_flags")
+
+
+def _sized_vector(values: Column, size: int, name: str) -> Column:
+    return array_to_vector(values).alias(name, metadata={"ml_attr": {"num_attrs": size}})
 
 
 def _filled_and_scaled(name: str, fill: float | None, centre: float, spread: float) -> str:

@@ -6,12 +6,13 @@ from collections.abc import Mapping
 
 from retrolens.models.families.base import Family
 from retrolens.models.families.boosted_trees import BoostedTrees
-from retrolens.models.families.mllib import GaussianNaiveBayes, Logistic, RandomForest
+from retrolens.models.families.mllib import GaussianNaiveBayes, LinearSvm, Logistic, RandomForest
 
 FAMILIES: Mapping[str, Family] = {
     "boosted_trees": BoostedTrees(),
     "random_forest": RandomForest(),
     "logistic": Logistic(),
+    "linear_svm": LinearSvm(),
     "naive_bayes": GaussianNaiveBayes(),
 }
 

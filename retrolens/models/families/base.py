@@ -33,21 +33,21 @@ class Validation(NamedTuple):
     """The outcome of cross-validating some trials.
 
     ``scores`` has each row's ``fold``, ``y_true`` and held-out ``probabilities``, one per trial.
-    ``refit`` takes a trial's number and gives its model of all rows.
+    ``refit`` takes the numbers of some trials and gives their models of all rows.
     """
 
     scores: DataFrame
-    refit: Callable[[int], PipelineModel]
+    refit: Callable[[Sequence[int]], list[PipelineModel]]
 
 
 class Family(ABC):
-    """A kind of classifier with its parameters' ``defaults``."""
+    """A kind of classifier with its parameters' ``defaults``. Any also takes a ``random_state`` of its own."""
 
     defaults: Setting
 
     def complete(self, setting: Setting) -> Setting:
         """``setting`` with defaults filled in. A mistake in it is reported before any work is done."""
-        unknown = sorted(set(setting) - set(self.defaults))
+        unknown = sorted(set(setting) - {*self.defaults, "random_state"})
         if unknown:
             raise ValueError(f"Unknown parameters {unknown}; choose from {', '.join(self.defaults)}.")
         if setting.get("class_weight") not in CLASS_WEIGHTS:

@@ -23,8 +23,8 @@ _ROWS_WORTH_A_TASK = 25_000
 class BoostedTrees(Family):
     """Boosted trees route missing values themselves and need no scaling.
 
-    All folds, all trials and their refits are fitted together, on categories and bins that are
-    learned, without labels, from the whole training set.
+    All folds and trials are fitted together, on categories and bins that are learned, without labels,
+    from the whole training set.
     """
 
     defaults = {
@@ -36,7 +36,6 @@ class BoostedTrees(Family):
         "min_child_weight": 1.0,
         "reg_lambda": 1.0,
         "max_bin": 256,
-        "overlap_trees": True,
         "class_weight": None,
     }
 
@@ -47,17 +46,19 @@ class BoostedTrees(Family):
 
     def cross_validate(self, training: TrainingSet, trials: Sequence[Trial]) -> Validation:
         encoder, packed = _encode(training)
-        seen = {fold: training.without(fold) for fold in [None, *training.folds()]}
+        seen = {fold: training.without(fold) for fold in training.folds()}
         slots = [encoder.slots_of(trial.features) for trial in trials]
         boosters = [
             _booster(seen[fold], trial.setting, fold, usable) for trial, usable in zip(trials, slots) for fold in seen
         ]
         ensembles = per_fold(fit_boosters(packed, training.size(), boosters), list(seen))
-        of_all_rows = ensembles.pop(None)
 
-        def refit(trial: int) -> PipelineModel:
-            trees = BoostedTreesModel.of(of_all_rows[trial].narrowed(slots[trial]))
-            return PipelineModel([encoder.narrowed(trials[trial].features), trees])
+        def refit(winners: Sequence[int]) -> list[PipelineModel]:
+            of_all_rows = [_booster(training, trials[trial].setting, None, slots[trial]) for trial in winners]
+            fitted = zip(winners, fit_boosters(packed, training.size(), of_all_rows))
+            trees = [BoostedTreesModel.of(ensemble.narrowed(slots[trial])) for trial, ensemble in fitted]
+            encoders = [encoder.narrowed(trials[trial].features) for trial in winners]
+            return [PipelineModel(list(stages)) for stages in zip(encoders, trees)]
 
         return Validation(score_folds(packed, ensembles), refit)
 
@@ -74,8 +75,8 @@ def _booster(
     """A booster that starts from the weighted log-odds of the rows that it sees."""
     negative, positive = seen.class_weights(setting["class_weight"])
     return Booster(
-        **{name: value for name, value in setting.items() if name != "class_weight"},
-        seed=seen.seed,
+        **{name: value for name, value in setting.items() if name not in ("class_weight", "random_state")},
+        seed=seen.seed_of(setting),
         class_weights=(negative, positive),
         base_margin=math.log((positive * seen.size(1) + 0.5) / (negative * seen.size(0) + 0.5)),
         held_out_fold=held_out_fold,

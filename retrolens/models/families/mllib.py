@@ -1,15 +1,15 @@
-"""The families that MLlib fits: random forests, naive Bayes and logistic regression."""
+"""The families that MLlib fits: random forests, naive Bayes, logistic regression and linear SVMs."""
 
 from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +17,17 @@ from retrolens.functions.columns import column, number_array, numeric_columns
 from retrolens.models import newton
 from retrolens.models.encoding import ENCODED, FeatureEncoder
 from retrolens.models.families.base import Family, Setting, Trial, Validation, per_fold, score_folds, store_blocks
-from retrolens.models.scoring import predict
+from retrolens.models.scoring import has_probability, with_output
 from retrolens.models.training_set import TrainingSet
 from retrolens.operators.preprocessing import Categories, ColumnSummary, categories_of_subsets, summarise_subsets
 from retrolens.workspace import checkpoint, in_parallel, together
 
 # The deepest tree that MLlib grows.
 _UNLIMITED_DEPTH = 30
+# Stands in for the cluster's cores when rows are laid out, so that a seed gives one model on any cluster.
+_LAYOUT_CORES = 256
+# Without this, a model that has seen no positives does not know that there are two labels.
+_TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class _Learned(NamedTuple):
@@ -51,7 +55,8 @@ class MllibFamily(Family):
     def cross_validate(self, training: TrainingSet, trials: Sequence[Trial]) -> Validation:
         by_fold = _learn_without_each(training, [None, *training.folds()], trials)
         whole = by_fold.pop(None)
-        return Validation(self._scores(whole, by_fold, trials), lambda trial: self._pipeline(whole, trials[trial]))
+        refit = partial(in_parallel, lambda trial: self._pipeline(whole, trials[trial]))
+        return Validation(self._scores(whole, by_fold, trials), refit)
 
     def _scores(self, whole: _Learned, by_fold: Mapping[int, _Learned], trials: Sequence[Trial]) -> DataFrame:
         fits = [(learned, trial) for trial in trials for learned in by_fold.values()]
@@ -61,7 +66,9 @@ class MllibFamily(Family):
         def test(fold: int) -> DataFrame:
             scored = whole.training.rows.where(f"fold = {fold}")
             for name, model in zip(names, models[fold]):
-                scored = predict(model, scored).withColumnRenamed("y_prob", name).drop("y_pred")
+                # Any rising map that sends 0 to one half keeps a decision score's ranks and verdicts.
+                probability = "y_output" if has_probability(model) else "0.5 + atan(y_output) / pi()"
+                scored = with_output(model, scored).withColumn(name, F.expr(probability)).drop("y_output", "y_pred")
             label = column(whole.training.label).cast("int")
             return checkpoint(scored.select("fold", label.alias("y_true"), F.array(*names).alias("probabilities")))
 
@@ -72,7 +79,8 @@ class MllibFamily(Family):
         encoder = FeatureEncoder.scaled(learned.summaries, learned.categories, setting.get("scaler", "none"))
         encoder = encoder.narrowed(trial.features)
         # MLlib samples by position in a partition, so a fixed layout makes its fits repeatable.
-        arranged = training.spread(self.rows_worth_a_task * fits_at_once).sortWithinPartitions(column(training.key))
+        spread = training.spread(self.rows_worth_a_task * fits_at_once, _LAYOUT_CORES)
+        arranged = spread.sortWithinPartitions(column(training.key))
         label = column(training.label)
         encoded = encoder.transform(arranged).select(
             ENCODED,
@@ -84,11 +92,14 @@ class MllibFamily(Family):
 
 
 class RandomForest(MllibFamily):
-    """A random forest. MLlib limits leaves and not splits, so ``min_samples_split`` means leaves of half that."""
+    """A random forest. MLlib limits leaves and not splits, so ``min_samples_split`` means leaves of half that.
+
+    Without a ``max_depth``, trees grow to MLlib's greatest depth, which is 30.
+    """
 
     defaults = {
         "n_estimators": 100,
-        "max_depth": 10,
+        "max_depth": None,
         "min_samples_split": 2,
         "min_samples_leaf": 1,
         "max_features": "sqrt",
@@ -96,8 +107,7 @@ class RandomForest(MllibFamily):
         "class_weight": None,
     }
     rows_worth_a_task = 5_000
-    # Without this, a forest that has seen no positives gives no probability for them.
-    label_metadata = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    label_metadata = _TWO_LABELS
 
     def estimator(self, training: TrainingSet, setting: Setting) -> Estimator:
         return RandomForestClassifier(
@@ -106,7 +116,7 @@ class RandomForest(MllibFamily):
             minInstancesPerNode=max(setting["min_samples_leaf"], setting["min_samples_split"] // 2),
             featureSubsetStrategy=str(setting["max_features"] or "all"),
             maxBins=setting["max_bin"],
-            seed=training.seed,
+            seed=training.seed_of(setting),
             cacheNodeIds=True,
         )
 
@@ -133,9 +143,7 @@ class Logistic(MllibFamily):
     rows_worth_a_task = 20_000
 
     def estimator(self, training: TrainingSet, setting: Setting) -> Estimator:
-        negative, positive = training.class_weights(setting["class_weight"])
-        total_weight = negative * training.size(0) + positive * training.size(1)
-        return penalised_logistic(setting["C"], total_weight, setting["max_iter"], setting["tol"])
+        return penalised_logistic(setting["C"], _total_weight(training, setting), setting["max_iter"], setting["tol"])
 
     def _scores(self, whole: _Learned, by_fold: Mapping[int, _Learned], trials: Sequence[Trial]) -> DataFrame:
         encoder = FeatureEncoder.plain(list(whole.summaries), whole.categories)
@@ -147,6 +155,26 @@ class Logistic(MllibFamily):
         return score_folds(packed, per_fold(fitted, list(by_fold)))
 
 
+class LinearSvm(MllibFamily):
+    """A linear support vector machine: half the squared coefficients plus ``C`` times the summed hinge loss.
+
+    It gives decision scores but no probabilities.
+    """
+
+    defaults = {"C": 1.0, "max_iter": 1000, "tol": 1e-7, "scaler": "standard", "class_weight": None}
+    rows_worth_a_task = 20_000
+    label_metadata = _TWO_LABELS
+
+    def estimator(self, training: TrainingSet, setting: Setting) -> Estimator:
+        penalty = 1 / (setting["C"] * _total_weight(training, setting))
+        return LinearSVC(regParam=penalty, standardization=False, maxIter=setting["max_iter"], tol=setting["tol"])
+
+
+def _total_weight(training: TrainingSet, setting: Setting) -> float:
+    negative, positive = training.class_weights(setting["class_weight"])
+    return negative * training.size(0) + positive * training.size(1)
+
+
 def penalised_logistic(c: float, total_weight: float, max_iter: int, tol: float) -> LogisticRegression:
     """MLlib averages the loss, so its penalty is ``1 / c`` divided by the rows' total weight."""
     return LogisticRegression(

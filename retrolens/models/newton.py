@@ -42,15 +42,17 @@ class Regression:
     """Minimise the weighted log loss outside ``held_out_fold`` plus half of ``penalties`` times squared coefficients.
 
     Only ``slots`` get a coefficient. The fit ends once a step promises less than ``tolerance`` per row.
+    Where rows have an array of labels, ``target`` is the place of the one to predict.
     """
 
-    held_out_fold: int
+    held_out_fold: int | None
     standardiser: Standardiser
     class_weights: tuple[float, float]
     slots: Sequence[int]
     penalties: np.ndarray
     max_iterations: int
     tolerance: float
+    target: int = 0
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,8 @@ def _derivatives(points: Sequence[tuple[Regression, np.ndarray]], block: Columns
         fold = regression.held_out_fold
         if fold not in designs:
             designs[fold] = regression.standardiser.design(values[folds != fold]), labels[folds != fold]
-        design, seen = designs[fold]
+        design, targets = designs[fold]
+        seen = targets if targets.ndim == 1 else targets[:, regression.target]
         margins, weights = design @ coefficients, np.take(regression.class_weights, seen)
         probabilities = sigmoid(margins)
         own[0] = weights @ (np.log1p(np.exp(-np.abs(margins))) + np.maximum(margins, 0) - seen * margins)

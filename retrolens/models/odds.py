@@ -10,27 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import local_table, number_array
+from retrolens.models.exact_logistic import MAX_ITERATIONS, TOLERANCE, fit_exact_logistic
 from retrolens.models.families.mllib import penalised_logistic
 from retrolens.models.training_set import TrainingSet
-from retrolens.models.tuning import ModelSpec
 from retrolens.operators.cohorts import DEFAULT_WINDOW_DAYS
 from retrolens.operators.dataset import class_counts
 from retrolens.operators.features import exposure_recency
 from retrolens.sources.tables import Tables
 from retrolens.workspace import checkpoint, together
 
-# Coefficients that are reported, not just used for ranking, are solved to the limit of double precision.
-_TOLERANCE, _MAX_ITERATIONS = 1e-14, 1000
-
 # The coefficients travel to every task, so the drug vocabulary is checked against this size.
 MAX_DRUGS = 5_000_000
 
 
 def feature_odds_ratios(training: TrainingSet, c: float = 1.0) -> DataFrame:
     """``feature, odds_ratio`` per standard deviation, and the intercept's. Null if only one label occurs."""
-    setting = {"C": c, "class_weight": "balanced", "tol": _TOLERANCE, "max_iter": _MAX_ITERATIONS}
     if training.size(0) and training.size(1):
-        encoder, classifier = ModelSpec("odds", "logistic", setting).fit(training).stages
+        encoder, classifier = fit_exact_logistic(training, c).stages
         ratios = zip([*encoder.slots(), "intercept"], map(math.exp, [*classifier.coefficients, classifier.intercept]))
     else:
         ratios = ((name, None) for name in [*training.features, "intercept"])
@@ -58,7 +54,7 @@ def drug_odds_ratios(
     if vocabulary and classes.positives and classes.negatives:
         encoder = CountVectorizerModel.from_vocabulary([row.drug for row in vocabulary], "drugs", "features")
         weight = F.get(number_array([classes.balanced_weight_negative, classes.balanced_weight_positive]), "label")
-        estimator = penalised_logistic(c, classes.positives + classes.negatives, _MAX_ITERATIONS, _TOLERANCE)
+        estimator = penalised_logistic(c, classes.positives + classes.negatives, MAX_ITERATIONS, TOLERANCE)
         model = estimator.setWeightCol("weight").fit(encoder.transform(people).withColumn("weight", weight))
         ratios = np.exp(model.coefficients.toArray())
     rows = [(int(drug), persons, ratio) for (drug, persons), ratio in zip(vocabulary, ratios)]

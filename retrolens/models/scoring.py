@@ -6,24 +6,53 @@ from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param.shared import HasProbabilityCol
+from pyspark.ml.param.shared import HasProbabilityCol, HasRawPredictionCol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import as_double, double_literal, quoted
+from retrolens.operators.metrics import rescaled
+
+
+def has_probability(model: Transformer) -> bool:
+    """False for a classifier that gives only decision scores, such as a support vector machine."""
+    classifier = _last_stage(model)
+    return isinstance(classifier, HasProbabilityCol) or not isinstance(classifier, HasRawPredictionCol)
+
+
+def with_output(model: Transformer, rows: DataFrame) -> DataFrame:
+    """Add ``y_output``, the probability of label 1 or else the decision score, and the verdict ``y_pred``.
+
+    ``model`` is an MLlib classifier, a transformer that adds ``y_prob``, or a pipeline that ends in either.
+    A row's output never depends on the other rows, so the outputs for variants of a row can be compared.
+    """
+    classifier, output, cut = _last_stage(model), F.col("y_prob"), 0.5
+    if isinstance(classifier, HasProbabilityCol):
+        output = vector_to_array(F.col(classifier.getProbabilityCol()))[1]
+    elif not has_probability(model):
+        output, cut = vector_to_array(F.col(classifier.getRawPredictionCol()))[1], 0
+    scored = model.transform(rows).withColumn("y_output", output)
+    return scored.selectExpr(*map(quoted, rows.columns), "y_output", f"int(y_output > {cut}) AS y_pred")
 
 
 def predict(model: Transformer, rows: DataFrame) -> DataFrame:
     """Add ``y_prob`` and ``y_pred``, which is 1 above a probability of 0.5.
 
-    ``model`` is a probabilistic MLlib classifier, a transformer that adds ``y_prob``, or a pipeline
-    that ends in either.
+    A model without probabilities adds its ``decision_score`` too and predicts 1 above 0. Its ``y_prob`` is that
+    score, rescaled from its range among these ``rows`` to the range from 0 to 1.
     """
-    scored = model.transform(rows)
-    classifier = model.stages[-1] if isinstance(model, PipelineModel) else model
-    if isinstance(classifier, HasProbabilityCol):
-        scored = scored.withColumn("y_prob", vector_to_array(F.col(classifier.getProbabilityCol()))[1])
-    return scored.selectExpr(*map(quoted, rows.columns), "y_prob", "int(y_prob > 0.5) AS y_pred")
+    scored = with_output(model, rows)
+    if has_probability(model):
+        return scored.withColumnRenamed("y_output", "y_prob")
+    ends = scored.agg(F.struct(F.min("y_output").alias("low"), F.max("y_output").alias("high"))).scalar()
+    probability = rescaled("y_output", "_ends.low", "_ends.high")
+    return scored.withColumn("_ends", ends).selectExpr(
+        *map(quoted, rows.columns), "y_output AS decision_score", f"{probability} AS y_prob", "y_pred"
+    )
+
+
+def _last_stage(model: Transformer) -> Transformer:
+    return _last_stage(model.stages[-1]) if isinstance(model, PipelineModel) else model
 
 
 def save_model(model: PipelineModel, path: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,9 +62,13 @@ class TrainingSet:
         """The same rows for models that see only ``features``."""
         return replace(self, features=list(features))
 
-    def spread(self, rows_worth_a_task: int) -> DataFrame:
-        """The rows in equally full partitions, which their keys decide."""
-        return self.rows.repartition(partitions_for(self.rows, self.size(), rows_worth_a_task), column(self.key))
+    def spread(self, rows_worth_a_task: int, cores: int | None = None) -> DataFrame:
+        """The rows in equally full partitions, which their keys decide, for ``cores`` or else the cluster's."""
+        return self.rows.repartition(partitions_for(self.rows, self.size(), rows_worth_a_task, cores), column(self.key))
+
+    def seed_of(self, setting: Mapping[str, Any]) -> int:
+        """A model's own ``random_state``, or else the seed of the job."""
+        return self.seed if setting.get("random_state") is None else setting["random_state"]
 
     def size(self, label: int | None = None) -> int:
         """The number of rows, in all or with one label."""

@@ -136,15 +136,22 @@ def forest_ensemble(forest: RandomForestClassificationModel) -> TreeEnsemble:
     spark = SparkSession.active()
     path = new_folder(spark, "forest")
     forest.save(path)
-    saved = sorted(spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect())
-    index = {(node.treeID, node.id): position for position, node in enumerate(saved)}
-    roots = [position for (_, node_id), position in index.items() if node_id == 0]
-    nodes = []
-    for position, node in enumerate(saved):
-        cover = sum(node.impurityStats)
-        if node.leftChild < 0:
-            nodes.append(Node(position, position, cover, node.impurityStats[1] / (cover or 1.0) / len(roots)))
-        else:
-            children = index[node.treeID, node.leftChild], index[node.treeID, node.rightChild]
-            nodes.append(Node(*children, cover, 0.0, node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]))
-    return TreeEnsemble.of(0.0, roots, nodes)
+    # Within a tree, MLlib numbers the nodes from 0, so a child lies a known number of rows after its parent.
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").selectExpr(
+        "treeID",
+        "id",
+        "greatest(leftChild - id, 0) AS left",
+        "greatest(rightChild - id, 0) AS right",
+        "impurityStats[0] + impurityStats[1] AS cover",
+        "IF(leftChild < 0, coalesce(try_divide(impurityStats[1], cover), 0D), 0D) AS value",
+        "greatest(split.featureIndex, 0) AS slot",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+    )
+    table = saved.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    roots, nodes = np.flatnonzero(table["id"].to_numpy() == 0), np.zeros(len(table), NODE_TYPE)
+    for name in table.column_names[2:]:
+        nodes[name] = table[name].to_numpy()
+    for side in ("left", "right"):
+        nodes[side] += np.arange(len(nodes))
+    nodes["value"] /= len(roots)
+    return TreeEnsemble(0.0, roots, nodes)

@@ -17,7 +17,6 @@ from retrolens.models.families import family_named
 from retrolens.models.families.base import Setting, Trial
 from retrolens.models.training_set import TrainingSet
 from retrolens.operators.metrics import RATES, confusion_counts, evaluate, with_rates
-from retrolens.workspace import in_parallel
 
 # Name of a selection score to its metric column.
 SCORINGS = {"roc_auc": "auc", "average_precision": "pr_auc"} | {name: name for name in RATES if "error" not in name}
@@ -87,16 +86,17 @@ def tune_feature_sets(
     validation = family.cross_validate(training.using(used), trials)
     results = _fold_results(validation.scores, SCORINGS[scoring])
 
-    def pick(first_trial: int) -> Tuned:
+    searches, winners = [], []
+    for first_trial in range(0, len(trials), len(choices)):
         candidates = [
             Candidate(choice, [row.score for row in results[trial]], sum(row.tested for row in results[trial]))
             for trial, choice in enumerate(choices, first_trial)
         ]
         means = [-math.inf if each.mean_score is None else each.mean_score for each in candidates]
         winner = means.index(max(means))
-        return Tuned(validation.refit(first_trial + winner), candidates[winner], candidates)
-
-    return in_parallel(pick, range(0, len(trials), len(choices)))
+        searches.append((candidates[winner], candidates))
+        winners.append(first_trial + winner)
+    return [Tuned(model, *search) for model, search in zip(validation.refit(winners), searches)]
 
 
 def _fold_results(scores: DataFrame, metric: str) -> dict[int, list[Row]]:

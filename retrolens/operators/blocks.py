@@ -7,25 +7,21 @@ pass over a DataFrame would plan a new query each time.
 
 from __future__ import annotations
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import partial
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 Block = TypeVar("Block")
-Result = TypeVar("Result")
 Columns = tuple[np.ndarray, ...]
 
 _MOST_ROWS_PER_PARTITION = 250_000
-_OBJECTS_WORTH_FREEZING = 10_000
 
 
 def as_numpy(values: pa.Array) -> np.ndarray:
@@ -46,9 +42,9 @@ def lookup(table: np.ndarray, indexes: np.ndarray) -> np.ndarray:
     return table.take(indexes, mode="wrap")
 
 
-def partitions_for(rows: DataFrame, row_count: int, rows_worth_a_task: int) -> int:
-    """Enough partitions to use every core and to fit in memory, but none too small to be worth a task."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def partitions_for(rows: DataFrame, row_count: int, rows_worth_a_task: int, cores: int | None = None) -> int:
+    """Enough partitions to use all ``cores`` and to fit in memory, but none too small to be worth a task."""
+    cores = cores or rows.sparkSession.sparkContext.defaultParallelism
     busy = min(cores, math.ceil(row_count / rows_worth_a_task))
     return max(1, busy, math.ceil(row_count / _MOST_ROWS_PER_PARTITION))
 
@@ -57,7 +53,6 @@ def pack_blocks(rows: DataFrame) -> DataFrame:
     """One row per Arrow batch of ``rows``, holding all its columns in numpy form."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _freeze_imports()
         for batch in filter(len, batches):
             yield pa.record_batch([[pickle.dumps(tuple(map(as_numpy, batch.columns)))]], ["block"])
 
@@ -91,21 +86,4 @@ def cached_blocks(
 def sum_over(blocks: RDD[Block], statistic: Callable[[Block], np.ndarray]) -> np.ndarray:
     """The sum of ``statistic`` over all blocks, added up in a tree when there are many partitions."""
     depth = 1 + blocks.getNumPartitions().bit_length() // 6
-    return blocks.mapPartitions(short_task(partial(map, statistic))).treeReduce(np.add, depth)
-
-
-def short_task(function: Callable[..., Result]) -> Callable[..., Result]:
-    """``function`` for use in many brief jobs. It is serialised once, now, and not anew for each job."""
-    return partial(_run_pickled, cloudpickle.dumps(function))
-
-
-def _run_pickled(pickled: bytes, *arguments: object) -> object:
-    function = pickle.loads(pickled)
-    _freeze_imports()
-    return function(*arguments)
-
-
-def _freeze_imports() -> None:
-    """Spare a reused Python worker from searching its imported modules for garbage after every task."""
-    if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
-        gc.freeze()
+    return blocks.map(statistic).treeReduce(np.add, depth)

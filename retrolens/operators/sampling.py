@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from retrolens.functions.columns import column
+from retrolens.functions.scalars import seeded_digest
 from retrolens.operators.blocks import as_list_column
-from retrolens.operators.ordering import hash_bucket, with_shuffled_position
+from retrolens.operators.ordering import hash_bucket, running_totals, with_shuffled_position
+from retrolens.workspace import task_count
 
 DEFAULT_SEED = 42
 
@@ -57,6 +60,22 @@ def stratified_split(
     return split.drop(*_POSITIONS)
 
 
+def digest_split(
+    dataset: DataFrame, key: str, label: str = "label", test_size: float = 0.2, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add ``in_test`` for each label's share, rounded up, with the smallest MD5 digests of ``<key>_<seed>``.
+
+    Any SQL engine can repeat this split.
+    """
+    share = Fraction(test_size).limit_denominator(1_000_000)
+    digests = dataset.select(column(key), column(label), seeded_digest(column(key), seed).alias("_digest"))
+    numbered = digests.selectExpr("*", "CAST(conv(left(_digest, 16), 16, 10) AS decimal(20)) AS _draw", "1L AS _rows")
+    bounds = np.linspace(0, 2.0**64, 4 * task_count(dataset.sparkSession))[1:-1].tolist()
+    ranked = running_totals(numbered, [label], "_draw", bounds, ["_rows"])
+    in_test = F.expr(f"_rows_before * {share.denominator} < _rows_total * {share.numerator} AS in_test")
+    return dataset.join(ranked.select(column(key), in_test), key)
+
+
 def stratified_folds(
     dataset: DataFrame, key: str, label: str = "label", folds: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from retrolens.explain.attributions import attribution_profile, is_transparent
-from retrolens.explain.dependence import feature_grids, partial_dependence
-from retrolens.explain.importance import permutation_importance
+from retrolens.explain.attributions import attribution_profile, explain, is_transparent, rank_by_attribution
+from retrolens.explain.dependence import model_dependence
+from retrolens.explain.importance import native_importance, normalise_importance, permutation_importance
 from retrolens.functions.columns import numeric_columns, require_columns
 from retrolens.models.config import TrainingOptions
 from retrolens.plans.runs import attributions_of, prepare
@@ -24,7 +24,8 @@ def explain_model(
 ) -> DataFrame:
     """Write attributions, their profile, dependence curves and permutation importances, and return the last.
 
-    Profile and curves cover the numeric features. Give rows that the model has not learned from.
+    The profile covers the numeric features. It and the tables per category need a linear or tree model. Give
+    rows that the model has not learned from.
     """
     features = model.stages[0].features()
     require_columns(dataset.columns, features, "The dataset")
@@ -33,11 +34,12 @@ def explain_model(
     numeric = numeric_columns(rows, features)
 
     def write_curves() -> None:
-        curves = partial_dependence(model, rows, feature_grids(rows, numeric))
+        curves = model_dependence(model, rows)
         write_report(curves, f"{output_folder}/partial_dependence.csv", ["feature", "grid_index"])
 
-    def write_profile() -> None:
+    def write_exact_reports() -> None:
         if is_transparent(model):
+            explain_categories(model, rows, output_folder, key)
             profile = attribution_profile(model, rows, numeric, key)
             write_report(profile, f"{output_folder}/attribution_profile.csv", ["feature", "quarter"])
 
@@ -45,7 +47,22 @@ def explain_model(
         lambda: permutation_importance(model, rows, features, key, label, repeats, options.seed).drop("drops"),
         lambda: write_dataset(attributions_of(model, rows, options), f"{output_folder}/attributions.parquet"),
         write_curves,
-        write_profile,
+        write_exact_reports,
     )
     write_report(importances, f"{output_folder}/permutation_importance.csv", ["feature"])
     return importances
+
+
+def explain_categories(model: PipelineModel, rows: DataFrame, output_folder: str, key: str = "row_id") -> DataFrame:
+    """Write a linear or tree model's importances and ranked attributions, each category on its own.
+
+    Returns both side by side. Give rows that the model has not learned from.
+    """
+    own = native_importance(rows.sparkSession, model, "model", by_category=True)
+    importances = normalise_importance(own).drop("model_name", "method")
+    ranking = checkpoint(rank_by_attribution(explain(model, rows, key, by_category=True), []))
+    together(
+        lambda: write_report(importances, f"{output_folder}/category_importance.csv", ["feature"]),
+        lambda: write_report(ranking, f"{output_folder}/category_attribution_ranking.csv", ["rank"]),
+    )
+    return importances.join(ranking, "feature")

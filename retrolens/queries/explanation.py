@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retrolens.explain import attributions, dependence, importance
+from retrolens.functions.columns import local_table
 from retrolens.models.config import TrainingOptions
+from retrolens.models.exact_logistic import fit_exact_logistic
 from retrolens.models.scoring import LogisticFormula, predict
+from retrolens.models.training_set import TrainingSet
 from retrolens.models.tuning import ModelSpec
+from retrolens.operators.sampling import digest_split
+from retrolens.plans.explanation import explain_categories
 from retrolens.plans.runs import Split
-from retrolens.queries.study import DRUG_FEATURE, NUMERIC_FEATURES, labelled_dataset
+from retrolens.queries.study import ALL_FEATURES, DRUG_FEATURE, NUMERIC_FEATURES, labelled_dataset
 from retrolens.sources.files import write_csv
 from retrolens.workspace import checkpoint, new_folder
 
@@ -26,7 +33,7 @@ DRUG_INTERACTION = {("exposure_loravide", "exposure_dravotrel"): 0.7}
 
 RISK_SCORE = LogisticFormula(RISK_INTERCEPT, RISK_COEFFICIENTS)
 EXPLAINED_TREES = ModelSpec(
-    "boosted_trees", "boosted_trees", {"n_estimators": 40, "max_depth": 3, "learning_rate": 0.2}
+    "boosted_trees", "boosted_trees", {"n_estimators": 150, "max_depth": 3, "learning_rate": 0.1}
 )
 
 
@@ -54,7 +61,7 @@ def attribution_importance(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_attributions(spark: SparkSession, folder: str) -> DataFrame:
     """Shapley values of the risk score with a drug interaction, found from its predictions alone."""
     model = LogisticFormula(RISK_INTERCEPT, RISK_COEFFICIENTS, DRUG_INTERACTION)
-    return attributions.sampled_attributions(model, labelled_dataset(spark, folder), model.features())
+    return attributions.sampled_attributions(model, labelled_dataset(spark, folder), model.features(), sample_size=200)
 
 
 def tree_attributions(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +82,28 @@ def attribution_profile(spark: SparkSession, folder: str) -> DataFrame:
 def partial_dependence(spark: SparkSession, folder: str) -> DataFrame:
     """The mean risk as each of the score's features sweeps its range."""
     rows = labelled_dataset(spark, folder).select(*RISK_SCORE.features())
-    return dependence.partial_dependence(RISK_SCORE, rows, dependence.feature_grids(rows, RISK_SCORE.features()))
+    grids = dependence.feature_grids(rows, RISK_SCORE.features())
+    return dependence.partial_dependence(RISK_SCORE, rows, grids).drop("category")
+
+
+def fitted_model_dependence(spark: SparkSession, folder: str) -> DataFrame:
+    """The mean probability of a fitted logistic model along every feature; null if only one label occurs."""
+    rows = labelled_dataset(spark, folder)
+    training = TrainingSet.of(rows, ALL_FEATURES)
+    if not (training.size(0) and training.size(1)):
+        curves = dependence.partial_dependence(RISK_SCORE, rows, dependence.feature_grids(rows, ALL_FEATURES))
+        return curves.withColumn("mean_prediction", F.lit(None).cast("double"))
+    return dependence.model_dependence(fit_exact_logistic(training), rows)
+
+
+def category_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """What each number and each single category means to a logistic model, judged on a held-out fifth."""
+    rows = checkpoint(digest_split(labelled_dataset(spark, folder), "row_id"))
+    model = fit_exact_logistic(TrainingSet.of(rows.where("NOT in_test"), ALL_FEATURES))
+    report = explain_categories(model, rows.where("in_test"), new_folder(spark, "categories"))
+    encoder, classifier = model.stages
+    ratios = zip(encoder.slot_names(), map(math.exp, classifier.coefficients))
+    return local_table(spark, ratios, "feature string, odds_ratio double").join(report, "feature")
 
 
 def ice_curves(spark: SparkSession, folder: str) -> DataFrame:

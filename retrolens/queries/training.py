@@ -14,7 +14,7 @@ from retrolens.explain.importance import native_importance, rank_importance
 from retrolens.functions.columns import local_table
 from retrolens.models.config import TrainingConfig
 from retrolens.models.odds import drug_odds_ratios, feature_odds_ratios
-from retrolens.models.scoring import load_model, predict, save_model
+from retrolens.models.scoring import load_model, predict, save_model, with_output
 from retrolens.models.training_set import TrainingSet
 from retrolens.models.tuning import ModelSpec, tune
 from retrolens.operators.cohorts import threshold_cohort
@@ -23,8 +23,9 @@ from retrolens.operators.preprocessing import SCALERS
 from retrolens.operators.sampling import stratified_folds
 from retrolens.plans.dataset import DEFAULT_DISCOVERY, DatasetSpec
 from retrolens.plans.nested import nested_cross_validate
+from retrolens.plans.risks import report_adjusted_risks
 from retrolens.plans.study import Study, run_study
-from retrolens.plans.training import compare_models, train_model
+from retrolens.plans.training import compare_models, run_experiment, train_model
 from retrolens.queries.study import (
     ALL_FEATURES,
     AT_TRAINING_SITE,
@@ -39,6 +40,7 @@ from retrolens.sources.tables import ParquetTables
 from retrolens.workspace import checkpoint, fan_out, in_parallel, new_folder
 
 MODELS_FILE = Path(__file__).with_name("models.json")
+BOOSTING_FILE = Path(__file__).with_name("boosting.yaml")
 
 BOOSTED_TREES = ModelSpec(
     "boosted_trees",
@@ -138,6 +140,39 @@ def train_compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return compare_models(labelled_dataset(spark, folder), study_models(), new_folder(spark, "models"), DRUG_FEATURE)
 
 
+def train_configured_boosting(spark: SparkSession, folder: str) -> DataFrame:
+    """The cross-validated AUC of all 72 boosting settings of a YAML file, and the held-out AUC of the best."""
+    rows, output = labelled_dataset(spark, folder), new_folder(spark, "boosting")
+    (run,), metrics = run_experiment(rows, BOOSTING_FILE, output, DRUG_FEATURE)
+    names = "n_estimators", "learning_rate", "max_depth", "min_child_weight", "reg_lambda"
+    settings = [
+        (*map(each.params.get, names), each.fold_scores, each.mean_score, each.params == run.params)
+        for each in run.candidates
+    ]
+    schema = (
+        "trees int, learning_rate double, depth int, min_child_weight double, l2_penalty double, "
+        "fold_aucs array<double>, mean_auc double, is_best boolean"
+    )
+    test_auc = F.when(F.col("is_best"), F.lit(metrics.first().auc)).cast("double")
+    return local_table(spark, settings, schema).withColumn("test_auc", test_auc)
+
+
+def train_margin_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every case's decision score from a linear support vector machine, rescaled for the held-out cases."""
+    entry = {"name": "linear_svm", "estimator": "linear_svm", "fixed_params": {"class_weight": "balanced"}}
+    config = TrainingConfig.parse({"models": [entry]})
+    (run,), _ = run_experiment(labelled_dataset(spark, folder), config, new_folder(spark, "margin"), DRUG_FEATURE)
+    scored = with_output(run.model, run.split.rows).join(run.predictions.select("row_id", "y_prob"), "row_id", "left")
+    return scored.selectExpr("row_id", "label", "in_test", "y_output AS decision_score", "y_prob", "y_pred")
+
+
+def adjusted_drug_risks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each drug's risk ratio once age and earlier diagnoses are balanced by weighting, beside the crude ratio."""
+    drugs = [name for name in NUMERIC_FEATURES if name.startswith("exposure_")]
+    confounders = ["age_at_outcome", *(name for name in NUMERIC_FEATURES if name.startswith("condition_"))]
+    return report_adjusted_risks(labelled_dataset(spark, folder), drugs, confounders, new_folder(spark, "risks"))
+
+
 def nested_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The performance of boosted trees and logistic regression, free of tuning bias."""
     config = study_models("boosted_trees", "logistic")

@@ -63,26 +63,25 @@ def brute_force_margins(values, labels, booster):
     return margins
 
 
-def test_one_tree_at_a_time_is_textbook_boosting(spark, sample):
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_the_default_booster_is_textbook_boosting(spark, sample, partitions):
     values, labels, folds = sample
-    plain = Booster(n_estimators=4, max_depth=3, overlap_trees=False)
+    plain = Booster(n_estimators=4, max_depth=3)
     tuned = replace(plain, max_depth=2, reg_lambda=3.0, min_child_weight=20, class_weights=(1.0, 1.7), held_out_fold=1)
-    for booster, ensemble in zip((plain, tuned), fit(spark, sample, plain, tuned)):
+    for booster, ensemble in zip((plain, tuned), fit(spark, sample, plain, tuned, partitions=partitions)):
         seen = folds != booster.held_out_fold
         expected = brute_force_margins(values[seen], labels[seen], booster)
         assert ensemble.output(values[seen]) == pytest.approx(expected, abs=1e-4)
 
 
-def test_overlapping_trees_predict_as_well_and_take_newton_steps(spark, sample):
+def test_each_tree_takes_a_newton_step_from_all_earlier_ones(spark, sample):
     values, labels, folds = sample
-    booster = Booster(n_estimators=12, max_depth=3, learning_rate=0.2, held_out_fold=0)
-    overlapping, sequential = fit(spark, sample, booster, replace(booster, overlap_trees=False))
-    held_out = [pairwise_auc(labels[folds == 0], each.output(values[folds == 0])) for each in (overlapping, sequential)]
-    assert held_out[0] > max(0.7, held_out[1] - 0.01)
+    (ensemble,) = fit(spark, sample, Booster(n_estimators=12, max_depth=3, learning_rate=0.2, held_out_fold=0))
+    assert pairwise_auc(labels[folds == 0], ensemble.output(values[folds == 0])) > 0.7
 
     values, labels = values[folds != 0], labels[folds != 0]
-    before = overlapping.first(11).output(values)
-    steps, probability = (overlapping.output(values) - before).round(9), 1 / (1 + np.exp(-before))
+    before = ensemble.first(11).output(values)
+    steps, probability = (ensemble.output(values) - before).round(9), 1 / (1 + np.exp(-before))
     for step in np.unique(steps):
         p, y = probability[steps == step], labels[steps == step]
         assert step == pytest.approx(-0.2 * (p - y).sum() / ((p * (1 - p)).sum() + 1), abs=1e-5)
@@ -100,10 +99,10 @@ def fitted_alone(spark, sample):
     "limits",
     [
         {},
-        {"_BYTES_WORTH_A_SHUFFLE": 0, "_ROW_LEVELS_WORTH_A_TASK": 1},
-        {"_BYTES_WORTH_A_SHUFFLE": 0, "_PARTS_PER_REDUCER": 2, "_MOST_MODELS_AT_ONCE": 1},
+        {"_BYTES_WORTH_A_SHUFFLE": 0, "_ROW_MODELS_WORTH_A_TASK": 1},
+        {"_BYTES_WORTH_A_SHUFFLE": 0, "_MOST_MODELS_AT_ONCE": 1},
     ],
-    ids=["sums added directly", "sums shuffled", "sums shuffled twice"],
+    ids=["sums added directly", "sums shuffled", "models one by one"],
 )
 def test_the_fit_is_the_same_on_many_partitions(spark, sample, fitted_alone, monkeypatch, limits):
     for name, value in limits.items():
@@ -114,16 +113,16 @@ def test_the_fit_is_the_same_on_many_partitions(spark, sample, fitted_alone, mon
 
 
 def test_the_fit_survives_losing_its_cached_rows_in_every_pass(spark, sample, fitted_alone, monkeypatch):
-    run_pass = fitting._Passes.run
+    run_pass = fitting._aggregate
 
     def run_without_caches(*arguments):
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
             cached.unpersist(True)
         return run_pass(*arguments)
 
-    monkeypatch.setattr(fitting._Passes, "run", run_without_caches)
-    monkeypatch.setattr(fitting, "_PASSES_PER_CHECKPOINT", 3)
-    (ensemble,) = fit(spark, sample, replace(SAMPLING, n_estimators=5))
+    monkeypatch.setattr(fitting, "_aggregate", run_without_caches)
+    monkeypatch.setattr(fitting, "_TREES_PER_CHECKPOINT", 2)
+    (ensemble,) = fit(spark, sample, replace(SAMPLING, n_estimators=5), partitions=2)
     assert ensemble.nodes.tolist() == fitted_alone.nodes.tolist()
 
 

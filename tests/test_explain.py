@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 from pyspark.ml.feature import VectorAssembler
 
 from retrolens.explain import attributions, dependence, importance
@@ -120,8 +120,8 @@ def test_the_profile_of_fitted_trees_shows_the_harmful_drug(spark, medium):
     assert without < 0 < exposed
 
 
-@pytest.mark.parametrize("max_coalitions, tolerance", [(64, 1e-12), (48, 0.03)])
-def test_sampled_values_follow_the_definition(spark, small, max_coalitions, tolerance):
+@pytest.mark.parametrize("method, tolerance", [("exact", 1e-12), ("permutation", 0.03)])
+def test_sampled_values_follow_the_definition(spark, small, method, tolerance):
     model = LogisticFormula(-4.0, explanation.RISK_COEFFICIENTS, explanation.DRUG_INTERACTION)
     features, table = model.features(), pd.read_parquet(f"{small}/labelled_dataset.parquet").set_index("row_id")
 
@@ -133,7 +133,8 @@ def test_sampled_values_follow_the_definition(spark, small, max_coalitions, tole
         return risk(model, background.assign(**own_values)).mean()
 
     background, rows = table.loc[sample(100, 0), features], labelled_dataset(spark, small)
-    found = attributions.sampled_attributions(model, rows, features, max_coalitions=max_coalitions).toPandas()
+    options = {"sample_size": 200, "method": method, "max_coalitions": 48}
+    found = attributions.sampled_attributions(model, rows, features, **options).toPandas()
     per_row = found.groupby("row_id")
     assert set(found.row_id) == set(sample(200, 1))
     assert np.allclose(per_row.attribution.sum(), per_row.prediction.first() - risk(model, background).mean())
@@ -162,13 +163,36 @@ def test_any_mllib_pipeline_can_be_explained(spark):
     assembler = VectorAssembler(inputCols=["drug", "noise"], outputCol="features")
     model = Pipeline(stages=[assembler, DecisionTreeClassifier()]).fit(rows)
     curve = dependence.partial_dependence(model, rows, dependence.feature_grids(rows, ["drug"]))
-    assert_rows(curve, [("drug", 0, 0.0, 0.0), ("drug", 1, 1.0, 1.0)])
+    assert_rows(curve, [("drug", 0, 0.0, None, 0.0), ("drug", 1, 1.0, None, 1.0)])
     drug, noise = importance.permutation_importance(model, rows, ["drug", "noise"], repeats=3).collect()
     assert drug.importance > 0.35 and noise.importance == 0
     one_label = importance.permutation_importance(model, rows.where("label = 1"), ["drug"], repeats=2)
     assert_rows(one_label, [("drug", None, None, None)])
 
 
+def test_a_model_without_probabilities_is_explained_by_its_decision_scores(spark):
+    rows = spark.range(120).selectExpr("id AS row_id", "id % 2 AS drug", "id % 7 AS noise", "int(id % 2) AS label")
+    assembler = VectorAssembler(inputCols=["drug", "noise"], outputCol="features")
+    model = Pipeline(stages=[assembler, LinearSVC(maxIter=10)]).fit(rows)
+    (effect, slope), intercept = model.stages[1].coefficients, model.stages[1].intercept
+    untreated = intercept + slope * np.mean(np.arange(120) % 7)
+
+    curve = dependence.partial_dependence(model, rows, {"drug": [0, 1]})
+    assert_rows(curve.select("grid_value", "mean_prediction"), [(0.0, untreated), (1.0, untreated + effect)])
+    own = dependence.individual_curves(model, rows, "drug").where("row_id = 3").select("prediction")
+    assert_rows(own, [(intercept + 3 * slope,), (intercept + 3 * slope + effect,)])
+    assert importance.permutation_importance(model, rows, ["drug"], repeats=2).first().importance > 0.35
+    found = attributions.sampled_attributions(model, rows, ["drug", "noise"], background_size=120)
+    expected = [(key, effect * (key % 2 - 0.5)) for key in range(120)]
+    assert_rows(found.where("feature = 'drug'").select("row_id", "attribution"), expected)
+
+
+def test_exact_shapley_values_never_turn_into_estimates(spark):
+    features = [f"x{slot}" for slot in range(attributions.MOST_EXACT_FEATURES + 1)]
+    with pytest.raises(ValueError, match="use 'permutation'"):
+        attributions.sampled_attributions(explanation.RISK_SCORE, spark.range(1), features)
+
+
 def test_models_with_different_features_are_compared_by_mean_rank(spark):
     rows = [(0, 1, "a", -3.0), (0, 1, "b", 1.0), (0, 2, "c", 5.0), (0, 3, "a", 0.0)]
     importances = local_table(spark, rows, "study int, model int, feature string, importance double")

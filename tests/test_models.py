@@ -5,9 +5,9 @@ import pandas as pd
 import pytest
 
 from retrolens.functions.columns import local_table
-from retrolens.models import newton
+from retrolens.models import encoding, newton
 from retrolens.models.config import TrainingConfig
-from retrolens.models.encoding import FeatureEncoder
+from retrolens.models.encoding import ENCODED, FeatureEncoder
 from retrolens.models.odds import feature_odds_ratios
 from retrolens.models.scoring import load_model, predict, save_model
 from retrolens.models.training_set import TrainingSet
@@ -25,6 +25,7 @@ SMALL_MODELS = [
     ModelSpec("trees", "boosted_trees", {"n_estimators": 4, "max_depth": 2, "class_weight": "ratio"}),
     ModelSpec("forest", "random_forest", {"n_estimators": 10, "max_depth": 3, "class_weight": "balanced"}),
     ModelSpec("logistic", "logistic", {"class_weight": "balanced"}),
+    ModelSpec("svm", "linear_svm", {"class_weight": "balanced", "max_iter": 15}),
 ]
 
 
@@ -61,6 +62,37 @@ def test_the_encoder_applies_what_it_learned(spark):
     assert encoded == [[2, 0, 0, 0], [0.5, 0, 0, 1], [0.5, 1, 0, 0]]
 
 
+@pytest.mark.parametrize("numeric", [["dose.mg"], []])
+def test_many_categories_are_encoded_as_equal_sparse_vectors(cases, monkeypatch, numeric):
+    rows = cases.selectExpr("*", "nullif(string(row_id % 90), '0') AS site")
+    learned = rows.where("row_id < 80")
+    categories = learn_categories(learned, [*FEATURES, "site"])
+    encoder = FeatureEncoder.scaled(summarise_columns(learned, numeric), categories, "standard")
+    sparse = [row[ENCODED] for row in encoder.transform(rows).collect()]
+    monkeypatch.setattr(encoding, "MOST_DENSE_CATEGORIES", 1000)
+    assert sparse == [row[ENCODED] for row in encoder.transform(rows).collect()]
+    assert max(len(vector.values) for vector in sparse) <= 4
+
+
+@pytest.mark.parametrize("family, fixed", [("boosted_trees", {"subsample": 0.5}), ("random_forest", {})])
+def test_a_models_own_seed_beats_that_of_the_job(cases, family, fixed):
+    def scores(job_seed, **own):
+        entry = {"name": "m", "estimator": family, "fixed_params": {"n_estimators": 2, "max_depth": 1, **fixed, **own}}
+        (spec,) = TrainingConfig.parse({"models": [entry]}).models
+        return predict(spec.fit(TrainingSet.of(cases, FEATURES, seed=job_seed)), cases).select("y_prob").collect()
+
+    assert scores(1, random_state=2) == scores(2) != scores(1)
+
+
+def test_a_forest_does_not_depend_on_the_number_of_cores(cases, monkeypatch):
+    def scores(cores):
+        monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", cores)
+        return predict(SMALL_MODELS[1].fit(TrainingSet.of(cases, FEATURES)), cases).select("y_prob").collect()
+
+    monkeypatch.setattr("retrolens.models.families.mllib.RandomForest.rows_worth_a_task", 50)
+    assert scores(1) == scores(4)
+
+
 @pytest.mark.parametrize("spec", SMALL_MODELS, ids=lambda spec: spec.name)
 def test_a_saved_model_scores_like_the_fitted_one(cases, tmp_path, spec):
     model, path = spec.fit(TrainingSet.of(cases.where("row_id < 150"), FEATURES)), str(tmp_path / "model")
@@ -217,6 +249,20 @@ def test_a_configuration_for_single_machine_libraries_carries_over(tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    "document, mistake",
+    [
+        ({"globals": {"test_sise": 0.3}}, "test_sise"),
+        ({"model": []}, "'model'"),
+        ({"models": [{"name": "m", "estimator": "logistic", "params_grid": {}}]}, "params_grid"),
+        ({"models": [{"name": "m", "estimator": "sklearn.svm.LinearSVC"}]}, "squared hinge"),
+    ],
+)
+def test_a_configuration_is_never_changed_silently(document, mistake):
+    with pytest.raises(ValueError, match=mistake):
+        TrainingConfig.parse(document)
+
+
 def test_a_configuration_needs_models_and_a_known_format():
     with pytest.raises(ValueError, match="lists no models"):
         TrainingConfig.parse({"globals": {}})

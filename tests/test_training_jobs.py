@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from retrolens.causal.lingam import Bootstrap
 from retrolens.models.config import TrainingConfig, TrainingOptions
 from retrolens.models.scoring import load_model
-from retrolens.models.tuning import ModelSpec
+from retrolens.models.tuning import ModelSpec, tune
 from retrolens.operators.features import ConceptLists
 from retrolens.plans import study as study_plan
 from retrolens.plans import training
@@ -54,6 +54,32 @@ def test_held_out_rows_and_failed_attributions_leave_the_model_alone(cases, tmp_
     training.train_model(tampered.drop("in_test", "fold"), str(tmp_path / "second"), OPTIONS, TREES)
     second = load_model(str(tmp_path / "second" / "model"))
     assert second.stages[1].ensemble().nodes.tolist() == first.model.stages[1].ensemble().nodes.tolist()
+    failed = read_parts(tmp_path / "first" / "failed_outputs.csv")
+    assert failed.values.tolist() == [[f"{tmp_path}/first/attributions.parquet", "made to fail by the test"]]
+
+
+def test_a_failed_explanation_is_listed_beside_the_metrics(cases, tmp_path, monkeypatch):
+    monkeypatch.setattr("retrolens.plans.runs.individual_curves", fail)
+    assert training.compare_models(cases, TrainingConfig([TREES], OPTIONS), str(tmp_path), DRUG_FEATURE).count() == 1
+    assert read_parts(tmp_path / "failed_outputs.csv").output.tolist() == [f"{tmp_path}/model_trees/dependence.csv"]
+
+
+def test_an_experiment_fits_the_grid_of_a_yaml_file(spark, small, tmp_path, monkeypatch):
+    text = queries.BOOSTING_FILE.read_text()
+    (shipped,) = TrainingConfig.load(queries.BOOSTING_FILE).models
+    assert len(shipped.choices()) == 72 and min(shipped.grid["n_estimators"]) == 150
+    monkeypatch.setattr(queries, "BOOSTING_FILE", tmp_path / "short.yaml")
+    monkeypatch.setattr(queries, "new_folder", lambda *_: str(tmp_path))
+    queries.BOOSTING_FILE.write_text(text.replace("[150, 300, 600]", "[2, 6]").replace("[0.01, 0.03, 0.1]", "[0.3]"))
+
+    settings = queries.train_configured_boosting(spark, small).toPandas()
+    best, deep = settings[settings.is_best], settings[(settings.depth == 4) & (settings.trees == 6)]
+    assert len(settings) == 16 and best.mean_auc.tolist() == [settings.mean_auc.max()]
+    assert settings.test_auc.dropna().tolist() == pytest.approx(read_parts(tmp_path / "metrics.csv").auc.tolist())
+    assert len(deep[["min_child_weight", "l2_penalty"]].drop_duplicates()) == deep.mean_auc.nunique() == 4
+    importances = read_parts(tmp_path / "model_boosted_trees" / "importance.csv")
+    assert importances.feature.str.startswith("gender=").any()
+    assert importances.importance_normalized.sum() == pytest.approx(1)
 
 
 def test_a_failing_model_is_skipped_and_the_others_are_compared(cases, tmp_path):
@@ -61,6 +87,7 @@ def test_a_failing_model_is_skipped_and_the_others_are_compared(cases, tmp_path)
     metrics = training.compare_models(cases, config, str(tmp_path), DRUG_FEATURE)
     assert {row.model_name for row in metrics.collect()} == {"trees", "log/reg"}
     assert read_parts(tmp_path / "skipped_models.csv").model_name.tolist() == ["broken"]
+    assert read_parts(tmp_path / "failed_outputs.csv").empty
     compared = read_parts(tmp_path / "importance_comparison.csv")
     assert compared.mean_rank.tolist() == sorted((compared["trees_rank"] + compared["log/reg_rank"]) / 2)
     folders = list(tmp_path.glob("model_*"))
@@ -70,16 +97,19 @@ def test_a_failing_model_is_skipped_and_the_others_are_compared(cases, tmp_path)
         assert len(read_parts(folder / "dependence.csv")) == 2 * 100
 
 
-def test_a_model_without_importances_of_its_own_is_judged_by_its_predictions(spark, cases, tmp_path):
+@pytest.mark.parametrize("sample", [None, 7])
+def test_a_model_without_importances_of_its_own_is_judged_by_its_predictions(spark, cases, tmp_path, sample):
     rows = cases.select("row_id", "age_at_outcome", DRUG_FEATURE, "label")
-    options = replace(OPTIONS, explained_rows=7, background_rows=5)
+    options = replace(OPTIONS, explained_rows=sample, background_rows=5)
     training.train_model(rows, str(tmp_path), options, ModelSpec("bayes", "naive_bayes"))
     importances = read_parts(tmp_path / "importance.csv")
     assert set(importances.method) == {"permutation"} and importances.importance.max() > 0.02
     per_row = spark.read.parquet(str(tmp_path / "attributions.parquet")).toPandas().groupby("row_id")
     explained = per_row.attribution.sum() + per_row.base_value.first()
     predicted = read_parts(tmp_path / "predictions.csv").set_index("row_id").y_prob
-    assert len(explained) == 7 and explained.tolist() == pytest.approx(predicted[explained.index].tolist())
+    assert len(explained) == (sample or 100)
+    assert explained.tolist() == pytest.approx(predicted[explained.index].tolist())
+    assert set(zip(per_row.method.first(), per_row.is_sample.first())) == {("permutation", bool(sample))}
 
 
 def test_feature_sets_grow_along_the_ranking(cases, tmp_path):
@@ -119,6 +149,23 @@ def test_nested_validation_summarises_its_outer_folds(cases, tmp_path):
         assert (summary.auc_mean[name], summary.auc_std[name]) == pytest.approx(((low + high) / 2, (high - low) / 2))
 
 
+def test_inner_folds_are_stratified_after_the_majority_filter(cases, tmp_path, monkeypatch):
+    seen = []
+
+    def spy(training_set, *arguments):
+        seen.append(training_set)
+        return tune(training_set, *arguments)
+
+    monkeypatch.setattr("retrolens.plans.nested.tune", spy)
+    rows = cases.select("row_id", "visit_count", DRUG_FEATURE, "label")
+    config = TrainingConfig([TREES], replace(OPTIONS, inner_folds=3))
+    nested_cross_validate(rows, config, str(tmp_path), majority_filter=True)
+    assert len(seen) == 2
+    for training_set in seen:
+        sizes = [[training_set.sizes[fold, label] for fold in (1, 2, 3)] for label in (0, 1)]
+        assert training_set.size() < 250 and all(max(own) - min(own) <= 1 for own in sizes)
+
+
 def test_the_majority_filter_spares_the_test_fold(spark, medium):
     tested = queries.nested_cross_validation_majority(spark, medium).toPandas()
     assert len(tested) == 5000 and tested.removed_in.map(len).sum() > 0
