@@ -1,6 +1,8 @@
 """From raw documents to training shards: drop toxic texts, near duplicates and benchmark leaks, mix, and shard.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder of tables.
+Every stage reads whole texts, however long, gives no rows for no rows, and passes all columns through unchanged,
+whatever their names and nulls. Only the last adds any.
 """
 
 from __future__ import annotations
@@ -17,27 +19,42 @@ from retrolens.workspace import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and drop those that are more likely toxic than not."""
+    """Learn from the labelled documents and drop those that are more likely toxic than not.
+
+    A tie is kept. A null or empty text has the base rate, and repeated rows share their verdict.
+    """
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents whose 5-word shingles are 80% alike."""
+    """Keep the smallest id of each group of documents whose 5-word shingles are at least 80% alike.
+
+    Null and empty texts are in no group, a null id comes last, and a repeated row is kept once.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 10 consecutive words of a benchmark item, or all words of a shorter one."""
+    """Drop the documents that hold 10 consecutive words of a benchmark item, or all words of a shorter one.
+
+    Null and empty texts are kept, and repeated rows share their verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights: each document is left out, or appears once or twice."""
+    """Bring the sources to their target weights: each document is left out, or appears once or twice.
+
+    Null is a source, a repeated row is another document, and texts without words are left out.
+    """
     return training_mix(docs).documents
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``, balancing bytes, words and rows."""
+    """Add or replace each row's ``shard`` and ``slot``, balancing bytes, words and rows.
+
+    A null text is empty. Repeated rows share a shard and get a slot each.
+    """
     loaded = with_loads(boxed(docs, doc_id=docs["doc_id"], text=docs["text"])).drop("text")
     return unboxed(pack_shards(loaded, SHARDS), ["shard", "slot"])
 
