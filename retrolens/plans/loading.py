@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import local_table, quoted
-from retrolens.sources.schemas import CLINICAL_TABLES, columns_of, id_column, schema_of
+from retrolens.sources.schemas import CLINICAL_TABLES, columns_of, id_column
 from retrolens.sources.stores import CatalogStore
 from retrolens.sources.tables import CatalogTables, ParquetTables, Tables
 from retrolens.workspace import in_parallel
@@ -28,7 +28,8 @@ def link_tables(source: ParquetTables, store: CatalogStore, names: Sequence[str]
     source.check(names)
     store.prepare()
     for name in names:
-        store.spark.catalog.createTable(f"{quoted(store.schema)}.{name}", source.path(name), "parquet", schema_of(name))
+        table = f"{quoted(store.schema)}.{name}"
+        store.spark.catalog.createTable(table, source.path(name), "parquet", source[name].schema)
     return CatalogTables(store.spark, store.schema)
 
 
