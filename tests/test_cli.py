@@ -155,3 +155,17 @@ def test_streaming_jobs_can_share_one_output_folder(spark, run, tmp_path):
     assert_rows(table("latest_measurements", LATEST_VALUE_KEY), [(1, 1, day(0), 1, day(-3), 2.0)])
     assert_rows(table("confusion_counts", ["model_name"]), [("m", 0, 0, 1, 0, 0.0, 1.0)])
     assert_rows(spark.read.parquet(f"{tmp_path}/out/streamed_pairs.parquet"), [(1, 1, 1, 9, True)])
+
+
+def test_an_analysts_query_is_stored(spark, run, dataset):
+    statement = "SELECT count(*) FROM person"
+    main(["sql", "--schema", "cli_source", "--statement", statement, "--into", "cli_answers", "people"])
+    assert_rows(spark.table("cli_answers.people"), [(spark.table("cli_source.person").count(),)])
+    with pytest.raises(SystemExit, match="nobody"):
+        main(["sql", "--schema", "cli_source", "--statement", "SELECT * FROM nobody"])
+
+
+def test_adjusted_risks_are_written(run, small, work):
+    columns = "--drugs exposure_loravide --confounders age_at_outcome"
+    run(f"risks --data {small}/labelled_dataset.parquet {columns} --output {work}")
+    assert read_parts(work / "adjusted_risks.csv").adjusted_risk_ratio.item() > 1
