@@ -29,6 +29,7 @@ from retrolens.plans.training import compare_models, run_experiment, train_model
 from retrolens.queries.study import (
     ALL_FEATURES,
     AT_TRAINING_SITE,
+    CASE_COLUMNS,
     DRUG,
     DRUG_FEATURE,
     NUMERIC_FEATURES,
@@ -158,9 +159,9 @@ def train_configured_boosting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_margin_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Every case's decision score from a linear support vector machine, rescaled for the held-out cases."""
+    """Every case's decision score from a linear SVM of the numeric features, rescaled for the held-out cases."""
     entry = {"name": "linear_svm", "estimator": "linear_svm", "fixed_params": {"class_weight": "balanced"}}
-    config = TrainingConfig.parse({"models": [entry]})
+    config = TrainingConfig.parse({"globals": {"ignore_cols": list(CASE_COLUMNS)}, "models": [entry]})
     (run,), _ = run_experiment(labelled_dataset(spark, folder), config, new_folder(spark, "margin"), DRUG_FEATURE)
     scored = with_output(run.model, run.split.rows).join(run.predictions.select("row_id", "y_prob"), "row_id", "left")
     return scored.selectExpr("row_id", "label", "in_test", "y_output AS decision_score", "y_prob", "y_pred")
