@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retrolens.workspace import matching_paths, remove_own_folder
+from retrolens.workspace import matching_paths
 
 # A version whose number is a multiple of this holds all rows, so a read never goes back further.
 FULL_VERSION_EVERY = 32
@@ -73,7 +73,8 @@ class KeyedTable:
     def _remove_superseded(self, versions: Sequence[int]) -> None:
         oldest_needed = _last_full(versions[: 1 - self.retained_versions])
         while self._created and self._created[0] < oldest_needed:
-            remove_own_folder(self.spark, self._path(self._created.pop(0)))
+            created = self.spark._jvm.org.apache.hadoop.fs.Path(self._path(self._created.pop(0)))
+            created.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(created, True)
 
     def _history(self, versions: Sequence[int]) -> DataFrame:
         """The rows, with their ``version``, of the last full one of ``versions`` and of those after it."""

@@ -61,12 +61,6 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return _glob(spark, f"{literal}/{pattern}")
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that this run has created itself."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def _glob(spark: SparkSession, pattern: str) -> list[str]:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
