@@ -3,7 +3,7 @@
 Texts are stored in blocks. A block sends each of its distinct n-grams once, with its count, to the range of
 hashes that holds it, and gets the corpus total back. So the most frequent n-gram weighs one entry per block,
 and the table of all counts is never gathered anywhere. Rows carry whole arrays, since a row per n-gram would
-take several times the bytes.
+take several times the bytes. There is a task per range and per block, so tasks do not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -31,13 +31,11 @@ from retrolens.llm.words import (
     slices_of,
     split_words,
 )
-from retrolens.workspace import task_count
 
 BLOCK_BYTES = 4 << 20
 
 _BEGIN, _END = np.uint64(1), np.uint64(0xE7037ED1A0B428DB)
 _TOKENS_PER_RANGE = 1_500_000
-_RANGES_PER_TASK = 2
 # A count takes one byte. The rare larger ones are listed apart and marked by this value.
 _LARGE = 255
 _COUNTS = "counts binary, large_counts array<long>"
@@ -87,9 +85,10 @@ class CorpusTotals(NamedTuple):
 
 
 class CountedCorpus(NamedTuple):
-    """The stored ``blocks`` and the ``counts`` of their n-grams of orders 1 to ``order``."""
+    """The ``block_count`` stored ``blocks`` and the ``counts`` of their n-grams of orders 1 to ``order``."""
 
     blocks: DataFrame
+    block_count: int
     counts: DataFrame
     order: int
     totals: CorpusTotals
@@ -108,8 +107,9 @@ class CountedCorpus(NamedTuple):
                 frequencies.append(Frequencies(number, totals[number]))
             return function(tokens, frequencies)
 
-        blocks = self.blocks.select("block", "texts").groupBy("block")
-        return blocks.cogroup(self.counts.groupBy("block")).applyInArrow(apply, schema)
+        sides = self.blocks.select("block", "texts"), self.counts
+        blocks, counts = (side.repartition(max(self.block_count, 1), "block").groupBy("block") for side in sides)
+        return blocks.cogroup(counts).applyInArrow(apply, schema)
 
 
 def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -> CountedCorpus:
@@ -127,13 +127,13 @@ def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -
 
     packed = texts.mapInArrow(pack, "texts binary, tokens long, trained array<long>")
     blocks = stored(packed.withColumn("block", F.monotonically_increasing_id()))
-    sums = blocks.selectExpr("sum(tokens)", "sum(trained[0])", "sum(trained[1])").first()
-    tokens, training_texts, training_tokens = (amount or 0 for amount in sums)
-    ranges = max(_RANGES_PER_TASK * task_count(texts.sparkSession), math.ceil(tokens / _TOKENS_PER_RANGE))
+    sums = blocks.selectExpr("count(*)", "sum(tokens)", "sum(trained[0])", "sum(trained[1])").first()
+    block_count, tokens, training_texts, training_tokens = (amount or 0 for amount in sums)
+    ranges = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(tokens / _TOKENS_PER_RANGE))
     # One order at a time, so that only one of these shuffles is on disk at once.
     counts = [stored(_corpus_counts(blocks, each, ranges)) for each in range(1, order + 1)]
     totals = CorpusTotals(training_texts, training_tokens, counts[0].agg(F.sum("seen")).first()[0] or 0)
-    return CountedCorpus(blocks, reduce(DataFrame.union, counts).drop("seen"), order, totals)
+    return CountedCorpus(blocks, block_count, reduce(DataFrame.union, counts).drop("seen"), order, totals)
 
 
 def _corpus_counts(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
@@ -147,7 +147,7 @@ def _corpus_counts(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
             tokens = _tokens(texts)
             hashes, number = np.unique(tokens.ngrams(order), return_inverse=True)
             counts = np.bincount(number[tokens.training], minlength=len(hashes))
-            in_range = ((hashes >> 32) * ranges >> 32).astype(np.int64)
+            in_range = ((hashes >> 32) * ranges >> 32).astype(np.int32)
             offsets = np.append(run_starts(in_range), len(hashes))
             keys = {"range": in_range[offsets[:-1]], "block": pa.repeat(block, len(offsets) - 1)}
             yield pa.record_batch({**keys, "hashes": binary_column(hashes, offsets), **_pack_counts(counts, offsets)})
@@ -159,8 +159,9 @@ def _corpus_counts(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
         seen = np.count_nonzero(totals) * (np.arange(len(rows)) == 0)
         return pa.table({"range": rows["range"], "block": rows["block"], "seen": seen, **counts})
 
-    sent = blocks.select("block", "texts").mapInArrow(local_counts, f"range long, block long, hashes binary, {_COUNTS}")
-    returned = sent.groupBy("range").applyInArrow(add_up, f"range long, block long, seen long, {_COUNTS}")
+    sent = blocks.select("block", "texts").mapInArrow(local_counts, f"range int, block long, hashes binary, {_COUNTS}")
+    by_range = sent.repartitionById(ranges, "range").groupBy("range")
+    returned = by_range.applyInArrow(add_up, f"range int, block long, seen long, {_COUNTS}")
     return returned.withColumn("order", F.lit(order))
 
 
