@@ -3,6 +3,9 @@
 The update is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Examples are dealt
 to learners of bounded size, whose states are averaged after every epoch (iterative parameter mixing). The L1
 penalty holds nearly all weights at zero, and only the others ever leave a task.
+
+Features are scaled by their log-count ratio (Wang and Manning, "Baselines and Bigrams", 2012). Unscaled, the
+hundreds of ordinary words in a toxic text explain its label before the rare word that caused it gets a weight.
 """
 
 from __future__ import annotations
@@ -45,13 +48,16 @@ class FtrlSettings:
 
     ``grams`` lists the word offsets of the features beside single words: (0, 1) is a bigram and (0, 2) skips a
     word. A text has a feature or not; a word counts 1 and a gram ``gram_value``, so that the penalty prefers a
-    word to the grams around it. A weight's learning rate is ``alpha / (beta + sqrt(its squared gradients))``.
+    word to the grams around it. That is multiplied by the size of the feature's log-count ratio, which is shrunk
+    as if ``ratio_prior`` more texts had it regardless of their label; ``None`` leaves features unscaled.
+    A weight's learning rate is ``alpha / (beta + sqrt(its squared gradients))``.
     Of more than ``max_examples`` labels, about that many are drawn by a hash of ``seed`` and the id. In each of
     the ``epochs``, a learner makes ``passes`` over its share of about ``learner_bytes`` of text.
     """
 
     grams: tuple[tuple[int, ...], ...] = ((0, 1), (0, 2))
     gram_value: float = 0.5
+    ratio_prior: float | None = 4.0
     alpha: float = 1.0
     beta: float = 1.0
     l1: float = 3.0
@@ -71,6 +77,15 @@ class ToxicityModel(NamedTuple):
     log_odds: np.ndarray
 
 
+class _State(NamedTuple):
+    """Each ``feature`` that has a weight, in rising order, with its ``value`` in a text and FTRL's two sums."""
+
+    feature: np.ndarray
+    value: np.ndarray
+    z: np.ndarray
+    n: np.ndarray
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -94,11 +109,11 @@ def fit_toxicity(
     size = examples.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     learners = max(1, math.ceil(size / settings.learner_bytes))
     dealt = examples.withColumn("learner", F.pmod(F.xxhash64("id"), F.lit(learners)))
-    state = np.empty(0, np.uint32), np.empty(0), np.empty(0)
+    state = _State(np.empty(0, np.int64), *np.empty((3, 0)))
     for epoch in range(settings.epochs if size else 0):
         state = _mixed_epoch(dealt, learners, state, settings, epoch)
-    features, z, n = state
-    return ToxicityModel(settings.grams, features, _weights(z, n, settings) * _values(features, settings))
+    log_odds = _weights(state.z, state.n, settings) * state.value
+    return ToxicityModel(settings.grams, state.feature.astype(np.uint32), log_odds)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -153,8 +168,19 @@ def _once_per_text(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray
     return pairs >> 32, pairs.astype(np.uint32)
 
 
-def _values(features: np.ndarray, settings: FtrlSettings) -> np.ndarray:
-    return np.where(features < _GRAMS_FROM, np.float32(1), np.float32(settings.gram_value))
+def _values(features: np.ndarray, columns: np.ndarray, in_toxic: np.ndarray, settings: FtrlSettings) -> np.ndarray:
+    """What each feature counts in a text. ``columns`` lists their occurrences and ``in_toxic`` the label of each."""
+    values = np.where(features < _GRAMS_FROM, 1.0, settings.gram_value)
+    # Examples of one label give no ratio.
+    if settings.ratio_prior is None or in_toxic.all() or not in_toxic.any():
+        return values
+
+    def log_count(counted: np.ndarray) -> np.ndarray:
+        counts = np.bincount(columns[counted], minlength=len(features))
+        return np.log1p(counts / (settings.ratio_prior * counted.mean()), dtype=np.float32)
+
+    values *= np.where(features == _BIAS, 1, np.abs(log_count(in_toxic) - log_count(~in_toxic)))
+    return values
 
 
 def _weights(z: np.ndarray, n: np.ndarray, settings: FtrlSettings) -> np.ndarray:
@@ -162,8 +188,8 @@ def _weights(z: np.ndarray, n: np.ndarray, settings: FtrlSettings) -> np.ndarray
     return (z.clip(-settings.l1, settings.l1) - z) / ((settings.beta + np.sqrt(n)) / settings.alpha + settings.l2)
 
 
-def _mixed_epoch(examples: DataFrame, learners: int, state: tuple, settings: FtrlSettings, epoch: int) -> tuple:
-    """Run all learners from ``state``, the features with a weight and their z and n, and average what they reach."""
+def _mixed_epoch(examples: DataFrame, learners: int, state: _State, settings: FtrlSettings, epoch: int) -> _State:
+    """Run all learners from ``state`` and average what they reach."""
     spark = examples.sparkSession
     shared = spark.sparkContext.broadcast(state)
 
@@ -172,25 +198,30 @@ def _mixed_epoch(examples: DataFrame, learners: int, state: tuple, settings: Ftr
 
     # A fixed count keeps adaptive execution, which sees only bytes, from merging learners into few tasks.
     shares = examples.repartition(2 * learners, "learner").groupBy("learner")
-    reached = shares.applyInArrow(learn, "feature long, z double, n double")
-    mean = reached.groupBy("feature").agg(*((F.sum(name) / learners).alias(name) for name in "zn"))
+    reached = shares.applyInArrow(learn, "feature long, value double, z double, n double")
+    sums = ((F.sum(name) / learners).alias(name) for name in "zn")
+    mean = reached.groupBy("feature").agg(F.avg("value").alias("value"), *sums)
     active = mean.where(F.abs("z") > settings.l1).limit(MAX_WEIGHTS + 1).toArrow().sort_by("feature")
     if len(active) > MAX_WEIGHTS:
         raise ValueError(f"The model has more than {MAX_WEIGHTS:,} weights. Raise the L1 penalty.")
-    return active["feature"].to_numpy().astype(np.uint32), active["z"].to_numpy(), active["n"].to_numpy()
+    return _State(*(active[name].to_numpy() for name in _State._fields))
 
 
-def _learn(examples: pa.Table, state: tuple, settings: FtrlSettings, random: np.random.Generator) -> pa.Table:
-    """Online FTRL-proximal over one learner's examples; returns z and n of the features that have a weight."""
+def _learn(examples: pa.Table, state: _State, settings: FtrlSettings, random: np.random.Generator) -> pa.Table:
+    """Online FTRL-proximal over one learner's examples; returns the state of the features that have a weight.
+
+    A feature of ``state`` has one value in all learners. The others are scaled by this learner's own counts.
+    """
     examples = examples.sort_by([(name, "ascending") for name in ("id", "label", "text")])
     vocabulary, columns, bounds = _design_matrix(examples["text"].combine_chunks(), settings.grams)
-    labels, values = examples["label"].to_pylist(), _values(vocabulary, settings)
+    labels = examples["label"].to_numpy()
+    values = _values(vocabulary, columns, np.repeat(labels == 1, np.diff(bounds)), settings)
 
-    features, shared_z, shared_n = state
-    places = np.minimum(np.searchsorted(vocabulary, features), len(vocabulary) - 1)
-    present = vocabulary[places] == features
+    places = np.minimum(np.searchsorted(vocabulary, state.feature.astype(np.uint32)), len(vocabulary) - 1)
+    present = vocabulary[places] == state.feature
     z, n = np.zeros((2, len(vocabulary)))
-    z[places[present]], n[places[present]] = shared_z[present], shared_n[present]
+    for own, shared in (values, state.value), (z, state.z), (n, state.n):
+        own[places[present]] = shared[present]
     for _ in range(settings.passes):
         for example in random.permutation(len(labels)).tolist():
             own = columns[bounds[example] : bounds[example + 1]]
@@ -201,9 +232,8 @@ def _learn(examples: pa.Table, state: tuple, settings: FtrlSettings, random: np.
             z[own] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / settings.alpha * weights
 
     active = np.abs(z) > settings.l1
-    pairs = (vocabulary, features), (z, shared_z), (n, shared_n)
-    feature, z, n = (np.concatenate([own[active], shared[~present]]) for own, shared in pairs)
-    return pa.table({"feature": feature.astype(np.int64), "z": z, "n": n})
+    pairs = zip(_State(vocabulary, values, z, n), state)
+    return pa.table([np.concatenate([own[active], shared[~present]]) for own, shared in pairs], _State._fields)
 
 
 def _design_matrix(texts: pa.Array, grams: tuple[tuple[int, ...], ...]) -> tuple[np.ndarray, np.ndarray, list[int]]:

@@ -68,6 +68,19 @@ def test_the_updates_are_those_of_the_paper(spark):
     assert one_word.log_odds == pytest.approx([weight()] * 2)
 
 
+def test_scaling_finds_rare_insults_among_many_ordinary_words(spark):
+    def text(key):
+        return prose(key, 200, 1000) + (f" grawlix{key // 5 % 30}" if key % 5 == 0 else "")
+
+    known = documents(spark, [(key, text(key)) for key in range(900)])
+    labels = labels_of(spark, [(key, int(key % 5 == 0)) for key in range(900)])
+    unseen = documents(spark, [(key, text(key)) for key in range(900, 1050)])
+    scaled, unscaled = (fit_toxicity(known, labels, each) for each in (FtrlSettings(), FtrlSettings(ratio_prior=None)))
+    assert_rows(drop_toxic(unseen, scaled).select("doc_id"), [(key,) for key in range(900, 1050) if key % 5])
+    assert drop_toxic(unseen, unscaled).where("doc_id % 5 = 0").count() > 0
+    assert len(scaled.features) < len(unscaled.features)
+
+
 def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     rows = odd_rows([f"{LONG_TEXT} grawlix"])
     scores = with_toxicity(documents(spark, rows, ["toxicity"]), model).select("doc_id", "toxicity").collect()
@@ -95,4 +108,4 @@ def test_held_out_documents_are_told_apart(spark, data_folder):
     assert len(scored) == 10_000 and (scored.predicted == (scored.score >= 0.5)).all()
     held_out = scored[scored.held_out].merge(pd.read_parquet(f"{folder}/labels.parquet"))
     rejected = held_out.groupby("toxic").predicted.mean()
-    assert pairwise_auc(held_out.toxic, held_out.score) > 0.95 and rejected[1] > 0.75 and rejected[0] < 0.01
+    assert pairwise_auc(held_out.toxic, held_out.score) > 0.98 and rejected[1] > 0.9 and rejected[0] < 0.01
