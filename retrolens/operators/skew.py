@@ -14,18 +14,21 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from retrolens.functions.columns import among, local_table, quoted
+from retrolens.functions.columns import among, column, local_table, quoted
 from retrolens.workspace import task_count
 
 log = logging.getLogger(__name__)
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
 MAX_HOT_KEYS = 10_000
 ROWS_PER_TASK = 1_000_000
 HOT_GROUP_ROWS = 10_000
 
 _SALTS = 4
+_FIELD_BYTES = 8
 # Tiles reach their tasks by hash, which only evens out when each task gets many.
 _TILES_PER_TASK = 32
 _TILES_PER_BUDGET = 4
@@ -40,12 +43,34 @@ class Tiling(NamedTuple):
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table of narrow rows is safe to broadcast."""
-    return rows.count() <= MAX_BROADCAST_ROWS
+    """Whether a table is safe to broadcast, by both its rows and its bytes."""
+    row_bytes = sum(_bytes_of(column(field.name), field.dataType) for field in rows.schema)
+    count, size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in a row."""
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_of(element, kind.elementType))
+        content = F.aggregate(sizes, F.expr("0L"), lambda total, size: total + size)
+    elif isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        return F.lit(_FIELD_BYTES)
+    return F.coalesce(content.cast("long"), F.lit(0)) + _FIELD_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Hint a broadcast of stored ``rows`` if they are few; otherwise the join shuffles as usual."""
+    """Hint a broadcast of stored ``rows`` if they are small; otherwise the join shuffles as usual.
+
+    For rows of a few fixed-width columns, a known ``row_count`` saves measuring them.
+    """
     few = is_small(rows) if row_count is None else row_count <= MAX_BROADCAST_ROWS
     return F.broadcast(rows) if few else rows
 

@@ -70,3 +70,15 @@ def test_adaptive_execution_can_split_a_match_of_persons(session, how, matches):
     matched = skew.match_persons(rows, session.range(9).selectExpr("id % 3 AS person_id"), "id", how)
     assert len(matched.collect()) == matches
     assert "skew=true" in plan_of(matched)
+
+
+@pytest.mark.parametrize(
+    "value", ["text", "binary(text)", "struct(id, text)", "array(NULL, text)", "map(id, array(struct(text)))"]
+)
+def test_few_rows_are_not_broadcast_if_they_are_wide(spark, value):
+    def table(width):
+        texts = spark.range(200).selectExpr("id", f"IF(id % 2 = 0, repeat('x', {width}), NULL) AS text")
+        return texts.selectExpr("id", f"{value} AS `odd.name`")
+
+    assert skew.is_small(table(1000)) and skew.is_small(table(1000).where("id < 0"))
+    assert not skew.is_small(table(skew.MAX_BROADCAST_BYTES // 100))
