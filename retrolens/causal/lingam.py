@@ -13,12 +13,14 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retrolens.causal.priors import Prior
 from retrolens.functions.columns import as_double, local_table, quoted
-from retrolens.operators.blocks import Columns, cached_blocks, pack_blocks, partitions_for, sum_over
+from retrolens.operators.blocks import Columns, as_list_column, cached_blocks, pack_blocks, partitions_for, sum_over
 from retrolens.operators.preprocessing import summarise_columns
 from retrolens.operators.sampling import with_bootstrap_draws
 from retrolens.workspace import fan_out, together
@@ -138,15 +140,26 @@ def fit_graphs(
         orderings = _order_variables(blocks, forbidden)
 
     units = 1.0 if standardise else np.outer(1 / deviations, deviations)
-    edges = []
-    for replicate, ordering in enumerate(orderings):
-        weights, positions = ordering.weights() * units, np.argsort(ordering.placed) + 1
-        edges += [
-            (replicate, names[source], names[target], positions[source], positions[target], weight)
-            for (source, target), weight in np.ndenumerate(weights)
-            if source != target
-        ]
-    return local_table(dataset.sparkSession, edges, WEIGHTS_SCHEMA)
+    weights = np.stack([ordering.weights() * units for ordering in orderings])
+    positions = np.argsort([ordering.placed for ordering in orderings]) + 1
+    return _edge_rows(dataset.sparkSession, names, weights, positions)
+
+
+def _edge_rows(spark: SparkSession, names: Sequence[str], weights: np.ndarray, positions: np.ndarray) -> DataFrame:
+    """Let Spark unfold ``[replicate, source, target]`` weights and ``[replicate, variable]`` positions into edges."""
+    graphs = {
+        "replicate": np.arange(len(weights), dtype=np.int32),
+        "weights": as_list_column(weights.reshape(len(weights), -1)),
+        "positions": as_list_column(positions.astype(np.int32)),
+    }
+    cells = spark.createDataFrame(pa.table(graphs)).selectExpr("*", "posexplode(weights) AS (cell, weight)")
+    ends = {"source": F.expr(f"int(cell DIV {len(names)})"), "target": F.col("cell") % len(names)}
+    return cells.where(ends["source"] != ends["target"]).select(
+        "replicate",
+        *(F.get(F.lit(list(names)), index).alias(f"{end}_feature") for end, index in ends.items()),
+        *(F.get("positions", index).alias(f"{end}_position") for end, index in ends.items()),
+        "weight",
+    )
 
 
 def _weighted_rows(complete: DataFrame, names: Sequence[str], row_count: int, bootstrap: Bootstrap | None) -> DataFrame:
