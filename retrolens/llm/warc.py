@@ -46,6 +46,8 @@ _RECORDS = (
     "refers_to string, payload_digest string, payload_bytes long, payload binary"
 )
 _BATCH_BYTES = 4 << 20
+# The schemes that Hadoop and pyarrow name differently.
+_PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 @dataclass(frozen=True)
@@ -213,7 +215,8 @@ def _read_archive(folder: str, archive: str, records: int) -> Iterator[dict]:
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder and its path there. Spark does not percent-encode ``file:`` paths."""
+    """The file system of a folder and its path there. Unlike URIs, Spark's paths are not percent-encoded."""
     if folder.startswith("file:") or "://" not in folder:
         return fs.LocalFileSystem(), os.path.abspath(folder.removeprefix("file:"))
-    return fs.FileSystem.from_uri(folder)
+    scheme, place = folder.split("://", 1)
+    return fs.FileSystem.from_uri(f"{_PYARROW_SCHEMES.get(scheme, scheme)}://{quote(place, safe='/:@')}")

@@ -4,6 +4,7 @@ import base64
 import datetime
 import hashlib
 import struct
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -93,3 +94,11 @@ def test_the_pages_read_back_with_their_sizes_and_digests(spark, small):
     pages = pd.read_parquet(f"{small}/pages.parquet")
     expected = [(row.page_id, len(row.html.encode()), sha1(row.html), "response", None) for row in pages.itertuples()]
     assert_rows(queries.archived_pages(spark, small), expected)
+
+
+@pytest.mark.parametrize(
+    "folder, uri", [("s3a://crawls/May 1", "s3://crawls/May%201"), ("hdfs://node:8020/5%", "hdfs://node:8020/5%25")]
+)
+def test_a_folder_is_named_to_pyarrow_as_spark_means_it(monkeypatch, folder, uri):
+    monkeypatch.setattr(warc.fs, "FileSystem", SimpleNamespace(from_uri=str))
+    assert warc._store(folder) == uri
