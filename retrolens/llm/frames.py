@@ -6,12 +6,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import column, quoted
+from retrolens.operators.skew import MAX_HOT_KEYS, broadcast_if_small
 from retrolens.workspace import checkpoint, task_count
 
+COPIES_PER_TASK = 100_000
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # One bit of a long for each salt.
 _SALTS = 64
@@ -76,6 +79,37 @@ def _join_salted(salted: DataFrame, groups: DataFrame, key: str, how: str) -> Da
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_numbered(rows: DataFrame, groups: DataFrame, key: str, count: str, order: Column) -> DataFrame:
+    """Join ``rows`` to stored ``groups``, which ``count`` them by ``key``, and number them from 0 as ``copy``.
+
+    Equal rows have no column to be salted by. So the rows of a frequent key stay where they are read, are stored
+    with a number for each piece of them, and follow ``order`` only within their piece.
+    """
+
+    def place_in(*parts: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*parts).orderBy(order)).cast("long") - 1
+
+    frequent = groups.where(F.col(count) > COPIES_PER_TASK)
+    if frequent.isEmpty():
+        return rows.join(groups, key).withColumn("copy", place_in(key))
+    hot = broadcast_if_small(stored(frequent.orderBy(F.desc(count)).limit(MAX_HOT_KEYS)))
+    others = rows.join(hot, key, "left_anti").join(groups, key).withColumn("copy", place_in(key))
+    piece = F.expr(f"monotonically_increasing_id() DIV {COPIES_PER_TASK}")
+    pieces = stored(rows.join(hot, key).withColumn("_piece", piece))
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("_piece")) - F.col("count")
+    starts = pieces.groupBy(key, "_piece").count().select(key, "_piece", before.alias("copy"))
+    numbered = pieces.join(starts, [key, "_piece"]).withColumn("copy", F.col("copy") + place_in(key, "_piece"))
+    return others.unionByName(numbered.drop("_piece"))
+
+
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row ``count`` times, which is 1 or more, numbered from 1 as ``copy``. Many copies take many tasks."""
+    step = COPIES_PER_TASK
+    later = rows.where(F.col(count) > step).selectExpr("*", f"explode(sequence({step + 1}, {count}, {step})) AS copy")
+    runs = rows.withColumn("copy", F.lit(1)).union(later.repartition(task_count(rows.sparkSession), "copy"))
+    return runs.withColumn("copy", F.expr(f"explode(sequence(copy, least(copy + {step - 1}, {count})))"))
+
+
 def even_bounds(spark: SparkSession, end: float = 1.0) -> list[float]:
     """Cut points for values that spread evenly from 0 to ``end``, a few buckets per task."""
     return np.linspace(0, end, _BUCKETS_PER_TASK * task_count(spark), endpoint=False)[1:].tolist()

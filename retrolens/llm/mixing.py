@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property, partial
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import column, local_table
 from retrolens.llm.expressions import hashed_fraction, text_or_empty, word_count
-from retrolens.llm.frames import boxed, even_bounds, stored, unboxed
+from retrolens.llm.frames import boxed, even_bounds, join_numbered, repeat_rows, stored, unboxed
 from retrolens.operators.ordering import running_totals, with_bucket
 from retrolens.workspace import task_count
 
@@ -29,7 +31,8 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Sequence[float]]
 MAX_SOURCES = 100_000
 
 
-class Mix(NamedTuple):
+@dataclass(frozen=True)
+class Mix:
     """The outputs of ``mix_sources``. Each is computed only when it is used.
 
     - ``usage`` has a row per input row: its id, ``source``, ``size``, ``source_size``, its source's ``target``
@@ -41,7 +44,12 @@ class Mix(NamedTuple):
 
     usage: DataFrame
     pieces: DataFrame
-    documents: DataFrame
+    _make_documents: Callable[[], DataFrame]
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        """The mix as whole rows."""
+        return self._make_documents()
 
 
 def mix_sources(
@@ -74,8 +82,7 @@ def mix_sources(
 
     sources = _source_targets(counted, weights, budget, max_epochs)
     table = local_table(spark, sources, "number int, source string, source_size long, target double, quota long")
-    entries = counted.join(F.broadcast(table), F.col("key.source").eqNullSafe(F.col("source")))
-    entries = entries.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    entries = repeat_rows(counted, "count").join(F.broadcast(table), F.col("key.source").eqNullSafe(F.col("source")))
 
     schedule = source_schedule(spark, [-(-each.quota // block_tokens) for each in sources])
     pieces = _block_pieces(entries, block_tokens, seed).join(schedule, ["number", "block"])
@@ -87,7 +94,7 @@ def mix_sources(
     return Mix(
         usage.select(doc_id, "source", "size", "source_size", "target", "taken"),
         pieces.select("slot", "source", "block", "block_offset", doc_id, "epoch", "first_token", "n_tokens"),
-        _repeated_rows(keyed.drop("size"), usage),
+        partial(_used_rows, keyed.drop("size"), usage),
     )
 
 
@@ -158,10 +165,9 @@ def _block_pieces(entries: DataFrame, block_tokens: int, seed: int) -> DataFrame
     return spans.withColumn("block", F.explode(blocks)).withColumns(places)
 
 
-def _repeated_rows(keyed: DataFrame, usage: DataFrame) -> DataFrame:
+def _used_rows(keyed: DataFrame, usage: DataFrame) -> DataFrame:
     """Each row as often as it is used. Rows with one key share their uses evenly."""
     times = F.expr("IF(size > 0, (2 * taken + size) DIV (2 * size), 0)")
-    uses = usage.groupBy("key").agg(F.sum(times).alias("uses"), F.count("*").alias("rows")).where("uses > 0")
-    turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    turns = keyed.join(uses, "key").withColumn("turn", turn).where("turn <= uses")
-    return unboxed(turns.withColumn("use", F.explode(F.sequence("turn", "uses", "rows"))))
+    uses = usage.groupBy("key").agg(F.sum(times).alias("uses"), F.count("*").alias("rows"))
+    turns = join_numbered(keyed, stored(uses), "key", "rows", F.col("key")).where("copy < uses")
+    return unboxed(turns.withColumn("use", F.expr("explode(sequence(copy + 1, uses, rows))")))

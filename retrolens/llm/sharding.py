@@ -15,12 +15,12 @@ from types import MappingProxyType
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import column, number_array
 from retrolens.llm.expressions import digest, hashed_fraction, text_or_empty, word_count
-from retrolens.llm.frames import boxed, even_bounds, lookup, stored, unboxed, with_group_values
+from retrolens.llm.frames import boxed, even_bounds, join_numbered, lookup, stored, unboxed, with_group_values
 from retrolens.operators.ordering import running_totals, with_bucket
 
 # The weight of each load in the dot product; the row count has weight 1. Where loads conflict, bytes win.
@@ -59,7 +59,8 @@ def pack_shards(
     ``loads`` maps the columns to balance, beside the row count, to their weights. A group's rows share a shard,
     unless it exceeds a whole shard in some load; then it is divided by id. A null group is a group and a null
     load is 0. Each repeated row gets its own slot, and ties are broken by hash, so results depend on the seed
-    but not on the partitioning. With fewer groups than shards, some shards stay empty.
+    but not on the partitioning. Only a row repeated over 100,000 times may trade slots with others of its group
+    and shard. With fewer groups than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -73,9 +74,9 @@ def pack_shards(
     placed = _place(units, names, np.array([*loads.values(), 1.0]), shards, seed, groups_per_lane_and_shard)
     shuffled = placed.withColumn("order", hashed_fraction(F.col("unit"), F.lit(seed)))
     slots = running_totals(shuffled, ["shard"], "order", even_bounds(rows.sparkSession), ["rows"])
-    repeat = F.row_number().over(Window.partitionBy("unit").orderBy(F.col("row")[id_column])) - 1
-    joined = keyed.select("row", "unit").join(slots, "unit")
-    return unboxed(joined.withColumn("slot", F.col("rows_before") + repeat), ["shard", "slot"])
+    starts = stored(slots.select("unit", "rows", "shard", "rows_before"))
+    joined = join_numbered(keyed.select("row", "unit"), starts, "unit", "rows", F.col("row")[id_column])
+    return unboxed(joined.withColumn("slot", F.col("rows_before") + F.col("copy")), ["shard", "slot"])
 
 
 def _sums(names: list[str]) -> list[Column]:

@@ -64,7 +64,8 @@ def test_odd_rows_are_mixed_alike_under_any_partitioning(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert [part.collect() for part in mix_sources(local_table(spark, [], SCHEMA), {})] == [[], [], []]
+    mix = mix_sources(local_table(spark, [], SCHEMA), {})
+    assert [part.collect() for part in (mix.usage, mix.pieces, mix.documents)] == [[], [], []]
 
 
 def test_each_source_of_the_documents_gives_its_target(spark, small):
