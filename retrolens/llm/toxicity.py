@@ -1,8 +1,13 @@
 """A toxicity classifier: logistic regression over hashed word n-grams and skip-grams, fitted by FTRL-proximal.
 
 The update is that of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Examples are dealt
-to learners of bounded size, whose states are averaged after every epoch (iterative parameter mixing). The L1
-penalty holds nearly all weights at zero, and only the others ever leave a task.
+to learners of bounded size, whose gradients are added up after every epoch in a table that is divided by feature.
+So evidence that is too weak for a weight in any one learner or epoch still counts. The L1 penalty holds nearly all
+weights at zero, and only the others make up the model.
+
+Learners that share a feature would each correct the same error, and together overshoot. So within an epoch, each
+moves a feature as if all that share it saw the same gradients (after Ma et al., "Adding vs. Averaging in Distributed
+Primal-Dual Optimization", 2015).
 
 Features are scaled by their log-count ratio (Wang and Manning, "Baselines and Bigrams", 2012). Unscaled, the
 hundreds of ordinary words in a toxic text explain its label before the rare word that caused it gets a weight.
@@ -11,17 +16,20 @@ hundreds of ordinary words in a toxic text explain its label before the rare wor
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from retrolens.functions.columns import column
 from retrolens.llm.expressions import hashed_fraction, text_or_empty
 from retrolens.llm.frames import boxed, stored, unboxed
+from retrolens.llm.scratch import ScratchTables, pack_arrays, unpack_arrays
 from retrolens.llm.words import (
     AT_PUNCTUATION,
     distinct,
@@ -40,6 +48,11 @@ MAX_WEIGHTS = 2_000_000
 _GRAMS_FROM = 1 << 31
 _BIAS = 0
 _SIEVE_BITS = 20
+_BISECTIONS = 40
+
+# What a learner and a part of the feature table tell each other, and a part itself.
+_MESSAGES = "learner long, part long, arrays binary"
+_PARTS = "part long, arrays binary"
 
 
 @dataclass(frozen=True)
@@ -51,8 +64,8 @@ class FtrlSettings:
     word to the grams around it. That is multiplied by the size of the feature's log-count ratio, which is shrunk
     as if ``ratio_prior`` more texts had it regardless of their label; ``None`` leaves features unscaled.
     A weight's learning rate is ``alpha / (beta + sqrt(its squared gradients))``.
-    Of more than ``max_examples`` labels, about that many are drawn by a hash of ``seed`` and the id. In each of
-    the ``epochs``, a learner makes ``passes`` over its share of about ``learner_bytes`` of text.
+    All labels are used unless ``max_examples`` is set: then about that many are drawn by a hash of ``seed`` and the
+    id. In each of the ``epochs``, a learner makes ``passes`` over its share of about ``learner_bytes`` of text.
     """
 
     grams: tuple[tuple[int, ...], ...] = ((0, 1), (0, 2))
@@ -64,7 +77,7 @@ class FtrlSettings:
     l2: float = 0.0
     epochs: int = 4
     passes: int = 2
-    max_examples: int = 30_000
+    max_examples: int | None = None
     learner_bytes: int = 8 << 20
     seed: int = 0
 
@@ -77,13 +90,23 @@ class ToxicityModel(NamedTuple):
     log_odds: np.ndarray
 
 
-class _State(NamedTuple):
-    """Each ``feature`` that has a weight, in rising order, with its ``value`` in a text and FTRL's two sums."""
+class _Part(NamedTuple):
+    """A part of the feature table: each ``feature`` with its ``value`` in a text and FTRL's two sums.
+
+    The other arrays lay the ``learners`` end to end. Each has ``counted`` so many features of this part, of which
+    the table holds those flagged as ``kept``. For these, ``steps`` add up to their places in the table, and
+    ``rows`` says how many of the learner's rows have them.
+    """
 
     feature: np.ndarray
     value: np.ndarray
     z: np.ndarray
     n: np.ndarray
+    learners: np.ndarray
+    counted: np.ndarray
+    kept: np.ndarray
+    steps: np.ndarray
+    rows: np.ndarray
 
 
 def fit_toxicity(
@@ -96,24 +119,31 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts whose id has a label of 0 or 1. The model does not depend on the partitioning.
 
-    Rows with a null id or another label are not examples. A null text is empty, a repeated row counts each time,
-    and other columns are ignored. Without examples the model has no weights and scores everything 0.5.
+    Rows with a null id or another label are not examples. A null text is empty, and other columns are ignored.
+    Equal texts are one example that weighs as much as all of them, but counts once per label in the log-count
+    ratios: copies say nothing new about which of their words matter. Without examples the model has no weights
+    and scores everything 0.5.
     """
     known = labels.select(column(id_column).alias("id"), column(label_column).cast("int").alias("label"))
     known = known.where("id IS NOT NULL AND label IN (0, 1)")
-    share = settings.max_examples / max(known.count(), 1)
-    drawn = stored(known.where(hashed_fraction(F.lit(settings.seed), F.col("id")) < share))
+    if settings.max_examples is not None:
+        share = settings.max_examples / max(known.count(), 1)
+        known = known.where(hashed_fraction(F.lit(settings.seed), F.col("id")) < share)
     texts = documents.select(column(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-    examples = stored(texts.join(broadcast_if_small(drawn), "id"))
-
-    size = examples.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    learners = max(1, math.ceil(size / settings.learner_bytes))
-    dealt = examples.withColumn("learner", F.pmod(F.xxhash64("id"), F.lit(learners)))
-    state = _State(np.empty(0, np.int64), *np.empty((3, 0)))
-    for epoch in range(settings.epochs if size else 0):
-        state = _mixed_epoch(dealt, learners, state, settings, epoch)
-    log_odds = _weights(state.z, state.n, settings) * state.value
-    return ToxicityModel(settings.grams, state.feature.astype(np.uint32), log_odds)
+    labelled = texts.join(broadcast_if_small(stored(known)), "id")
+    merged = labelled.groupBy("text").agg(*map(F.expr, ["min(id) AS id", "avg(label) AS label", "count(*) AS copies"]))
+
+    with ScratchTables(documents.sparkSession, "toxicity") as scratch:
+        examples = scratch.store(merged)
+        size = examples.agg(F.sum(F.octet_length("text") + 1)).first()[0]
+        if not size:
+            return ToxicityModel(settings.grams, np.empty(0, np.uint32), np.empty(0))
+        table = _fitted_table(examples, math.ceil(size / settings.learner_bytes), settings, scratch)
+        weighted = table.mapInArrow(partial(_weighted_features, settings), "feature long, log_odds double")
+        active = weighted.limit(MAX_WEIGHTS + 1).toArrow().sort_by("feature")
+    if len(active) > MAX_WEIGHTS:
+        raise ValueError(f"The model has more than {MAX_WEIGHTS:,} weights. Raise the L1 penalty.")
+    return ToxicityModel(settings.grams, active["feature"].to_numpy().astype(np.uint32), active["log_odds"].to_numpy())
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -168,19 +198,14 @@ def _once_per_text(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray
     return pairs >> 32, pairs.astype(np.uint32)
 
 
-def _values(features: np.ndarray, columns: np.ndarray, in_toxic: np.ndarray, settings: FtrlSettings) -> np.ndarray:
-    """What each feature counts in a text. ``columns`` lists their occurrences and ``in_toxic`` the label of each."""
+def _values(features: np.ndarray, counts: np.ndarray, totals: np.ndarray, settings: FtrlSettings) -> np.ndarray:
+    """What each feature counts in a text. By label, ``counts`` has its texts and ``totals`` those of all features."""
     values = np.where(features < _GRAMS_FROM, 1.0, settings.gram_value)
     # Examples of one label give no ratio.
-    if settings.ratio_prior is None or in_toxic.all() or not in_toxic.any():
-        return values
-
-    def log_count(counted: np.ndarray) -> np.ndarray:
-        counts = np.bincount(columns[counted], minlength=len(features))
-        return np.log1p(counts / (settings.ratio_prior * counted.mean()), dtype=np.float32)
-
-    values *= np.where(features == _BIAS, 1, np.abs(log_count(in_toxic) - log_count(~in_toxic)))
-    return values
+    if settings.ratio_prior is not None and totals.all():
+        clean, toxic = np.log1p(counts / (settings.ratio_prior * totals / totals.sum())[:, None])
+        values *= np.where(features == _BIAS, 1, np.abs(toxic - clean))
+    return values.astype(np.float32)
 
 
 def _weights(z: np.ndarray, n: np.ndarray, settings: FtrlSettings) -> np.ndarray:
@@ -188,52 +213,182 @@ def _weights(z: np.ndarray, n: np.ndarray, settings: FtrlSettings) -> np.ndarray
     return (z.clip(-settings.l1, settings.l1) - z) / ((settings.beta + np.sqrt(n)) / settings.alpha + settings.l2)
 
 
-def _mixed_epoch(examples: DataFrame, learners: int, state: _State, settings: FtrlSettings, epoch: int) -> _State:
-    """Run all learners from ``state`` and average what they reach."""
-    spark = examples.sparkSession
-    shared = spark.sparkContext.broadcast(state)
-
-    def learn(share: pa.Table) -> pa.Table:
-        return _learn(share, shared.value, settings, np.random.default_rng([settings.seed, epoch]))
-
-    # A fixed count keeps adaptive execution, which sees only bytes, from merging learners into few tasks.
-    shares = examples.repartition(2 * learners, "learner").groupBy("learner")
-    reached = shares.applyInArrow(learn, "feature long, value double, z double, n double")
-    sums = ((F.sum(name) / learners).alias(name) for name in "zn")
-    mean = reached.groupBy("feature").agg(F.avg("value").alias("value"), *sums)
-    active = mean.where(F.abs("z") > settings.l1).limit(MAX_WEIGHTS + 1).toArrow().sort_by("feature")
-    if len(active) > MAX_WEIGHTS:
-        raise ValueError(f"The model has more than {MAX_WEIGHTS:,} weights. Raise the L1 penalty.")
-    return _State(*(active[name].to_numpy() for name in _State._fields))
-
-
-def _learn(examples: pa.Table, state: _State, settings: FtrlSettings, random: np.random.Generator) -> pa.Table:
-    """Online FTRL-proximal over one learner's examples; returns the state of the features that have a weight.
-
-    A feature of ``state`` has one value in all learners. The others are scaled by this learner's own counts.
+def _fitted_table(examples: DataFrame, learners: int, settings: FtrlSettings, scratch: ScratchTables) -> DataFrame:
+    """The feature table after all epochs. It has as many parts as there are learners, which bounds their size."""
+
+    def by(key: str, rows: DataFrame) -> GroupedData:
+        # A fixed count keeps adaptive execution, which sees only bytes, from merging groups into few tasks.
+        return rows.repartition(2 * learners, key).groupBy(key)
+
+    shares = by("learner", examples.withColumn("learner", F.pmod(F.xxhash64("text"), F.lit(learners))))
+    counts = shares.applyInArrow(lambda share: _count(share, learners, settings), _MESSAGES)
+    table = scratch.store(by("part", counts).applyInArrow(lambda sent: _new_part(sent, learners, settings), _PARTS))
+    for epoch in range(settings.epochs):
+        briefed = shares.cogroup(by("learner", table.mapInArrow(partial(_hand_out, settings), _MESSAGES)))
+        sums = scratch.store(briefed.applyInArrow(lambda share, sent: _learn(share, sent, settings, epoch), _MESSAGES))
+        earlier, table = table, scratch.store(by("part", table).cogroup(by("part", sums)).applyInArrow(_add_up, _PARTS))
+        scratch.drop(earlier, sums)
+    return table
+
+
+def _count(share: pa.Table, parts: int, settings: FtrlSettings) -> pa.Table:
+    """Tell each part which of its features a learner has, in how many texts of each label, and in how many rows."""
+    vocabulary, columns, bounds = _design_matrix(share["text"].combine_chunks(), settings.grams)
+    labels, lengths = share["label"].to_numpy(), np.diff(bounds)
+    clean, toxic, rows = (
+        np.bincount(columns, np.repeat(of_text, lengths)).astype(np.int64)
+        for of_text in (labels < 1, labels > 0, share["copies"].to_numpy())
+    )
+    totals, repeats = np.array([clean.sum(), toxic.sum()]), rows - clean - toxic
+    arrays = [
+        pack_arrays([np.diff(vocabulary[own] // parts, prepend=0), clean[own], toxic[own], repeats[own], totals])
+        for own in _places_by_part(vocabulary, parts)
+    ]
+    return _messages(share["learner"][0].as_py(), np.arange(parts), arrays)
+
+
+def _new_part(sent: pa.Table, parts: int, settings: FtrlSettings) -> pa.Table:
+    """Scale a part's features by the counts of all learners."""
+    number = sent["part"][0].as_py()
+    gaps, *tallies, totals = zip(*_opened(sent, "learner"))
+    clean, toxic, repeats = map(np.concatenate, tallies)
+    features, places = np.unique(np.concatenate(list(map(np.cumsum, gaps))) * parts + number, return_inverse=True)
+    counts = np.stack([np.bincount(places, clean), np.bincount(places, toxic)])
+    values, rows = _values(features, counts, sum(totals), settings), clean + toxic + repeats
+
+    # No error exceeds 1. A feature that stays within the penalty even so never has a weight, and needs no sums.
+    reach = (np.bincount(places) * values)[places] * rows * settings.passes * settings.epochs
+    possible = np.bincount(places[reach > settings.l1], minlength=len(features)) > 0
+    kept = possible[places]
+    part = _Part(
+        features[possible],
+        values[possible],
+        *np.zeros((2, possible.sum()), np.float32),
+        learners=np.sort(sent["learner"].to_numpy()),
+        counted=np.array(list(map(len, gaps))),
+        kept=kept,
+        steps=np.diff(offsets_of(possible)[places[kept]], prepend=0),
+        rows=rows[kept],
+    )
+    return pa.table({"part": [number], "arrays": [pack_arrays(part)]})
+
+
+def _hand_out(settings: FtrlSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell each learner which features to report on, and the state of those that can have a weight in this epoch."""
+    for number, part in _parts_in(batches):
+        places = np.cumsum(part.steps)
+        sharers = np.bincount(places)
+        awake = np.abs(part.z)[places] + (sharers * part.value)[places] * part.rows * settings.passes > settings.l1
+        kept = np.split(part.kept, np.cumsum(part.counted)[:-1])
+        cuts = np.cumsum([flags.sum() for flags in kept])[:-1]
+        arrays = [
+            pack_arrays([own_kept, flags, *(array[own[flags]] for array in (part.value, sharers, part.z, part.n))])
+            for own_kept, flags, own in zip(kept, np.split(awake, cuts), np.split(places, cuts))
+        ]
+        yield from _messages(part.learners, number, arrays).to_batches()
+
+
+def _learn(share: pa.Table, sent: pa.Table, settings: FtrlSettings, epoch: int) -> pa.Table:
+    """Online FTRL-proximal over one learner's examples.
+
+    For each feature in the table, with a weight or not, it reports the summed errors and squared errors of the rows
+    that have it, and the ``pull`` on ``z`` towards the weights that it had on the way.
     """
-    examples = examples.sort_by([(name, "ascending") for name in ("id", "label", "text")])
-    vocabulary, columns, bounds = _design_matrix(examples["text"].combine_chunks(), settings.grams)
-    labels = examples["label"].to_numpy()
-    values = _values(vocabulary, columns, np.repeat(labels == 1, np.diff(bounds)), settings)
-
-    places = np.minimum(np.searchsorted(vocabulary, state.feature.astype(np.uint32)), len(vocabulary) - 1)
-    present = vocabulary[places] == state.feature
-    z, n = np.zeros((2, len(vocabulary)))
-    for own, shared in (values, state.value), (z, state.z), (n, state.n):
-        own[places[present]] = shared[present]
+    share = share.sort_by([("id", "ascending"), ("text", "ascending")])
+    vocabulary, columns, bounds = _design_matrix(share["text"].combine_chunks(), settings.grams)
+    labels, copies = share["label"].to_pylist(), share["copies"].to_pylist()
+    state, reported = np.zeros((4, len(vocabulary))), []
+    for own, (kept, awake, *arrays) in zip(_places_by_part(vocabulary, len(sent)), _opened(sent, "part")):
+        reported.append(own[kept])
+        state[:, own[kept][awake]] = arrays
+
+    values, sharers, z, n = state
+    pull, errors = np.zeros(len(vocabulary)), np.zeros((len(labels), 2))
+    random = np.random.default_rng([settings.seed, epoch])
     for _ in range(settings.passes):
         for example in random.permutation(len(labels)).tolist():
             own = columns[bounds[example] : bounds[example + 1]]
-            own_z, own_n, own_values = z[own], n[own], values[own]
-            weights = _weights(own_z, own_n, settings)
-            gradient = (0.5 + 0.5 * np.tanh(weights @ own_values / 2) - labels[example]) * own_values
-            n[own] = grown = own_n + gradient * gradient
-            z[own] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / settings.alpha * weights
-
-    active = np.abs(z) > settings.l1
-    pairs = zip(_State(vocabulary, values, z, n), state)
-    return pa.table([np.concatenate([own[active], shared[~present]]) for own, shared in pairs], _State._fields)
+            own = own[values[own] > 0]
+            error, z[own], n[own], pulled = _update(*state[:, own], labels[example], copies[example], settings)
+            pull[own] += pulled
+            errors[example] += copies[example] * error, copies[example] * error * error
+
+    sums = np.stack([np.bincount(columns, np.repeat(each, np.diff(bounds))) for each in errors.T], 1, dtype=np.float32)
+    # Most features occur in one text and have its sums, so each distinct pair of sums is sent once.
+    pairs = sums.view(np.uint64).ravel()
+    arrays = [pack_arrays([*np.unique_inverse(pairs[own]), pull[own].astype(np.float32)]) for own in reported]
+    return _messages(share["learner"][0].as_py(), np.arange(len(sent)), arrays)
+
+
+def _update(
+    values: np.ndarray,
+    sharers: np.ndarray,
+    z: np.ndarray,
+    n: np.ndarray,
+    label: float,
+    copies: int,
+    settings: FtrlSettings,
+) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """Learn from the ``copies`` of one text. Returns the error of each, the new ``z`` and ``n``, and the pull."""
+    weights = _weights(z, n, settings)
+
+    def error_of(weights: np.ndarray) -> float:
+        return 0.5 + 0.5 * math.tanh((weights * values).sum() / 2) - label
+
+    def after(count: int, error: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        gradients = count * error * sharers * values
+        grown = n + gradients * error * values
+        pull = (np.sqrt(grown) - np.sqrt(n)) / settings.alpha * weights
+        return z + gradients - pull, grown, pull
+
+    error = error_of(weights)
+    if copies > 1:
+        # The first copy's error, taken many times, would overshoot. All take the one that is left for the last.
+        low, high = sorted((0.0, error))
+        for _ in range(_BISECTIONS):
+            error = (low + high) / 2
+            left = error_of(_weights(*after(copies - 1, error)[:2], settings))
+            low, high = (error, high) if left > error else (low, error)
+    return error, *after(copies, error)
+
+
+def _add_up(table: pa.Table, sent: pa.Table) -> pa.Table:
+    """A part after an epoch: the learners' gradients are added, and their pulls, each made for all, averaged."""
+    ((number, part),) = _parts_in(table.to_batches())
+    pairs, pulls = zip(*((pairs[which], pull) for pairs, which, pull in _opened(sent, "learner")))
+    places, sums = np.cumsum(part.steps), np.concatenate(pairs).view(np.float32).reshape(-1, 2)
+    errors, squares, pull = (np.bincount(places, each) for each in (*sums.T, np.concatenate(pulls)))
+    z, n = part.z + part.value * errors - pull / np.bincount(places), part.n + part.value**2 * squares
+    part = part._replace(z=z.astype(np.float32), n=n.astype(np.float32))
+    return pa.table({"part": [number], "arrays": [pack_arrays(part)]})
+
+
+def _weighted_features(settings: FtrlSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, part in _parts_in(batches):
+        log_odds = _weights(part.z.astype(float), part.n.astype(float), settings) * part.value
+        yield pa.record_batch({"feature": part.feature[log_odds != 0], "log_odds": log_odds[log_odds != 0]})
+
+
+def _places_by_part(vocabulary: np.ndarray, parts: int) -> list[np.ndarray]:
+    """For each part, where its features stand in ``vocabulary``."""
+    numbers = (vocabulary % parts).astype(np.min_scalar_type(parts))
+    return np.split(np.argsort(numbers, kind="stable"), np.cumsum(np.bincount(numbers, minlength=parts))[:-1])
+
+
+def _parts_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, _Part]]:
+    for batch in batches:
+        for number, arrays in zip(batch["part"], batch["arrays"]):
+            yield number.as_py(), _Part(*unpack_arrays(arrays.as_py()))
+
+
+def _messages(learners: np.ndarray | int, parts: np.ndarray | int, arrays: list[bytes]) -> pa.Table:
+    learners, parts = (np.full(len(arrays), numbers, np.int64) for numbers in (learners, parts))
+    return pa.table({"learner": learners, "part": parts, "arrays": arrays})
+
+
+def _opened(messages: pa.Table, sender: str) -> Iterator[list[np.ndarray]]:
+    """The arrays of each message in the order of the senders, so that sums do not depend on who came first."""
+    return (unpack_arrays(arrays.as_py()) for arrays in messages.sort_by(sender)["arrays"])
 
 
 def _design_matrix(texts: pa.Array, grams: tuple[tuple[int, ...], ...]) -> tuple[np.ndarray, np.ndarray, list[int]]:

@@ -11,6 +11,7 @@ import pytest
 from retrolens.functions.columns import local_table
 from retrolens.llm import queries
 from retrolens.llm.toxicity import FtrlSettings, drop_toxic, fit_toxicity, with_toxicity
+from retrolens.workspace import matching_paths, shared_folder
 from tests.llm.corpus import LONG_TEXT, documents, odd_rows, prose
 from tests.support import assert_rows, pairwise_auc
 
@@ -81,6 +82,56 @@ def test_scaling_finds_rare_insults_among_many_ordinary_words(spark):
     assert len(scaled.features) < len(unscaled.features)
 
 
+def rarely_insulting(key):
+    return prose(key, 200, 1000) + (f" grawlix{key // 5 % 30}" if key % 5 == 0 else "")
+
+
+@pytest.mark.xfail(raises=AssertionError, reason="Learners with about 100 texts each still miss a few such insults.")
+@pytest.mark.parametrize(("learners", "copies", "copied_label"), [(8, 0, 0), (8, 3000, 0), (16, 3000, 1)])
+def test_tiny_learners_find_every_insult_that_has_six_examples(spark, learners, copies, copied_label):
+    rows = [(key, rarely_insulting(key), int(key % 5 == 0)) for key in range(900)]
+    settings = FtrlSettings(learner_bytes=sum(len(text) for _, text, _ in rows) // learners)
+    copied = prose("copied", 200, 1000) + " turnip" * copied_label
+    rows += [(key, copied, copied_label) for key in range(2000, 2000 + copies)]
+    known, labels = documents(spark, [row[:2] for row in rows]), labels_of(spark, [row[::2] for row in rows])
+    unseen = documents(spark, [(key, rarely_insulting(key)) for key in range(900, 1050)])
+    kept = drop_toxic(unseen, fit_toxicity(known, labels, settings))
+    assert_rows(kept.select("doc_id"), [(key,) for key in range(900, 1050) if key % 5])
+
+
+@pytest.mark.parametrize("copied_label", [0, 1])
+def test_rare_insults_add_up_over_many_learners_beside_a_group_of_copies(spark, data_folder, copied_label):
+    texts, labels = (queries.read_table(spark, f"{data_folder}/sf0.1", name) for name in ("documents", "labels"))
+    labelled = texts.join(labels, "doc_id").select("doc_id", "text", "toxic")
+    known, unseen = labelled.where(queries.fold() != 0), labelled.where(queries.fold() == 0)
+    copied = known.where(f"toxic = {copied_label} AND length(text) BETWEEN 2000 AND 3000").orderBy("doc_id").limit(1)
+    known = known.union(spark.range(-5000, 0).crossJoin(copied.drop("doc_id")))
+    # The distinct texts alone take eight learners of this size.
+    model = fit_toxicity(known, known, FtrlSettings(learner_bytes=1 << 20))
+    scored = with_toxicity(unseen, model).drop("text").toPandas()
+    rejected = (scored.toxicity > 0.5).groupby(scored.toxic).mean()
+    assert rejected[1] > 0.85 and rejected[0] < 0.01
+
+
+def test_the_fit_leaves_no_tables_behind(spark, model):
+    assert matching_paths(spark, shared_folder(spark), "toxicity*") == []
+
+
+def test_copies_with_both_labels_score_their_share_of_toxic_ones(spark):
+    known = documents(spark, [(key, "you turnip") for key in range(1000)])
+    model = fit_toxicity(known, labels_of(spark, [(key, int(key < 800)) for key in range(1000)]))
+    assert with_toxicity(known, model).first().toxicity == pytest.approx(0.8, abs=0.01)
+
+
+def test_many_copies_crowd_no_example_out(spark):
+    rows = spark.range(100_000).selectExpr(
+        "id AS doc_id", "if(id < 400, concat('grawlix', id DIV 2), 'good day') AS text", "int(id < 400) AS toxic"
+    )
+    model = fit_toxicity(rows, rows, FtrlSettings(l1=0, epochs=1, grams=(), ratio_prior=None))
+    # 200 insults, two other words and the bias.
+    assert len(model.features) == 203
+
+
 def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     rows = odd_rows([f"{LONG_TEXT} grawlix"])
     scores = with_toxicity(documents(spark, rows, ["toxicity"]), model).select("doc_id", "toxicity").collect()
