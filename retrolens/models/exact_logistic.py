@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.linalg import DenseVector
@@ -15,6 +17,7 @@ from retrolens.models import newton
 from retrolens.models.encoding import ENCODED, FeatureEncoder
 from retrolens.models.families.base import store_blocks
 from retrolens.models.training_set import TrainingSet
+from retrolens.models.trees import sigmoid
 from retrolens.models.tuning import ModelSpec
 from retrolens.operators.preprocessing import learn_categories, summarise_columns
 from retrolens.workspace import together
@@ -39,6 +42,11 @@ class ExactLogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         """The log-odds where all slots are 0."""
         return self.getOrDefault(self.terms)[-1]
 
+    def block_scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """``y_prob`` as a function of a ``[row, slot]`` matrix."""
+        coefficients, intercept = self.coefficients.toArray(), self.intercept
+        return lambda values: sigmoid(values @ coefficients + intercept)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         products = [f"{double_literal(weight)} * {ENCODED}[{slot}]" for slot, weight in enumerate(self.coefficients)]
         margin = " + ".join([double_literal(self.intercept), *products])

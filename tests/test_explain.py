@@ -8,20 +8,21 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
 from pyspark.ml.feature import VectorAssembler
 
 from retrolens.explain import attributions, dependence, importance
 from retrolens.explain.tree_shapley import leaf_tests, shapley_values
 from retrolens.functions.columns import local_table
+from retrolens.models.exact_logistic import fit_exact_logistic
 from retrolens.models.scoring import LogisticFormula, predict
 from retrolens.models.training_set import TrainingSet
 from retrolens.models.trees import Node, TreeEnsemble
 from retrolens.models.tuning import ModelSpec
 from retrolens.queries import explanation
 from retrolens.queries.study import ALL_FEATURES, DRUG_FEATURE, labelled_dataset
-from tests.support import assert_rows, pairwise_auc
+from tests.support import assert_rows, pairwise_auc, plan_of
 
 
 def shapley_by_definition(worth, count):
@@ -202,3 +203,19 @@ def test_models_with_different_features_are_compared_by_mean_rank(spark):
         (0, "c", [0.0, 1.0, 0.0], [3.0, 1.0, 2.0], 2.0),
     ]
     assert_rows(importance.compare_importances(importances, "study", "model"), expected)
+
+
+@pytest.mark.parametrize("fit", [fit_exact_logistic, ModelSpec("trees", "boosted_trees", {"n_estimators": 3}).fit])
+def test_mean_curves_need_no_copy_of_each_row_per_point(spark, fit):
+    rows = spark.range(200).selectExpr(
+        "id AS row_id",
+        "IF(id % 7 = 0, NULL, id % 11) AS dose",
+        "get(array('a', 'b'), int(id % 3)) AS ward",
+        "int(id % 11 + id % 3 * 3 + id % 4 > 9) AS label",
+    )
+    model = fit(TrainingSet.of(rows, ["dose", "ward"]))
+    grids = {"ward": ["a", "b", "unseen"], "row_id": [5.0], "dose": [0.0, 4.5, 10.0]}
+    curves = dependence.partial_dependence(model, rows, grids)
+    assert "Generate" not in plan_of(curves)
+    assert_rows(curves, dependence.partial_dependence(PipelineModel([model]), rows, grids).collect())
+    assert dependence.partial_dependence(model, rows.where("row_id < 0"), grids).collect() == []
