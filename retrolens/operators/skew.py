@@ -32,6 +32,10 @@ _FIELD_BYTES = 8
 # Tiles reach their tasks by hash, which only evens out when each task gets many.
 _TILES_PER_TASK = 32
 _TILES_PER_BUDGET = 4
+# A Bloom filter is a table with so many 64-bit words in a row. It spends 16 bits on a key, and 16 MiB at most.
+_BLOOM_WORDS = 16
+_KEYS_PER_BLOOM_ROW = 64
+_MOST_BLOOM_ROWS = 1 << 17
 
 
 class Tiling(NamedTuple):
@@ -85,6 +89,26 @@ def prefilter_by(wanted: DataFrame) -> Callable[[DataFrame, Sequence[str]], Data
     return lambda rows, keys: rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
 
 
+def bloom_prefilter(rows: DataFrame, row_hash: Column, wanted_hashes: DataFrame, wanted_count: int) -> DataFrame:
+    """All ``rows`` whose 64-bit hash is among about ``wanted_count`` wanted ones, and a few others.
+
+    It only saves work, ahead of a join with too many keys to broadcast. The filter that is broadcast instead
+    has a bounded size; the more keys share it, the more other rows pass.
+    """
+    size = min(wanted_count // _KEYS_PER_BLOOM_ROW + 1, _MOST_BLOOM_ROWS)
+    place, word = f"shiftrightunsigned(_hash, 24) % {size}", f"int(shiftrightunsigned(_hash, 12) % {_BLOOM_WORDS})"
+    bits = "(shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int(shiftright(_hash, 6) & 63)))"
+    words = ", ".join(f"bit_or(IF(word = {number}, bits, 0L))" for number in range(_BLOOM_WORDS))
+    bloom = (
+        wanted_hashes.toDF("_hash")
+        .selectExpr(f"{place} AS _place", f"{word} AS word", f"{bits} AS bits")
+        .groupBy("_place")
+        .agg(F.expr(f"array({words}) AS _words"))
+    )
+    is_set = F.expr(f"_place = {place} AND (get(_words, {word}) & {bits}) = {bits}")
+    return rows.withColumn("_hash", row_hash).join(F.broadcast(bloom), is_set, "left_semi").drop("_hash")
+
+
 def match_persons(rows: DataFrame, others: DataFrame, row_id: str, how: str = "left_semi") -> DataFrame:
     """The ``rows`` whose person occurs in ``others``, or with ``left_anti`` does not.
 

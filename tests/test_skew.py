@@ -1,11 +1,14 @@
 """A third of the rows share one key, and no task gets much more than its share of the work."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from retrolens.operators import ordering, skew
-from retrolens.operators.lookback import lookback_join
-from tests.support import assert_rows, plan_of
+from retrolens.operators.lookback import events_near, lookback_join
+from retrolens.queries import features, features_sql
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 ROWS = 30_000
 HOT_KEY = "IF(id % 3 = 0, 0, id)"
@@ -82,3 +85,20 @@ def test_few_rows_are_not_broadcast_if_they_are_wide(spark, value):
 
     assert skew.is_small(table(1000)) and skew.is_small(table(1000).where("id < 0"))
     assert not skew.is_small(table(skew.MAX_BROADCAST_BYTES // 100))
+
+
+@pytest.mark.parametrize("window_days", [1, 365])
+def test_events_far_from_every_window_are_dropped_and_no_pair_is_lost(session, window_days):
+    start = "date_add(DATE '1965-01-01', int(id * 37 % 4000))"
+    end = f"date_add({start}, int(IF(id % 5 = 0, id % 901 - 200, 0)))"
+    events = session.range(ROWS).selectExpr(f"{HOT_KEY} % 499", start, end).toDF("person_id", "start_date", "end_date")
+    cohort = session.range(50).selectExpr("int(id) AS person_id", "DATE '1967-01-01' + int(id * 53) AS index_date")
+    near, pairs = events_near(cohort, 50, events, window_days), lookback_join(cohort, events, window_days).collect()
+    assert pairs and near.count() < ROWS / 6
+    assert_rows(lookback_join(cohort, near, window_days), pairs)
+
+
+def test_listed_events_are_narrowed_before_they_are_shuffled(session, awkward):
+    listed = features.lookback_events(session, awkward)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(listed))
+    assert_matches_sql(listed, awkward, features_sql.LOOKBACK_EVENTS)
