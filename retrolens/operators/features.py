@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from retrolens.functions.columns import among, number_array, quoted
 from retrolens.functions.scalars import age_in_years, ratio
 from retrolens.operators.cohorts import DEFAULT_WINDOW_DAYS
-from retrolens.operators.lookback import FEATURE_DOMAINS, clinical_events, domain_events, lookback_join
-from retrolens.operators.skew import broadcast_if_small
+from retrolens.operators.lookback import FEATURE_DOMAINS, clinical_events, domain_events, events_near, lookback_join
+from retrolens.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
 from retrolens.sources.tables import Tables
 
 MEMBER_KEY = ["person_id", "index_date"]
@@ -99,6 +99,8 @@ def _event_features(
         {name: F.expr(f"IF(domain = 'visit', {content}, {name})") for name, content in visit_fields.items()}
     )
     size, most_dates = members.groupBy("person_id").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if size > MAX_BROADCAST_ROWS:
+        events = events_near(members, size, events, window_days)
     if most_dates > FEW_INDEX_DATES:
         events = _merge_by_day(events, with_visits=burden)
 

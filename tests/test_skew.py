@@ -102,3 +102,11 @@ def test_listed_events_are_narrowed_before_they_are_shuffled(session, awkward):
     listed = features.lookback_events(session, awkward)
     assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(listed))
     assert_matches_sql(listed, awkward, features_sql.LOOKBACK_EVENTS)
+
+
+def test_features_of_a_cohort_too_large_to_broadcast_shuffle_only_nearby_events(session, awkward, monkeypatch):
+    for module in ("skew", "features"):
+        monkeypatch.setattr(f"retrolens.operators.{module}.MAX_BROADCAST_ROWS", 0)
+    burden = features.burden_features(session, awkward)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(burden))
+    assert_matches_sql(burden, awkward, features_sql.BURDEN_FEATURES)
