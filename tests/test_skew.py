@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retrolens.operators import ordering, skew
 from retrolens.operators.lookback import events_near, lookback_join
-from retrolens.queries import features, features_sql
+from retrolens.queries import cohorts, cohorts_sql, features, features_sql
 from tests.support import assert_matches_sql, assert_rows, plan_of
 
 ROWS = 30_000
@@ -110,3 +110,10 @@ def test_features_of_a_cohort_too_large_to_broadcast_shuffle_only_nearby_events(
     burden = features.burden_features(session, awkward)
     assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(burden))
     assert_matches_sql(burden, awkward, features_sql.BURDEN_FEATURES)
+
+
+def test_discovery_merges_only_nearby_events_when_the_dates_are_too_many_to_broadcast(session, awkward, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    top = cohorts.top_concepts_outcome(session, awkward)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(top))
+    assert_matches_sql(top, awkward, cohorts_sql.TOP_CONCEPTS_OUTCOME)
