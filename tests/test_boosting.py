@@ -9,6 +9,7 @@ from retrolens.functions.columns import local_table
 from retrolens.models.boosting import fitting
 from retrolens.models.boosting.bins import learn_bins
 from retrolens.models.boosting.booster import Booster
+from retrolens.models.boosting.bundles import bundle
 from retrolens.models.boosting.fitting import fit_boosters
 from retrolens.operators.blocks import pack_blocks
 from retrolens.workspace import checkpoint
@@ -138,3 +139,25 @@ def test_bins_are_equally_full_and_keep_a_rare_flag(spark):
     rows = spark.range(1000).selectExpr("array(double(id), double(id = 7), 1D, double('NaN')) AS values")
     spread, flag, constant, missing = (edges.tolist() for edges in learn_bins(pack_blocks(rows), max_bin=6).edges)
     assert (spread, flag, constant, missing) == ([0, 249, 499, 749], [0], [], [])
+
+
+def test_flags_share_one_code_and_keep_their_own_sums():
+    random = np.random.default_rng(1)
+    binned, amounts = random.integers(1, 3, (SIZE, 6)).astype(np.uint8), random.integers(1, 9, SIZE)
+    codebook, codes = bundle(binned, np.arange(7) * 3, most_codes=64)
+    assert len(codes) == 1
+    assert [codebook.column(codes, slot).tolist() for slot in range(6)] == binned.T.tolist()
+    (sums,) = codebook.by_cell(np.bincount(codes[0], amounts)[None], 18)
+    assert sums[2::3].tolist() == (amounts @ (binned == 2)).tolist() and sums[:3].sum() == amounts.sum()
+
+
+def test_many_stored_partitions_do_not_multiply_the_sums_of_a_pass(spark, sample, fitted_alone, monkeypatch):
+    run_pass, counts = fitting._aggregate, []
+
+    def run_counted(blocks, parts, step):
+        counts.append((blocks.getNumPartitions(), parts))
+        return run_pass(blocks, parts, step)
+
+    monkeypatch.setattr(fitting, "_aggregate", run_counted)
+    (ensemble,) = fit(spark, sample, replace(SAMPLING, n_estimators=5), partitions=8)
+    assert set(counts) == {(2, 2)} and ensemble.nodes.tolist() == fitted_alone.nodes.tolist()
