@@ -32,7 +32,8 @@ _ROW_MODELS_WORTH_A_TASK = 1_000_000
 _MOST_VALUES_PER_PART = 50_000_000
 # However few the rows, a model's sums and splits take about as long as this many would.
 _ROWS_OF_FIXED_COST = 10_000
-_BYTES_WORTH_A_SHUFFLE = 4 << 20
+# Smaller sums are collected, in each of hundreds of passes.
+_BYTES_WORTH_A_SHUFFLE = 256 << 10
 _BYTES_WORTH_A_REDUCER = 2 << 20
 
 # A model's number with its sums or its splits.

@@ -161,3 +161,11 @@ def test_many_stored_partitions_do_not_multiply_the_sums_of_a_pass(spark, sample
     monkeypatch.setattr(fitting, "_aggregate", run_counted)
     (ensemble,) = fit(spark, sample, replace(SAMPLING, n_estimators=5), partitions=8)
     assert set(counts) == {(2, 2)} and ensemble.nodes.tolist() == fitted_alone.nodes.tolist()
+
+
+def test_sums_of_a_megabyte_are_reduced_on_the_executors(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.RDD.reduceByKeyLocally", lambda *_: pytest.fail("The sums were collected."))
+    values = np.random.default_rng(1).random((SIZE, 128))
+    labels = (values[:, 5] > 0.5).astype(int)
+    (ensemble,) = fit(spark, (values, labels, labels), Booster(n_estimators=1, max_depth=1), partitions=2)
+    assert ensemble.nodes["slot"][0] == 5
