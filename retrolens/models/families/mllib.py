@@ -25,7 +25,8 @@ from retrolens.workspace import checkpoint, in_parallel, together
 # The deepest tree that MLlib grows.
 _UNLIMITED_DEPTH = 30
 # Stands in for the cluster's cores when rows are laid out, so that a seed gives one model on any cluster.
-_LAYOUT_CORES = 256
+# Every partition adds a task and its statistics to each pass, so beyond this they grow in size before number.
+_LAYOUT_CORES = 24
 # Without this, a model that has seen no positives does not know that there are two labels.
 _TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 

@@ -8,6 +8,7 @@ from retrolens.functions.columns import local_table
 from retrolens.models import encoding, newton
 from retrolens.models.config import TrainingConfig
 from retrolens.models.encoding import ENCODED, FeatureEncoder
+from retrolens.models.families import mllib
 from retrolens.models.odds import feature_odds_ratios
 from retrolens.models.scoring import load_model, predict, save_model
 from retrolens.models.training_set import TrainingSet
@@ -276,3 +277,13 @@ def test_a_malformed_configuration_is_named(tmp_path, name, text):
     (tmp_path / name).write_text(text)
     with pytest.raises(ValueError, match=f"The configuration .*{name}"):
         TrainingConfig.load(tmp_path / name)
+
+
+def test_a_forest_of_millions_of_rows_gathers_statistics_from_few_partitions(spark, monkeypatch):
+    rows = spark.range(100).selectExpr("id AS row_id", "id AS dose", "id % 2 AS label")
+    store, stored = mllib.checkpoint, []
+    monkeypatch.setattr(mllib, "checkpoint", lambda encoded: stored.append(store(encoded)) or stored[-1])
+    # The sizes are made up for the test; they alone decide the layout.
+    large = TrainingSet(rows, ["dose"], "row_id", "label", 1, {(0, 0): 2_000_000, (0, 1): 2_000_000})
+    ModelSpec("forest", "random_forest", {"n_estimators": 2, "max_depth": 1}).fit(large)
+    assert stored[0].rdd.getNumPartitions() == 24 and stored[0].count() == 100
