@@ -5,17 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.linalg import DenseVector
-from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retrolens.functions.columns import double_literal, numeric_columns
+from retrolens.functions.columns import numeric_columns
 from retrolens.models import newton
-from retrolens.models.encoding import ENCODED, FeatureEncoder
+from retrolens.models.encoding import FeatureEncoder
 from retrolens.models.families.base import store_blocks
+from retrolens.models.linear import LinearModel
 from retrolens.models.training_set import TrainingSet
 from retrolens.models.trees import sigmoid
 from retrolens.models.tuning import ModelSpec
@@ -27,20 +25,8 @@ TOLERANCE, MAX_ITERATIONS = 1e-14, 1000
 _ROWS_WORTH_A_TASK = 20_000
 
 
-class ExactLogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``y_prob`` from a coefficient per slot and an intercept, in plain SQL."""
-
-    terms = Param(Params._dummy(), "terms", "the coefficients, followed by the intercept")
-
-    @property
-    def coefficients(self) -> DenseVector:
-        """The log odds ratio of each slot."""
-        return DenseVector(self.getOrDefault(self.terms)[:-1])
-
-    @property
-    def intercept(self) -> float:
-        """The log-odds where all slots are 0."""
-        return self.getOrDefault(self.terms)[-1]
+class ExactLogisticModel(LinearModel):
+    """Adds ``y_prob``. The coefficients are the log odds ratios of the slots."""
 
     def block_scorer(self) -> Callable[[np.ndarray], np.ndarray]:
         """``y_prob`` as a function of a ``[row, slot]`` matrix."""
@@ -48,9 +34,7 @@ class ExactLogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         return lambda values: sigmoid(values @ coefficients + intercept)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        products = [f"{double_literal(weight)} * {ENCODED}[{slot}]" for slot, weight in enumerate(self.coefficients)]
-        margin = " + ".join([double_literal(self.intercept), *products])
-        return dataset.withColumn("y_prob", F.expr(f"1 / (1 + exp(-({margin})))"))
+        return dataset.withColumn("y_prob", F.expr(f"1 / (1 + exp(-({self._margin()})))"))
 
 
 def fit_exact_logistic(training: TrainingSet, c: float = 1.0) -> PipelineModel:

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from retrolens.functions.columns import local_table
-from retrolens.models import encoding, newton
+from retrolens.models import encoding, hinge, newton
 from retrolens.models.config import TrainingConfig
 from retrolens.models.encoding import ENCODED, FeatureEncoder
 from retrolens.models.families import mllib
@@ -287,3 +287,23 @@ def test_a_forest_of_millions_of_rows_gathers_statistics_from_few_partitions(spa
     large = TrainingSet(rows, ["dose"], "row_id", "label", 1, {(0, 0): 2_000_000, (0, 1): 2_000_000})
     ModelSpec("forest", "random_forest", {"n_estimators": 2, "max_depth": 1}).fit(large)
     assert stored[0].rdd.getNumPartitions() == 24 and stored[0].count() == 100
+
+
+def test_an_svm_over_several_partitions_reaches_the_least_cost_in_few_passes(spark, monkeypatch, tmp_path):
+    rows = spark.range(900).selectExpr(
+        "id AS row_id", "sin(id) AS dose", "id % 2 AS flag", "int(sin(id) + id % 2 + 2 * cos(id * id) > 1) AS label"
+    )
+    cases, spec = TrainingSet.of(rows, ["dose", "flag"]), ModelSpec("svm", "linear_svm", {"class_weight": "balanced"})
+
+    def cost(model):
+        scored = predict(model, rows).toPandas()
+        losses = np.maximum(0, 1 - (2 * scored.label - 1) * scored.decision_score)
+        penalty = model.stages[-1].coefficients.norm(2) ** 2 / 2
+        return penalty + np.take(cases.class_weights("balanced"), scored.label) @ losses
+
+    by_mllib, add_up, passes = cost(spec.fit(cases)), hinge.sum_over, []
+    monkeypatch.setattr(mllib.LinearSvm, "rows_worth_a_task", 500)
+    monkeypatch.setattr(hinge, "sum_over", lambda *arguments: passes.append(1) or add_up(*arguments))
+    save_model(spec.fit(cases), str(tmp_path / "model"))
+    assert 0 < len(passes) < 100
+    assert by_mllib * 0.998 < cost(load_model(str(tmp_path / "model"))) <= by_mllib * (1 + 1e-6)
