@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from retrolens.operators import ordering, skew
 from retrolens.operators.lookback import events_near, lookback_join
 from retrolens.queries import cohorts, cohorts_sql, features, features_sql
+from retrolens.sources.tables import ParquetTables
 from tests.support import assert_matches_sql, assert_rows, plan_of
 
 ROWS = 30_000
@@ -117,3 +118,13 @@ def test_discovery_merges_only_nearby_events_when_the_dates_are_too_many_to_broa
     top = cohorts.top_concepts_outcome(session, awkward)
     assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(top))
     assert_matches_sql(top, awkward, cohorts_sql.TOP_CONCEPTS_OUTCOME)
+
+
+def test_discovery_merges_and_joins_more_events_in_more_tasks(session, awkward, monkeypatch):
+    tables = ParquetTables(session, awkward)
+    events = sum(tables[name].count() for name in ("drug_era", "measurement", "procedure_occurrence"))
+    monkeypatch.setattr("retrolens.operators.discovery.ROWS_PER_TASK", events // 20)
+    top = cohorts.top_concepts_outcome(session, awkward)
+    tasks = re.findall(r"Exchange hashpartitioning\([^)]*person_id[^)]*, (\d+)\)", plan_of(top))
+    assert len(tasks) == 3 and min(map(int, tasks)) >= 20
+    assert_matches_sql(top, awkward, cohorts_sql.TOP_CONCEPTS_OUTCOME)
