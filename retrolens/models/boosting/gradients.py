@@ -83,7 +83,7 @@ def add_trees(trees: Mapping[int, Levels], part: Part) -> Part:
     """Add each model's finished tree to its log-odds. A model without one is done and is dropped."""
 
     def advanced(block: Block) -> Block:
-        places = partial(_places, cache(partial(part.codebook.column, block.codes)), len(block.labels))
+        places = partial(node_places, cache(partial(part.codebook.column, block.codes)), len(block.labels))
         margins = {
             model: block.margins[model] + lookup(trees[model][-1]["values"], places(trees[model]))
             for model in block.margins.keys() & trees.keys()
@@ -93,7 +93,7 @@ def add_trees(trees: Mapping[int, Levels], part: Part) -> Part:
     return part._replace(blocks=list(map(advanced, part.blocks)))
 
 
-def _places(column: Callable[[int], np.ndarray], size: int, levels: Levels) -> np.ndarray:
+def node_places(column: Callable[[int], np.ndarray], size: int, levels: Levels) -> np.ndarray:
     """Each row's node on the level below ``levels``, counted from the left."""
     places = np.zeros(size, np.min_scalar_type(2 ** len(levels) - 1))
     for splits in levels:
@@ -147,7 +147,7 @@ def _sums_by_code(
         amounts = np.empty(len(weights), complex)
         amounts.real = np.rint(weights * (probabilities - sample.labels))
         amounts.imag = np.rint(weights * probabilities * (1 - probabilities))
-        offsets = _places(sample.column, len(weights), levels).astype(np.min_scalar_type(len(sums))) * codebook.size
+        offsets = node_places(sample.column, len(weights), levels).astype(np.min_scalar_type(len(sums))) * codebook.size
         for number in bundles:
             np.add.at(sums, (offsets + sample.codes[number]).astype(np.intp), amounts)
     return sums.reshape(-1, codebook.size)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
@@ -17,17 +18,24 @@ from retrolens.functions.columns import column, number_array, numeric_columns
 from retrolens.models import newton
 from retrolens.models.encoding import ENCODED, FeatureEncoder
 from retrolens.models.families.base import Family, Setting, Trial, Validation, per_fold, score_folds, store_blocks
+from retrolens.models.forest import Forest, ForestModel, fit_forest
 from retrolens.models.hinge import fit_hinge
 from retrolens.models.scoring import has_probability, with_output
 from retrolens.models.training_set import TrainingSet
+from retrolens.operators.blocks import partitions_for
 from retrolens.operators.preprocessing import Categories, ColumnSummary, categories_of_subsets, summarise_subsets
 from retrolens.workspace import checkpoint, in_parallel, together
 
 # The deepest tree that MLlib grows.
 _UNLIMITED_DEPTH = 30
+# MLlib caches about a gigabyte for so many rows times trees.
+_MOST_CACHED_ROW_TREES = 100_000_000
+# ``fit_forest`` counts by every node, drawn slot and bin of a level, whether or not any row gets there.
+_MOST_CELLS_PER_LEVEL = 1 << 15
 # Stands in for the cluster's cores when rows are laid out, so that a seed gives one model on any cluster.
 # Every partition adds a task and its statistics to each pass, so beyond this they grow in size before number.
 _LAYOUT_CORES = 24
+_MOST_RUNNING_FITS = 8
 # Without this, a model that has seen no positives does not know that there are two labels.
 _TWO_LABELS = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -62,7 +70,9 @@ class MllibFamily(Family):
 
     def _scores(self, whole: _Learned, by_fold: Mapping[int, _Learned], trials: Sequence[Trial]) -> DataFrame:
         fits = [(learned, trial) for trial in trials for learned in by_fold.values()]
-        models = per_fold(in_parallel(lambda fit: self._pipeline(*fit, fits_at_once=len(fits)), fits), list(by_fold))
+        running = self._running_fits(fits[0][0].training, len(fits))
+        fitted = in_parallel(lambda fit: self._pipeline(*fit, fits_at_once=len(fits)), fits, running)
+        models = per_fold(fitted, list(by_fold))
         names = [f"_trial_{number}" for number in range(len(trials))]
 
         def test(fold: int) -> DataFrame:
@@ -76,6 +86,12 @@ class MllibFamily(Family):
 
         return reduce(DataFrame.union, in_parallel(test, by_fold))
 
+    def _running_fits(self, training: TrainingSet, fits: int) -> int:
+        """Each running fit caches its own copy of the rows, so only one more runs than it takes to fill the cores."""
+        partitions = partitions_for(training.rows, training.size(), self.rows_worth_a_task * fits, _LAYOUT_CORES)
+        cores = training.rows.sparkSession.sparkContext.defaultParallelism
+        return min(math.ceil(cores / partitions) + 1, _MOST_RUNNING_FITS)
+
     def _pipeline(self, learned: _Learned, trial: Trial, fits_at_once: int = 1) -> PipelineModel:
         training, setting = learned.training, trial.setting
         encoder = FeatureEncoder.scaled(learned.summaries, learned.categories, setting.get("scaler", "none"))
@@ -96,7 +112,8 @@ class MllibFamily(Family):
 class RandomForest(MllibFamily):
     """A random forest. MLlib limits leaves and not splits, so ``min_samples_split`` means leaves of half that.
 
-    Without a ``max_depth``, trees grow to MLlib's greatest depth, which is 30.
+    Without a ``max_depth``, trees grow to MLlib's greatest depth, which is 30. Shallow forests whose rows
+    times trees are too many for MLlib's cache come from ``fit_forest``, where a seed draws other samples.
     """
 
     defaults = {
@@ -115,13 +132,32 @@ class RandomForest(MllibFamily):
         return RandomForestClassifier(
             numTrees=setting["n_estimators"],
             maxDepth=setting["max_depth"] or _UNLIMITED_DEPTH,
-            minInstancesPerNode=max(setting["min_samples_leaf"], setting["min_samples_split"] // 2),
+            minInstancesPerNode=_least_leaf_rows(setting),
             featureSubsetStrategy=str(setting["max_features"] or "all"),
             maxBins=setting["max_bin"],
             seed=training.seed_of(setting),
             cacheNodeIds=True,
         )
 
+    def _pipeline(self, learned: _Learned, trial: Trial, fits_at_once: int = 1) -> PipelineModel:
+        training, setting = learned.training, trial.setting
+        encoder = FeatureEncoder.scaled(learned.summaries, learned.categories, "none", as_vector=False)
+        encoder = encoder.narrowed(trial.features)
+        trees, depth, slots = setting["n_estimators"], setting["max_depth"] or _UNLIMITED_DEPTH, len(encoder.slots())
+        rules = {"sqrt": math.ceil(math.sqrt(slots)), "log2": max(1, (slots - 1).bit_length()), "all": slots}
+        per_node = rules.get(setting["max_features"] or "all")
+        is_shallow = per_node and 2 ** (depth - 1) * per_node * setting["max_bin"] <= _MOST_CELLS_PER_LEVEL
+        if not is_shallow or training.size() * trees <= _MOST_CACHED_ROW_TREES:
+            return super()._pipeline(learned, trial, fits_at_once)
+        weights, seed = training.class_weights(setting["class_weight"]), training.seed_of(setting)
+        forest = Forest(trees, depth, slots, per_node, _least_leaf_rows(setting), setting["max_bin"], weights, seed)
+        packed = store_blocks(training, encoder, self.rows_worth_a_task * fits_at_once)
+        return PipelineModel([encoder, ForestModel.of(fit_forest(packed, forest))])
+
+
+def _least_leaf_rows(setting: Setting) -> int:
+    return max(setting["min_samples_leaf"], setting["min_samples_split"] // 2)
+
 
 class GaussianNaiveBayes(MllibFamily):
     """Independent normal features within each label: a baseline that needs a single pass."""
