@@ -2,9 +2,17 @@
 
 import pytest
 
+from retrolens.models.boosting import fitting
+from retrolens.models.config import TrainingConfig, TrainingOptions
 from retrolens.models.families import mllib
 from retrolens.models.training_set import TrainingSet
 from retrolens.models.tuning import ModelSpec, tune
+from retrolens.plans.nested import nested_cross_validate
+
+STUMPS = TrainingConfig(
+    models=[ModelSpec("stumps", "boosted_trees", {"n_estimators": 2, "max_depth": 1})],
+    options=TrainingOptions(scoring="accuracy", folds=2, outer_folds=2, inner_folds=2),
+)
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +43,22 @@ def test_only_two_forests_hold_their_rows_at_once_when_one_fills_the_cores(train
     tuned = tune(training, ModelSpec("forest", "random_forest", {"n_estimators": 3}, {"max_depth": [1, 2]}), "accuracy")
     assert len(counts) == 5 and max(counts) == 2
     assert [each.tested_rows for each in tuned.candidates] == [240, 240]
+
+
+@pytest.fixture
+def layouts(monkeypatch):
+    """The rows and cores that boosted fits are laid out for, on a cluster of eight cores."""
+    layout, seen = fitting._layout, set()
+
+    def recorded(binned, row_count, slots, models, cores):
+        seen.add((row_count, cores))
+        return layout(binned, row_count, slots, models, cores)
+
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
+    monkeypatch.setattr(fitting, "_layout", recorded)
+    return seen
+
+
+def test_outer_folds_that_run_side_by_side_divide_the_cores(cases, layouts, tmp_path):
+    result = nested_cross_validate(cases, STUMPS, str(tmp_path))
+    assert layouts == {(120, 4)} and result.predictions.count() == 240
