@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from retrolens.functions.columns import local_table
-from retrolens.models.boosting import fitting
+from retrolens.models.boosting import fitting, gradients
 from retrolens.models.boosting.bins import learn_bins
 from retrolens.models.boosting.booster import Booster
 from retrolens.models.boosting.bundles import bundle
 from retrolens.models.boosting.fitting import fit_boosters
+from retrolens.models.boosting.splits import best_splits
 from retrolens.operators.blocks import pack_blocks
 from retrolens.workspace import checkpoint
 from tests.support import pairwise_auc
@@ -169,3 +170,17 @@ def test_sums_of_a_megabyte_are_reduced_on_the_executors(spark, monkeypatch):
     labels = (values[:, 5] > 0.5).astype(int)
     (ensemble,) = fit(spark, (values, labels, labels), Booster(n_estimators=1, max_depth=1), partitions=2)
     assert ensemble.nodes["slot"][0] == 5
+
+
+def test_the_fullest_node_gets_its_sums_without_its_rows_being_summed(monkeypatch):
+    rare, boosters, first_cells = np.arange(SIZE) % 10 == 0, [Booster(max_depth=2)], np.array([0, 3])
+    columns = (1 + rare[:, None]).astype(np.uint8), rare.astype(int), np.zeros(SIZE, int), np.arange(SIZE)
+    (part,) = gradients.begin(dict(enumerate(boosters)), first_cells, [columns])
+    part = gradients.with_roots(boosters, 0, 3, part)
+    root = best_splits(boosters[0], 0, first_cells, part.roots[0])
+
+    sigmoid, summed = gradients.sigmoid, []
+    monkeypatch.setattr(gradients, "sigmoid", lambda margins: summed.append(len(margins)) or sigmoid(margins))
+    ((_, sums),) = gradients.gradient_sums(boosters, 0, {0: [root]}, 3, part)
+    assert summed == [60]
+    assert (sums / gradients.GRADIENT_UNITS).tolist() == [[0, 270 + 135j, 0], [0, 0, -30 + 15j]]
