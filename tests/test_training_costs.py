@@ -4,7 +4,7 @@ import pytest
 
 from retrolens.models.boosting import fitting
 from retrolens.models.config import TrainingConfig, TrainingOptions
-from retrolens.models.families import mllib
+from retrolens.models.families import boosted_trees, mllib
 from retrolens.models.training_set import TrainingSet
 from retrolens.models.tuning import ModelSpec, tune
 from retrolens.plans.nested import nested_cross_validate
@@ -62,3 +62,14 @@ def layouts(monkeypatch):
 def test_outer_folds_that_run_side_by_side_divide_the_cores(cases, layouts, tmp_path):
     result = nested_cross_validate(cases, STUMPS, str(tmp_path))
     assert layouts == {(120, 4)} and result.predictions.count() == 240
+
+
+def test_the_winner_of_a_boosted_search_needs_no_passes_of_its_own(training, monkeypatch):
+    spec = ModelSpec("trees", "boosted_trees", {"n_estimators": 2, "subsample": 0.8}, {"max_depth": [1, 2]})
+    refitted, run_pass, passes = tune(training, spec, "accuracy"), fitting._aggregate, []
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 2)
+    monkeypatch.setattr(boosted_trees, "_ROWS_WORTH_A_TASK", 120)
+    monkeypatch.setattr(fitting, "_aggregate", lambda *arguments: passes.append(None) or run_pass(*arguments))
+    tuned = tune(training, spec, "accuracy")
+    assert len(passes) == 4 and tuned.candidates == refitted.candidates
+    assert tuned.model.stages[-1].ensemble().nodes.tolist() == refitted.model.stages[-1].ensemble().nodes.tolist()
