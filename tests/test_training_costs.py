@@ -7,6 +7,7 @@ from retrolens.models.config import TrainingConfig, TrainingOptions
 from retrolens.models.families import boosted_trees, mllib
 from retrolens.models.training_set import TrainingSet
 from retrolens.models.tuning import ModelSpec, tune
+from retrolens.plans.growth import grow_feature_sets
 from retrolens.plans.nested import nested_cross_validate
 
 STUMPS = TrainingConfig(
@@ -73,3 +74,9 @@ def test_the_winner_of_a_boosted_search_needs_no_passes_of_its_own(training, mon
     tuned = tune(training, spec, "accuracy")
     assert len(passes) == 4 and tuned.candidates == refitted.candidates
     assert tuned.model.stages[-1].ensemble().nodes.tolist() == refitted.model.stages[-1].ensemble().nodes.tolist()
+
+
+def test_datasets_that_grow_side_by_side_divide_the_cores_by_their_rows(cases, layouts, tmp_path):
+    sites = {"large": cases.where("row_id < 168"), "small": cases.where("row_id >= 168")}
+    metrics = grow_feature_sets(sites, ["age", "visits"], STUMPS, str(tmp_path), min_k=2)
+    assert [cores for _, cores in sorted(layouts)] == [3, 6] and metrics.count() == 2
