@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from retrolens.explain.attributions import explain
+from retrolens.explain.importance import native_importance
 from retrolens.models.families import mllib
 from retrolens.models.forest import Forest, ForestModel, fit_forest
 from retrolens.models.scoring import load_model, predict, save_model
@@ -77,3 +78,12 @@ def test_a_forest_of_many_rows_is_saved_and_explained_in_probabilities(training,
     assert isinstance(loaded.stages[-1], ForestModel)
     assert (cases.attribution.sum() + cases.base_value.first()).to_numpy() == pytest.approx(probabilities)
     assert pairwise_auc(cases.label.first().to_numpy(), probabilities) > 0.9
+
+
+def test_a_forest_of_many_rows_has_the_importances_of_an_mllib_forest(spark, training, model):
+    own, of_mllib = (
+        {row.feature: row.importance for row in native_importance(spark, each, "forest").collect()}
+        for each in (model, SPEC.fit(training))
+    )
+    assert own == pytest.approx(of_mllib, abs=0.1) and own["constant"] == 0
+    assert sorted(own, key=own.get) == sorted(of_mllib, key=of_mllib.get)
