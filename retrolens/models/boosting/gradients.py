@@ -35,11 +35,14 @@ _MOST_NODES_TESTED_IN_TURN = 32
 
 
 class Block(NamedTuple):
-    """Some thousand rows of one fold as ``[bundle, row]`` codes, with their log-odds under each model they teach."""
+    """Some thousand rows of one fold as ``[bundle, row]`` codes, with their log-odds under each model they teach.
+
+    Every pass reads all of a block, so it has ``row_hashes`` only if some model samples its rows.
+    """
 
     codes: np.ndarray
     labels: np.ndarray
-    row_hashes: np.ndarray
+    row_hashes: np.ndarray | None
     margins: Mapping[int, np.ndarray]
 
 
@@ -76,13 +79,14 @@ def begin(boosters: Mapping[int, Booster], first_cells: np.ndarray, partition: I
     depths = [booster.max_depth for booster in boosters.values()]
     nodes_per_pass = sum(2**depth - 1 for depth in depths) / sum(depths)
     codebook, codes = bundle(binned, first_cells, min(int(len(binned) / nodes_per_pass / _ROWS_PER_SUM), _MOST_CODES))
-    blocks = []
+    blocks, is_sampled = [], any(booster.subsample < 1 for booster in boosters.values())
     for fold in np.unique(folds).tolist():
         members = np.flatnonzero(folds == fold)
         seeing = {model: booster for model, booster in boosters.items() if booster.held_out_fold != fold}
         for rows in np.array_split(members, math.ceil(len(members) / _ROWS_PER_BLOCK)):
             margins = {model: np.full(len(rows), seeing[model].base_margin, np.float32) for model in seeing}
-            blocks.append(Block(codes.take(rows, axis=1), labels[rows] == 1, row_hashes[rows].view(np.uint64), margins))
+            hashes = row_hashes[rows].view(np.uint64) if is_sampled else None
+            blocks.append(Block(codes.take(rows, axis=1), labels[rows] == 1, hashes, margins))
     yield Part(codebook, blocks, {})
 
 
@@ -173,9 +177,12 @@ def _draws(
     for model in models:
         if tree < boosters[model].n_estimators:
             alike.setdefault((boosters[model].seed, boosters[model].subsample), []).append(model)
-    for group in alike.values():
-        is_drawn = boosters[group[0]].row_sample(tree)
-        yield group, [is_drawn(block.row_hashes) for block in part.blocks]
+    for (_, subsample), group in alike.items():
+        if subsample == 1:
+            yield group, [np.ones_like(block.labels) for block in part.blocks]
+        else:
+            is_drawn = boosters[group[0]].row_sample(tree)
+            yield group, [is_drawn(block.row_hashes) for block in part.blocks]
 
 
 def _sample(block: Block, chosen: np.ndarray) -> _Sample:

@@ -1,5 +1,6 @@
 """The distributed booster against a brute-force one."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -184,3 +185,12 @@ def test_the_fullest_node_gets_its_sums_without_its_rows_being_summed(monkeypatc
     ((_, sums),) = gradients.gradient_sums(boosters, 0, {0: [root]}, 3, part)
     assert summed == [60]
     assert (sums / gradients.GRADIENT_UNITS).tolist() == [[0, 270 + 135j, 0], [0, 0, -30 + 15j]]
+
+
+def test_rows_carry_their_hashes_only_for_models_that_sample_them():
+    columns = np.ones((SIZE, 1), np.uint8), np.arange(SIZE) % 2, np.zeros(SIZE, int), np.arange(SIZE)
+    plain, sampled = (
+        len(pickle.dumps(list(gradients.begin(dict(enumerate(boosters)), np.array([0, 2]), [columns]))))
+        for boosters in ([Booster(), Booster()], [Booster(), Booster(subsample=0.8)])
+    )
+    assert sampled - plain >= 8 * SIZE
