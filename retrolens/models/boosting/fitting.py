@@ -19,7 +19,17 @@ from pyspark.sql import DataFrame
 
 from retrolens.models.boosting.bins import Bins, learn_bins
 from retrolens.models.boosting.booster import Booster
-from retrolens.models.boosting.gradients import Levels, Part, add_trees, begin, gradient_sums, with_roots
+from retrolens.models.boosting.gradients import (
+    Levels,
+    Part,
+    Piece,
+    add_trees,
+    begin,
+    from_pieces,
+    gradient_sums,
+    in_pieces,
+    with_roots,
+)
 from retrolens.models.boosting.splits import assemble, best_splits
 from retrolens.models.trees import TreeEnsemble
 from retrolens.operators.blocks import Columns, cached_blocks
@@ -86,7 +96,9 @@ def _layout(binned: RDD[Columns], row_count: int, slots: int, models: int, cores
     """
     if binned.getNumPartitions() == 1:
         return 1, min(models, cores)
-    tasks = min(cores, math.ceil((row_count + _ROWS_OF_FIXED_COST) * models / _ROW_MODELS_WORTH_A_TASK))
+    # Reading the cached rows takes about as long as one more model.
+    work = (row_count + _ROWS_OF_FIXED_COST) * models + row_count
+    tasks = min(cores, math.ceil(work / _ROW_MODELS_WORTH_A_TASK))
     parts = max(2, math.ceil(row_count * (slots + models) / _MOST_VALUES_PER_PART))
     if parts >= tasks:
         # A last wave of only a few tasks would leave cores idle in every pass, unless other fits take them.
@@ -132,8 +144,10 @@ def _boost(blocks: RDD[Part], parts: int, boosters: Sequence[Booster], first_cel
     if parts == 1:
         return blocks.flatMap(partial(_boost_one_part, boosters, first_cells)).collect()
 
-    def cache_for(tree: int, rows: RDD[Part]) -> RDD[Part]:
-        return rows.map(partial(with_roots, boosters, tree, first_cells[-1])).persist(StorageLevel.MEMORY_AND_DISK)
+    def cache_for(tree: int, rows: RDD[Part]) -> RDD[Piece]:
+        pieces = rows.map(partial(with_roots, boosters, tree, first_cells[-1])).flatMap(in_pieces)
+        # Codes, hashes and log-odds hardly compress, and every pass would have to unpack them.
+        return pieces.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
     cached, found = [cache_for(0, blocks)], []
     try:
@@ -143,7 +157,7 @@ def _boost(blocks: RDD[Part], parts: int, boosters: Sequence[Booster], first_cel
             found += [(model, np.concatenate(levels)) for model, levels in trees.items()]
             if len(cached) > 1:
                 cached.pop(0).unpersist()
-            cached.append(cache_for(tree + 1, cached[-1].map(partial(add_trees, trees))))
+            cached.append(cache_for(tree + 1, cached[-1].mapPartitions(from_pieces).map(partial(add_trees, trees))))
             if (tree + 1) % _TREES_PER_CHECKPOINT == 0:
                 cached[-1].checkpoint()
     finally:
@@ -152,9 +166,10 @@ def _boost(blocks: RDD[Part], parts: int, boosters: Sequence[Booster], first_cel
     return found
 
 
-def _aggregate(blocks: RDD[Part], parts: int, step: _Pass) -> list[OfModel]:
+def _aggregate(blocks: RDD[Piece], parts: int, step: _Pass) -> list[OfModel]:
     """Run a pass as a Spark job. Sums too small to be worth a shuffle are added up without one."""
-    sums, nodes = blocks.flatMap(step.sums), sum(1 << len(levels) for levels in step.growing.values())
+    sums = blocks.mapPartitions(from_pieces).flatMap(step.sums)
+    nodes = sum(1 << len(levels) for levels in step.growing.values())
     size = parts * nodes * step.first_cells[-1] * np.dtype(complex).itemsize
     if size <= _BYTES_WORTH_A_SHUFFLE:
         return list(map(step.choose, sums.reduceByKeyLocally(np.add).items()))

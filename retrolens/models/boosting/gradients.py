@@ -58,6 +58,31 @@ class Part(NamedTuple):
         return {model for block in self.blocks for model in block.margins}
 
 
+# A part without its blocks, a block without its log-odds, or a model with its log-odds in the latest block.
+Piece = Part | Block | tuple[int, np.ndarray]
+
+
+def in_pieces(part: Part) -> Iterator[Piece]:
+    """A part as records of about a megabyte at most. Spark moves these far faster than one record of all rows."""
+    yield part._replace(blocks=[])
+    for block in part.blocks:
+        yield block._replace(margins={})
+        yield from block.margins.items()
+
+
+def from_pieces(partition: Iterable[Piece]) -> Iterator[Part]:
+    """The part that was cached ``in_pieces``, if the partition has any rows."""
+    parts = []
+    for piece in partition:
+        if isinstance(piece, Part):
+            parts.append(piece._replace(blocks=[]))
+        elif isinstance(piece, Block):
+            parts[-1].blocks.append(piece._replace(margins={}))
+        else:
+            parts[-1].blocks[-1].margins.update([piece])
+    return iter(parts)
+
+
 class _Sample(NamedTuple):
     """The ``rows`` of a block whose gradients are summed."""
 

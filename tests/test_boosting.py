@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from retrolens.functions.columns import local_table
 from retrolens.models.boosting import fitting, gradients
@@ -194,3 +195,18 @@ def test_rows_carry_their_hashes_only_for_models_that_sample_them():
         for boosters in ([Booster(), Booster()], [Booster(), Booster(subsample=0.8)])
     )
     assert sampled - plain >= 8 * SIZE
+
+
+def test_cached_records_stay_small_however_many_rows_a_task_holds(spark, monkeypatch):
+    run_pass, sizes = fitting._aggregate, []
+
+    def run_measured(blocks, parts, step):
+        sizes.extend(blocks.map(cloudpickle.dumps).map(len).collect())
+        return run_pass(blocks, parts, step)
+
+    monkeypatch.setattr(fitting, "_aggregate", run_measured)
+    rows = spark.range(0, 400_000, 1, 2).selectExpr("array(double(id % 2))", "int(id % 2)", "0", "xxhash64(id)")
+    booster = Booster(n_estimators=1, max_depth=1, subsample=0.5)
+    (ensemble,) = fit_boosters(pack_blocks(rows.toDF("values", "label", "fold", "row_hash")), 400_000, [booster])
+    assert max(sizes) < 1 << 20
+    assert ensemble.nodes["cover"][0] == pytest.approx(0.5 * 400_000 / 4, rel=0.01)
