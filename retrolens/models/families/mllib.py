@@ -152,7 +152,8 @@ class RandomForest(MllibFamily):
         weights, seed = training.class_weights(setting["class_weight"]), training.seed_of(setting)
         forest = Forest(trees, depth, slots, per_node, _least_leaf_rows(setting), setting["max_bin"], weights, seed)
         packed = store_blocks(training, encoder, self.rows_worth_a_task * fits_at_once)
-        return PipelineModel([encoder, ForestModel.of(fit_forest(packed, forest))])
+        most_tasks = training.cores() if training.core_share < 1 else None
+        return PipelineModel([encoder, ForestModel.of(fit_forest(packed, forest, most_tasks))])
 
 
 def _least_leaf_rows(setting: Setting) -> int:

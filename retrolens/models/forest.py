@@ -22,13 +22,20 @@ from retrolens.operators.blocks import Columns, cached_blocks, lookup
 
 # ``weights`` are those of each side and label. A node whose ``gain`` is 0 is not split.
 _SPLIT_TYPE = [("slot", "i4"), ("bin", "u2"), ("missing_right", "?"), ("gain", "f8"), ("weights", "f8", (2, 2))]
-_ROWS_PER_BLOCK = 40_000
+_ROWS_PER_BLOCK = 100_000
+# The counts of so many combinations of a node and some bins stay in the processor's cache.
+_MOST_COMBINATIONS = 20_000
+# Masking whole columns once per node beats picking each row's own bins, until the nodes are many.
+_MOST_NODES_MASKED_IN_TURN = 16
 _LEAST_GAIN = 1e-6
 # A Poisson number with mean 1 for each value of 16 random bits.
 _COPIES = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)]), (np.arange(2**16) + 0.5) / 2**16
 ).astype(np.uint8)
 
+# ``[slot, row]`` bins, the label that all these rows have, and their hashes.
+_Block = tuple[np.ndarray, int, np.ndarray]
+
 
 class Forest(NamedTuple):
     """The settings of a forest. Each node draws ``slots_per_node`` of the ``slots`` to choose its split from."""
@@ -45,7 +52,9 @@ class Forest(NamedTuple):
     def copies(self, tree: int, row_hashes: np.ndarray) -> np.ndarray:
         """How often each row is in the tree's bootstrap sample."""
         multiplier = np.random.SeedSequence([self.seed % 2**64, tree]).generate_state(1, np.uint64) | 1
-        return lookup(_COPIES, (row_hashes.view(np.uint64) * multiplier >> 48).view(np.int64))
+        bits = row_hashes.view(np.uint64) * multiplier
+        bits >>= 48
+        return lookup(_COPIES, bits.view(np.int64))
 
     def drawn_slots(self, tree: int, level: int) -> np.ndarray:
         """The ``[node, draw]`` slots that a level of the tree may split on."""
@@ -61,11 +70,15 @@ class ForestModel(BoostedTreesModel):
         return lambda values: ensemble.output(values).clip(0, 1)
 
 
-def fit_forest(packed: DataFrame, forest: Forest) -> TreeEnsemble:
-    """Fit ``forest`` on stored blocks of values (none missing), labels, folds and 64-bit row hashes."""
+def fit_forest(packed: DataFrame, forest: Forest, most_tasks: int | None = None) -> TreeEnsemble:
+    """Fit ``forest`` on stored blocks of values (none missing), labels, folds and 64-bit row hashes.
+
+    Its tasks are long. With ``most_tasks`` per level, the short passes of other fits need not wait behind them.
+    """
     # The bin of missing values stays empty and does not count.
     bins, trees = learn_bins(packed, forest.max_bin + LOWEST_BIN), [[] for _ in range(forest.trees)]
-    with cached_blocks(packed, partial(_by_slot, bins)) as blocks:
+    with cached_blocks(packed, partial(_by_slot, bins)) as cached:
+        blocks = cached.coalesce(most_tasks) if most_tasks else cached
         reducers = min(forest.trees, blocks.getNumPartitions())
         for level in range(forest.depth):
             counts = blocks.mapPartitions(partial(_label_counts, forest, trees)).reduceByKey(np.add, reducers)
@@ -81,31 +94,69 @@ def fit_forest(packed: DataFrame, forest: Forest) -> TreeEnsemble:
     return TreeEnsemble.of(0.0, roots, nodes)
 
 
-def _by_slot(bins: Bins, partition: Iterable[Columns]) -> Iterator[Columns]:
-    """Blocks of ``[slot, row]`` bins, labels and row hashes."""
-    batches = [(bins.assign(values), labels == 1, row_hashes) for values, labels, _, row_hashes in partition]
+def _by_slot(bins: Bins, partition: Iterable[Columns]) -> Iterator[_Block]:
+    """The rows in blocks of one label each."""
+    batches = [(bins.assign(values), labels, row_hashes) for values, labels, _, row_hashes in partition]
     if batches:
         binned, labels, row_hashes = map(np.concatenate, zip(*batches))
-        for rows in np.array_split(np.arange(len(labels)), math.ceil(len(labels) / _ROWS_PER_BLOCK)):
-            yield np.ascontiguousarray(binned[rows].T), labels[rows], row_hashes[rows]
+        for label in np.unique(labels).tolist():
+            members = np.flatnonzero(labels == label)
+            for rows in np.array_split(members, math.ceil(len(members) / _ROWS_PER_BLOCK)):
+                yield np.ascontiguousarray(binned[rows].T), int(label), row_hashes[rows]
 
 
 def _label_counts(
-    forest: Forest, trees: Sequence[Levels], partition: Iterable[Columns]
+    forest: Forest, trees: Sequence[Levels], partition: Iterable[_Block]
 ) -> Iterator[tuple[int, np.ndarray]]:
     """For the next level of each tree, its sampled rows by ``[draw, node, label, bin]``."""
-    blocks, width = list(partition), forest.max_bin + LOWEST_BIN
-    for tree, levels in enumerate(trees):
-        drawn = forest.drawn_slots(tree, len(levels))
-        counts = np.zeros((forest.slots_per_node, len(drawn) * 2 * width), np.int64)
-        for binned, labels, row_hashes in blocks:
-            copies = forest.copies(tree, row_hashes)
-            rows = np.flatnonzero(copies > 0)
-            nodes = lookup(node_places(binned.__getitem__, len(labels), levels), rows).astype(np.intp)
-            first_cells, amounts = (2 * nodes + lookup(labels, rows)) * width, lookup(copies, rows).astype(np.int64)
-            for of_draw, slots in zip(counts, drawn.T):
-                np.add.at(of_draw, first_cells + lookup(binned, lookup(slots * len(labels), nodes) + rows), amounts)
-        yield tree, counts.reshape(forest.slots_per_node, len(drawn), 2, width)
+    drawn = [forest.drawn_slots(tree, len(levels)) for tree, levels in enumerate(trees)]
+    counts = [np.zeros((*slots.T.shape, 2, forest.max_bin + LOWEST_BIN), np.int64) for slots in drawn]
+    # All trees take their turn on a block while it is in the processor's cache, and no other block is held.
+    for binned, label, row_hashes in partition:
+        widths = binned.max(axis=1).astype(int) + 1
+        for tree, levels in enumerate(trees):
+            # With each node's narrowest slots first, the flags of all nodes are counted together.
+            nodes, draws = np.arange(len(drawn[tree])), widths[drawn[tree]].argsort(axis=1)
+            slots, places = drawn[tree][nodes[:, None], draws], node_places(binned.__getitem__, len(row_hashes), levels)
+            seen, copies = _drawn_bins(binned, places, slots), forest.copies(tree, row_hashes).astype(float)
+            of_draws = _bin_counts(places, len(nodes), seen, widths[slots].max(axis=0).tolist(), copies)
+            for draw, by_bin in zip(draws.T, of_draws):
+                counts[tree][draw, nodes, label, : by_bin.shape[1]] += by_bin.astype(np.int64)
+    yield from enumerate(counts)
+
+
+def _drawn_bins(binned: np.ndarray, places: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Each row's bins in the slots of its own node, as ``[draw, row]``, given ``[node, draw]`` slots."""
+    if len(slots) > _MOST_NODES_MASKED_IN_TURN:
+        return lookup(binned, (slots.T * len(places)).take(places, axis=1) + np.arange(len(places)))
+    seen = np.zeros((slots.shape[1], len(places)), binned.dtype)
+    for node, own in enumerate(slots.tolist()):
+        is_there = (places == node).view(np.uint8)
+        for bins, slot in zip(seen, own):
+            bins += binned[slot] * is_there
+    return seen
+
+
+def _bin_counts(
+    places: np.ndarray, nodes: int, seen: np.ndarray, widths: Sequence[int], copies: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Per draw, the ``copies`` by ``[node, bin]``. Draws with few combinations of bins share one count of the rows."""
+    first = 0
+    while first < len(widths):
+        end = first + 1
+        while end < len(widths) and nodes * math.prod(widths[first : end + 1]) <= _MOST_COMBINATIONS:
+            end += 1
+        size = nodes * math.prod(widths[first:end])
+        codes = places.astype(np.min_scalar_type(size))
+        for bins, width in zip(seen[first:end], widths[first:end]):
+            codes *= width
+            codes += bins
+        joint = np.bincount(codes, copies, size)
+        for width in widths[first:end]:
+            joint = joint.reshape(nodes, width, -1)
+            yield joint.sum(axis=2)
+            joint = joint.sum(axis=1)
+        first = end
 
 
 def _best_splits(forest: Forest, level: int, of_tree: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:

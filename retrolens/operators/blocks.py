@@ -22,6 +22,7 @@ Block = TypeVar("Block")
 Columns = tuple[np.ndarray, ...]
 
 _MOST_ROWS_PER_PARTITION = 250_000
+_CODEC = "zstd"
 
 
 def as_numpy(values: pa.Array) -> np.ndarray:
@@ -50,22 +51,33 @@ def partitions_for(rows: DataFrame, row_count: int, rows_worth_a_task: int, core
 
 
 def pack_blocks(rows: DataFrame) -> DataFrame:
-    """One row per Arrow batch of ``rows``, holding all its columns in numpy form."""
+    """One row per Arrow batch of ``rows``, holding all its columns in numpy form.
+
+    Flags and counts are mostly zero bytes as doubles, so compressing a block costs far less than moving it whole.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield pa.record_batch([[pickle.dumps(tuple(map(as_numpy, batch.columns)))]], ["block"])
+            yield pa.record_batch([[_compressed(tuple(map(as_numpy, batch.columns)))]], ["block"])
 
     return rows.mapInArrow(pack, "block binary")
 
 
+def _compressed(columns: Columns) -> bytes:
+    return pa.compress(pickle.dumps(columns), _CODEC, asbytes=True)
+
+
+def _decompressed(block: bytes | pa.Buffer) -> Columns:
+    return pickle.loads(pa.input_stream(pa.py_buffer(block), _CODEC).read())
+
+
 def map_blocks(packed: DataFrame, function: Callable[..., Iterable[Columns]], schema: str) -> DataFrame:
     """The rows that ``function`` yields, as numpy columns, when it is called with the columns of each block."""
     names = [field.split()[0] for field in schema.split(",")]
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch["block"]):
-            for columns in function(*pickle.loads(block.as_buffer())):
+            for columns in function(*_decompressed(block.as_buffer())):
                 yield pa.record_batch([as_list_column(each) if each.ndim > 1 else each for each in columns], names)
 
     return packed.mapInArrow(unpack, schema)
@@ -76,7 +88,7 @@ def cached_blocks(
     packed: DataFrame, prepare: Callable[[Iterable[Columns]], Iterable[Block]] = iter
 ) -> Iterator[RDD[Block]]:
     """The blocks, cached for the length of a fit. ``prepare`` may reshape those of each partition first."""
-    blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).mapPartitions(prepare)
+    blocks = packed.rdd.map(lambda row: _decompressed(row.block)).mapPartitions(prepare)
     try:
         yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
     finally:

@@ -115,7 +115,8 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The numeric features ranked by each model family's own measure of importance."""
-    training = TrainingSet.of(labelled_dataset(spark, folder), NUMERIC_FEATURES)
+    # The two tree ensembles are most of the work, and they grow side by side.
+    training = TrainingSet.of(labelled_dataset(spark, folder), NUMERIC_FEATURES).sharing(1 / 2)
     untuned = [replace(spec, fixed={**spec.fixed, **spec.choices()[0]}) for spec in study_models().models]
     tables = in_parallel(lambda spec: native_importance(spark, spec.fit(training), spec.name), untuned)
     return rank_importance(reduce(DataFrame.union, tables))

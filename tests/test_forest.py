@@ -1,12 +1,15 @@
 """The forest for many rows against a brute-force one, and as a stage of a model."""
 
+import weakref
+
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from retrolens.explain.attributions import explain
 from retrolens.explain.importance import native_importance
 from retrolens.models.families import mllib
-from retrolens.models.forest import Forest, ForestModel, fit_forest
+from retrolens.models.forest import Forest, ForestModel, _label_counts, fit_forest
 from retrolens.models.scoring import load_model, predict, save_model
 from retrolens.models.training_set import TrainingSet
 from retrolens.models.tuning import ModelSpec
@@ -87,3 +90,38 @@ def test_a_forest_of_many_rows_has_the_importances_of_an_mllib_forest(spark, tra
     )
     assert own == pytest.approx(of_mllib, abs=0.1) and own["constant"] == 0
     assert sorted(own, key=own.get) == sorted(of_mllib, key=of_mllib.get)
+
+
+def test_a_forest_with_half_the_cores_leaves_the_others_free_and_is_the_same(training, model, monkeypatch):
+    reduce_by_key, tasks = RDD.reduceByKey, []
+
+    def counted(counts, *arguments):
+        tasks.append(counts.getNumPartitions())
+        return reduce_by_key(counts, *arguments)
+
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 4)
+    monkeypatch.setattr(RDD, "reduceByKey", counted)
+    monkeypatch.setattr(mllib, "_MOST_CACHED_ROW_TREES", 0)
+    monkeypatch.setattr(mllib.RandomForest, "rows_worth_a_task", 100)
+    shared = SPEC.fit(training.sharing(1 / 2))
+    assert tasks == [2, 2, 2]
+    assert shared.stages[-1].ensemble().nodes.tolist() == model.stages[-1].ensemble().nodes.tolist()
+
+
+@pytest.mark.parametrize("highest", [(1, 2, 2, 32, 32), (2, 255, 255, 255, 7), (2, 1, 300, 1000, 2)])
+def test_a_task_counts_every_slot_exactly_without_holding_all_its_blocks(highest):
+    forest, random, held = Forest(1, 1, 5, 5, max_bin=max(highest)), np.random.default_rng(1), []
+    expected = np.zeros((5, 1, 2, forest.max_bin + 1), int)
+
+    def blocks():
+        for label in (0, 1, 1, 0):
+            assert sum(block() is not None for block in held) <= 1
+            binned = random.integers(1, highest, (500, 5), endpoint=True).T.astype(np.min_scalar_type(max(highest)))
+            row_hashes = random.integers(-(2**63), 2**63, 500)
+            for draw, slot in enumerate(forest.drawn_slots(0, 0)[0]):
+                np.add.at(expected[draw, 0, label], binned[slot], forest.copies(0, row_hashes))
+            held.append(weakref.ref(binned))
+            yield binned, label, row_hashes
+
+    ((_, counts),) = _label_counts(forest, [[]], blocks())
+    assert counts.tolist() == expected.tolist()

@@ -1,5 +1,6 @@
 """Ways in which training saves passes and memory, and that they leave its results as they are."""
 
+import numpy as np
 import pytest
 
 from retrolens.models.boosting import fitting
@@ -7,8 +8,11 @@ from retrolens.models.config import TrainingConfig, TrainingOptions
 from retrolens.models.families import boosted_trees, mllib
 from retrolens.models.training_set import TrainingSet
 from retrolens.models.tuning import ModelSpec, tune
+from retrolens.operators.blocks import cached_blocks, pack_blocks
 from retrolens.plans.growth import grow_feature_sets
 from retrolens.plans.nested import nested_cross_validate
+from retrolens.queries.study import NUMERIC_FEATURES
+from retrolens.queries.training import model_importance
 
 STUMPS = TrainingConfig(
     models=[ModelSpec("stumps", "boosted_trees", {"n_estimators": 2, "max_depth": 1})],
@@ -80,3 +84,19 @@ def test_datasets_that_grow_side_by_side_divide_the_cores_by_their_rows(cases, l
     sites = {"large": cases.where("row_id < 168"), "small": cases.where("row_id >= 168")}
     metrics = grow_feature_sets(sites, ["age", "visits"], STUMPS, str(tmp_path), min_k=2)
     assert [cores for _, cores in sorted(layouts)] == [3, 6] and metrics.count() == 2
+
+
+def test_models_that_are_ranked_side_by_side_divide_the_cores(spark, cases, layouts, monkeypatch):
+    rows = cases.selectExpr("row_id", "label", *(f"age AS {name}" for name in NUMERIC_FEATURES))
+    monkeypatch.setattr("retrolens.queries.training.labelled_dataset", lambda *_: rows)
+    monkeypatch.setattr("retrolens.queries.training.study_models", lambda: STUMPS)
+    assert model_importance(spark, "unused").count() == len(NUMERIC_FEATURES) and layouts == {(240, 4)}
+
+
+def test_stored_blocks_of_flags_and_counts_are_small_and_lose_no_bit(spark):
+    values = "array(double(id % 2), double(id % 40), IF(id % 3 = 0, double('NaN'), id % 70 / 10), -0D)"
+    rows = spark.range(0, 5000, 1, 1).selectExpr(f"{values} AS features")
+    expected, packed = np.array([row.features for row in rows.collect()]), pack_blocks(rows)
+    with cached_blocks(packed) as blocks:
+        assert np.concatenate([own for (own,) in blocks.collect()]).tobytes() == expected.tobytes()
+    assert sum(len(row.block) for row in packed.collect()) < expected.nbytes / 4
